@@ -1,6 +1,6 @@
 """Labelled spans of concepts, dictionary terms and sections in normalised text."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from cohortspark.functions.spans import (
     locate_matches,
     no_spans,
     split_at_matches,
+    without_overlaps,
 )
-from cohortspark.functions.text import strip
-from cohortspark.study import THERAPY_SPELLING, Concept
+from cohortspark.functions.text import normalize, strip
+from cohortspark.study import CONCEPTS, THERAPY_SPELLING, Concept
 
 
 def product_pattern(drugs: Iterable[str]) -> str:
@@ -47,6 +48,17 @@ def concept_spans(
     return F.flatten(F.transform(successful, spans))
 
 
+def rule_extractor(
+    drugs: Iterable[str], concepts: Mapping[str, Concept] = CONCEPTS
+) -> Callable[[Column], Column]:
+    """The concept rules as a function from a raw text column to its mentions."""
+
+    def mentions(norm_text: Column) -> Column:
+        return without_overlaps(concept_spans(norm_text, drugs, concepts))
+
+    return lambda text: let(normalize(text), mentions)
+
+
 def _pieces(norm_text: Column, concept: Concept, product: str) -> Column:
     trigger = f"(?d:{concept.trigger})"
     if concept.product_within_lines is None:

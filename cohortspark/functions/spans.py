@@ -89,3 +89,14 @@ def without_overlaps(spans: Column) -> Column:
         return F.when(taken, kept).otherwise(F.array_append(kept, span))
 
     return F.sort_array(F.aggregate(longest_first(spans), no_spans(), keep_if_free))
+
+
+def mark_survivors(spans: Column) -> Column:
+    """All labelled spans, each with ``survives``: whether :func:`without_overlaps` keeps it."""
+
+    def marked(every: Column, kept: Column) -> Column:
+        return F.transform(
+            every, lambda span: span.withField("survives", F.array_contains(kept, span))
+        )
+
+    return let(spans, lambda every: let(without_overlaps(every), lambda kept: marked(every, kept)))

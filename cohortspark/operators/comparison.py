@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.statistics import chi_square_tail
+from cohortspark.operators.rows import literal_rows
 from cohortspark.operators.running import running_sum
 from cohortspark.operators.survival import TimeCounts, surviving_share
 from cohortspark.scratch import checkpointed
@@ -36,10 +37,8 @@ def logrank_tests(subjects: DataFrame, stratum: str) -> DataFrame:
         .agg(F.count("*").alias("leaving"), F.count_if("event").alias("events"))
     )
     strata = list_strata(counts, stratum)
-    tests = subjects.sparkSession.createDataFrame(
-        pd.DataFrame(itertools.combinations(range(len(strata)), 2), columns=["i", "j"]),
-        "i int, j int",
-    )
+    numbers = itertools.combinations(range(len(strata)), 2)
+    tests = literal_rows(subjects.sparkSession, numbers, "i int, j int")
     names = F.lit(strata).cast(f"array<{dict(counts.dtypes)[stratum]}>")
     sums = tests.join(_logrank_sums(counts, stratum, strata), ["i", "j"], "left").fillna(0)
     chi_square = F.try_divide((F.col("observed_a") - F.col("expected_a")) ** 2, "variance")

@@ -3,16 +3,57 @@
 import functools
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import day_number, is_true
+from cohortspark.scratch import checkpointed
+
+# Up to this many rows of a few fixed-width columns are broadcast: roughly 100 MB in memory.
+MAX_BROADCAST_ROWS = 1_000_000
 
 # A key with more than this share of a table's rows is split. Fewer than 1 / share keys can be.
 HOT_KEY_SHARE = 0.01
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored, counted table of fixed-width columns, to be joined to a much larger one.
+
+    Adaptive execution finds out that one side is small only after it has begun to shuffle the
+    other. Counting first spares the large side, such as the texts of notes, its shuffle.
+    """
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Compute and count ``table``."""
+        stored = checkpointed(table)
+        return cls(stored, stored.count() <= MAX_BROADCAST_ROWS)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they are few enough."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def mark(self, large: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the boolean ``name`` to ``large``: whether its ``key`` is one of the unique keys here."""
+        keys = self.join_side.select(F.col(key).alias("_known"))
+        if self.is_small:
+            joined = large.join(keys, F.col(key) == F.col("_known"), "left")
+        else:
+            joined = salted_left_join(large, key, keys, "_known")
+        return joined.select(*large.columns, F.isnotnull("_known").alias(name))
+
+    def restrict(self, large: DataFrame, key: str) -> DataFrame:
+        """The rows of ``large`` whose ``key`` is one of the unique keys here."""
+        return self.mark(large, key, "_wanted").where("_wanted").drop("_wanted")
+
+
 def with_flag(frame: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
     """Add the boolean ``name``: whether the row's key occurs in ``other``."""
     marked = other.select(key).distinct().withColumn(name, F.lit(True))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.concepts import concept_spans, dictionary_spans, section_spans
 from cohortspark.functions.dates import DATE_PATTERN, date_status, resolve_date
 from cohortspark.functions.patterns import any_term
-from cohortspark.functions.spans import find_matches, without_overlaps
+from cohortspark.functions.spans import find_matches, mark_survivors, without_overlaps
 from cohortspark.functions.text import normalize, strip_left, text_between
 from cohortspark.operators.rows import unnest
 from cohortspark.study import CONCEPTS, Concept
@@ -35,10 +35,12 @@ def find_concepts(
 ) -> DataFrame:
     """One row per concept mention, as :func:`explode_mentions` lays it out.
 
-    Where matches overlap the longest survives, unless ``keep_overlaps`` is set.
+    Where matches overlap the longest survives. With ``keep_overlaps`` all matches are returned,
+    and the column ``survives`` tells which would have.
     """
     spans = concept_spans(F.col("norm_text"), drugs, concepts)
-    return explode_mentions(notes, spans if keep_overlaps else without_overlaps(spans), headings)
+    chosen = mark_survivors(spans) if keep_overlaps else without_overlaps(spans)
+    return explode_mentions(notes, chosen, headings)
 
 
 def find_terms(

@@ -1,9 +1,27 @@
 """General ways to expand, choose and group rows."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table that lives in the JVM, so that reading it starts no Python worker."""
+    columns = to_arrow_schema(DataType.fromDDL(schema))
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, aligned by column name; a column that a frame lacks is null."""
+    return functools.reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames
+    )
 
 
 def unnest(frame: DataFrame, records: Column, index: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that establish when each patient was first seen and last heard of."""
 
-import functools
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -15,6 +14,7 @@ from cohortspark.operators.followup import (
     follow_up_at_cutoffs,
     last_record,
 )
+from cohortspark.operators.rows import stack
 from cohortspark.plans.inputs import read_contact_tables
 from cohortspark.sources.tables import Source, read_table
 from cohortspark.study import CUTOFF
@@ -96,4 +96,4 @@ def _records(
             F.col(kind).alias("record_kind"),
         )
 
-    return functools.reduce(lambda rows, more: rows.unionByName(more), map(chosen, times))
+    return stack(map(chosen, times))

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.functions.scalars import Moment
+from cohortspark.operators.features import (
+    NOTE_ATTRIBUTES,
+    evidence_from_notes,
+    features_per_stay,
+    stay_owner,
+    with_labels,
+)
 from cohortspark.operators.labs import usable_results
 from cohortspark.operators.recipients import first_infusions, infusion_codes, with_infusion_stay
 from cohortspark.sources.schemas import SCHEMAS
-from cohortspark.sources.tables import Source, read_table
+from cohortspark.sources.tables import Source, read_notes, read_table
+from cohortspark.sources.vocabulary import read_drugs, read_lexicon
 
 
 def read_contact_tables(
@@ -44,3 +52,16 @@ def read_results(spark: SparkSession, source: Source) -> DataFrame:
     """The deliveries of laboratory results that name a test and hold a finite value."""
     columns = [name for name in SCHEMAS["measurement"] if name != "insert_datetime"]
     return usable_results(read_table(spark, source, "measurement", *columns))
+
+
+def read_evidence(spark: SparkSession, source: Source, *attributes: str) -> DataFrame:
+    """The mentions of all notes as evidence for screening, with further note ``attributes``."""
+    notes = read_notes(spark, source, *NOTE_ATTRIBUTES, *attributes)
+    headings = read_lexicon(spark, source).headings
+    return evidence_from_notes(notes, read_drugs(spark, source), headings)
+
+
+def read_labelled_stays(spark: SparkSession, source: Source, code: str) -> DataFrame:
+    """Every screened stay with its patient, its features and its training label."""
+    stays = features_per_stay(read_evidence(spark, source, "person_id"), stay_owner())
+    return with_labels(stays, read_infusion_codes(spark, source, code))

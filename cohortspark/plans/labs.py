@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import Moment
 from cohortspark.operators.episodes import low_value_episodes
+from cohortspark.operators.joins import Lookup
 from cohortspark.operators.labs import baseline_results, daily_quartiles, each_once, stay_profiles
 from cohortspark.plans.inputs import read_infusions, read_results
 from cohortspark.sources.tables import Source
@@ -27,7 +28,7 @@ def baseline_labs(
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
     """Give each recipient the last value of every test before their infusion."""
-    infusions = read_infusions(spark, source, infusion_code, cutoff)
+    infusions = Lookup.of(read_infusions(spark, source, infusion_code, cutoff)).join_side
     baseline = baseline_results(read_results(spark, source), infusions, lookback_days)
     return baseline.withColumnRenamed("value", "value_as_number")
 
@@ -42,7 +43,7 @@ def lab_trajectories(
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
     """Trace the typical course of every test over the days around the infusion."""
-    infusions = read_infusions(spark, source, infusion_code, cutoff)
+    infusions = Lookup.of(read_infusions(spark, source, infusion_code, cutoff)).join_side
     return daily_quartiles(read_results(spark, source), infusions, first_day, last_day)
 
 

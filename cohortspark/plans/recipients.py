@@ -7,7 +7,7 @@ from cohortspark.functions.scalars import Moment
 from cohortspark.operators.context import affirmed, with_nearest_date
 from cohortspark.operators.episodes import INTENSIVE_CARE, merge_stays
 from cohortspark.operators.followup import with_last_contact
-from cohortspark.operators.joins import join_groups, join_within_days, with_flag
+from cohortspark.operators.joins import Lookup, join_groups, join_within_days, with_flag
 from cohortspark.operators.mentions import find_concepts, find_terms
 from cohortspark.operators.recipients import (
     PATHWAY_STEPS,
@@ -21,7 +21,7 @@ from cohortspark.operators.recipients import (
 from cohortspark.operators.rows import with_total_row
 from cohortspark.operators.survival import kaplan_meier, overall_survival_table
 from cohortspark.plans.inputs import read_contact_tables, read_infusion_codes, read_recipients
-from cohortspark.scratch import checkpointed, output_folder
+from cohortspark.scratch import output_folder
 from cohortspark.sources.store import publish_as_table
 from cohortspark.sources.tables import Source, read_notes, read_table
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
@@ -98,7 +98,7 @@ def treatment_pathways(
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
     """Rebuild each recipient's path from cell collection to infusion from the dates in notes."""
-    recipients = checkpointed(read_recipients(spark, source, infusion_code, cutoff))
+    recipients = Lookup.of(read_recipients(spark, source, infusion_code, cutoff))
     return _pathways(spark, source, recipients).select(
         "person_id", SITE, *PATHWAY_STEPS.values(), "infusion_date", "wait_days", "in_order"
     )
@@ -113,14 +113,14 @@ def site_practice_comparison(
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
     """Compare hospitals year by year: volume, bridging, intensive care, waiting time and stay."""
-    recipients = checkpointed(read_recipients(spark, source, infusion_code, cutoff))
+    recipients = Lookup.of(read_recipients(spark, source, infusion_code, cutoff))
     visits = read_table(
         spark, source, "visit", "person_id", "visit_source_value", "visit_start_datetime"
     )
     intensive_care = join_within_days(
         visits.where(F.col("visit_source_value") == INTENSIVE_CARE),
         "visit_start_datetime",
-        recipients,
+        recipients.join_side,
         "infusion_datetime",
         0,
         within_days,
@@ -152,10 +152,11 @@ def readmission_rates(
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
     """Compare hospitals by the share of recipients who are back soon after leaving."""
-    recipients = checkpointed(_cohort(spark, source, infusion_code, cutoff))
-    visits = read_table(spark, source, "visit").join(recipients, "person_id", "left_semi")
+    cohort = _cohort(spark, source, infusion_code, cutoff)
+    recipients = Lookup.of(cohort.select("person_id", SITE, "infusion_datetime", "death_datetime"))
+    visits = recipients.restrict(read_table(spark, source, "visit"), "person_id")
     return (
-        with_readmission(recipients, merge_stays(visits), within_days)
+        with_readmission(recipients.rows, merge_stays(visits), within_days)
         .groupBy(SITE)
         .agg(
             F.count("*").alias("n_recipients"),
@@ -176,11 +177,11 @@ def side_effects_by_site(
 ) -> DataFrame:
     """Compare hospitals by how often notes affirm each lexicon concept soon after the infusion."""
     lexicon = read_lexicon(spark, source)
-    recipients = checkpointed(read_recipients(spark, source, infusion_code, cutoff))
+    recipients = Lookup.of(read_recipients(spark, source, infusion_code, cutoff))
     notes = join_within_days(
         read_notes(spark, source, "person_id", "note_datetime"),
         "note_datetime",
-        recipients,
+        recipients.join_side,
         "infusion_datetime",
         0,
         within_days,
@@ -194,7 +195,7 @@ def side_effects_by_site(
     )
     labels = F.lit(list(lexicon.concepts)).cast("array<string>")
     exposed = (
-        recipients.groupBy(SITE)
+        recipients.rows.groupBy(SITE)
         .agg(F.count("*").alias("n_recipients"))
         .withColumn("label", F.explode(labels))
     )
@@ -230,7 +231,6 @@ def _dated_evidence(spark: SparkSession, source: Source, notes: DataFrame) -> Da
     return with_nearest_date(affirmed(mentions, read_lexicon(spark, source)))
 
 
-def _pathways(spark: SparkSession, source: Source, recipients: DataFrame) -> DataFrame:
-    notes = read_notes(spark, source, "person_id", "note_date")
-    their_notes = notes.join(recipients, "person_id", "left_semi")
-    return with_pathway(recipients, _dated_evidence(spark, source, their_notes))
+def _pathways(spark: SparkSession, source: Source, recipients: Lookup) -> DataFrame:
+    notes = recipients.restrict(read_notes(spark, source, "person_id", "note_date"), "person_id")
+    return with_pathway(recipients.rows, _dated_evidence(spark, source, notes))

@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.models.cox import fit_cox
 from cohortspark.operators.comparison import bootstrap_ranking, list_strata, logrank_tests
+from cohortspark.operators.rows import literal_rows
 from cohortspark.operators.survival import (
     at_risk_counts,
     cumulative_incidence,
@@ -124,8 +124,8 @@ def site_hazard_ratios(
         (term, math.exp(coefficient), fit.n_subjects, fit.n_events)
         for term, coefficient in fit.coefficients.items()
     ]
-    return spark.createDataFrame(
-        pd.DataFrame(rows), "term string, hazard_ratio double, n_subjects bigint, n_events bigint"
+    return literal_rows(
+        spark, rows, "term string, hazard_ratio double, n_subjects bigint, n_events bigint"
     )
 
 

@@ -9,6 +9,12 @@ def find_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The location's path from the root of its file system, without scheme or host."""
+    system, path = _open(spark, location)
+    return system.makeQualified(path).toUri().getPath()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _open(spark, location)

@@ -45,7 +45,7 @@ class PartTable:
 
     def has(self, part: Part) -> bool:
         """Whether the part is finished."""
-        return bool(find_files(self.spark, f"{self._part_folder(part)}/attempt=*/{RECEIPT}"))
+        return bool(find_files(self.spark, f"{self.part_folder(part)}/attempt=*/{RECEIPT}"))
 
     def write(
         self, part: Part, rows: DataFrame, partition_by: Sequence[str] = (), **details: object
@@ -53,7 +53,7 @@ class PartTable:
         """Store a part unless it is finished already. ``details`` are kept in its receipt."""
         if self.has(part):
             return
-        folder = f"{self._part_folder(part)}/attempt={uuid.uuid4()}"
+        folder = f"{self.part_folder(part)}/attempt={uuid.uuid4()}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         receipt = {"schema": rows.schema.jsonValue(), "details": details}
         write_text(self.spark, f"{folder}/{RECEIPT}", json.dumps(receipt))
@@ -72,7 +72,8 @@ class PartTable:
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*schema.names)
 
-    def _part_folder(self, part: Part) -> str:
+    def part_folder(self, part: Part) -> str:
+        """The folder that holds the attempts at a part."""
         return f"{self.path}/{self.column}={_NULL_PART if part is None else part}"
 
     def _receipt(self, folder: str) -> dict:
