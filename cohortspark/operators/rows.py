@@ -85,5 +85,4 @@ def _other_columns(frame: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _chosen_rows(frame: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    chosen = frame.groupBy(*keys).agg(choice.alias("_row"))
-    return chosen.select(*[name if name in keys else f"_row.`{name}`" for name in frame.columns])
+    return frame.groupBy(*keys).agg(choice.alias("_row")).select(*keys, "_row.*")

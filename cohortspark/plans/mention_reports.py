@@ -66,7 +66,8 @@ def product_context_terms(
     sentences = read_notes(spark, source, "person_id").select(
         "person_id", F.explode(F.split(marked, r"[.!?]\s|\n")).alias("sentence")
     )
-    words = F.regexp_extract_all("sentence", F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)
+    unmarked = F.replace("sentence", F.lit(MARKER))
+    words = F.regexp_extract_all(unmarked, F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)
     # Other sentences lose their patient here, so each task sends one row per word for all of them.
     patient = F.when(F.col("sentence").contains(MARKER), F.col("person_id")).alias("patient")
     counts = (
