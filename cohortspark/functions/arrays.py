@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOTALS_BLOCK = 128
+_SHORTEST_BLOCK = 16
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,28 +23,27 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def running_totals(numbers: Column) -> Column:
-    """``[0, n0, n0 + n1, ...]`` for an array of integers.
+def running_totals(numbers: Column, first: Column | None = None) -> Column:
+    """``[first, first + n0, first + n0 + n1, ...]`` for an array of integers; from 0 by default."""
+    start = F.array(F.lit(0) if first is None else first)
+    return F.aggregate(numbers, start, lambda seen, n: F.array_append(seen, _last(seen) + n))
+
+
+def long_running_totals(numbers: Column) -> Column:
+    """:func:`running_totals` for arrays as long as the tokens of a text.
 
     Appending copies an array, so the totals are built in blocks that are joined at the end.
     """
 
-    def totals_after(carried: Column, block: Column) -> Column:
-        totals = F.aggregate(
-            block, F.array(carried), lambda seen, n: F.array_append(seen, _last(seen) + n)
-        )
-        return F.slice(totals, 2, _TOTALS_BLOCK)
-
     def in_blocks(values: Column) -> Column:
-        block_starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_TOTALS_BLOCK))
-        blocks = F.aggregate(
-            block_starts,
-            F.array(F.array(F.lit(0))),
-            lambda done, at: F.array_append(
-                done, totals_after(_last(_last(done)), F.slice(values, at, _TOTALS_BLOCK))
-            ),
-        )
-        return F.flatten(blocks)
+        width = F.greatest(F.sqrt(F.size(values)).cast("int"), F.lit(_SHORTEST_BLOCK))
+
+        def add_block(done: Column, at: Column) -> Column:
+            totals = running_totals(F.slice(values, at, width), _last(_last(done)))
+            return F.array_append(done, F.slice(totals, 2, width))
+
+        block_starts = F.sequence(F.lit(1), F.size(values) + 1, width)
+        return F.flatten(F.aggregate(block_starts, F.array(F.array(F.lit(0))), add_block))
 
     return let(numbers, in_blocks)
 

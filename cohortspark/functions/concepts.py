@@ -1,12 +1,13 @@
 """Labelled spans of concepts, dictionary terms and sections in normalised text."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import constant, let, running_totals
-from cohortspark.functions.patterns import any_term, required_words, whole_words
+from cohortspark.functions.patterns import any_term, quick_rejection, required_words, whole_words
 from cohortspark.functions.scalars import any_of
 from cohortspark.functions.spans import (
     MARKER,
@@ -17,9 +18,11 @@ from cohortspark.functions.spans import (
     split_at_matches,
     without_overlaps,
 )
-from cohortspark.functions.text import normalize, strip
+from cohortspark.functions.text import normalize, strip_left
 from cohortspark.study import CONCEPTS, THERAPY_SPELLING, Concept
 
+_BLANK = r"[ \t\x0b\f]*+"
+
 
 def product_pattern(drugs: Iterable[str]) -> str:
     """A generic spelling of the therapy, or else the longest of the normalised drug names."""
@@ -48,31 +51,49 @@ def concept_spans(
     return F.flatten(F.transform(successful, spans))
 
 
+def concept_mentions(
+    norm_text: Column,
+    drugs: Iterable[str],
+    concepts: Mapping[str, Concept] = CONCEPTS,
+    only: Collection[str] | None = None,
+) -> Column:
+    """The matches that survive overlap resolution; with ``only``, those that have such a label.
+
+    The other concepts still compete for the text, but only in notes that may hold a wanted one.
+    """
+    mentions = without_overlaps(concept_spans(norm_text, drugs, concepts))
+    if only is None:
+        return mentions
+    promising = any_of(may_mention(norm_text, concepts[label]) for label in only)
+    wanted = F.filter(mentions, lambda span: span["label"].isin(*only))
+    return F.when(promising, wanted).otherwise(no_spans())
+
+
 def rule_extractor(
-    drugs: Iterable[str], concepts: Mapping[str, Concept] = CONCEPTS
+    drugs: Collection[str], concepts: Mapping[str, Concept] = CONCEPTS
 ) -> Callable[[Column], Column]:
     """The concept rules as a function from a raw text column to its mentions."""
-
-    def mentions(norm_text: Column) -> Column:
-        return without_overlaps(concept_spans(norm_text, drugs, concepts))
-
-    return lambda text: let(normalize(text), mentions)
+    return lambda text: let(normalize(text), lambda norm: concept_mentions(norm, drugs, concepts))
 
 
 def _pieces(norm_text: Column, concept: Concept, product: str) -> Column:
-    trigger = f"(?d:{concept.trigger})"
+    glance, trigger = quick_rejection(concept.trigger), f"(?d:{concept.trigger})"
     if concept.product_within_lines is None:
-        pieces = split_at_matches(norm_text, trigger)
+        pieces = split_at_matches(norm_text, glance + trigger)
     else:
         # Whole lines are taken possessively, and a trigger with no product in reach settles the
         # rest of its line. Both keep the search linear in a note that is one long line.
         reach = rf"(?:[^\n]*+\n){{0,{concept.product_within_lines - 1}}}[^\n]*"
-        pieces = split_at_matches(norm_text, trigger + reach + product, skip=rf"{trigger}[^\n]*+")
+        search = rf"{glance}(?:(?<found>{trigger}{reach}{product})|(?<settled>{trigger}[^\n]*+))"
+        marked = F.regexp_replace(norm_text, search, MARKER + "${found}" + MARKER + "${settled}")
+        pieces = F.split(marked, MARKER)
+    return F.when(may_mention(norm_text, concept), pieces)
+
+
+def may_mention(norm_text: Column, concept: Concept) -> Column:
+    """False for most texts that lack the concept, by a byte search that is far cheaper than it."""
     words = required_words(concept.trigger)
-    if not words:
-        return pieces
-    # A byte search is several times cheaper than the pattern, and most notes fail it.
-    return F.when(any_of(F.contains(norm_text, F.lit(word)) for word in words), pieces)
+    return any_of(F.contains(norm_text, F.lit(word)) for word in words) if words else F.lit(True)
 
 
 def dictionary_spans(norm_text: Column, dictionary: Mapping[str, Collection[str]]) -> Column:
@@ -117,7 +138,7 @@ def _readings(dictionary: Mapping[str, Collection[str]]) -> dict[str, list[dict]
             labels_of.setdefault(term, []).append(label)
     readings = {}
     for term in labels_of:
-        word_ends = [at for at, char in enumerate(term) if not (char.isalpha() or "0" <= char <= "9")]
+        word_ends = [at for at, char in enumerate(term) if not (char.isalpha() or char in digits)]
         longest = {
             label: end for end in (*word_ends, len(term)) for label in labels_of.get(term[:end], ())
         }
@@ -125,16 +146,20 @@ def _readings(dictionary: Mapping[str, Collection[str]]) -> dict[str, list[dict]
     return readings
 
 
-def section_spans(norm_text: Column, headings: Mapping[str, str]) -> Column:
-    """The sections of a text, labelled by ``headings`` (normalised heading -> section name).
-
-    A section starts at a line whose text before the first colon is a heading, and runs to the
-    next such line.
-    """
+def heading_lines(norm_text: Column, headings: Collection[str]) -> Column:
+    """The lines whose text before the first colon is a heading, up to the heading's end."""
     usable = [heading for heading in headings if ":" not in heading and "\n" not in heading]
-    blank = r"[^\S\n]*+"
-    heading_line = f"(?md)^{blank}{any_term(usable)}(?={blank}(?::|$))"
+    return find_matches(norm_text, f"(?md)^{_BLANK}{any_term(usable)}(?={_BLANK}(?::|$))")
+
+
+def section_name(line: Column, headings: Mapping[str, str]) -> Column:
+    """The name that ``headings`` gives to one of the :func:`heading_lines`."""
     names = constant(dict(headings), "map<string,string>")
+    return F.try_element_at(names, strip_left(line["text"]))
+
+
+def section_spans(norm_text: Column, headings: Mapping[str, str]) -> Column:
+    """The labelled sections of a text. Each runs from a heading line to the next."""
 
     def sections(lines: Column) -> Column:
         return F.transform(
@@ -142,8 +167,8 @@ def section_spans(norm_text: Column, headings: Mapping[str, str]) -> Column:
             lambda line, i: labelled_span(
                 line["start"],
                 F.coalesce(F.get(lines, i + 1)["start"], F.length(norm_text)),
-                F.try_element_at(names, strip(line["text"])),
+                section_name(line, headings),
             ),
         )
 
-    return let(find_matches(norm_text, heading_line), sections)
+    return let(heading_lines(norm_text, headings), sections)

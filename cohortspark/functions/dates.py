@@ -41,7 +41,7 @@ def resolve_date(expression: Column, note_date: Column, default_day: int = DEFAU
     """
 
     def number(pattern: str) -> Column:
-        return F.regexp_extract(expression, pattern, 0).try_cast("int")
+        return F.regexp_substr(expression, F.lit(pattern)).cast("int")
 
     month_numbers = constant({name: n for n, name in enumerate(MONTHS, 1)}, "map<string,int>")
     named_month = F.try_element_at(month_numbers, F.regexp_extract(expression, _MONTH, 0))

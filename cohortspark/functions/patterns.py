@@ -11,6 +11,12 @@ WORD_CHARACTER = "[\\p{L}0-9\U0001d6fc]"
 OTHER_CHARACTER = r"[^\p{L}0-9]"
 NOTHING = "(?!)"
 
+_GLANCE_LENGTH = 4
+
+# Plain words joined by bars, each with at most a white-space class on either side.
+_WORD = r"(?:\\s)?\w+(?:\\s)?"
+_WORD_LIST = re.compile(rf"{_WORD}(?:\|{_WORD})*")
+
 
 def any_term(terms: Iterable[str]) -> str:
     """A pattern for the longest of the literal ``terms``; without terms it never matches.
@@ -21,19 +27,37 @@ def any_term(terms: Iterable[str]) -> str:
     ordered = sorted(set(terms) - {""})
     if not ordered:
         return NOTHING
-    initials = "".join(re.escape(initial) for initial in sorted({term[0] for term in ordered}))
-    return f"(?=[{initials}]){_alternatives(ordered)}"
+    return _glance([list(map(re.escape, term)) for term in ordered]) + _alternatives(ordered)
 
 
 def whole_words(pattern: str) -> str:
     """``pattern`` with no letter or digit directly before or after it."""
-    return f"(?<!{WORD_CHARACTER})(?:{pattern})(?!{WORD_CHARACTER})"
+    # The first test is implied by the second, but settles most positions far more cheaply.
+    return f"(?<![a-z])(?<!{WORD_CHARACTER})(?:{pattern})(?!{WORD_CHARACTER})"
 
 
 def required_words(pattern: str) -> list[str]:
     """Words of which every match must contain one; empty unless the pattern is a word list."""
-    words = [re.fullmatch(r"(?:\\s)?(\w+)(?:\\s)?", branch) for branch in pattern.split("|")]
-    return [word[1] for word in words] if all(words) else []
+    if not _WORD_LIST.fullmatch(pattern):
+        return []
+    return pattern.replace(r"\s", "").split("|")
+
+
+def quick_rejection(pattern: str) -> str:
+    """A look-ahead that holds wherever a word list can match; empty for other patterns."""
+    if not _WORD_LIST.fullmatch(pattern):
+        return ""
+    return _glance([re.findall(r"\\s|.", word) for word in pattern.split("|")])
+
+
+def _glance(words: list[list[str]]) -> str:
+    """Test the first characters against those of all words at once.
+
+    Java tries the branches of an alternation one by one at every position. This spares it that
+    at nearly all of them.
+    """
+    positions = itertools.islice(zip(*words), _GLANCE_LENGTH)
+    return "(?=" + "".join(f"[{''.join(sorted(set(chars)))}]" for chars in positions) + ")"
 
 
 def _alternatives(ordered: list[str]) -> str:

@@ -11,13 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import let, running_totals
-from cohortspark.functions.text import NO_BREAK_SPACE
+from cohortspark.functions.text import NO_BREAK_SPACE, normalize, sentence_runs
 
 SPANS_TYPE = "array<struct<start:int,end:int,label:string>>"
 
 # Normalisation replaces every no-break space, so normalised text never holds the marker.
 MARKER = NO_BREAK_SPACE
 
+PASSAGE_LENGTH = 1000
+
 
 def labelled_span(start: Column, end: Column, label: Column) -> Column:
     """One element of a span array."""
@@ -29,17 +31,9 @@ def no_spans() -> Column:
     return F.array().cast(SPANS_TYPE)
 
 
-def split_at_matches(norm_text: Column, pattern: str, skip: str | None = None) -> Column:
-    """The text as ``[gap, match, gap, ..., gap]``.
-
-    Where ``pattern`` fails and ``skip`` matches, the search goes on after the skipped text.
-    """
-    if skip is None:
-        marked = F.regexp_replace(norm_text, pattern, MARKER + "$0" + MARKER)
-    else:
-        either = f"(?<found>{pattern})|(?<skipped>{skip})"
-        marked = F.regexp_replace(norm_text, either, MARKER + "${found}" + MARKER + "${skipped}")
-    return F.split(marked, MARKER)
+def split_at_matches(norm_text: Column, pattern: str) -> Column:
+    """The text as ``[gap, match, gap, ..., gap]``."""
+    return F.split(F.regexp_replace(norm_text, pattern, MARKER + "$0" + MARKER), MARKER)
 
 
 def locate_matches(pieces: Column, measure: Callable[[Column], Column] = F.length) -> Column:
@@ -100,3 +94,46 @@ def mark_survivors(spans: Column) -> Column:
         )
 
     return let(spans, lambda every: let(without_overlaps(every), lambda kept: marked(every, kept)))
+
+
+def passages(text: Column, norm_text: Column, spans: Column) -> Column:
+    """Group spans with the whole sentences around them.
+
+    Each element has ``passage_start``, ``passage_end``, ``passage``, ``norm_passage`` and
+    ``passage_spans``. Spark reaches an offset by walking a string from its start, so reading each
+    span's surroundings from a long text would be quadratic. A short text, or one with few spans,
+    is a single passage.
+    """
+
+    def passage(start: Column, original: Column, normalized: Column, own: Column) -> Column:
+        return F.struct(
+            start.alias("passage_start"),
+            (start + F.length(original)).alias("passage_end"),
+            original.alias("passage"),
+            normalized.alias("norm_passage"),
+            own.alias("passage_spans"),
+        )
+
+    def from_runs(runs: Column, starts: Column) -> Column:
+        def starting_in(_: Column, i: Column) -> Column:
+            inside = (F.get(starts, i), F.get(starts, i + 1) - 1)
+            return F.filter(spans, lambda span: span["start"].between(*inside))
+
+        def covering(own: Column, i: Column) -> Column:
+            reached = F.size(F.filter(starts, lambda start: start < F.array_max(own["end"])))
+            original = F.array_join(F.slice(runs, i + 1, reached - i), "")
+            covered = passage(F.get(starts, i), original, normalize(original), own)
+            return F.when(F.size(own) > 0, covered)
+
+        return F.array_compact(F.transform(F.transform(runs, starting_in), covering))
+
+    whole = F.array(passage(F.lit(0), text, norm_text, spans))
+    cut = let(
+        sentence_runs(text, PASSAGE_LENGTH),
+        lambda runs: let(
+            running_totals(F.transform(runs, lambda run: F.length(run))),
+            lambda starts: from_runs(runs, starts),
+        ),
+    )
+    is_long = (F.size(spans) > 8) & (F.octet_length(text) > 4 * PASSAGE_LENGTH)
+    return F.when(is_long, cut).otherwise(whole)

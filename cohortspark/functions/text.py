@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import let, running_totals
+from cohortspark.functions.arrays import let, long_running_totals
 
 NO_BREAK_SPACE = "\xa0"
 WHITE_SPACE = " \t\n\x0b\f\r" + NO_BREAK_SPACE
@@ -77,17 +77,17 @@ def tokens(text: Column) -> Column:
     return _located(spaced_tokens(text))
 
 
-def spaced_sentences(text: Column) -> Column:
-    """The sentences, each with the white space around it."""
-    return _tiles(text, _SPACE + "*+" + _SENTENCE)
-
-
 def sentences(text: Column) -> Column:
     """The trimmed sentences as ``array<struct<start, end, text>>``.
 
     A sentence ends at a line feed, or after ``.``, ``!`` or ``?`` followed by white space.
     """
-    return _located(spaced_sentences(text))
+    return _located(_tiles(text, _SPACE + "*+" + _SENTENCE))
+
+
+def sentence_runs(text: Column, min_length: int) -> Column:
+    """The text in consecutive pieces, each cut at the first sentence end after ``min_length``."""
+    return _tiles(text, rf"(?s).{{1,{min_length}}}+.*?(?:\n|[.!?]{_SPACE}|\z)")
 
 
 def token_windows(text: Column, size: int, stride: int) -> Column:
@@ -135,7 +135,7 @@ def _tiles(text: Column, pattern: str) -> Column:
 
 
 def _offsets(tiles: Column) -> Column:
-    return running_totals(F.transform(tiles, lambda tile: F.length(tile)))
+    return long_running_totals(F.transform(tiles, lambda tile: F.length(tile)))
 
 
 def _located(tiles: Column) -> Column:

@@ -72,7 +72,8 @@ def stored_points(recipients: DataFrame, scaling: Scaling) -> DataFrame:
     """``person_id`` and ``point``, laid out by the data alone so that seeded fits repeat."""
     partitions = math.ceil(recipients.count() / POINTS_PER_PARTITION) or 1
     points = recipients.select("person_id", scaling.point().alias("point"))
-    return checkpointed(points.repartition(partitions, "person_id").sortWithinPartitions("person_id"))
+    dealt = points.repartition(partitions, "person_id")
+    return checkpointed(dealt.sortWithinPartitions("person_id"))
 
 
 def nearest_centre(centres: Centres) -> Column:

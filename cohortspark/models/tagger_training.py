@@ -47,9 +47,8 @@ def train_tagger(
         tagged_tokens(text, F.col("spans")),
         lambda token: (F.array_position(known, token["tag"]) - 1).cast("tinyint"),
     )
-    examples = fragments.select(
-        "doc_id", "fragment_index", "n_tokens", model_input(text).alias("tokens"), tags.alias("tags")
-    )
+    supervision = (model_input(text).alias("tokens"), tags.alias("tags"))
+    examples = fragments.select("doc_id", "fragment_index", "n_tokens", *supervision)
     batches = checkpointed(shuffled_batches(examples, token_budget, epochs, seed))
     for epoch in range(epochs):
         model = _train_epoch(model, batches.where(F.col("epoch") == epoch), learning_rate)

@@ -30,12 +30,12 @@ def with_sentence(mentions: DataFrame) -> DataFrame:
     """
     if "norm_sentence" in mentions.columns:
         return mentions
-    anchor = F.col("anchor")
-    line_before = F.substring_index(F.left("norm_text", anchor), "\n", -1)
-    line_after = F.substring_index(F.substr("norm_text", anchor + 1), "\n", 1)
+    anchor, offset = F.col("anchor"), F.col("passage_start")
+    line_before = F.substring_index(F.left("norm_passage", anchor - offset), "\n", -1)
+    line_after = F.substring_index(F.substr("norm_passage", anchor - offset + 1), "\n", 1)
     head = F.regexp_replace(line_before, r"(?s)\A(?:.*[.!?]\s)?\s*", "")
     tail = strip(F.regexp_extract(line_after, r"(?s)\A.*?(?:[.!?](?=\s)|\z)", 0))
-    original = F.substr("note_text", F.col("sentence_start") + 1, F.length("norm_sentence"))
+    original = F.substr("passage", F.col("sentence_start") - offset + 1, F.length("norm_sentence"))
     return (
         mentions.withColumn("_head", head)
         .withColumns(
@@ -101,7 +101,7 @@ def affirmed(mentions: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _excerpt(start: Column, end: Column) -> Column:
-    """``[start, end)`` of the sentence plus a character on each side, to judge word edges by."""
+    """``[start, end)`` of the sentence plus a character on each side, which shows word edges."""
     return F.substr("_padded", start + 1, end - start + 2)
 
 
@@ -112,12 +112,13 @@ def _inside(terms: Iterable[str]) -> str:
 
 def _distance_to(excerpt: Column, terms: Iterable[str]) -> Column:
     """Where the first term starts in an excerpt; beyond its end if there is none."""
-    return F.length(F.get(F.split(excerpt, _inside(terms), 2), 0))
+    return F.length(F.regexp_replace(excerpt, _inside(terms) + "(?s).*", ""))
 
 
 def with_date_flag(mentions: DataFrame) -> DataFrame:
     """Add ``has_date``: whether :func:`with_nearest_date` would link a date, at far less cost."""
-    return with_sentence(mentions).withColumn("has_date", F.col("norm_sentence").rlike(DATE_PATTERN))
+    has_date = F.col("norm_sentence").rlike(DATE_PATTERN)
+    return with_sentence(mentions).withColumn("has_date", has_date)
 
 
 def with_candidate_dates(mentions: DataFrame) -> DataFrame:

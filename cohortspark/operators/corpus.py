@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import let, running_totals
-from cohortspark.functions.spans import labelled_span, longest_first, overlap
+from cohortspark.functions.spans import labelled_span, longest_first, no_spans, overlap
 from cohortspark.functions.text import token_count, tokens
 from cohortspark.operators.rows import unnest
 from cohortspark.operators.running import running_sum, with_running
@@ -24,18 +24,16 @@ def split_paragraphs(documents: DataFrame) -> DataFrame:
 
     def fragment(piece: Column, start: Column) -> Column:
         def clipped(length: Column) -> Column:
-            touching = F.filter(
-                "spans",
-                lambda span: F.greatest(span["start"], start) < F.least(span["end"], start + length),
-            )
-            return F.transform(
-                touching,
+            extent = F.struct(start.alias("start"), (start + length).alias("end"))
+            moved = F.transform(
+                F.filter("spans", lambda span: overlap(span, extent)),
                 lambda span: labelled_span(
                     F.greatest(span["start"] - start, F.lit(0)),
                     F.least(span["end"] - start, length),
                     span["label"],
                 ),
             )
+            return F.when(length > 0, moved).otherwise(no_spans())
 
         return F.struct(
             start.alias("fragment_start"),

@@ -1,11 +1,11 @@
 """The yes-or-no features that tell a therapy stay from one that merely mentions the therapy."""
 
+import functools
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.scalars import is_true
 from cohortspark.operators.context import with_date_flag
 from cohortspark.operators.joins import with_flag
 from cohortspark.operators.mentions import find_concepts
@@ -24,14 +24,10 @@ NOTE_ATTRIBUTES = ("visit_occurrence_id", "note_title", "note_class_source_value
 
 
 def evidence_from_notes(
-    notes: DataFrame,
-    drugs: Collection[str],
-    headings: Mapping[str, str],
-    keep_overlaps: bool = False,
+    notes: DataFrame, drugs: Collection[str], headings: Mapping[str, str]
 ) -> DataFrame:
-    """The mentions of raw notes, with everything that :func:`feature_conditions` reads."""
-    mentions = find_concepts(notes, drugs, headings=headings, keep_overlaps=keep_overlaps)
-    return with_date_flag(mentions)
+    """The mentions of raw notes, with everything that :func:`with_feature_bits` reads."""
+    return with_date_flag(find_concepts(notes, drugs, headings=headings))
 
 
 def evidence_from_mentions(mentions: DataFrame, notes: DataFrame) -> DataFrame:
@@ -45,8 +41,11 @@ def evidence_from_mentions(mentions: DataFrame, notes: DataFrame) -> DataFrame:
     return distinct.join(notes, "note_id", "left")
 
 
-def feature_conditions() -> dict[str, Column]:
-    """For each feature, whether a row of evidence sets it. Qualifiers play no part."""
+def with_feature_bits(evidence: DataFrame) -> DataFrame:
+    """Add ``bits``, with a bit for each of :data:`FEATURES` that the row sets.
+
+    Qualifiers play no part: a denied mention sets its features like any other.
+    """
     label, section = F.col("label"), F.col("ent_section")
     title, note_class = F.col("note_title"), F.col("note_class_source_value")
     conditions = {
@@ -59,22 +58,24 @@ def feature_conditions() -> dict[str, Column]:
         },
         **{name: (label == concept) & F.col("has_date") for name, concept in DATE_FEATURES.items()},
     }
-    return {name: is_true(condition) for name, condition in conditions.items()}
-
-
-def feature_aggregates() -> list[Column]:
-    """Aggregates of evidence: each feature is true if any row sets it."""
-    return [F.bool_or(condition).alias(name) for name, condition in feature_conditions().items()]
+    bits = [F.when(conditions[name], 1 << bit).otherwise(0) for bit, name in enumerate(FEATURES)]
+    return evidence.withColumn("bits", functools.reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
 def features_per_note(evidence: DataFrame) -> DataFrame:
     """The features of each note that has a mention, with its stay id."""
-    return evidence.groupBy("note_id", "visit_occurrence_id").agg(*feature_aggregates())
+    notes = with_feature_bits(evidence).groupBy("note_id", "visit_occurrence_id")
+    return _unpack(notes.agg(F.bit_or("bits").alias("bits")))
 
 
 def features_per_stay(evidence: DataFrame, *others: Column) -> DataFrame:
     """The features of each stay that has a mention, after any ``others`` aggregates."""
-    return per_stay(evidence, *others, *feature_aggregates())
+    return _unpack(per_stay(with_feature_bits(evidence), *others, F.bit_or("bits").alias("bits")))
+
+
+def _unpack(packed: DataFrame) -> DataFrame:
+    features = [f"getbit(bits, {bit}) = 1 AS {name}" for bit, name in enumerate(FEATURES)]
+    return packed.selectExpr("* EXCEPT (bits)", *features)
 
 
 def per_stay(mentions: DataFrame, *aggregates: Column) -> DataFrame:

@@ -41,7 +41,7 @@ class Lookup:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
     def mark(self, large: DataFrame, key: str, name: str) -> DataFrame:
-        """Add the boolean ``name`` to ``large``: whether its ``key`` is one of the unique keys here."""
+        """Add ``name`` to ``large``: whether its ``key`` is one of the unique keys here."""
         keys = self.join_side.select(F.col(key).alias("_known"))
         if self.is_small:
             joined = large.join(keys, F.col(key) == F.col("_known"), "left")

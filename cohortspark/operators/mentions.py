@@ -10,12 +10,19 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.concepts import concept_spans, dictionary_spans, section_spans
+from cohortspark.functions.arrays import let
+from cohortspark.functions.concepts import (
+    concept_mentions,
+    concept_spans,
+    dictionary_spans,
+    heading_lines,
+    section_name,
+)
 from cohortspark.functions.dates import DATE_PATTERN, date_status, resolve_date
 from cohortspark.functions.patterns import any_term
-from cohortspark.functions.spans import find_matches, mark_survivors, without_overlaps
+from cohortspark.functions.spans import find_matches, mark_survivors, passages
 from cohortspark.functions.text import normalize, strip_left, text_between
-from cohortspark.operators.rows import unnest
+from cohortspark.operators.rows import unnest, with_computed
 from cohortspark.study import CONCEPTS, Concept
 
 
@@ -31,16 +38,26 @@ def find_concepts(
     drugs: Collection[str],
     concepts: Mapping[str, Concept] = CONCEPTS,
     headings: Mapping[str, str] | None = None,
-    keep_overlaps: bool = False,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """One row per concept mention, as :func:`explode_mentions` lays it out.
 
-    Where matches overlap the longest survives. With ``keep_overlaps`` all matches are returned,
-    and the column ``survives`` tells which would have.
+    Where matches overlap the longest survives. ``only`` selects labels like a filter on the
+    result, but skips the notes that cannot hold one of them.
     """
-    spans = concept_spans(F.col("norm_text"), drugs, concepts)
-    chosen = mark_survivors(spans) if keep_overlaps else without_overlaps(spans)
-    return explode_mentions(notes, chosen, headings)
+    mentions = concept_mentions(F.col("norm_text"), drugs, concepts, only)
+    return explode_mentions(notes, mentions, headings)
+
+
+def find_all_matches(
+    notes: DataFrame,
+    drugs: Collection[str],
+    concepts: Mapping[str, Concept] = CONCEPTS,
+    headings: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Like :func:`find_concepts` with overlaps kept; ``survives`` marks the rows that it gives."""
+    matches = mark_survivors(concept_spans(F.col("norm_text"), drugs, concepts))
+    return explode_mentions(notes, matches, headings)
 
 
 def find_terms(
@@ -74,23 +91,48 @@ def explode_mentions(
 ) -> DataFrame:
     """One row per element of ``spans``, an array of labelled spans that may read ``norm_text``.
 
-    Adds ``mention_index``, the span's fields, ``lexical_variant`` (its original text) and
-    ``anchor``: the offset of its first character that is not white space, which decides its
-    sentence and section. With ``headings`` it also adds ``ent_section``.
+    Adds the span's fields and:
+
+    - ``lexical_variant``, its original text;
+    - ``anchor``, the offset of its first character that is not white space, which decides its
+      sentence and section;
+    - ``passage`` and ``norm_passage``, whole sentences around it, and the offsets
+      ``passage_start`` and ``passage_end``;
+    - ``first_of_note``, true for one mention of each note;
+    - ``ent_section``, if ``headings`` (normalised heading -> section name) are given.
     """
     found = with_norm_text(notes).withColumn("_spans", spans)
-    if headings is not None:
-        sections = section_spans(F.col("norm_text"), headings)
-        found = found.withColumn("_sections", F.when(F.size("_spans") > 0, sections))
-    mentions = (
-        unnest(found, F.col("_spans"), "mention_index")
-        .withColumn("lexical_variant", _original_text())
-        .withColumn("anchor", F.col("end") - F.length(strip_left(F.col("lexical_variant"))))
-    )
-    if headings is not None:
-        begun = F.filter("_sections", lambda section: section["start"] <= F.col("anchor"))
-        mentions = mentions.withColumn("ent_section", F.try_element_at(begun, F.lit(-1))["label"])
-    return mentions.drop("_spans", "_sections")
+    if headings is None:
+        return _mention_rows(_passage_rows(found))
+
+    def begun_by(offset: Column) -> Column:
+        return F.size(F.filter("_headings.start", lambda start: start <= offset))
+
+    lines = F.when(F.size("_spans") > 0, heading_lines(F.col("norm_text"), headings))
+    opening = F.greatest(begun_by(F.col("passage_start")), F.lit(1))
+    closing = begun_by(F.col("passage_end"))
+    in_reach = let(opening, lambda first: F.slice("_headings", first, closing - first + 1))
+    in_passages = _passage_rows(found.withColumn("_headings", lines))
+    mentions = _mention_rows(in_passages.withColumn("_headings", in_reach))
+    section = section_name(F.get("_headings", begun_by(F.col("anchor")) - 1), headings)
+    return with_computed(mentions, ent_section=section).drop("_headings")
+
+
+def _passage_rows(notes: DataFrame) -> DataFrame:
+    grouped = passages(F.col("note_text"), F.col("norm_text"), F.col("_spans"))
+    return unnest(notes, grouped, "_passage").drop("_spans")
+
+
+def _mention_rows(in_passages: DataFrame) -> DataFrame:
+    start, end = (F.col(edge) - F.col("passage_start") for edge in ("start", "end"))
+    variant = text_between(F.col("passage"), start, end)
+    details = {
+        "lexical_variant": variant,
+        "anchor": F.col("end") - F.length(strip_left(variant)),
+        "first_of_note": F.col("_passage") + F.col("_mention") == 0,
+    }
+    mentions = unnest(in_passages, F.col("passage_spans"), "_mention")
+    return mentions.withColumns(details).drop("_passage", "_mention", "passage_spans")
 
 
 def _original_text() -> Column:

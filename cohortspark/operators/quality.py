@@ -53,7 +53,7 @@ def count_faults(tables: Mapping[str, DataFrame], persons: DataFrame, cutoff: Mo
         for table, (record_id, time) in RECORD_TABLES.items()
     )
     visits = tables["visit"]
-    backwards = F.col("visit_end_datetime") < F.col("visit_start_datetime")
+    backwards = F.count_if(F.col("visit_end_datetime") < F.col("visit_start_datetime"))
     tallies = stack(
         [
             persons.sparkSession.tvf.explode(F.lit(list(RECORD_TABLES))).toDF("table_name"),
@@ -62,7 +62,7 @@ def count_faults(tables: Mapping[str, DataFrame], persons: DataFrame, cutoff: Mo
             _counted(records.where(F.isnotnull("visit_occurrence_id")), "visit_occurrence_id")
             .join(visits, "visit_occurrence_id", "left_anti")
             .select("table_name", F.col("n").alias("unknown_stay")),
-            visits.agg(F.lit("visit").alias("table_name"), F.count_if(backwards).alias(VISIT_CHECK)),
+            visits.agg(F.lit("visit").alias("table_name"), backwards.alias(VISIT_CHECK)),
         ]
     )
     checks = [*COMMON_CHECKS, VISIT_CHECK]

@@ -31,12 +31,13 @@ def unnest(frame: DataFrame, records: Column, index: str | None = None) -> DataF
     where the whole array would be computed again. An outer explode does not.
     """
     position = index or "_position"
-    rows = (
+    return (
         frame.withColumn("_records", records)
-        .select(*frame.columns, F.posexplode_outer("_records").alias(position, "_record"))
-        .where(F.isnotnull(position))
+        .selectExpr("*", f"posexplode_outer(_records) AS ({position}, _record)")
+        .where(f"{position} IS NOT NULL")
+        .select("*", "_record.*")
+        .drop("_records", "_record", "_position")
     )
-    return rows.select(*frame.columns, *([index] if index else []), "_record.*")
 
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:

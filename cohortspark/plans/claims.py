@@ -47,7 +47,7 @@ def claims_cohort(
 def claims_patient_counts(
     spark: SparkSession, source: Source, *, cancer_codes: CancerCodes = CANCER_CODES
 ) -> DataFrame:
-    """Count the patients that each extract finds, that either finds, and that have a cancer type."""
+    """Count the patients in each extract, in either, and with a recognised cancer type."""
     return count_patients(_claims(spark, source, cancer_codes))
 
 

@@ -29,7 +29,7 @@ TOKEN_BUDGET = 4096
 
 
 def standoff_spans(spark: SparkSession, source: Source) -> DataFrame:
-    """Read the annotated texts into one table of gold spans; one row of nulls if a text has none."""
+    """Read the annotated texts into one table of gold spans; a text without any gets nulls."""
     spans = read_corpus(spark, source).select("doc_id", "corpus", "text", F.inline_outer("spans"))
     covered = text_between(F.col("text"), F.col("start"), F.col("end"))
     return spans.withColumn("lexical_variant", covered).drop("text")

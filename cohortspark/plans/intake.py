@@ -52,11 +52,10 @@ def claims_extract_load(
     ``destination=accepted`` or, with the reason as ``status``, ``destination=quarantine``. Claims
     that are there already are skipped. The result accounts for each delivery's well-formed rows.
     """
-    extracts = [
-        read_claim_files(spark, locate(source, f"{name}_files"), f"{name}_claims", delimiter, line_end)
-        for name in ("ccam", "ucd")
-    ]
-    rows = stack_extracts(*extracts)
+    rows = stack_extracts(
+        read_claim_files(spark, locate(source, "ccam_files"), "ccam_claims", delimiter, line_end),
+        read_claim_files(spark, locate(source, "ucd_files"), "ucd_claims", delimiter, line_end),
+    )
     status = (
         F.when(F.isnotnull(MALFORMED), "malformed")
         .when(F.isnull(F.nullif(PATIENT, F.lit(""))), "no_patient")

@@ -32,7 +32,8 @@ def mention_table_upsert(
     arrival = F.col("insert_datetime")
     for number, (start, end) in enumerate(zip([None, *load_starts], [*load_starts, None]), 1):
         load = notes if start is None else notes.where(arrival >= timestamp(start))
-        table.apply_load(number, load if end is None else load.where(arrival < timestamp(end)), drugs)
+        load = load if end is None else load.where(arrival < timestamp(end))
+        table.apply_load(number, load, drugs)
     return table.read()
 
 

@@ -14,7 +14,7 @@ from cohortspark.operators.context import (
     with_qualifiers,
     with_sentence,
 )
-from cohortspark.operators.mentions import find_concepts, find_drugs, find_terms
+from cohortspark.operators.mentions import find_all_matches, find_concepts, find_drugs, find_terms
 from cohortspark.operators.rows import unnest
 from cohortspark.scratch import output_folder
 from cohortspark.sources.store import publish
@@ -30,7 +30,7 @@ def match_concepts(
 ) -> DataFrame:
     """Find all matches of the concept patterns, including those that overlap another label's."""
     notes, drugs = read_notes(spark, source), read_drugs(spark, source)
-    matches = find_concepts(notes, drugs, concepts, keep_overlaps=True)
+    matches = find_all_matches(notes, drugs, concepts)
     return matches.select("note_id", "label", "start", "end", "lexical_variant")
 
 

@@ -82,7 +82,7 @@ def phenotype_cluster_count(
     with ThreadPoolExecutor() as pool:
         fit = inheritable_thread_target(spark)(lambda k: fit_centres(points, k, seed))
         fits = list(pool.map(fit, feasible))
-    choices = [F.struct(F.lit(len(centres)), nearest_centre(centres)["cluster"]) for centres in fits]
+    choices = [F.struct(F.lit(len(fit)), nearest_centre(fit)["cluster"]) for fit in fits]
     per_k = F.array(*choices).cast("array<struct<k:int,cluster:int>>")
     path = output_folder(spark, output, "profile_candidates")
 

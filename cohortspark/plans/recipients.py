@@ -70,9 +70,9 @@ def infusion_dates_from_text(
     spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
 ) -> DataFrame:
     """Date each patient's infusion by a vote of their notes, and compare with the coded date."""
-    injections = _dated_evidence(spark, source, read_notes(spark, source, "person_id", "note_date"))
+    notes = read_notes(spark, source, "person_id", "note_date")
     from_text = (
-        date_votes(injections.where(F.col("label") == "injection"), "person_id")
+        date_votes(_dated_evidence(spark, source, notes, "injection"), "person_id")
         .groupBy("person_id")
         .agg(
             most_voted_date().alias("text_date"),
@@ -226,11 +226,13 @@ def _cohort(spark: SparkSession, source: Source, code: str, cutoff: Moment) -> D
     return with_demographics(recipients, read_table(spark, source, "person"))
 
 
-def _dated_evidence(spark: SparkSession, source: Source, notes: DataFrame) -> DataFrame:
-    mentions = find_concepts(notes, read_drugs(spark, source))
+def _dated_evidence(
+    spark: SparkSession, source: Source, notes: DataFrame, *labels: str
+) -> DataFrame:
+    mentions = find_concepts(notes, read_drugs(spark, source), only=labels)
     return with_nearest_date(affirmed(mentions, read_lexicon(spark, source)))
 
 
 def _pathways(spark: SparkSession, source: Source, recipients: Lookup) -> DataFrame:
     notes = recipients.restrict(read_notes(spark, source, "person_id", "note_date"), "person_id")
-    return with_pathway(recipients.rows, _dated_evidence(spark, source, notes))
+    return with_pathway(recipients.rows, _dated_evidence(spark, source, notes, *PATHWAY_STEPS))

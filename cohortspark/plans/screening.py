@@ -10,23 +10,23 @@ from cohortspark.operators.context import (
     DISQUALIFIERS,
     affirmed,
     is_affirmed,
+    with_date_flag,
     with_nearest_date,
     with_qualifiers,
 )
 from cohortspark.operators.features import (
     FEATURES,
     NOTE_ATTRIBUTES,
-    evidence_from_notes,
-    feature_conditions,
     features_per_note,
     features_per_stay,
     per_stay,
     stay_owner,
+    with_feature_bits,
     with_labels,
 )
 from cohortspark.operators.joins import join_groups, with_flag
-from cohortspark.operators.mentions import find_concepts, with_norm_text
-from cohortspark.operators.rows import nulls_last, with_computed
+from cohortspark.operators.mentions import find_all_matches, find_concepts, with_norm_text
+from cohortspark.operators.rows import nulls_last
 from cohortspark.plans.inputs import read_evidence, read_infusion_codes, read_labelled_stays
 from cohortspark.scratch import checkpointed
 from cohortspark.sources.tables import Source, read_notes, read_table
@@ -63,13 +63,10 @@ def screening_funnel(
 ) -> DataFrame:
     """Show how many patients remain, and how many are coded, as more evidence is demanded."""
     drugs = read_drugs(spark, source)
-    notes = with_computed(
-        with_norm_text(read_notes(spark, source, "person_id", "note_date")),
-        names_product=F.col("norm_text").rlike(product_pattern(drugs)),
-    )
-    injections = _injections(find_concepts(notes.where("names_product"), drugs))
+    notes = with_norm_text(read_notes(spark, source, "person_id", "note_date"))
+    injections = find_concepts(notes, drugs, only=["injection"])
     qualified = with_qualifiers(injections, read_lexicon(spark, source), DISQUALIFIERS)
-    by_note = F.when(F.col("names_product"), 2).otherwise(1)
+    by_note = F.when(F.col("norm_text").rlike(product_pattern(drugs)), 2).otherwise(1)
     by_mention = F.when(~is_affirmed(), 3).when(F.isnull("ent_date"), 4).otherwise(5)
     patients = (
         notes.select("person_id", by_note.alias("stage"))
@@ -131,12 +128,10 @@ def screening_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """
     lexicon = read_lexicon(spark, source)
     notes, drugs = read_notes(spark, source, *NOTE_ATTRIBUTES), read_drugs(spark, source)
-    matches = evidence_from_notes(notes, drugs, lexicon.headings, keep_overlaps=True)
-    conditions = feature_conditions().values()
-    bits = sum(F.shiftleft(condition.cast("int"), bit) for bit, condition in enumerate(conditions))
+    matches = with_date_flag(find_all_matches(notes, drugs, headings=lexicon.headings))
     variants = {"keep_overlaps": F.lit(True), "affirmed_only": F.col("survives") & is_affirmed()}
     stays = per_stay(
-        with_qualifiers(matches, lexicon, DISQUALIFIERS).withColumn("bits", bits),
+        with_feature_bits(with_qualifiers(matches, lexicon, DISQUALIFIERS)),
         *[
             F.bit_or(F.when(counted, F.col("bits")).otherwise(0)).alias(name)
             for name, counted in {"standard": F.col("survives"), **variants}.items()
@@ -165,12 +160,13 @@ def text_code_agreement(
     spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
 ) -> DataFrame:
     """Compare, per hospital, the stays whose notes report an infusion with those coded for one."""
-    mentions = find_concepts(read_notes(spark, source, STAY, "note_date"), read_drugs(spark, source))
-    injections = with_nearest_date(affirmed(_injections(mentions), read_lexicon(spark, source)))
+    notes = read_notes(spark, source, STAY, "note_date")
+    mentions = find_concepts(notes, read_drugs(spark, source), only=["injection"])
+    injections = with_nearest_date(affirmed(mentions, read_lexicon(spark, source)))
     # A set of dates is bounded by the calendar, however many notes a stay has.
     reported = per_stay(injections, F.collect_set("ent_date").alias("reported"))
-    first_day, last_day = F.to_date("visit_start_datetime"), F.to_date("visit_end_datetime")
-    during_stay = F.exists("reported", lambda day: day.between(first_day, F.coalesce(last_day, day)))
+    first, last = F.to_date("visit_start_datetime"), F.to_date("visit_end_datetime")
+    during_stay = F.exists("reported", lambda day: day.between(first, F.coalesce(last, day)))
     stays = read_table(spark, source, "visit").join(reported, STAY, "left")
     codes = read_infusion_codes(spark, source, infusion_code)
     text, code = F.col("text"), F.col("code")
@@ -198,8 +194,9 @@ def uncoded_recipient_candidates(
     """List patients whose notes describe the infusion day but who have no code, for review."""
     lexicon = read_lexicon(spark, source)
     notes = read_notes(spark, source, "person_id", STAY, "note_date", "note_datetime")
-    mentions = find_concepts(notes, read_drugs(spark, source), headings=lexicon.headings)
-    evidence = affirmed(_injections(mentions).where(F.col("ent_section") == section), lexicon)
+    drugs = read_drugs(spark, source)
+    injections = find_concepts(notes, drugs, headings=lexicon.headings, only=["injection"])
+    evidence = affirmed(injections.where(F.col("ent_section") == section), lexicon)
     patients = (
         with_nearest_date(evidence)
         .groupBy("person_id", STAY, "note_id", "note_datetime")
@@ -249,10 +246,6 @@ def chart_review_sample(
     )
 
 
-def _injections(mentions: DataFrame) -> DataFrame:
-    return mentions.where(F.col("label") == "injection")
-
-
 def _report(frame: DataFrame, lines: list[Column]) -> DataFrame:
     """One row per struct of aggregates, all computed in one pass, also over an empty table."""
     return frame.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

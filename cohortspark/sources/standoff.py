@@ -76,7 +76,7 @@ def annotated_documents(files: DataFrame) -> DataFrame:
 
 
 def annotation_faults(files: DataFrame) -> DataFrame:
-    """One row per missing file and faulty span line: ``file_path``, ``line_number``, ``problem``."""
+    """Every missing file and faulty span line: ``file_path``, ``line_number``, ``problem``."""
 
     def fault(line: Column, index: Column) -> Column:
         body = F.get("bodies", index)
@@ -99,10 +99,11 @@ def annotation_faults(files: DataFrame) -> DataFrame:
         .when(F.isnull("text"), F.array(_fault(F.lit(0), F.lit("no_text"))))
         .otherwise(F.filter(F.transform("lines", fault), lambda f: f["problem"].isNotNull()))
     )
+    bodies = F.transform("lines", lambda line: F.regexp_extract(line, _SPAN_LINE, 1))
     pairs = (
         _paired(files, "full")
         .withColumn("lines", F.split("annotations", "\n"))
-        .withColumn("bodies", F.transform("lines", lambda line: F.regexp_extract(line, _SPAN_LINE, 1)))
+        .withColumn("bodies", bodies)
     )
     ending = F.when(F.isnull("annotations"), ".txt").otherwise(".ann")
     return unnest(pairs, faults).select(

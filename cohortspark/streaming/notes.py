@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.concepts import rule_extractor
+from cohortspark.functions.concepts import concept_mentions
 from cohortspark.operators.context import QUALIFIERS, affirmed, with_qualifiers
 from cohortspark.operators.features import NOTE_ATTRIBUTES, evidence_from_notes, features_per_stay
 from cohortspark.operators.joins import join_within_days
-from cohortspark.operators.mentions import find_concepts
+from cohortspark.operators.mentions import find_concepts, with_norm_text
 from cohortspark.operators.recipients import infusion_codes
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
 from cohortspark.streaming.live_table import AppendedTable, UpsertedTable, arrived_late
@@ -42,7 +42,7 @@ class LiveStayScreening(UpsertedTable):
             read_drugs(self.spark, self.source),
             read_lexicon(self.spark, self.source).headings,
         )
-        return features_per_stay(evidence, F.count_if(F.col("mention_index") == 0).alias("n_notes"))
+        return features_per_stay(evidence, F.count_if("first_of_note").alias("n_notes"))
 
 
 class LiveSiteActivity(UpsertedTable):
@@ -52,14 +52,15 @@ class LiveSiteActivity(UpsertedTable):
     keys = ("week_start", "care_site_id")
 
     def aggregate(self) -> DataFrame:
-        mentions = rule_extractor(read_drugs(self.spark, self.source))(F.col("note_text"))
-        notes = self.note_feed("care_site_id", "note_datetime", "insert_datetime")
+        drugs = read_drugs(self.spark, self.source)
+        injections = concept_mentions(F.col("norm_text"), drugs, only=["injection"])
+        notes = with_norm_text(self.note_feed("care_site_id", "note_datetime", "insert_datetime"))
         return (
             notes.where(F.isnotnull("note_datetime"))
             .select(
                 F.trunc(F.to_date("note_datetime"), "week").alias("week_start"),
                 "care_site_id",
-                F.array_contains(mentions["label"], "injection").alias("injection"),
+                (F.size(injections) > 0).alias("injection"),
                 arrived_late("note_datetime").alias("late"),
             )
             .groupBy(*self.keys)
@@ -84,8 +85,7 @@ class LiveCodeConfirmation(AppendedTable):
 
     def rows(self) -> DataFrame:
         notes = self.note_feed("person_id", "note_datetime").where(F.isnotnull("note_datetime"))
-        mentions = find_concepts(notes, read_drugs(self.spark, self.source))
-        injections = mentions.where(F.col("label") == "injection")
+        injections = find_concepts(notes, read_drugs(self.spark, self.source), only=["injection"])
         confirming = (
             affirmed(injections, read_lexicon(self.spark, self.source))
             .select("note_id", "person_id", "note_datetime")
