@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +92,8 @@ def fit_centres(points: DataFrame, k: int, seed: int) -> Centres:
     """``k`` centres that each have a point, or one per distinct point if there are fewer."""
     if points.isEmpty():
         return []
-    fitted = KMeans(featuresCol="point", k=k, seed=seed, maxIter=100).fit(points)
+    vectors = points.select(array_to_vector("point").alias("features"))
+    fitted = KMeans(k=k, seed=seed, maxIter=100).fit(vectors)
     return fill_centres(points, [centre.tolist() for centre in fitted.clusterCenters()], k)
 
 

@@ -97,8 +97,15 @@ class UpsertedTable(LiveTable):
         """The streaming aggregate by ``keys``."""
 
     def writer(self) -> DataStreamWriter:
-        table = KeyedTable(self.spark, self.path, self.keys)
-        return self.aggregate().writeStream.outputMode("update").foreachBatch(table.upsert)
+        return self.aggregate().writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
         return KeyedTable(self.spark, self.path, self.keys).read()
+
+    def _upsert(self, changes: DataFrame, batch: int) -> None:
+        table = KeyedTable(changes.sparkSession, self.path, self.keys)
+        if table.batches.has(batch):
+            # A batch that is replayed after a crash must still be computed, to rebuild its state.
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changes, batch)

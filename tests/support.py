@@ -2,13 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.sources.schemas import SCHEMAS
 
@@ -27,6 +28,24 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Set properties under ``spark.sql.`` for the duration of a block."""
+    earlier = {name: spark.conf.get(f"spark.sql.{name}") for name in values}
+    for name, value in values.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+
+
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows as dicts, under space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows of an input table as one Parquet file. Columns left out are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
