@@ -14,7 +14,7 @@ from cohortspark import plans, streaming
 from cohortspark.config import Config, ConfigError
 from cohortspark.scratch import output_folder
 from cohortspark.session import build_session
-from cohortspark.sources.store import PartTable, current_version, publish
+from cohortspark.sources.store import current_version, publish, published_versions
 from cohortspark.streaming.live_table import LiveTable
 
 logger = logging.getLogger(__name__)
@@ -49,11 +49,10 @@ def run_job(spark: SparkSession, config: Config, name: str, interval: str | None
         return table.path
 
     path = output_folder(spark, config.output, name)
-    versions = PartTable(spark, path, "version")
-    earlier = versions.folders()
+    earlier = published_versions(spark, path)
     result = job(spark, config.tables, **arguments)
     # Some jobs publish their result under their own name themselves.
-    if versions.folders() == earlier:
+    if published_versions(spark, path) == earlier:
         publish(result, path)
     return current_version(spark, path).folder
 

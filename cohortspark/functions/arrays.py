@@ -36,13 +36,13 @@ def long_running_totals(numbers: Column) -> Column:
     """
 
     def in_blocks(values: Column) -> Column:
-        width = F.greatest(F.sqrt(F.size(values)).cast("int"), F.lit(_SHORTEST_BLOCK))
+        width = F.greatest(F.sqrt(F.array_size(values)).cast("int"), F.lit(_SHORTEST_BLOCK))
 
         def add_block(done: Column, at: Column) -> Column:
             totals = running_totals(F.slice(values, at, width), _last(_last(done)))
             return F.array_append(done, F.slice(totals, 2, width))
 
-        block_starts = F.sequence(F.lit(1), F.size(values) + 1, width)
+        block_starts = F.sequence(F.lit(1), F.array_size(values) + 1, width)
         return F.flatten(F.aggregate(block_starts, F.array(F.array(F.lit(0))), add_block))
 
     return let(numbers, in_blocks)

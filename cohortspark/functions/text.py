@@ -31,7 +31,8 @@ _FOLDED = {
 
 _SPACE = r"[\s\xa0]"
 _TOKEN = r"(?:\p{L}++|[0-9]++|[^\s\xa0])"
-_SENTENCE = rf"[^\n]*?(?:[.!?](?={_SPACE})|[^\n](?![^\n]))"
+_LINE_END = r"[\s\xa0&&[^\n]]*+(?![^\n])"
+_SENTENCE = rf"[^\n]*?(?:[.!?](?={_SPACE})|[^\s\xa0](?={_LINE_END}))"
 
 # Java matches a repeated group by recursion, so one match must not hold too many tokens.
 _MAX_TOKENS_PER_MATCH = 64
@@ -74,7 +75,7 @@ def spaced_tokens(text: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """The tokens as ``array<struct<start, end, text>>``."""
-    return _located(spaced_tokens(text))
+    return _located(text, _TOKEN)
 
 
 def sentences(text: Column) -> Column:
@@ -82,7 +83,7 @@ def sentences(text: Column) -> Column:
 
     A sentence ends at a line feed, or after ``.``, ``!`` or ``?`` followed by white space.
     """
-    return _located(_tiles(text, _SPACE + "*+" + _SENTENCE))
+    return _located(text, _SENTENCE)
 
 
 def sentence_runs(text: Column, min_length: int) -> Column:
@@ -129,23 +130,26 @@ def token_windows(text: Column, size: int, stride: int) -> Column:
     )
 
 
-def _tiles(text: Column, pattern: str) -> Column:
+def _tiles(text: Column, pattern: str, group: int = 0) -> Column:
     """Matches that follow each other without a gap from the start of the text."""
-    return F.regexp_extract_all(text, F.lit(r"\G" + pattern), 0)
+    return F.regexp_extract_all(text, F.lit(r"\G" + pattern), group)
 
 
 def _offsets(tiles: Column) -> Column:
     return long_running_totals(F.transform(tiles, lambda tile: F.length(tile)))
 
 
-def _located(tiles: Column) -> Column:
-    def span(tile: Column, tile_end: Column) -> Column:
-        start = tile_end - F.length(strip_left(tile))
-        content = strip(tile)
-        return F.struct(
-            start.alias("start"), (start + F.length(content)).alias("end"), content.alias("text")
-        )
+def _located(text: Column, unit: str) -> Column:
+    """The matches of ``unit``, which only white space separates, with their offsets."""
 
+    def span(content: Column, end: Column) -> Column:
+        start = end - F.length(content)
+        return F.struct(start.alias("start"), end.alias("end"), content.alias("text"))
+
+    spaced = f"{_SPACE}*+({unit})"
     return let(
-        tiles, lambda bound: F.zip_with(bound, F.slice(_offsets(bound), 2, F.size(bound)), span)
+        _offsets(_tiles(text, spaced)),
+        lambda ends: F.transform(
+            _tiles(text, spaced, 1), lambda content, i: span(content, F.get(ends, i + 1))
+        ),
     )

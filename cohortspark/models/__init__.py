@@ -1 +1,9 @@
 """Statistical models that are fitted and applied with Spark."""
+
+from pyspark import cloudpickle
+
+import cohortspark
+
+# The few functions that run in Python workers travel with their tasks, so executors need NumPy,
+# pandas and Arrow but no copy of this package.
+cloudpickle.register_pickle_by_value(cohortspark)

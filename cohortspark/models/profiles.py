@@ -4,20 +4,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import constant
+from cohortspark.models.kmeans import Centres, nearest_centre
 from cohortspark.operators.rows import literal_rows
 from cohortspark.scratch import checkpointed
 from cohortspark.sources.store import current_version, publish
 
 POINTS_PER_PARTITION = 250_000
 
-Centres = list[list[float]]
-
 
 @dataclass(frozen=True)
 class Scaling:
@@ -54,7 +50,7 @@ class ProfileModel:
     def assign(self, recipients: DataFrame) -> DataFrame:
         """Add ``cluster``, the number of the nearest centre."""
         points = recipients.withColumn("point", self.scaling.point())
-        return points.withColumn("cluster", nearest_centre(self.centres)["cluster"]).drop("point")
+        return points.withColumn("cluster", nearest_centre(self.centres)).drop("point")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the centres as a table, with the scaling in its receipt."""
@@ -66,7 +62,7 @@ class ProfileModel:
         """Read a saved model."""
         saved = current_version(spark, path)
         scaling = Scaling({name: tuple(pair) for name, pair in saved.details["moments"].items()})
-        return cls(scaling, [centre for _, centre in sorted(saved.rows.collect())])
+        return cls(scaling, [centre for _, centre in sorted(saved.read().collect())])
 
 
 def stored_points(recipients: DataFrame, scaling: Scaling) -> DataFrame:
@@ -75,43 +71,3 @@ def stored_points(recipients: DataFrame, scaling: Scaling) -> DataFrame:
     points = recipients.select("person_id", scaling.point().alias("point"))
     dealt = points.repartition(partitions, "person_id")
     return checkpointed(dealt.sortWithinPartitions("person_id"))
-
-
-def nearest_centre(centres: Centres) -> Column:
-    """A struct of the ``cluster`` nearest to the column ``point`` and the squared ``distance``."""
-
-    def option(centre: Column, number: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda x, c: (x - c) * (x - c))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("distance"), number.alias("cluster"))
-
-    return F.array_min(F.transform(constant(centres, "array<array<double>>"), option))
-
-
-def fit_centres(points: DataFrame, k: int, seed: int) -> Centres:
-    """``k`` centres that each have a point, or one per distinct point if there are fewer."""
-    if points.isEmpty():
-        return []
-    vectors = points.select(array_to_vector("point").alias("features"))
-    fitted = KMeans(k=k, seed=seed, maxIter=100).fit(vectors)
-    return fill_centres(points, [centre.tolist() for centre in fitted.clusterCenters()], k)
-
-
-def fill_centres(points: DataFrame, centres: Centres, k: int) -> Centres:
-    """Drop centres without points, and add the worst-served point until ``k`` have some.
-
-    k-means can end with too few when most points are equal, as for recipients without results.
-    """
-    while True:
-        centres = sorted(centres)
-        clusters = (
-            points.select("point", nearest_centre(centres).alias("nearest"))
-            .groupBy("nearest.cluster")
-            .agg(F.max(F.struct("nearest.distance", "point")).alias("worst"))
-            .collect()
-        )
-        centres = [centres[number] for number, _ in sorted(clusters)]
-        distance, point = max(worst for _, worst in clusters)
-        if len(centres) == k or distance == 0:
-            return centres
-        centres.append(point)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,6 +98,13 @@ def _describe(spaced: str) -> tuple[int, ...]:
     return (*hashes, gap, len(token), len(spaced), PARAGRAPH_BREAK in spaced)
 
 
+def dense_weights(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The ``weights`` of some ``features`` in a table with a row for every possible feature."""
+    dense = np.zeros((1 << HASH_BITS, weights.shape[1]), np.float32)
+    dense[features] = weights
+    return dense
+
+
 def tag_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The score of every tag for every token."""
     scores = weights.take(features[0], axis=0)
@@ -121,19 +129,17 @@ class SpanTagger:
         n_tags = len(tag_names(labels))
         return cls(tuple(labels), np.zeros(0, np.int64), np.zeros((0, n_tags), np.float32))
 
-    def dense_weights(self) -> np.ndarray:
-        """The weights with a row for every possible feature."""
-        dense = np.zeros((1 << HASH_BITS, self.weights.shape[1]), np.float32)
-        dense[self.features] = self.weights
-        return dense
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """Send the arguments of :func:`dense_weights` to the executors."""
+        return spark.sparkContext.broadcast((self.features, self.weights))
 
     def extractor(self, spark: SparkSession) -> Callable[[Column], Column]:
         """A function from a text column to its predicted spans, in order and never null."""
-        shared = spark.sparkContext.broadcast(self)
+        shared, labels = self.broadcast(spark), self.labels
 
         @F.arrow_udf(SPANS_TYPE)
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            weights, labels = shared.value.dense_weights(), shared.value.labels
+            weights = dense_weights(*shared.value)
             for rows in batches:
                 yield _predict(Tokens(rows), weights, labels)
 
@@ -150,7 +156,7 @@ class SpanTagger:
     def load(cls, spark: SparkSession, path: str) -> "SpanTagger":
         """Read the last saved model."""
         saved = current_version(spark, path)
-        labels, table = saved.details["labels"], saved.rows.toArrow().sort_by("feature")
+        labels, table = saved.details["labels"], saved.read().toArrow().sort_by("feature")
         weights = table["weights"].combine_chunks().flatten().to_numpy()
         shape = (len(table), len(tag_names(labels)))
         return cls(tuple(labels), table["feature"].to_numpy(), weights.reshape(shape))

@@ -17,6 +17,7 @@ from cohortspark.models.tagger import (
     MAX_LABELS,
     SpanTagger,
     Tokens,
+    dense_weights,
     model_input,
     tag_names,
     tag_scores,
@@ -56,7 +57,7 @@ def train_tagger(
 
 
 def _train_epoch(model: SpanTagger, batches: DataFrame, learning_rate: float) -> SpanTagger:
-    shared = batches.sparkSession.sparkContext.broadcast(model)
+    shared = model.broadcast(batches.sparkSession)
     n_tags = model.weights.shape[1]
     mean_change = [F.sum(F.get("change", tag)) / F.count("*") for tag in range(n_tags)]
     mixed = (
@@ -64,7 +65,7 @@ def _train_epoch(model: SpanTagger, batches: DataFrame, learning_rate: float) ->
         .repartition(batches.sparkSession.sparkContext.defaultParallelism, "shard")
         .groupBy("shard")
         .applyInArrow(
-            lambda shard: _train_shard(shard, shared.value, learning_rate),
+            lambda shard: _train_shard(shard, dense_weights(*shared.value), learning_rate),
             "feature bigint, change array<bigint>",
         )
         .groupBy("feature")
@@ -74,13 +75,13 @@ def _train_epoch(model: SpanTagger, batches: DataFrame, learning_rate: float) ->
     shared.destroy()
     changed = mixed["feature"].to_numpy()
     changes = mixed["change"].combine_chunks().flatten().to_numpy().reshape(-1, n_tags)
-    weights = model.dense_weights()
+    weights = dense_weights(model.features, model.weights)
     weights[changed] += changes * _CHANGE_UNIT
     features = np.union1d(model.features, changed)
     return SpanTagger(model.labels, features, weights[features])
 
 
-def _train_shard(shard: pa.Table, model: SpanTagger, learning_rate: float) -> pa.Table:
+def _train_shard(shard: pa.Table, current: np.ndarray, learning_rate: float) -> pa.Table:
     """Take AdaGrad steps on the softmax loss, one per batch, and return the weights' changes."""
     batches = shard.sort_by("batch_id")["fragments"].combine_chunks()
     fragments = batches.flatten()
@@ -89,7 +90,7 @@ def _train_shard(shard: pa.Table, model: SpanTagger, learning_rate: float) -> pa
     used, features = np.unique(tokens.features(), return_inverse=True)
     bounds = tokens.row_starts[batches.offsets.to_numpy()]
 
-    initial = model.dense_weights()[used]
+    initial = current[used]
     weights, squares = initial.copy(), np.ones_like(initial)
     for first, last in list(zip(bounds, bounds[1:])) * PASSES_PER_SHARD:
         touched, gradient = _gradient(weights, features[:, first:last], gold[first:last])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.statistics import chi_square_tail
-from cohortspark.operators.rows import literal_rows
+from cohortspark.operators.rows import literal_rows, spread
 from cohortspark.operators.running import running_sum
 from cohortspark.operators.survival import TimeCounts, surviving_share
 from cohortspark.scratch import checkpointed
@@ -114,7 +114,8 @@ def bootstrap_ranking(
         for count in ("n_events", "n_censored")
     ]
     drawn = (
-        observed.rows.select(stratum, "time", *draws)
+        spread(observed.rows, "time")
+        .select(stratum, "time", *draws)
         .select(stratum, "time", F.posexplode(F.arrays_zip("n_events", "n_censored")))
         .select(stratum, "time", F.col("pos").alias("resample"), "col.*")
     )

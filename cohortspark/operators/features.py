@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.context import with_date_flag
-from cohortspark.operators.joins import with_flag
+from cohortspark.operators.joins import Lookup, with_flag
 from cohortspark.operators.mentions import find_concepts
+from cohortspark.scratch import checkpointed
 from cohortspark.study import (
     CLASS_FEATURES,
     CONCEPTS,
@@ -22,11 +23,15 @@ FEATURES = (*sorted(CONCEPTS), *TITLE_FEATURES, *CLASS_FEATURES, *SECTION_FEATUR
 # What screening needs to know of a note besides its id and text.
 NOTE_ATTRIBUTES = ("visit_occurrence_id", "note_title", "note_class_source_value")
 
+# Feature name -> condition on a row of evidence. The features travel as the bits of one integer.
+Rules = Mapping[str, Column]
+MAX_RULES = 63
+
 
 def evidence_from_notes(
     notes: DataFrame, drugs: Collection[str], headings: Mapping[str, str]
 ) -> DataFrame:
-    """The mentions of raw notes, with everything that :func:`with_feature_bits` reads."""
+    """The mentions of raw notes, with every column that the feature rules read."""
     return with_date_flag(find_concepts(notes, drugs, headings=headings))
 
 
@@ -41,40 +46,66 @@ def evidence_from_mentions(mentions: DataFrame, notes: DataFrame) -> DataFrame:
     return distinct.join(notes, "note_id", "left")
 
 
-def with_feature_bits(evidence: DataFrame) -> DataFrame:
-    """Add ``bits``, with a bit for each of :data:`FEATURES` that the row sets.
+def has_label(label: str) -> Column:
+    """A rule: the mention has this label."""
+    return F.col("label") == label
 
-    Qualifiers play no part: a denied mention sets its features like any other.
-    """
-    label, section = F.col("label"), F.col("ent_section")
-    title, note_class = F.col("note_title"), F.col("note_class_source_value")
-    conditions = {
-        **{name: label == name for name in sorted(CONCEPTS)},
-        **{name: title.rlike(pattern) for name, pattern in TITLE_FEATURES.items()},
-        **{name: note_class.isin(*classes) for name, classes in CLASS_FEATURES.items()},
-        **{
-            name: (label == concept) & (section == place)
-            for name, (concept, place) in SECTION_FEATURES.items()
-        },
-        **{name: (label == concept) & F.col("has_date") for name, concept in DATE_FEATURES.items()},
+
+def title_matches(pattern: str) -> Column:
+    """A rule: the note's title, as written, contains the regular expression."""
+    return F.col("note_title").rlike(pattern)
+
+
+def class_among(classes: Collection[str]) -> Column:
+    """A rule: the note's class is exactly one of these."""
+    return F.col("note_class_source_value").isin(*classes)
+
+
+def label_in_section(label: str, section: str) -> Column:
+    """A rule: the mention has this label and stands in this section."""
+    return has_label(label) & (F.col("ent_section") == section)
+
+
+def label_with_date(label: str) -> Column:
+    """A rule: the mention has this label and a linked date, even one that does not resolve."""
+    return has_label(label) & F.col("has_date")
+
+
+def study_rules() -> Rules:
+    """The rule of each of :data:`FEATURES`. A denied mention sets them like any other."""
+    return {
+        **{label: has_label(label) for label in sorted(CONCEPTS)},
+        **{name: title_matches(pattern) for name, pattern in TITLE_FEATURES.items()},
+        **{name: class_among(classes) for name, classes in CLASS_FEATURES.items()},
+        **{name: label_in_section(*where) for name, where in SECTION_FEATURES.items()},
+        **{name: label_with_date(label) for name, label in DATE_FEATURES.items()},
     }
-    bits = [F.when(conditions[name], 1 << bit).otherwise(0) for bit, name in enumerate(FEATURES)]
+
+
+def with_feature_bits(evidence: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``bits``, an integer with a bit for each rule in turn; null counts as not met."""
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"At most {MAX_RULES} features can be built at a time, not {len(rules)}")
+    bits = [F.when(met, 1 << bit).otherwise(0) for bit, met in enumerate(rules.values())]
     return evidence.withColumn("bits", functools.reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
-def features_per_note(evidence: DataFrame) -> DataFrame:
-    """The features of each note that has a mention, with its stay id."""
-    notes = with_feature_bits(evidence).groupBy("note_id", "visit_occurrence_id")
-    return _unpack(notes.agg(F.bit_or("bits").alias("bits")))
+def features_per_note(evidence: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """For each note with a mention: its stay id, and whether any mention meets each rule."""
+    rules = rules or study_rules()
+    notes = with_feature_bits(evidence, rules).groupBy("note_id", "visit_occurrence_id")
+    return _unpack(notes.agg(F.bit_or("bits").alias("bits")), rules)
 
 
-def features_per_stay(evidence: DataFrame, *others: Column) -> DataFrame:
-    """The features of each stay that has a mention, after any ``others`` aggregates."""
-    return _unpack(per_stay(with_feature_bits(evidence), *others, F.bit_or("bits").alias("bits")))
+def features_per_stay(evidence: DataFrame, *more: Column, rules: Rules | None = None) -> DataFrame:
+    """For each stay with a mention: ``more`` aggregates, and whether any meets each rule."""
+    rules = rules or study_rules()
+    stays = per_stay(with_feature_bits(evidence, rules), *more, F.bit_or("bits").alias("bits"))
+    return _unpack(stays, rules)
 
 
-def _unpack(packed: DataFrame) -> DataFrame:
-    features = [f"getbit(bits, {bit}) = 1 AS {name}" for bit, name in enumerate(FEATURES)]
+def _unpack(packed: DataFrame, rules: Rules) -> DataFrame:
+    features = [f"getbit(bits, {bit}) = 1 AS `{name}`" for bit, name in enumerate(rules)]
     return packed.selectExpr("* EXCEPT (bits)", *features)
 
 
@@ -94,7 +125,9 @@ def with_labels(stays: DataFrame, codes: DataFrame) -> DataFrame:
 
     The label is null outside the training set, as a patient without codes may be a recipient.
     """
-    flagged = with_flag(
-        with_flag(stays, codes, "visit_occurrence_id", "_coded"), codes, "person_id", "in_training"
-    )
+    coded_patients = Lookup.of(codes.select("person_id").distinct())
+    on_stay = with_flag(stays, codes, "visit_occurrence_id", "_coded")
+    # Beyond the broadcast limit the stays are read twice, and they are costly to compute.
+    on_stay = on_stay if coded_patients.is_small else checkpointed(on_stay)
+    flagged = coded_patients.mark(on_stay, "person_id", "in_training")
     return flagged.withColumn("label", F.when(F.col("in_training"), F.col("_coded"))).drop("_coded")

@@ -14,8 +14,11 @@ from cohortspark.scratch import checkpointed
 # Up to this many rows of a few fixed-width columns are broadcast: roughly 100 MB in memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A key with more than this share of a table's rows is split. Fewer than 1 / share keys can be.
-HOT_KEY_SHARE = 0.01
+# A key with more rows than this is split, into slices of about this many.
+ROWS_PER_SLICE = 10_000
+
+# Only the most frequent keys are split. Any other holds at most 1 / MAX_HOT_KEYS of all rows.
+MAX_HOT_KEYS = 50_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,10 @@ class Lookup:
 
 
 def with_flag(frame: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the boolean ``name``: whether the row's key occurs in ``other``."""
+    """Add the boolean ``name``: whether the row's key occurs in ``other``.
+
+    The key should be unique in ``frame``. If it can be a hot one, use :meth:`Lookup.mark`.
+    """
     marked = other.select(key).distinct().withColumn(name, F.lit(True))
     return frame.join(marked, key, "left").select(*frame.columns, is_true(F.col(name)).alias(name))
 
@@ -104,18 +110,16 @@ def salted_left_join(left: DataFrame, left_key: str, right: DataFrame, right_key
     The rows of a key that is frequent on one side are dealt into slices by their content, and its
     rows on the other side are copied to every slice. Other rows are joined as they are.
     """
-    slices = left.sparkSession.sparkContext.defaultParallelism
     right = right.where(F.isnotnull(right_key))
-    hot = F.broadcast(_hot_keys(left, left_key, right, right_key))
+    hot = F.broadcast(_hot_keys(left.select(left_key), right.select(right_key)))
 
     def salted(frame: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        dealt = F.pmod(F.hash(*frame.columns), F.lit(slices))
-        last_copy = F.when(F.col(f"_hot_{other}"), slices - 1).otherwise(0)
+        slices, copies = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
         return frame.join(hot, F.col(key).eqNullSafe(F.col("_key")), "left").select(
             *frame.columns,
-            is_true(F.col(f"_hot_{other}")).alias(f"_{own}_copied"),
-            F.when(F.col(f"_hot_{own}"), dealt).otherwise(0).alias(f"_{own}_slice"),
-            F.explode(F.sequence(F.lit(0), last_copy)).alias(f"_{own}_copy"),
+            (copies > 1).alias(f"_{own}_copied"),
+            F.pmod(F.xxhash64(*frame.columns), slices).alias(f"_{own}_slice"),
+            F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"_{own}_copy"),
         )
 
     joined = salted(left, left_key, "left", "right").join(
@@ -130,16 +134,24 @@ def salted_left_join(left: DataFrame, left_key: str, right: DataFrame, right_key
     return joined.where(matched_or_single).select(*left.columns, *right.columns)
 
 
-def _hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """At most 2 / HOT_KEY_SHARE keys, among them every hot one, found without a shuffle of rows."""
+def _hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+    """At most MAX_HOT_KEYS keys, each with the number of slices that it needs on either side."""
+    on_left = F.col("on_left")
+    keys = left_keys.withColumn("on_left", F.lit(True)).union(
+        right_keys.withColumn("on_left", F.lit(False))
+    )
 
-    def frequent(frame: DataFrame, key: str, on_left: bool) -> DataFrame:
-        items = frame.select(F.col(key).alias("key")).freqItems(["key"], HOT_KEY_SHARE)
-        return items.select(F.explode("key_freqItems").alias("_key"), F.lit(on_left).alias("left"))
+    def slices(side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(side) / ROWS_PER_SLICE), F.lit(1))
 
-    candidates = frequent(left, left_key, True).union(frequent(right, right_key, False))
-    return candidates.groupBy("_key").agg(
-        F.bool_or("left").alias("_hot_left"), F.bool_or(~F.col("left")).alias("_hot_right")
+    n_slices = F.col("_left_slices") + F.col("_right_slices")
+    return (
+        keys.toDF("_key", "on_left")
+        .groupBy("_key")
+        .agg(slices(on_left).alias("_left_slices"), slices(~on_left).alias("_right_slices"))
+        .where(n_slices > 2)
+        .orderBy(n_slices.desc(), "_key")
+        .limit(MAX_HOT_KEYS)
     )
 
 

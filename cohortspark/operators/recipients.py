@@ -38,8 +38,8 @@ def first_infusions(codes: DataFrame, cutoff: Moment = CUTOFF) -> DataFrame:
 def with_stay_details(recipients: DataFrame, per_stay: DataFrame) -> DataFrame:
     """Left join one row per stay to recipients.
 
-    Many recipients can share a stay id, the null one or a placeholder's. Ending both inputs in a
-    plain shuffle lets adaptive execution split such a partition.
+    Many recipients can share a stay id, the null one or a placeholder's. Adaptive execution
+    splits such a partition, provided that ``per_stay`` is a stored table and not an aggregate.
     """
     added = [name for name in per_stay.columns if name != "visit_occurrence_id"]
     joined = recipients.join(per_stay, "visit_occurrence_id", "left")

@@ -24,6 +24,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Repartition a scan whose splits cannot be relied on to occupy every core.
+
+    Text compresses well and is costly to analyse, so a few small files can hold a lot of work,
+    and a split without the start of a row group is empty. A large table is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < 2 * cores else scan
+
+
 def unnest(frame: DataFrame, records: Column, index: str | None = None) -> DataFrame:
     """One row per struct in ``records``, with its fields as columns and its position as ``index``.
 

@@ -69,7 +69,7 @@ def claims_extract_load(
         .withColumn("status", status)
     )
     table = PartTable(spark, output_folder(spark, output, "claims"), "load")
-    loads = table.folders()
+    loads = table.parts()
     if loads:
         content = F.struct(*rows.columns)
         stored = table.read().select(content.alias("stored"))

@@ -23,8 +23,8 @@ def mention_table_upsert(
     """Keep ``<output>/current_mentions`` current as new and corrected notes arrive.
 
     Load 1 holds the notes that arrived before the first of ``load_starts``, and each of those
-    moments starts the next. Loads that are stored already are skipped, so appending the moment
-    of the previous run extracts only what has arrived since.
+    moments starts the next. A later run skips the loads that are stored, and merges the notes
+    that have arrived since as one more.
     """
     notes = read_notes(spark, source, "person_id", "insert_datetime", "replaces_note_id")
     drugs = read_drugs(spark, source)
@@ -34,6 +34,7 @@ def mention_table_upsert(
         load = notes if start is None else notes.where(arrival >= timestamp(start))
         load = load if end is None else load.where(arrival < timestamp(end))
         table.apply_load(number, load, drugs)
+    table.catch_up(notes, drugs)
     return table.read()
 
 

@@ -1,21 +1,15 @@
 """Jobs that group recipients into profiles by the course of their infusion stay."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import Moment
-from cohortspark.models.profiles import (
-    ProfileModel,
-    Scaling,
-    fit_centres,
-    nearest_centre,
-    stored_points,
-)
+from cohortspark.models.kmeans import fit_centres, nearest_centre
+from cohortspark.models.profiles import ProfileModel, Scaling, stored_points
 from cohortspark.operators.followup import with_last_contact
+from cohortspark.operators.joins import Lookup
 from cohortspark.operators.quantiles import exact_quantiles
 from cohortspark.operators.recipients import survival_after_infusion, with_stay_details
 from cohortspark.operators.survival import kaplan_meier, survival_at
@@ -56,7 +50,7 @@ def phenotype_clusters(
     if saved_model:
         return ProfileModel.load(spark, saved_model).assign(recipients)
     scaling = Scaling.fit(recipients, MEASURES)
-    model = ProfileModel(scaling, fit_centres(stored_points(recipients, scaling), k, seed))
+    model = ProfileModel(scaling, fit_centres(stored_points(recipients, scaling), [k], seed)[k])
     model.save(spark, output_folder(spark, output, "profile_model"))
     return model.assign(recipients)
 
@@ -78,11 +72,8 @@ def phenotype_cluster_count(
     recipients = _measured_recipients(spark, source, infusion_code, cutoff)
     points = stored_points(recipients, Scaling.fit(recipients, MEASURES))
     n_distinct, total_ss = points.agg(F.count_distinct("point"), _sum_of_squares()).first()
-    feasible = [k for k in candidates if k < n_distinct]
-    with ThreadPoolExecutor() as pool:
-        fit = inheritable_thread_target(spark)(lambda k: fit_centres(points, k, seed))
-        fits = list(pool.map(fit, feasible))
-    choices = [F.struct(F.lit(len(fit)), nearest_centre(fit)["cluster"]) for fit in fits]
+    fits = fit_centres(points, [k for k in candidates if k < n_distinct], seed)
+    choices = [F.struct(F.lit(k), nearest_centre(centres)) for k, centres in fits.items()]
     per_k = F.array(*choices).cast("array<struct<k:int,cluster:int>>")
     path = output_folder(spark, output, "profile_candidates")
 
@@ -163,10 +154,12 @@ def phenotype_survival(
 def _measured_recipients(
     spark: SparkSession, source: Source, code: str, cutoff: Moment
 ) -> DataFrame:
+    recipients = checkpointed(read_recipients(spark, source, code, cutoff))
+    stays = Lookup.of(recipients.select("visit_occurrence_id").dropna().distinct())
     tests = [test for _, test in EXTREMES.values()]
-    extremes = (
-        read_results(spark, source)
-        .where(F.col("test").isin(tests) & (F.col("value") >= 0))
+    results = read_results(spark, source).where(F.col("test").isin(tests) & (F.col("value") >= 0))
+    extremes = checkpointed(
+        stays.restrict(results, "visit_occurrence_id")
         .groupBy("visit_occurrence_id")
         .agg(
             *[
@@ -175,8 +168,7 @@ def _measured_recipients(
             ]
         )
     )
-    recipients = with_stay_details(read_recipients(spark, source, code, cutoff), extremes)
-    return checkpointed(recipients.select("person_id", *MEASURES))
+    return checkpointed(with_stay_details(recipients, extremes).select("person_id", *MEASURES))
 
 
 def _sum_of_squares() -> Column:

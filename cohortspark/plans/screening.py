@@ -17,10 +17,12 @@ from cohortspark.operators.context import (
 from cohortspark.operators.features import (
     FEATURES,
     NOTE_ATTRIBUTES,
+    evidence_from_mentions,
     features_per_note,
     features_per_stay,
     per_stay,
     stay_owner,
+    study_rules,
     with_feature_bits,
     with_labels,
 )
@@ -29,6 +31,7 @@ from cohortspark.operators.mentions import find_all_matches, find_concepts, with
 from cohortspark.operators.rows import nulls_last
 from cohortspark.plans.inputs import read_evidence, read_infusion_codes, read_labelled_stays
 from cohortspark.scratch import checkpointed
+from cohortspark.sources.store import read_published
 from cohortspark.sources.tables import Source, read_notes, read_table
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
 from cohortspark.study import INFUSION_CODE
@@ -39,14 +42,22 @@ STAY = "visit_occurrence_id"
 FUNNEL_STAGES = ("has_note", "names_product", "injection", "affirmed", "dated")
 
 
-def note_features(spark: SparkSession, source: Source) -> DataFrame:
+def note_features(
+    spark: SparkSession, source: Source, *, saved_mentions: str | None = None
+) -> DataFrame:
     """Give each note with a mention its 18 features, to trace which document set a stay's."""
-    return features_per_note(read_evidence(spark, source))
+    return features_per_note(_evidence(spark, source, saved_mentions))
+
 
+def stay_screening_matrix(
+    spark: SparkSession, source: Source, *, saved_mentions: str | None = None
+) -> DataFrame:
+    """Turn raw notes into the 18 yes-or-no features of each hospital stay with a mention.
 
-def stay_screening_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn raw notes into the 18 yes-or-no features of each hospital stay with a mention."""
-    return features_per_stay(read_evidence(spark, source))
+    ``saved_mentions`` is the folder of a published ``dated_mentions`` table. With it, no text is
+    read again.
+    """
+    return features_per_stay(_evidence(spark, source, saved_mentions))
 
 
 def procedure_labels(
@@ -131,7 +142,7 @@ def screening_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     matches = with_date_flag(find_all_matches(notes, drugs, headings=lexicon.headings))
     variants = {"keep_overlaps": F.lit(True), "affirmed_only": F.col("survives") & is_affirmed()}
     stays = per_stay(
-        with_feature_bits(with_qualifiers(matches, lexicon, DISQUALIFIERS)),
+        with_feature_bits(with_qualifiers(matches, lexicon, DISQUALIFIERS), study_rules()),
         *[
             F.bit_or(F.when(counted, F.col("bits")).otherwise(0)).alias(name)
             for name, counted in {"standard": F.col("survives"), **variants}.items()
@@ -246,6 +257,13 @@ def chart_review_sample(
     )
 
 
+def _evidence(spark: SparkSession, source: Source, saved_mentions: str | None) -> DataFrame:
+    if saved_mentions is None:
+        return read_evidence(spark, source)
+    notes = read_table(spark, source, "note", "note_id", *NOTE_ATTRIBUTES)
+    return evidence_from_mentions(read_published(spark, saved_mentions), notes)
+
+
 def _report(frame: DataFrame, lines: list[Column]) -> DataFrame:
     """One row per struct of aggregates, all computed in one pass, also over an empty table."""
     return frame.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -33,11 +33,22 @@ class MentionTable:
             return
         replaced = notes.where(F.col("replaces_note_id") != F.col("note_id"))
         self._deleted.write(number, replaced.select(F.col("replaces_note_id").alias("note_id")))
-        self._added.write(number, find_concepts(notes, drugs).select(*_MENTION_COLUMNS))
+        (newest,) = notes.agg(F.max("insert_datetime").cast("string")).first()
+        mentions = find_concepts(notes, drugs).select(*_MENTION_COLUMNS)
+        self._added.write(number, mentions, newest_arrival=newest)
+
+    def catch_up(self, notes: DataFrame, drugs: Collection[str]) -> None:
+        """Merge, as one more load, any of ``notes`` that arrived after all the merged ones."""
+        loads = self._added.parts()
+        arrivals = [load.details["newest_arrival"] for load in loads.values()]
+        if any(arrivals):
+            notes = notes.where(F.col("insert_datetime") > timestamp(max(filter(None, arrivals))))
+        if not notes.isEmpty():
+            self.apply_load(max(loads, default=0) + 1, notes, drugs)
 
     def read(self) -> DataFrame:
         """The current mentions, each with the ``load_number`` that brought its note."""
-        added, deleted = self._added.folders(), self._deleted.folders()
+        added, deleted = self._added.parts(), self._deleted.parts()
         mentions = self._added.read(added.values())
         withdrawn = self._deleted.read(deleted[number] for number in added).select("note_id")
         return mentions.join(withdrawn.distinct(), "note_id", "left_anti")
@@ -87,7 +98,7 @@ class MentionArchive:
         )
 
     def _records(self) -> dict[int | None, dict]:
-        return {year: self.years.details(folder) for year, folder in self.years.folders().items()}
+        return {year: stored.details for year, stored in self.years.parts().items()}
 
 
 def _written_in(year: int | None) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.scalars import is_true
 from cohortspark.functions.spans import labelled_span
 from cohortspark.functions.text import text_between
-from cohortspark.operators.rows import literal_rows, unnest
+from cohortspark.operators.rows import literal_rows, spread, unnest
 from cohortspark.sources.files import absolute_path
 from cohortspark.sources.tables import Source, read_table
 
@@ -30,10 +30,8 @@ def read_standoff_files(spark: SparkSession, source: Source) -> DataFrame:
 def read_corpus(spark: SparkSession, source: Source, corpus: str | None = None) -> DataFrame:
     """The :func:`annotated_documents` of one corpus, or of all."""
     files = read_standoff_files(spark, source)
-    if corpus is None:
-        return annotated_documents(files)
-    candidates = files.where(F.col("file_path").startswith(corpus))
-    return annotated_documents(candidates).where(F.col("corpus") == corpus)
+    documents = annotated_documents(files.where(F.col("file_path").startswith(corpus or "")))
+    return documents if corpus is None else documents.where(F.col("corpus") == corpus)
 
 
 def read_standoff_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +116,7 @@ def _paired(files: DataFrame, how: str) -> DataFrame:
             stem.alias("doc_id"), F.col("file_text").alias(content)
         )
 
-    texts = of_kind(".txt", "text").withColumn("n_chars", F.length("text"))
+    texts = spread(of_kind(".txt", "text"), "doc_id").withColumn("n_chars", F.length("text"))
     return texts.join(of_kind(".ann", "annotations"), "doc_id", how)
 
 

@@ -1,15 +1,20 @@
 """Stored results that a rerun, a retry or a crash cannot damage.
 
 Spark's overwrite mode deletes a table before its replacement exists, and its append mode doubles
-rows when a step is repeated. Here every write goes to a new Parquet folder,
-``<table>/<column>=<part>/attempt=<id>``, which counts only once it holds a receipt. Nothing is
-deleted or moved, so object stores are as safe as HDFS. A table has one writer at a time.
+rows when a step is repeated. Here every write is an attempt in a new Parquet folder, which counts
+only once it holds a receipt. Nothing is deleted and no folder is moved, so object stores are as
+safe as HDFS. A table has one writer at a time.
+
+- :func:`publish` replaces a whole table: ``<table>/version-<n>/attempt-<id>``.
+- :class:`PartTable` adds parts: ``<table>/<column>=<n>/attempt=<id>``.
+- :class:`KeyedTable` upserts rows, as parts that hold the changes.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,69 +29,68 @@ _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 Part = int | None
 
 
-class PartTable:
-    """A table written in parts, such as loads, years or batches, each at most once.
+@dataclass(frozen=True)
+class Stored:
+    """A finished write. ``folder`` is plain Parquet, for any reader."""
 
-    The part's number is read back as the integer column ``column``.
-    """
+    spark: SparkSession
+    folder: str
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.column = column
+    @classmethod
+    def write(
+        cls, rows: DataFrame, folder: str, partition_by: Sequence[str], details: dict
+    ) -> "Stored":
+        """Write the rows to a folder that does not exist yet, and then its receipt."""
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        receipt = {"schema": rows.schema.jsonValue(), "details": details}
+        write_text(rows.sparkSession, f"{folder}/{RECEIPT}", json.dumps(receipt))
+        return cls(rows.sparkSession, folder)
 
-    def folders(self) -> dict[Part, str]:
-        """The folder of every finished part."""
+    @classmethod
+    def find(cls, spark: SparkSession, prefix: str) -> dict[Part, "Stored"]:
+        """The finished attempt under each folder that is named ``prefix`` and a number."""
         finished = {}
-        for receipt in find_files(self.spark, f"{self.path}/{self.column}=*/attempt=*/{RECEIPT}"):
-            value = receipt.split("/")[-3].partition("=")[2]
-            finished[None if value == _NULL_PART else int(value)] = receipt.rpartition("/")[0]
+        for receipt in find_files(spark, f"{prefix}*/attempt*/{RECEIPT}"):
+            number = receipt.split("/")[-3].removeprefix(prefix.rpartition("/")[2])
+            part = None if number == _NULL_PART else int(number)
+            finished[part] = cls(spark, receipt.rpartition("/")[0])
         return finished
 
-    def has(self, part: Part) -> bool:
-        """Whether the part is finished."""
-        return bool(find_files(self.spark, f"{self.part_folder(part)}/attempt=*/{RECEIPT}"))
+    @property
+    def details(self) -> dict:
+        """What the writer recorded."""
+        return self._receipt["details"]
 
-    def write(
-        self, part: Part, rows: DataFrame, partition_by: Sequence[str] = (), **details: object
-    ) -> None:
-        """Store a part unless it is finished already. ``details`` are kept in its receipt."""
-        if self.has(part):
-            return
-        folder = f"{self.part_folder(part)}/attempt={uuid.uuid4()}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        receipt = {"schema": rows.schema.jsonValue(), "details": details}
-        write_text(self.spark, f"{folder}/{RECEIPT}", json.dumps(receipt))
+    @property
+    def schema(self) -> StructType:
+        """The columns as they were written; known even if there were no rows."""
+        return StructType.fromJson(self._receipt["schema"])
 
-    def details(self, folder: str) -> dict:
-        """What was recorded when the part in ``folder`` was finished."""
-        return self._receipt(folder)["details"]
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
 
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given part folders; by default, of all finished parts."""
-        folders = list(self.folders().values() if folders is None else folders)
-        if not folders:
-            raise FileNotFoundError(f"Nothing is stored in {self.path}")
-        schema = StructType.fromJson(self._receipt(folders[-1])["schema"])
-        schema.add(self.column, "integer")
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*schema.names)
+    @cached_property
+    def _receipt(self) -> dict:
+        return json.loads(read_text(self.spark, f"{self.folder}/{RECEIPT}"))
 
-    def part_folder(self, part: Part) -> str:
-        """The folder that holds the attempts at a part."""
-        return f"{self.path}/{self.column}={_NULL_PART if part is None else part}"
 
-    def _receipt(self, folder: str) -> dict:
-        return json.loads(read_text(self.spark, f"{folder}/{RECEIPT}"))
+def published_versions(spark: SparkSession, path: str) -> dict[int, Stored]:
+    """Every complete version of a published table, by number."""
+    return Stored.find(spark, f"{path}/version-")
 
 
-@dataclass(frozen=True)
-class Version:
-    """The current version of a published table. ``folder`` is plain Parquet for any reader."""
+def current_version(spark: SparkSession, path: str) -> Stored:
+    """The newest complete version of a published table."""
+    versions = published_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"Nothing is published in {path}")
+    return versions[max(versions)]
 
-    folder: str
-    rows: DataFrame
-    details: dict
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table written by :func:`publish`."""
+    return current_version(spark, path).read()
 
 
 def publish(
@@ -94,34 +98,23 @@ def publish(
 ) -> DataFrame:
     """Replace the table at ``path`` and return the stored rows.
 
-    Readers see the previous version until the new one is complete.
+    Readers see the previous version until the new one is complete. Versions are not named like
+    partitions, so that Spark cannot mistake them for one table with every row twice.
     """
-    versions = PartTable(rows.sparkSession, path, "version")
-    versions.write(max(versions.folders(), default=0) + 1, rows, partition_by, **details)
-    return read_published(rows.sparkSession, path)
-
-
-def current_version(spark: SparkSession, path: str) -> Version:
-    """The newest complete version of a published table."""
-    versions = PartTable(spark, path, "version")
-    folders = versions.folders()
-    if not folders:
-        raise FileNotFoundError(f"Nothing is published in {path}")
-    folder = folders[max(folders)]
-    return Version(folder, versions.read([folder]).drop("version"), versions.details(folder))
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table written by :func:`publish`."""
-    return current_version(spark, path).rows
+    number = max(published_versions(rows.sparkSession, path), default=0) + 1
+    folder = f"{path}/version-{number}/attempt-{uuid.uuid4()}"
+    return Stored.write(rows, folder, partition_by, details).read()
 
 
 def publish_as_table(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Publish ``rows`` and point the external catalog table ``name`` at them."""
     spark = rows.sparkSession
     exists = spark.catalog.tableExists(name)
-    if exists and spark.table(name).dtypes != rows.dtypes:
-        raise ValueError(f"Table {name} exists with other columns; drop it or choose another name")
+    if exists and (
+        spark.catalog.getTable(name).tableType != "EXTERNAL"
+        or spark.table(name).dtypes != rows.dtypes
+    ):
+        raise ValueError(f"{name} is another kind of table; drop it or choose another name")
     stored = publish(rows, path)
     folder = current_version(spark, path).folder
     if exists:
@@ -131,6 +124,47 @@ def publish_as_table(rows: DataFrame, path: str, name: str) -> DataFrame:
     return spark.table(name)
 
 
+class PartTable:
+    """A table written in parts, such as loads, years or batches, each at most once.
+
+    The part's number is read back as the integer column ``column``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.spark = spark
+        self.path = path
+        self.column = column
+
+    def parts(self) -> dict[Part, Stored]:
+        """The finished parts by number."""
+        return Stored.find(self.spark, f"{self.path}/{self.column}=")
+
+    def part_folder(self, part: Part) -> str:
+        """The folder that holds the attempts at a part."""
+        return f"{self.path}/{self.column}={_NULL_PART if part is None else part}"
+
+    def has(self, part: Part) -> bool:
+        """Whether the part is finished."""
+        return bool(find_files(self.spark, f"{self.part_folder(part)}/attempt*/{RECEIPT}"))
+
+    def write(
+        self, part: Part, rows: DataFrame, partition_by: Sequence[str] = (), **details: object
+    ) -> None:
+        """Store a part unless it is finished already. ``details`` are kept in its receipt."""
+        if not self.has(part):
+            folder = f"{self.part_folder(part)}/attempt={uuid.uuid4()}"
+            Stored.write(rows, folder, partition_by, details)
+
+    def read(self, parts: Iterable[Stored] | None = None) -> DataFrame:
+        """The rows of some finished parts; by default, of all."""
+        parts = list(self.parts().values() if parts is None else parts)
+        if not parts:
+            raise FileNotFoundError(f"Nothing is stored in {self.path}")
+        schema = parts[-1].schema.add(self.column, "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[part.folder for part in parts]).select(*schema.names)
+
+
 class KeyedTable:
     """A table with one current row per key, changed by numbered batches of upserts.
 
@@ -147,11 +181,11 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch; 0 for a new table."""
-        return max(self.batches.folders(), default=-1) + 1
+        return max(self.batches.parts(), default=-1) + 1
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one per key. Repeating a batch changes nothing."""
-        live = self._live_folders()
+        live = self._live_batches()
         if len(live) < self.compact_every:
             self.batches.write(batch, changes, whole_table=not live)
         else:
@@ -160,17 +194,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_folders()
+        live = self._live_batches()
         rows = self.batches.read(live)
         return rows.drop("batch") if len(live) == 1 else self._newest(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_rows(rows, self.keys, F.col("batch")).drop("batch")
 
-    def _live_folders(self) -> list[str]:
+    def _live_batches(self) -> list[Stored]:
         live = []
-        for _, folder in sorted(self.batches.folders().items(), reverse=True):
-            live.insert(0, folder)
-            if self.batches.details(folder)["whole_table"]:
+        for _, batch in sorted(self.batches.parts().items(), reverse=True):
+            live.insert(0, batch)
+            if batch.details["whole_table"]:
                 break
         return live

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.operators.rows import spread
 from cohortspark.sources.schemas import conform
 
 # Where the tables are: a folder that holds ``<table>.parquet``, or a mapping from table name to
@@ -37,13 +38,3 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
 def read_notes(spark: SparkSession, source: Source, *attributes: str) -> DataFrame:
     """Read each note's id, text and ``attributes``, spread over all cores for text analysis."""
     return spread(read_table(spark, source, "note", "note_id", "note_text", *attributes), "note_id")
-
-
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than the cluster has cores.
-
-    Text compresses well and is costly to analyse, so a few small files can hold a lot of work.
-    A large table already has enough splits and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan

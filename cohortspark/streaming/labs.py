@@ -50,12 +50,9 @@ class LiveLabResults(LiveTable):
         table = PartTable(deliveries.sparkSession, self.path, "batch")
         arrivals = deliveries.select(day_number(F.col("insert_datetime"))).distinct()
         days = {day for (day,) in arrivals.collect()}
-        same_days = [
-            folder
-            for folder in table.folders().values()
-            if not days.isdisjoint(table.details(folder)["arrival_days"])
-        ]
-        results = deliveries.distinct()
+        stored = table.parts().values()
+        same_days = [part for part in stored if days.intersection(part.details["arrival_days"])]
+        results = deliveries.dropDuplicates(["measurement_id"])
         if same_days:
             results = results.join(table.read(same_days), "measurement_id", "left_anti")
         table.write(batch, results, ["destination"], arrival_days=sorted(days))

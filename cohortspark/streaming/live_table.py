@@ -2,6 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ def arrived_late(time: str) -> Column:
     return F.col("insert_datetime") > F.col(time) + hours(LATE_AFTER_HOURS)
 
 
+@dataclass
 class LiveTable(ABC):
     """A table under ``<output>/<name>`` that a stream keeps current.
 
@@ -29,29 +32,34 @@ class LiveTable(ABC):
     Clinical records come months late and must still count, so no job sets a watermark.
     """
 
-    name: str
+    name: ClassVar[str]
 
-    def __init__(
-        self, spark: SparkSession, source: Source, output: str, files_per_batch: int | None = None
-    ):
-        self.spark = spark
-        self.source = source
-        self.path = f"{output.rstrip('/')}/{self.name}/table"
-        self.checkpoint = f"{output.rstrip('/')}/{self.name}/checkpoint"
-        self.files_per_batch = files_per_batch
+    spark: SparkSession
+    source: Source
+    output: str
+    files_per_batch: int | None = None
+
+    @property
+    def path(self) -> str:
+        """The folder of the table."""
+        return f"{self.output}/{self.name}/table"
+
+    @property
+    def checkpoint(self) -> str:
+        """The folder of the stream's progress and state."""
+        return f"{self.output}/{self.name}/checkpoint"
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new files at the given interval."""
         return self._checkpointed_writer().trigger(processingTime=interval).start()
 
-    def catch_up(self) -> DataFrame:
-        """Process the files that have arrived so far, stop, and return the table."""
+    def catch_up(self) -> None:
+        """Process the files that have arrived so far, and stop."""
         self._checkpointed_writer().trigger(availableNow=True).start().awaitTermination()
-        return self.read()
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
+        """The table as of the last finished batch. It exists once there has been one."""
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -90,7 +98,7 @@ class AppendedTable(LiveTable):
 class UpsertedTable(LiveTable):
     """A live table with one row per key. Only the rows that a batch changes are written."""
 
-    keys: Sequence[str]
+    keys: ClassVar[Sequence[str]]
 
     @abstractmethod
     def aggregate(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live tables fed by clinical notes. They run the same operators as the batch jobs."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +74,7 @@ class LiveSiteActivity(UpsertedTable):
         )
 
 
+@dataclass
 class LiveCodeConfirmation(AppendedTable):
     """Pair infusion codes with the notes that affirm an injection soon after them.
 
@@ -80,8 +83,9 @@ class LiveCodeConfirmation(AppendedTable):
     """
 
     name = "stream_code_confirmation"
-    infusion_code = INFUSION_CODE
-    within_days = 30
+
+    infusion_code: str = INFUSION_CODE
+    within_days: int = 30
 
     def rows(self) -> DataFrame:
         notes = self.note_feed("person_id", "note_datetime").where(F.isnotnull("note_datetime"))

@@ -1,8 +1,6 @@
 """The Spark session and the sets of tables that the tests share."""
 
-import os
 import random
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,8 +23,6 @@ _PATIENT_COLUMNS = {"person_id", "ben_nir_psa", "nir_ano_17"}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    worker_path = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")]
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, worker_path))
     session = build_session(
         "cohortspark-tests",
         {

@@ -23,8 +23,10 @@ def stands_alone(text, start, end):
 
 
 def tokens(text):
-    kinds = "".join("a" if c.isalpha() else "0" if is_word(c) else "_."[c not in SPACE] for c in text)
-    return [match.span() for match in re.finditer(r"a+|0+|\.", kinds)]
+    def kind(char):
+        return "a" if char.isalpha() else "0" if is_word(char) else " " if char in SPACE else "!"
+
+    return [match.span() for match in re.finditer("a+|0+|!", "".join(map(kind, text)))]
 
 
 def sentences(text):
@@ -145,8 +147,9 @@ def _resolve(parts, note_date):
         year, month = months // 12, months % 12 + 1
         return date(year, month, min(note_date.day, calendar.monthrange(year, month)[1]))
     month = int(parts["m"]) if "m" in parts else MONTHS.split().index(parts["name"]) + 1
+    day = int(parts.get("d", "15").removesuffix("er"))
     try:
-        return date(int(parts.get("y") or note_date.year), month, int(parts.get("d", "15").strip("er")))
+        return date(int(parts.get("y") or note_date.year), month, day)
     except ValueError:
         return None
 

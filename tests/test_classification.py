@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def auc(stays):
-    positive, negative = (stays.probability[stays.label == label].to_numpy() for label in (True, False))
+    probability, label = stays.probability.to_numpy(), stays.label.to_numpy(bool)
+    positive, negative = probability[label], probability[~label]
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
@@ -82,7 +83,7 @@ def test_patient_decisions_follow_from_their_stays(spark, screened, decisions):
 
 
 def test_recipient_counts_follow_from_the_decisions(spark, medium, decisions):
-    sites = pd.read_parquet(f"{medium}/visit.parquet", columns=["visit_occurrence_id", "care_site_id"])
+    sites = pd.read_parquet(f"{medium}/visit.parquet")[["visit_occurrence_id", "care_site_id"]]
     stays = decisions.toPandas().merge(sites, how="left")
 
     def counts(group):
@@ -98,7 +99,8 @@ def test_recipient_counts_follow_from_the_decisions(spark, medium, decisions):
 
 
 def test_validation_on_unseen_patients(spark, medium, tmp_path):
-    stays = classification.stay_classifier_validation(spark, medium, output=str(tmp_path)).toPandas()
+    scored = classification.stay_classifier_validation(spark, medium, output=str(tmp_path))
+    stays = scored.toPandas()
     assert stays.groupby("person_id").fold.nunique().max() == 1
     assert sorted(set(stays.fold)) == [0, 1, 2, 3, 4]
     assert auc(stays) >= 0.88

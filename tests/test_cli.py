@@ -6,7 +6,7 @@ import pytest
 
 from cohortspark.cli import available_jobs, main
 from cohortspark.config import Config
-from cohortspark.sources.store import PartTable, read_published
+from cohortspark.sources.store import published_versions, read_published
 from cohortspark.study import Concept
 from tests.support import rows_of, settings
 
@@ -27,7 +27,7 @@ def test_jobs_run_from_a_configuration(spark, small, tmp_path):
     config = configuration(tmp_path, small, more)
     with settings(spark, {"session.timeZone": "UTC"}):
         main(["run", "qualified_mentions", "patient_followup", "--config", config])
-    assert list(PartTable(spark, f"{tmp_path}/qualified_mentions", "version").folders()) == [1]
+    assert list(published_versions(spark, f"{tmp_path}/qualified_mentions")) == [1]
     mentions = read_published(spark, f"{tmp_path}/qualified_mentions")
     assert set(rows_of(mentions, "label")) == {("fever",)}
     assert set(rows_of(read_published(spark, f"{tmp_path}/patient_followup"), "t0")) == {(None,)}

@@ -10,7 +10,7 @@ from cohortspark.functions.spans import SPANS_TYPE
 from cohortspark.models.tagger import SpanTagger
 from cohortspark.operators.rows import literal_rows
 from cohortspark.plans import corpus, span_model, sql
-from cohortspark.sources.store import PartTable, read_published
+from cohortspark.sources.store import published_versions, read_published
 from tests.support import assert_same_table, records, rows_of, run_sql, settings, write_tables
 
 # Several of these annotation lines are corrupted on purpose.
@@ -51,7 +51,8 @@ def annotated(tmp_path_factory):
 @pytest.fixture(scope="module")
 def trained(spark, medium, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("trained"))
-    return f"{output}/span_model", rows_of(span_model.span_model_training(spark, medium, output=output))
+    documents = rows_of(span_model.span_model_training(spark, medium, output=output))
+    return f"{output}/span_model", documents
 
 
 @pytest.mark.parametrize(
@@ -126,8 +127,7 @@ def test_the_model_finds_held_out_spans_and_records_its_scores(spark, trained):
     _, gold, predicted, correct = zip(*documents)
     f1 = 2 * sum(correct) / (sum(gold) + sum(map(len, predicted)))
     assert f1 >= 0.7
-    versions = PartTable(spark, path, "version")
-    saved = [versions.details(folder) for folder in versions.folders().values()]
+    saved = [version.details for version in published_versions(spark, path).values()]
     assert [details["epoch"] for details in saved] == [1, 2]
     assert saved[-1]["f1"] == pytest.approx(f1)
 

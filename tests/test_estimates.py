@@ -43,7 +43,8 @@ def test_patient_counts_beyond_the_exact_range_of_a_sketch(spark, tmp_path):
 
 
 def test_lab_quantiles(spark, folder):
-    query = "-- uses: lab_results\nSELECT test, unit, list(value_as_number) FROM lab_results GROUP BY ALL"
+    query = """-- uses: lab_results
+        SELECT test, unit, list(value_as_number) FROM lab_results GROUP BY ALL"""
     exact = keyed(folder, query, 2)
     for test, unit, n, lowest, highest, *estimates in approx_lab_quantiles(spark, folder).collect():
         values = np.array(*exact.pop((test, unit)))

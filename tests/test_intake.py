@@ -60,7 +60,7 @@ def test_claim_files_are_loaded_once_and_unchanged(spark, tmp_path):
 
     deliver(tmp_path, "ucd", "april again.csv", *first)
     assert load(spark, tmp_path) == [april]
-    assert list(table.folders()) == [1]
+    assert list(table.parts()) == [1]
 
     deliver(tmp_path, "ccam", "may.csv", "1,p1,2021-04-02,,,X,2021-05-01")
     may = ("ccam", date(2021, 5, 1), 1, 0, 0, 0, 1, date(2021, 4, 2), date(2021, 4, 2))

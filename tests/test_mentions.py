@@ -4,14 +4,20 @@ from datetime import date
 
 import pytest
 
-from cohortspark.operators.features import FEATURES, evidence_from_mentions, features_per_stay
+from cohortspark.operators.features import (
+    FEATURES,
+    evidence_from_notes,
+    features_per_note,
+    label_with_date,
+    title_matches,
+)
 from cohortspark.plans.mentions import dated_mentions, drug_mentions, qualified_mentions
 from cohortspark.plans.screening import stay_screening_matrix
 from cohortspark.sources import vocabulary
-from cohortspark.sources.store import read_published
+from cohortspark.sources.store import publish, read_published
 from cohortspark.sources.tables import read_table
 from cohortspark.study import Concept
-from tests.support import rows_of, write_tables
+from tests.support import records, rows_of, write_tables
 
 VOCABULARY = {
     "drugs": [{"drug": name} for name in (" Vélmarta ", "velmarta LP", "nvq.22", "", None)],
@@ -60,7 +66,8 @@ def test_worked_mentions(spark, tmp_path):
         "Injection sans écart notable": [("Injection sans écart ", None, "none", False)],
     }
     found = dated_mentions(spark, source_with(tmp_path, *cases)).orderBy("note_id", "start")
-    assert found.select("note_id", "lexical_variant", "ent_date", "date_status", "negation").collect() == [
+    columns = ("note_id", "lexical_variant", "ent_date", "date_status", "negation")
+    assert found.select(*columns).collect() == [
         (number, *mention) for number, mentions in enumerate(cases.values()) for mention in mentions
     ]
 
@@ -87,7 +94,8 @@ def test_drug_names_are_literal_and_longest_first(spark, tmp_path):
 def test_a_very_long_line_is_read_to_its_end(spark, tmp_path):
     text = "Hospitalisation puis suivi simple. " * 20_000 + "\n\n\nPas de lymphome hier"
     found = dated_mentions(spark, source_with(tmp_path, text))
-    assert rows_of(found, "end", "negation", "ent_date") == [(len(text) - 5, True, date(2021, 6, 9))]
+    (mention,) = rows_of(found, "end", "negation", "ent_date")
+    assert mention == (len(text) - len(" hier"), True, date(2021, 6, 9))
 
 
 def test_a_rerun_replaces_the_export(spark, tmp_path):
@@ -105,15 +113,15 @@ def test_an_oversized_vocabulary_is_refused(spark, tmp_path, monkeypatch):
 
 
 def test_only_notes_with_a_mention_and_a_stay_set_features(spark, tmp_path):
-    columns = ("note_id", "visit_occurrence_id", "note_title", "note_class_source_value", "note_text")
-    notes = [
+    notes = records(
+        "note_id visit_occurrence_id note_title note_class_source_value note_text",
         (1, 10, "CRH Hématologie", "CRH-J", "J0 CART:\nInjection de Velmarta le 31/02/2021"),
         (2, 10, None, None, "HDM\nPas de lymphome"),
         (3, 10, "Hospitalisation", "LETTRE", "Rien"),
         (4, 20, "CRH", "CRH-S", "Rien"),
         (5, None, "CRH", "CRH-S", "Bridge"),
-    ]
-    source = write_tables(tmp_path, note=[dict(zip(columns, row)) for row in notes], **VOCABULARY)
+    )
+    source = write_tables(tmp_path, note=notes, **VOCABULARY)
     (stay,) = stay_screening_matrix(spark, source).collect()
     assert stay.visit_occurrence_id == 10
     assert [feature for feature in FEATURES if stay[feature]] == [
@@ -127,6 +135,14 @@ def test_only_notes_with_a_mention_and_a_stay_set_features(spark, tmp_path):
     ]
 
 
-def test_a_stored_mention_table_gives_the_same_features(spark, rough):
-    evidence = evidence_from_mentions(dated_mentions(spark, rough), read_table(spark, rough, "note"))
-    assert rows_of(features_per_stay(evidence)) == rows_of(stay_screening_matrix(spark, rough))
+def test_a_stored_mention_table_gives_the_same_features(spark, rough, tmp_path):
+    publish(dated_mentions(spark, rough), str(tmp_path))
+    from_stored = stay_screening_matrix(spark, rough, saved_mentions=str(tmp_path))
+    assert rows_of(from_stored) == rows_of(stay_screening_matrix(spark, rough))
+
+
+def test_features_can_follow_other_rules(spark, tmp_path):
+    notes = read_table(spark, source_with(tmp_path, "Bridge hier", "Bridge. Myélome hier"), "note")
+    rules = {"dated bridge": label_with_date("bridge"), "letter": title_matches("Lettre")}
+    features = features_per_note(evidence_from_notes(notes, [], {}), rules)
+    assert rows_of(features, "note_id", *rules) == [(0, True, False), (1, False, False)]

@@ -18,7 +18,8 @@ def test_any_term_finds_the_longest_term(terms, filler):
 
 
 @given(
-    st.lists(st.from_regex(r"(\\s)?[abs]{1,5}(\\s)?", fullmatch=True), min_size=1), st.text("abs \n")
+    st.lists(st.from_regex(r"(\\s)?[abs]{1,5}(\\s)?", fullmatch=True), min_size=1),
+    st.text("abs \n"),
 )
 def test_shortcuts_for_word_lists_lose_no_match(words, text):
     pattern = "|".join(words)

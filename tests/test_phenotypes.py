@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortspark.models.profiles import fill_centres, fit_centres
+from cohortspark.models.kmeans import fit_centres
 from cohortspark.operators.rows import literal_rows
 from cohortspark.plans import phenotypes, sql
 from cohortspark.plans.phenotypes import MEASURES
@@ -64,8 +64,17 @@ def test_no_cluster_is_left_empty_among_mostly_equal_points(spark):
     rows = [([0.0],)] * 500 + [([1e-3],), ([1.0],), ([900.0],)]
     points = literal_rows(spark, rows, "point array<double>")
     distinct = [[0.0], [1e-3], [1.0], [900.0]]
-    assert fit_centres(points, 4, seed=0) == fit_centres(points, 6, seed=0) == distinct
-    assert fill_centres(points, [[0.0], [-5.0]], 4) == distinct
+    for centres in fit_centres(points, [4, 6], seed=0).values():
+        np.testing.assert_allclose(centres, distinct)
+
+
+def test_separate_groups_are_found_whatever_the_seed(spark):
+    truth = np.array([[-3, 0], [0, -3], [1, 3], [3, 0], [6, 6]])
+    noise = np.random.default_rng(0).normal(0, 0.2, (1300, 2))
+    rows = zip((np.repeat(truth, [1000, 100, 100, 50, 50], axis=0) + noise).tolist())
+    points = literal_rows(spark, rows, "point array<double>")
+    for seed in range(5):
+        np.testing.assert_allclose(fit_centres(points, [5], seed)[5], truth, atol=0.1)
 
 
 def test_comparison_of_cluster_counts(spark, medium, output, members):

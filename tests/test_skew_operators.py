@@ -3,7 +3,6 @@
 import itertools
 import math
 import random
-from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,7 +11,12 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import joins
 from cohortspark.operators.components import component_roots
-from cohortspark.operators.joins import Lookup, join_within_days, salted_left_join, with_group_totals
+from cohortspark.operators.joins import (
+    Lookup,
+    join_within_days,
+    salted_left_join,
+    with_group_totals,
+)
 from cohortspark.operators.quantiles import exact_quantiles
 from cohortspark.operators.rows import literal_rows
 from cohortspark.operators.running import (
@@ -28,7 +32,8 @@ from tests.support import assert_same_rows, rows_of, settings
 @pytest.mark.parametrize("split", [True, False])
 def test_running_totals(spark, split):
     chance = random.Random(3)
-    positions = sorted({-1e300, -3.0, 0.0, 5e-324, 1e300, *(chance.gauss(9, 0.1) for _ in range(400))})
+    crowded = [chance.gauss(9, 0.1) for _ in range(400)]
+    positions = sorted([-1e300, -3.0, 0.0, 5e-324, 1e300, *crowded])
     groups = {key: [chance.choice([None, 0.5, 1.0, 2.0]) for _ in positions] for key in ("a", None)}
     rows = [(key, *cell) for key, values in groups.items() for cell in zip(positions, values)]
     value = F.col("value")
@@ -62,12 +67,16 @@ def test_exact_quantiles(spark):
     frame = literal_rows(spark, [*rows, ("no values", None)], "key string, value double")
     shares = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "highest": 1.0}
     expected = [
-        (key, *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items()
+        (key, *np.quantile(values, list(shares.values())).tolist())
+        for key, values in groups.items()
     ]
     assert_same_rows(rows_of(exact_quantiles(frame, ["key"], "value", shares)), expected)
 
 
-def test_salted_join_equals_a_plain_left_join(spark):
+@pytest.mark.parametrize("max_hot_keys", [2, 100])
+def test_salted_join_equals_a_plain_left_join(spark, monkeypatch, max_hot_keys):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
     lefts = ["left"] * 300 + ["both"] * 50 + [None] * 200 + ["right", "alone"] + ["lost"] * 99
     rights = ["right"] * 300 + ["both"] * 50 + [None] * 200 + ["left", "unused"]
     left = literal_rows(spark, zip(lefts, itertools.cycle(range(40))), "a string, x int")
@@ -78,12 +87,12 @@ def test_salted_join_equals_a_plain_left_join(spark):
 
 @pytest.mark.parametrize("hot_key", ["0", "CAST(NULL AS BIGINT)"])
 def test_salted_join_spreads_a_hot_key(spark, hot_key):
-    left = spark.range(20_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS a")
-    right = spark.range(20_000).toDF("b")
-    shuffled = {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": False, "shuffle.partitions": 64}
-    with settings(spark, shuffled):
-        tasks = salted_left_join(left, "a", right, "b").select(F.spark_partition_id()).collect()
-    assert max(Counter(tasks).values()) < len(tasks) / 3
+    left = spark.range(300_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS a")
+    right = spark.range(300_000).toDF("b")
+    shuffled = {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": False}
+    with settings(spark, {**shuffled, "shuffle.partitions": 64}):
+        tasks = salted_left_join(left, "a", right, "b").groupBy(F.spark_partition_id()).count()
+        assert max(rows for _, rows in tasks.collect()) < 300_000 / 8
 
 
 @pytest.mark.parametrize("limit", [100, 1])
@@ -134,4 +143,5 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     for component in components:
         root, *others = sorted(set(itertools.chain(*component)))
         expected += [(node, root) for node in others]
-    assert rows_of(component_roots(literal_rows(spark, links, "a int, b int"), "a", "b")) == expected
+    roots = component_roots(literal_rows(spark, links, "a int, b int"), "a", "b")
+    assert rows_of(roots) == expected

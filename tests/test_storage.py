@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.functions.scalars import timestamp
 from cohortspark.operators.rows import literal_rows
 from cohortspark.plans import sql
-from cohortspark.plans.mention_upkeep import mention_backfill
+from cohortspark.plans.mention_upkeep import mention_backfill, mention_table_upsert
 from cohortspark.scratch import checkpointed, shared_folder
 from cohortspark.sources.mention_store import MentionArchive, MentionTable
 from cohortspark.sources.schemas import SchemaError, conform
@@ -87,7 +88,8 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path):
 def test_corrections_withdraw_notes_in_any_order(spark, tmp_path):
     def notes(*rows):
         schema = "note_id bigint, note_text string, replaces_note_id bigint"
-        return literal_rows(spark, rows, schema).repartition(2).withColumn("person_id", F.lit(1))
+        same = {"person_id": F.lit(1), "insert_datetime": timestamp("2024-01-01")}
+        return literal_rows(spark, rows, schema).repartition(2).withColumns(same)
 
     # The notes are made up for the test.
     table = MentionTable(spark, str(tmp_path))
@@ -103,13 +105,23 @@ def test_corrections_withdraw_notes_in_any_order(spark, tmp_path):
     assert files_in(tmp_path) == stored
 
 
+def test_a_later_run_merges_only_what_has_arrived_since(spark, small, tmp_path):
+    early, output = str(tmp_path / "early"), str(tmp_path / "output")
+    read_table(spark, small, "note").where("year(insert_datetime) < 2022").write.parquet(early)
+    mention_table_upsert(spark, {"folder": small, "note": early}, output=output)
+    current = mention_table_upsert(spark, small, output=output)
+    expected = run_sql(small, sql.statement("mention_table_upsert")).drop("load_number")
+    assert_same_table(current.drop("load_number"), expected)
+    assert set(rows_of(current, "load_number")) == {(1,), (4,)}
+
+
 def test_a_crashed_backfill_resumes(spark, rough, tmp_path):
     archive = MentionArchive(spark, f"{tmp_path}/mention_archive")
     notes = read_notes(spark, rough, "person_id", "note_datetime")
     with pytest.raises(Exception, match="made-up fault"):
         crashing = failing(notes, "note_text", "year(note_datetime) >= 2022")
         archive.backfill(crashing, read_drugs(spark, rough))
-    finished, first_files = archive.years.folders(), files_in(tmp_path)
+    finished, first_files = archive.years.parts(), files_in(tmp_path)
     assert 2021 in finished and 2022 not in finished
 
     progress = mention_backfill(spark, rough, output=str(tmp_path))

@@ -64,7 +64,7 @@ CASES = {
 
 
 def run_with_crashes(spark, job, feeds, tables, folder):
-    """Deliver shuffled thirds of the feeds, and lose the last batch's commit before each restart."""
+    """Deliver shuffled thirds of the feeds, losing the last commit before each restart."""
     source = {"folder": tables, **{feed: str(folder / feed) for feed in feeds}}
     for third in range(3):
         for feed in feeds:

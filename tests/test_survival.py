@@ -19,7 +19,8 @@ OUTCOME = "person_id lib_hop fail_death_dtsort fail_soin_palliatif_dtsort follow
 
 
 def test_composite_endpoint(spark, tmp_path):
-    cases = [(0, 0, 9), (5, 0, 1), (5, 2, 9), (3, 3, 9), (math.nan, -4, 9), (None, math.inf, math.nan)]
+    nan, inf = math.nan, math.inf
+    cases = [(0, 0, 9), (5, 0, 1), (5, 2, 9), (3, 3, 9), (nan, -4, 9), (None, inf, nan)]
     outcomes = records(OUTCOME, *[(n, "A", *case) for n, case in enumerate(cases)])
     found = survival.first_event(spark, write_tables(tmp_path, outcomes=outcomes))
     assert [row[2:] for row in rows_of(found)] == [
@@ -113,7 +114,8 @@ def test_hazard_ratios_are_the_optimum(spark, request, tables):
         **{f"site:{site}": subjects.lib_hop == site for site in sorted(set(subjects.lib_hop))},
     }
     names, ratios, sizes, events = zip(*rows_of(survival.site_hazard_ratios(spark, folder)))
-    assert (names, set(sizes), set(events)) == (tuple(terms), {len(subjects)}, {subjects.event.sum()})
+    assert names == tuple(terms)
+    assert (set(sizes), set(events)) == ({len(subjects)}, {subjects.event.sum()})
     x = np.column_stack(list(terms.values()))
     score = penalised_score(x, subjects.time.to_numpy(), subjects.event, np.log(ratios))
     np.testing.assert_allclose(score, 0, atol=1e-8)

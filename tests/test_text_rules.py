@@ -45,7 +45,8 @@ LEXICON = Lexicon.of(
     }.items()
     for term in terms.split("|")
 )
-WORDS = """Hospitalisation|injection|J0|Suivi|absence|CAR-T|car t|CART|cells|écart|Velmarta|LP|nvq.22
+WORDS = """
+Hospitalisation|injection|J0|Suivi|absence|CAR-T|car t|CART|cells|écart|Velmarta|LP|nvq.22
 |nvqx22|QX (auto)+|cartex|lymphome|LAL|lcm|mcl|Myélome|aphérèse|bridge|endoxan|mais|par|;|?|ni|si
 |mis à part que|Pas de|pas d’|exclu|ATCD|mère|SŒUR|fièvre|forte|Motif|J0 CART|Dr. X|a:b|hier|demain
 |aujourd’hui|12/03/2021|31.02.2021|1-2-1999|2021-3-5|1er mars|29 février|août 2020|13/2021|2100|7
@@ -59,8 +60,8 @@ def made_up_notes():
     def text(n_words, gaps=GAPS):
         return "".join(chance.choice(gaps) + chance.choice(words) for _ in range(n_words))
 
-    texts = ["", " \n\xa0", *(text(chance.randint(1, 25)) + chance.choice(GAPS) for _ in range(1500))]
-    texts += [text(1500), text(900, [gap for gap in GAPS if gap != " "])]
+    texts = [text(chance.randint(1, 25)) + chance.choice(GAPS) for _ in range(1500)]
+    texts += ["", " \n\xa0", text(1500), text(900, [gap for gap in GAPS if gap != " "])]
     texts.append("Pas de LAL le 1er mars. lal mère, 2021-3-5 endoxan exclu? " * 150)
     days = [date(2020, 1, 31), date(2021, 6, 10), None]
     return [(number, content, days[number % 3]) for number, content in enumerate(texts)]
@@ -165,7 +166,8 @@ def test_dictionary_terms(notes):
 def expected_context(text, note_date):
     norm = plain_text.normalize(text)
     tokens, sentences = plain_text.tokens(text), plain_text.sentences(text)
-    dates, lines = plain_text.dates(norm, note_date), plain_text.heading_lines(norm, LEXICON.headings)
+    dates = plain_text.dates(norm, note_date)
+    lines = plain_text.heading_lines(norm, LEXICON.headings)
     cues = {key: plain_text.occurrences(norm, terms) for key, terms in LEXICON.entries.items()}
     for number, (start, end, _) in enumerate(sorted(plain_text.mentions(norm, DRUGS))):
         anchor = plain_text.anchor(norm, start, end)
