@@ -23,6 +23,12 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sorted_by(array: Column, key: Callable[[Column], Column]) -> Column:
+    """The array in the order of ``key``, and of the elements themselves where keys are equal."""
+    keyed = F.transform(array, lambda element: F.struct(key(element), element.alias("element")))
+    return F.sort_array(keyed)["element"]
+
+
 def running_totals(numbers: Column, first: Column | None = None) -> Column:
     """``[first, first + n0, first + n0 + n1, ...]`` for an array of integers; from 0 by default."""
     start = F.array(F.lit(0) if first is None else first)

@@ -6,7 +6,7 @@ from string import digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import constant, let, running_totals
+from cohortspark.functions.arrays import constant, let, running_totals, sorted_by
 from cohortspark.functions.patterns import any_term, quick_rejection, required_words, whole_words
 from cohortspark.functions.scalars import any_of
 from cohortspark.functions.spans import (
@@ -119,12 +119,11 @@ def dictionary_spans(norm_text: Column, dictionary: Mapping[str, Collection[str]
                 lambda reading: labelled_span(start, start + reading["length"], reading["label"]),
             ),
         )
-        return F.flatten(F.array_compact(found))
+        return sorted_by(F.flatten(F.array_compact(found)), lambda span: span["label"])
 
     def keep_if_free(kept: Column, span: Column) -> Column:
-        taken = F.exists(
-            kept, lambda other: (other["end"] > span["start"]) & (other["label"] == span["label"])
-        )
+        last = F.try_element_at(kept, F.lit(-1))
+        taken = (last["label"] == span["label"]) & (last["end"] > span["start"])
         return F.when(taken, kept).otherwise(F.array_append(kept, span))
 
     return F.aggregate(let(F.split(with_copies, MARKER), candidates), no_spans(), keep_if_free)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import let, running_totals
+from cohortspark.functions.arrays import let, running_totals, sorted_by
 from cohortspark.functions.text import NO_BREAK_SPACE, normalize, sentence_runs
 
 SPANS_TYPE = "array<struct<start:int,end:int,label:string>>"
@@ -69,10 +69,7 @@ def overlap(one: Column, other: Column) -> Column:
 
 def longest_first(spans: Column) -> Column:
     """Labelled spans by falling length, then start, then label."""
-    ranked = F.transform(
-        spans, lambda span: F.struct(span["start"] - span["end"], span.alias("span"))
-    )
-    return F.sort_array(ranked)["span"]
+    return sorted_by(spans, lambda span: span["start"] - span["end"])
 
 
 def without_overlaps(spans: Column) -> Column:

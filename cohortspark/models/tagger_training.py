@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import constant
+from cohortspark.functions.text import normalize
 from cohortspark.models.tagger import (
     MAX_LABELS,
     SpanTagger,
@@ -45,7 +46,7 @@ def train_tagger(
 
     text, known = F.col("fragment_text"), constant(tag_names(model.labels), "array<string>")
     tags = F.transform(
-        tagged_tokens(text, F.col("spans")),
+        tagged_tokens(normalize(text), F.col("spans")),
         lambda token: (F.array_position(known, token["tag"]) - 1).cast("tinyint"),
     )
     supervision = (model_input(text).alias("tokens"), tags.alias("tags"))

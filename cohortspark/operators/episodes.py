@@ -1,20 +1,43 @@
 """Unbroken spells in a patient's history: in hospital, or below a laboratory threshold.
 
-Histories are scanned week by week (see :mod:`cohortspark.operators.running`), because the
-placeholder under which a warehouse files unmatched records can hold a large part of a table.
+The placeholder under which a warehouse files unmatched records can hold a large part of a table.
+Such a history is scanned hour by hour (see :mod:`cohortspark.operators.running`).
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import hours, is_true
-from cohortspark.operators.running import calendar_block, running_max, running_sum, with_running
+from cohortspark.operators.labs import each_once
+from cohortspark.operators.running import (
+    Running,
+    crowded_keys,
+    hour_block,
+    running_max,
+    running_sum,
+    with_running,
+)
 from cohortspark.scratch import checkpointed
 
 INTENSIVE_CARE = "icu"
 HOSPITAL_STAYS = ("inpatient", INTENSIVE_CARE)
 
 
+@dataclass(frozen=True)
+class _Histories:
+    """Scans each person's rows in time order, in blocks for the ``crowded`` persons."""
+
+    crowded: list[int]
+
+    def scan(self, rows: DataFrame, time: str, tiebreak: str, **totals: Running) -> DataFrame:
+        if not self.crowded:
+            return with_running(rows, ["person_id"], [time, tiebreak], None, **totals)
+        block = F.when(F.col("person_id").isin(self.crowded), hour_block(F.col(time)))
+        return with_running(checkpointed(rows), ["person_id"], [time, tiebreak], block, **totals)
+
+
 def merge_stays(visits: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     """Merge each person's hospital stays that overlap or lie at most ``max_gap_hours`` apart.
 
@@ -30,11 +53,11 @@ def merge_stays(visits: DataFrame, max_gap_hours: int = 24) -> DataFrame:
         F.col("visit_start_datetime").alias("start"),
         F.greatest("visit_start_datetime", "visit_end_datetime").alias("end"),
     )
-    history = (["person_id"], ["start", "visit_occurrence_id"], calendar_block(F.col("start")))
-    reached = with_running(stays, *history, covered=running_max(F.col("end"), include_row=False))
+    histories = _Histories(crowded_keys(stays, "person_id"))
+    order = ("start", "visit_occurrence_id")
+    reached = histories.scan(stays, *order, covered=running_max(F.col("end"), include_row=False))
     continues = is_true(F.col("start") <= F.col("covered") + hours(max_gap_hours))
-    flagged = checkpointed(reached.withColumn("opens", (~continues).cast("int")).drop("covered"))
-    numbered = with_running(flagged, *history, n_opened=running_sum(F.col("opens")))
+    numbered = histories.scan(reached, *order, n_opened=running_sum((~continues).cast("int")))
     episode_index = (F.col("n_opened") - 1).cast("int").alias("episode_index")
     return numbered.groupBy("person_id", episode_index).agg(
         F.min("start").alias("episode_start"),
@@ -48,17 +71,16 @@ def merge_stays(visits: DataFrame, max_gap_hours: int = 24) -> DataFrame:
 def low_value_episodes(results: DataFrame, threshold: float) -> DataFrame:
     """Each person's maximal runs of consecutive ``results`` below ``threshold``.
 
-    ``results`` holds distinct, timed results of one test. The result that follows a run is its
-    recovery.
+    ``results`` holds timed results of one test. The result that follows a run is its recovery.
     """
     time = F.col("measurement_datetime")
     low = F.col("value") < threshold
+    histories = _Histories(crowded_keys(results, "person_id"))
     # A run and the result that ends it have the same number of normal results before them.
-    counted = with_running(
-        results,
-        ["person_id"],
-        [time, "measurement_id"],
-        calendar_block(time),
+    counted = histories.scan(
+        each_once(results, "person_id", "measurement_datetime", "value"),
+        "measurement_datetime",
+        "measurement_id",
         normal_before=running_sum((~low).cast("int"), include_row=False),
     )
     runs = (
@@ -71,13 +93,7 @@ def low_value_episodes(results: DataFrame, threshold: float) -> DataFrame:
         )
         .where(F.col("n_results") > 0)
     )
-    numbered = with_running(
-        checkpointed(runs),
-        ["person_id"],
-        ["run"],
-        calendar_block(F.col("onset_datetime")),
-        number=running_sum(F.lit(1)),
-    )
+    numbered = histories.scan(runs, "onset_datetime", "run", number=running_sum(F.lit(1)))
     return numbered.select(
         "person_id",
         (F.col("number") - 1).cast("int").alias("episode_index"),

@@ -107,18 +107,20 @@ def join_within_days(
 def salted_left_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """A left equi-join of tables without common column names that splits hot keys of either side.
 
-    The rows of a key that is frequent on one side are dealt into slices by their content, and its
-    rows on the other side are copied to every slice. Other rows are joined as they are.
+    The rows of a key that is frequent on one side are dealt into slices, and its rows on the
+    other side are copied to every slice. Other rows are joined as they are.
     """
     right = right.where(F.isnotnull(right_key))
     hot = F.broadcast(_hot_keys(left.select(left_key), right.select(right_key)))
 
     def salted(frame: DataFrame, key: str, own: str, other: str) -> DataFrame:
         slices, copies = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
+        # The partition separates identical rows. Unlike a random salt, it is the same on a retry.
+        salt = F.xxhash64(F.spark_partition_id(), *frame.columns)
         return frame.join(hot, F.col(key).eqNullSafe(F.col("_key")), "left").select(
             *frame.columns,
             (copies > 1).alias(f"_{own}_copied"),
-            F.pmod(F.xxhash64(*frame.columns), slices).alias(f"_{own}_slice"),
+            F.pmod(salt, slices).alias(f"_{own}_slice"),
             F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"_{own}_copy"),
         )
 

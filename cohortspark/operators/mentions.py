@@ -71,17 +71,17 @@ def find_terms(
 
 def find_drugs(notes: DataFrame, drugs: Collection[str]) -> DataFrame:
     """One row per drug name in a note: ``start``, ``end``, ``drug`` and ``lexical_variant``."""
-    found = unnest(with_norm_text(notes), find_matches(F.col("norm_text"), any_term(drugs)))
-    return found.withColumnRenamed("text", "drug").withColumn("lexical_variant", _original_text())
+    found = explode_mentions(notes, find_matches(F.col("norm_text"), any_term(drugs)))
+    return found.withColumnRenamed("text", "drug")
 
 
 def find_dates(notes: DataFrame) -> DataFrame:
     """One row per date expression, with ``resolved_date`` completed from ``note_date``."""
-    found = unnest(with_norm_text(notes), find_matches(F.col("norm_text"), DATE_PATTERN))
-    resolved = resolve_date(F.col("text"), F.col("note_date"))
     return (
-        found.withColumns({"date_text": _original_text(), "resolved_date": resolved})
+        explode_mentions(notes, find_matches(F.col("norm_text"), DATE_PATTERN))
+        .withColumn("resolved_date", resolve_date(F.col("text"), F.col("note_date")))
         .withColumn("date_status", date_status(F.col("resolved_date")))
+        .withColumnRenamed("lexical_variant", "date_text")
         .drop("text")
     )
 
@@ -89,7 +89,7 @@ def find_dates(notes: DataFrame) -> DataFrame:
 def explode_mentions(
     notes: DataFrame, spans: Column, headings: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per element of ``spans``, an array of labelled spans that may read ``norm_text``.
+    """One row per element of ``spans``, an array of spans that may be built on ``norm_text``.
 
     Adds the span's fields and:
 
@@ -133,7 +133,3 @@ def _mention_rows(in_passages: DataFrame) -> DataFrame:
     }
     mentions = unnest(in_passages, F.col("passage_spans"), "_mention")
     return mentions.withColumns(details).drop("_passage", "_mention", "passage_spans")
-
-
-def _original_text() -> Column:
-    return text_between(F.col("note_text"), F.col("start"), F.col("end"))

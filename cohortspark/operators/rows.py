@@ -91,6 +91,11 @@ def with_total_row(frame: DataFrame, key: str) -> GroupedData:
     return rows.unionByName(blank, allowMissingColumns=True).groupBy("is_total", key)
 
 
+def report_lines(frame: DataFrame, lines: Iterable[Column]) -> DataFrame:
+    """One row per struct of aggregates, all computed in one pass, also over an empty table."""
+    return frame.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def _other_columns(frame: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in frame.columns if name not in keys])
 

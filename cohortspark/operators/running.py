@@ -9,11 +9,14 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import day_number
 
+MAX_UNSPLIT_ROWS = 10_000
+MAX_CROWDED_KEYS = 10_000
+
 _BLOCKS_PER_DOUBLING = 256
 
 
@@ -42,9 +45,18 @@ def running_max(value: Column, include_row: bool = True) -> Running:
     return Running(value, F.max, F.greatest, include_row)
 
 
-def calendar_block(moment: Column, days: int = 7) -> Column:
-    """Blocks of ``days`` days, for rows in time order."""
-    return F.floor(day_number(moment) / days)
+def crowded_keys(frame: DataFrame, key: str) -> list:
+    """The keys with too many rows for one task; if there are very many, the most frequent.
+
+    A key that is left out then holds less than ``1 / MAX_CROWDED_KEYS`` of the table.
+    """
+    sizes = frame.groupBy(key).count().where(F.col("count") > MAX_UNSPLIT_ROWS)
+    return [value for value, _ in sizes.orderBy(F.desc("count"), key).take(MAX_CROWDED_KEYS)]
+
+
+def hour_block(moment: Column) -> Column:
+    """Blocks of an hour, for rows in time order."""
+    return day_number(moment) * 24 + F.hour(moment)
 
 
 def magnitude_block(number: Column) -> Column:
@@ -66,7 +78,8 @@ def with_running(
 ) -> DataFrame:
     """Add each of ``totals``, accumulated per ``keys`` in ``order``, which must have no ties.
 
-    ``block`` must never fall along the order. Pass None only if the groups are known to be small.
+    ``block`` must never fall along the order. It may be null throughout a group that is known to
+    be small, and None if all are. With blocks, ``frame`` is read twice.
     """
     if block is None:
         group = Window.partitionBy(*keys).orderBy(*order)
@@ -92,7 +105,7 @@ def with_running(
         .orderBy("_block._number")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = scanned.where("_is_last").select(
+    carried = scanned.where("_is_last AND _block._number IS NOT NULL").select(
         "_block",
         *[
             total.aggregate(block_total(name)).over(earlier_blocks).alias(f"_carried_{name}")
@@ -108,7 +121,7 @@ def with_running(
     )
 
 
-def _scan(total: Running, window) -> Column:
+def _scan(total: Running, window: WindowSpec) -> Column:
     last_row = Window.currentRow if total.include_row else -1
     frame = window.rowsBetween(Window.unboundedPreceding, last_row)
     return total.aggregate(total.value).over(frame)

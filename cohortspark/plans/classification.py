@@ -1,10 +1,13 @@
 """Jobs that learn from coded patients which stays, and so which patients, had the therapy."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.scalars import Moment
+from cohortspark.functions.statistics import retrieval_scores
 from cohortspark.models.stay_classifier import (
     INTERCEPT,
     StayClassifier,
@@ -13,13 +16,16 @@ from cohortspark.models.stay_classifier import (
     with_decisions,
 )
 from cohortspark.operators.features import FEATURES
-from cohortspark.operators.rows import with_total_row
+from cohortspark.operators.followup import up_to_cutoff, with_last_contact
+from cohortspark.operators.recipients import survival_after_infusion
+from cohortspark.operators.rows import report_lines, with_total_row
 from cohortspark.operators.scores import classification_scores
-from cohortspark.plans.inputs import read_labelled_stays
+from cohortspark.operators.survival import kaplan_meier, overall_survival_table
+from cohortspark.plans.inputs import read_contact_tables, read_labelled_stays
 from cohortspark.scratch import checkpointed, output_folder
 from cohortspark.sources.store import publish
 from cohortspark.sources.tables import Source, read_table
-from cohortspark.study import INFUSION_CODE
+from cohortspark.study import CUTOFF, INFUSION_CODE
 
 logger = logging.getLogger(__name__)
 
@@ -81,10 +87,9 @@ def recipient_counts(
     spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
 ) -> DataFrame:
     """Roll stay decisions up to patients per hospital and overall, showing whom the codes miss."""
-    stays = checkpointed(read_labelled_stays(spark, source, infusion_code))
     sites = read_table(spark, source, "visit", "visit_occurrence_id", "care_site_id")
     patients_at_sites = (
-        _decisions(stays, fit_classifier(stays))
+        _trained_decisions(spark, source, infusion_code)
         .join(sites, "visit_occurrence_id", "left")
         .groupBy("care_site_id", "person_id", "in_training")
         .agg(F.count("*").alias("n_stays"), F.bool_or("predicted").alias("predicted"))
@@ -123,6 +128,59 @@ def stay_classifier_validation(
     return scored
 
 
+def screening_thresholds(
+    spark: SparkSession,
+    source: Source,
+    *,
+    thresholds: Sequence[float] = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9),
+    folds: int = 5,
+    seed: int = 0,
+    infusion_code: str = INFUSION_CODE,
+) -> DataFrame:
+    """Show what each decision threshold would find and miss among unseen patients' stays."""
+    training = read_labelled_stays(spark, source, infusion_code).where("in_training")
+    label = F.col("label")
+
+    def counts(threshold: float) -> Column:
+        chosen = F.col("probability") >= threshold
+        return F.struct(
+            F.lit(float(threshold)).alias("threshold"),
+            F.count_if(chosen & label).alias("tp"),
+            F.count_if(chosen & ~label).alias("fp"),
+            F.count_if(~chosen & label).alias("fn"),
+        )
+
+    scored = cross_validate(checkpointed(training), folds, seed)
+    report = report_lines(scored, map(counts, thresholds))
+    return report.withColumns(retrieval_scores(F.col("tp"), F.col("fp"), F.col("fn")))
+
+
+def screened_recipient_survival(
+    spark: SparkSession,
+    source: Source,
+    *,
+    infusion_code: str = INFUSION_CODE,
+    cutoff: Moment = CUTOFF,
+) -> DataFrame:
+    """Estimate the survival of the recipients that screening finds, coded and uncoded apart.
+
+    Time runs from the start of a patient's first predicted therapy stay up to the cutoff. Curves
+    that differ show that a cohort built from codes alone is biased.
+    """
+    persons, visits, notes, results = read_contact_tables(spark, source)
+    started = up_to_cutoff(visits, "visit_start_datetime", cutoff).drop("person_id")
+    recipients = (
+        _trained_decisions(spark, source, infusion_code)
+        .where("predicted")
+        .join(started, "visit_occurrence_id")
+        .groupBy("person_id", F.col("in_training").alias("coded"))
+        .agg(F.min("visit_start_datetime").alias("infusion_datetime"))
+    )
+    contacts = with_last_contact(persons, visits, notes, results, cutoff)
+    subjects = survival_after_infusion(recipients, contacts)
+    return overall_survival_table(kaplan_meier(subjects, "coded"), "coded")
+
+
 def screening_feature_weights(
     spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
 ) -> DataFrame:
@@ -136,6 +194,11 @@ def screening_feature_weights(
     return counts.join(model.coefficients(spark), "term").select("term", odds_ratio, "n_stays")
 
 
+def _trained_decisions(spark: SparkSession, source: Source, code: str) -> DataFrame:
+    stays = checkpointed(read_labelled_stays(spark, source, code))
+    return _decisions(stays, fit_classifier(stays))
+
+
 def _decisions(stays: DataFrame, model: StayClassifier) -> DataFrame:
     return with_decisions(stays, model.probability()).select(
         "visit_occurrence_id", "person_id", "in_training", "label", "probability", "predicted"

@@ -54,8 +54,7 @@ def neutropenia_episodes(
     counts = read_results(spark, source).where(
         (F.col("test") == test) & F.isnotnull("measurement_datetime")
     )
-    results = each_once(counts, "person_id", "measurement_datetime", "value")
-    return low_value_episodes(results, threshold)
+    return low_value_episodes(counts, threshold)
 
 
 def approx_lab_quantiles(spark: SparkSession, source: Source, *, accuracy: int = 2000) -> DataFrame:

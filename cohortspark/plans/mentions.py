@@ -17,6 +17,7 @@ from cohortspark.operators.context import (
 from cohortspark.operators.mentions import find_all_matches, find_concepts, find_drugs, find_terms
 from cohortspark.operators.rows import unnest
 from cohortspark.scratch import output_folder
+from cohortspark.sources.schemas import SCHEMAS
 from cohortspark.sources.store import publish
 from cohortspark.sources.tables import Source, read_notes
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
@@ -143,6 +144,22 @@ def dated_mentions(
     )
 
 
+def notes_with_mentions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    concepts: Mapping[str, Concept] = CONCEPTS,
+    labels: Collection[str] | None = None,
+) -> DataFrame:
+    """Select the whole notes that have a mention, with one of ``labels`` if given.
+
+    These are the notes worth annotating or reading, and the only ones that screening depends on.
+    """
+    notes = read_notes(spark, source, *SCHEMAS["note"])
+    mentions = find_concepts(notes, read_drugs(spark, source), concepts, only=labels)
+    return mentions.where("first_of_note").select(*SCHEMAS["note"])
+
+
 def drug_mentions(spark: SparkSession, source: Source) -> DataFrame:
     """Find every place where a note names a product from the drug list."""
     found = find_drugs(read_notes(spark, source, "person_id"), read_drugs(spark, source))

@@ -28,7 +28,7 @@ from cohortspark.operators.features import (
 )
 from cohortspark.operators.joins import join_groups, with_flag
 from cohortspark.operators.mentions import find_all_matches, find_concepts, with_norm_text
-from cohortspark.operators.rows import nulls_last
+from cohortspark.operators.rows import nulls_last, report_lines
 from cohortspark.plans.inputs import read_evidence, read_infusion_codes, read_labelled_stays
 from cohortspark.scratch import checkpointed
 from cohortspark.sources.store import read_published
@@ -97,7 +97,7 @@ def screening_funnel(
 
     codes = read_infusion_codes(spark, source, infusion_code)
     stages = [counts(stage, name) for stage, name in enumerate(FUNNEL_STAGES, 1)]
-    report = _report(with_flag(patients, codes, "person_id", "coded"), stages)
+    report = report_lines(with_flag(patients, codes, "person_id", "coded"), stages)
     return report.withColumn("coded_share", F.try_divide("n_coded", "n_patients"))
 
 
@@ -119,7 +119,7 @@ def feature_label_association(
     tp, fp = F.col("tp"), F.col("fp")
     fn, tn = F.col("positives") - tp, F.col("negatives") - fp
     training = read_labelled_stays(spark, source, infusion_code).where("in_training")
-    return _report(training, [counts(feature) for feature in FEATURES]).select(
+    return report_lines(training, [counts(feature) for feature in FEATURES]).select(
         "feature",
         tp,
         fp,
@@ -164,7 +164,8 @@ def screening_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
             (stays_with(standard) - in_both).alias("n_lost"),
         )
 
-    return _report(stays, [counts(name, *at) for name in variants for at in enumerate(FEATURES)])
+    lines = [counts(variant, *feature) for variant in variants for feature in enumerate(FEATURES)]
+    return report_lines(stays, lines)
 
 
 def text_code_agreement(
@@ -262,8 +263,3 @@ def _evidence(spark: SparkSession, source: Source, saved_mentions: str | None) -
         return read_evidence(spark, source)
     notes = read_table(spark, source, "note", "note_id", *NOTE_ATTRIBUTES)
     return evidence_from_mentions(read_published(spark, saved_mentions), notes)
-
-
-def _report(frame: DataFrame, lines: list[Column]) -> DataFrame:
-    """One row per struct of aggregates, all computed in one pass, also over an empty table."""
-    return frame.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.statistics import cohens_kappa
 from cohortspark.models.cox import fit_cox
 from cohortspark.operators.comparison import bootstrap_ranking, list_strata, logrank_tests
 from cohortspark.operators.rows import literal_rows
@@ -52,6 +53,51 @@ def site_survival_curves(
     return publish(curves, output_folder(spark, output, "site_survival_curves"))
 
 
+def pooled_survival_curve(spark: SparkSession, source: Source, *, sites: Sites = None) -> DataFrame:
+    """Estimate one curve over all hospitals, as the benchmark for theirs.
+
+    A patient who is listed twice counts once: by their earliest event, or else by their longest
+    follow-up.
+    """
+    time = F.coalesce(F.min(F.when(F.col("event"), F.col("time"))), F.max("time"))
+    patients = (
+        _subjects(spark, source, sites)
+        .groupBy("person_id")
+        .agg(F.lit("all").alias(SITE), time.alias("time"), F.bool_or("event").alias("event"))
+    )
+    return kaplan_meier(patients, SITE).drop(SITE, "survival_before")
+
+
+def outcome_sheet_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare, per hospital, the deaths on its outcome sheets with those in the warehouse.
+
+    A hospital whose sheets miss deaths looks better on the curves than it is.
+    """
+    listed = (
+        with_first_event(read_table(spark, source, "outcomes"), [DEATH])
+        .groupBy(SITE, "person_id")
+        .agg(F.bool_or("event").alias("on_sheet"))
+    )
+    persons = read_table(spark, source, "person", "person_id", "death_datetime")
+    known = persons.select("person_id", F.isnotnull("death_datetime").alias("in_warehouse"))
+    sheet, warehouse = F.col("on_sheet"), F.col("in_warehouse")
+    cells = {
+        "n_both": sheet & warehouse,
+        "n_sheet_only": sheet & ~warehouse,
+        "n_warehouse_only": ~sheet & warehouse,
+        "n_neither": ~sheet & ~warehouse,
+    }
+    return (
+        listed.join(known, "person_id", "left")
+        .groupBy(SITE)
+        .agg(
+            F.count_if(warehouse.isNull()).alias("n_unknown_patients"),
+            *[F.count_if(cell).alias(name) for name, cell in cells.items()],
+        )
+        .withColumn("kappa", cohens_kappa(*map(F.col, cells)))
+    )
+
+
 def at_risk_table(
     spark: SparkSession,
     source: Source,

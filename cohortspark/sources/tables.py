@@ -37,4 +37,5 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
 
 def read_notes(spark: SparkSession, source: Source, *attributes: str) -> DataFrame:
     """Read each note's id, text and ``attributes``, spread over all cores for text analysis."""
-    return spread(read_table(spark, source, "note", "note_id", "note_text", *attributes), "note_id")
+    columns = dict.fromkeys(["note_id", "note_text", *attributes])
+    return spread(read_table(spark, source, "note", *columns), "note_id")

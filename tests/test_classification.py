@@ -9,8 +9,8 @@ from cohortspark.models.stay_classifier import StayClassifier, cross_validate, f
 from cohortspark.operators.features import FEATURES
 from cohortspark.operators.rows import literal_rows
 from cohortspark.plans import classification, sql
-from cohortspark.sources.store import read_published
-from tests.support import assert_same_rows, rows_of, run_sql
+from cohortspark.sources.store import current_version, read_published
+from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 
 def auc(stays):
@@ -111,6 +111,40 @@ def test_validation_on_unseen_patients(spark, medium, tmp_path):
     assert_same_rows(rows_of(report, "fold", "n_stays", "f1", "auc"), expected)
 
 
+def test_thresholds_follow_from_the_validation_scores(spark, rough):
+    stays = classification.stay_classifier_validation(spark, rough).toPandas()
+    expected = []
+    for threshold in (0.0, 0.3, 1.0):
+        chosen, label = stays.probability >= threshold, stays.label
+        tp, fp = (chosen & label).sum(), (chosen & ~label).sum()
+        expected.append((threshold, tp, fp, label.sum() - tp, f1(stays.assign(predicted=chosen))))
+    report = classification.screening_thresholds(spark, rough, thresholds=[0, 0.3, 1])
+    assert_same_rows(rows_of(report, "threshold", "tp", "fp", "fn", "f1"), expected)
+
+
+def test_survival_of_screened_recipients_follows_from_the_decisions(spark, medium, screened):
+    folder = current_version(spark, f"{screened}/stay_decisions").folder.removeprefix("file:")
+    query = f"""-- uses: patient_followup
+        WITH subjects AS (
+            SELECT in_training AS coded, death_datetime IS NOT NULL AS died,
+                   coalesce(death_datetime, latest_news)::DATE
+                       - min(visit_start_datetime)::DATE AS t
+            FROM '{folder}/*.parquet' d JOIN patient_followup USING (person_id)
+            JOIN visit USING (visit_occurrence_id)
+            WHERE predicted AND visit_start_datetime <= TIMESTAMP '2024-12-31'
+            GROUP BY d.person_id, in_training, death_datetime, latest_news
+        ), counts AS (
+            SELECT coded, t::INT AS time_days,
+                   sum(count(*)) OVER (PARTITION BY coded ORDER BY t DESC)::BIGINT AS n_at_risk,
+                   count(*) FILTER (died) AS n_deaths, count(*) FILTER (NOT died) AS n_censored
+            FROM subjects WHERE t >= 0 GROUP BY coded, t
+        )
+        SELECT *, product(1 - n_deaths / n_at_risk) OVER so_far AS survival
+        FROM counts WINDOW so_far AS (PARTITION BY coded ORDER BY time_days)"""
+    curves = classification.screened_recipient_survival(spark, medium)
+    assert_same_table(curves, run_sql(medium, sql.with_dependencies(query)))
+
+
 def test_a_patients_labels_do_not_reach_their_own_scores(spark):
     stays = spark.range(200).selectExpr("id", "id div 4 AS person_id", "id % 2 = 0 AS a")
     own = F.col("person_id") == 7

@@ -2,8 +2,11 @@
 
 from datetime import date, datetime
 
-from cohortspark.plans import claims, followup, labs, recipients
-from tests.support import records, rows_of, write_tables
+import pytest
+
+from cohortspark.operators import running
+from cohortspark.plans import claims, followup, labs, recipients, sql
+from tests.support import assert_same_table, records, rows_of, run_sql, write_tables
 
 at = datetime.fromisoformat
 
@@ -76,6 +79,14 @@ def test_low_counts_form_one_episode_however_far_apart(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("job", [recipients.care_episodes, labs.neutropenia_episodes])
+@pytest.mark.parametrize("tables", ["medium", "rough"])
+def test_crowded_histories_give_the_same_episodes(spark, request, monkeypatch, job, tables):
+    monkeypatch.setattr(running, "MAX_UNSPLIT_ROWS", 2)
+    folder = request.getfixturevalue(tables)
+    assert_same_table(job(spark, folder), run_sql(folder, sql.statement(job.__name__)))
+
+
 def test_claims_cohort(spark, tmp_path):
     source = write_tables(
         tmp_path,

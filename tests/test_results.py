@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from cohortspark.cli import available_jobs
+from cohortspark.operators import joins
 from cohortspark.plans import sql
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, settings
 
 JOBS = available_jobs()
 STATED = sorted(JOBS.keys() & {file.stem for file in Path(sql.__file__).parent.glob("*.sql")})
@@ -23,6 +24,7 @@ FIXED_ROWS = {
     "screening_feature_weights": 19,
     "screening_funnel": 5,
     "screening_sensitivity": 36,
+    "screening_thresholds": 9,
     "site_hazard_ratios": 2,
     "warehouse_quality_report": 25,
 }
@@ -35,6 +37,16 @@ def test_job_returns_what_its_sql_states(spark, request, name, tables):
     assert_same_table(JOBS[name](spark, folder), run_sql(folder, sql.statement(name)))
 
 
+@pytest.mark.parametrize(
+    "name", ["note_intake", "procedure_labels", "treatment_pathways", "side_effects_by_site"]
+)
+def test_job_gives_the_same_result_beyond_the_broadcast_limit(spark, rough, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        assert_same_table(JOBS[name](spark, rough), run_sql(rough, sql.statement(name)))
+
+
 @pytest.mark.parametrize("name", ON_TABLES)
 def test_job_accepts_empty_tables(spark, empty, name):
     assert len(JOBS[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)

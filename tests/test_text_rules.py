@@ -147,7 +147,8 @@ def test_matches_and_their_survivors(notes, drugs):
 def test_selecting_labels_equals_filtering(notes):
     labels, columns = ["injection", "apherese"], ("note_id", "start", "end", "label")
     filtered = find_concepts(notes, DRUGS).where(F.col("label").isin(labels))
-    assert rows_of(find_concepts(notes, DRUGS, only=labels), *columns) == rows_of(filtered, *columns)
+    selected = find_concepts(notes, DRUGS, only=labels)
+    assert rows_of(selected, *columns) == rows_of(filtered, *columns)
 
 
 def test_dictionary_terms(notes):
