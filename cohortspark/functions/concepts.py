@@ -18,15 +18,20 @@ from cohortspark.functions.spans import (
     split_at_matches,
     without_overlaps,
 )
-from cohortspark.functions.text import normalize, strip_left
+from cohortspark.functions.text import normalize, normalize_term, strip_left
 from cohortspark.study import CONCEPTS, THERAPY_SPELLING, Concept
 
 _BLANK = r"[ \t\x0b\f]*+"
 
 
+def drug_pattern(drugs: Iterable[str]) -> str:
+    """The longest of the drug names, taken literally but in any case and with accents folded."""
+    return any_term(map(normalize_term, drugs))
+
+
 def product_pattern(drugs: Iterable[str]) -> str:
-    """A generic spelling of the therapy, or else the longest of the normalised drug names."""
-    return f"(?:{THERAPY_SPELLING}|{any_term(drugs)})"
+    """A generic spelling of the therapy, or else a drug name."""
+    return f"(?:{THERAPY_SPELLING}|{drug_pattern(drugs)})"
 
 
 def concept_spans(

@@ -28,6 +28,8 @@ _FOLDED = {
     '"': "“”",
     " ": "\r" + NO_BREAK_SPACE,
 }
+_REPLACED = "".join(_FOLDED.values())
+_REPLACEMENTS = "".join(plain * len(variants) for plain, variants in _FOLDED.items())
 
 _SPACE = r"[\s\xa0]"
 _TOKEN = r"(?:\p{L}++|[0-9]++|[^\s\xa0])"
@@ -43,9 +45,12 @@ def normalize(text: Column) -> Column:
 
     Offsets found in the result therefore fit the original text.
     """
-    replaced = "".join(_FOLDED.values())
-    replacements = "".join(plain * len(variants) for plain, variants in _FOLDED.items())
-    return F.lower(F.translate(text, replaced, replacements))
+    return F.lower(F.translate(text, _REPLACED, _REPLACEMENTS))
+
+
+def normalize_term(term: str) -> str:
+    """A vocabulary term as it reads in normalised text, without white space at either end."""
+    return term.translate(str.maketrans(_REPLACED, _REPLACEMENTS)).lower().strip(WHITE_SPACE)
 
 
 def strip(text: Column) -> Column:

@@ -21,7 +21,7 @@ from cohortspark.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
-VALUES_PER_RANGE = 4_000_000
+VALUES_PER_RANGE = 500_000
 
 _SUMS = "part int, sums array<double>"
 

@@ -12,7 +12,7 @@ from cohortspark.operators.rows import literal_rows
 from cohortspark.scratch import checkpointed
 from cohortspark.sources.store import current_version, publish
 
-POINTS_PER_PARTITION = 250_000
+POINTS_PER_PARTITION = 25_000
 
 
 @dataclass(frozen=True)

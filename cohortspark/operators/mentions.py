@@ -15,11 +15,11 @@ from cohortspark.functions.concepts import (
     concept_mentions,
     concept_spans,
     dictionary_spans,
+    drug_pattern,
     heading_lines,
     section_name,
 )
 from cohortspark.functions.dates import DATE_PATTERN, date_status, resolve_date
-from cohortspark.functions.patterns import any_term
 from cohortspark.functions.spans import find_matches, mark_survivors, passages
 from cohortspark.functions.text import normalize, strip_left, text_between
 from cohortspark.operators.rows import unnest, with_computed
@@ -71,7 +71,7 @@ def find_terms(
 
 def find_drugs(notes: DataFrame, drugs: Collection[str]) -> DataFrame:
     """One row per drug name in a note: ``start``, ``end``, ``drug`` and ``lexical_variant``."""
-    found = explode_mentions(notes, find_matches(F.col("norm_text"), any_term(drugs)))
+    found = explode_mentions(notes, find_matches(F.col("norm_text"), drug_pattern(drugs)))
     return found.withColumnRenamed("text", "drug")
 
 
@@ -109,6 +109,7 @@ def explode_mentions(
         return F.size(F.filter("_headings.start", lambda start: start <= offset))
 
     lines = F.when(F.size("_spans") > 0, heading_lines(F.col("norm_text"), headings))
+    # Each passage takes along only the headings that its own mentions can fall under.
     opening = F.greatest(begun_by(F.col("passage_start")), F.lit(1))
     closing = begun_by(F.col("passage_end"))
     in_reach = let(opening, lambda first: F.slice("_headings", first, closing - first + 1))

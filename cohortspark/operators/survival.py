@@ -26,7 +26,7 @@ Z_95 = 1.959964
 
 # Up to this many counts are scanned stratum by stratum. Times in whole days stay far below it,
 # however many subjects there are; finer times may not, and are then scanned in blocks.
-MAX_UNSPLIT_COUNTS = 200_000
+MAX_UNSPLIT_COUNTS = 100_000
 
 
 def with_first_event(outcomes: DataFrame, endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:

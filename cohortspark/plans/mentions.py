@@ -20,7 +20,7 @@ from cohortspark.scratch import output_folder
 from cohortspark.sources.schemas import SCHEMAS
 from cohortspark.sources.store import publish
 from cohortspark.sources.tables import Source, read_notes
-from cohortspark.sources.vocabulary import read_drugs, read_lexicon
+from cohortspark.sources.vocabulary import Lexicon, read_drugs, read_lexicon
 from cohortspark.study import CONCEPTS, Concept
 
 _SPAN = ("start", "end", "label")
@@ -113,8 +113,7 @@ def dated_mentions(
 ) -> DataFrame:
     """Extract every mention with its date, section and three qualifiers, for stay screening.
 
-    ``drugs`` (normalised names) and ``headings`` (normalised heading -> section name) replace
-    those of the source's vocabulary tables.
+    ``drugs`` and ``headings`` (heading -> section name) replace those of the source's tables.
     """
     output_names = {
         "person_id": "person_id",
@@ -125,12 +124,14 @@ def dated_mentions(
         "note_title": "note_title",
         "note_datetime": "note_datetime",
     }
-    lexicon = read_lexicon(spark, source)
+    lexicon = sections = read_lexicon(spark, source)
+    if headings is not None:
+        sections = Lexicon.of((heading, "heading", name) for heading, name in headings.items())
     mentions = find_concepts(
         read_notes(spark, source, "note_date", *output_names).withColumnsRenamed(output_names),
         read_drugs(spark, source) if drugs is None else drugs,
         concepts,
-        lexicon.headings if headings is None else headings,
+        sections.headings,
     )
     return with_nearest_date(with_qualifiers(mentions, lexicon, DISQUALIFIERS)).select(
         "note_id",

@@ -9,6 +9,12 @@ def find_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location exists and is not a folder."""
+    system, path = _open(spark, location)
+    return system.exists(path) and system.getFileStatus(path).isFile()
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The location's path from the root of its file system, without scheme or host."""
     system, path = _open(spark, location)

@@ -4,10 +4,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from cohortspark.functions.text import normalize, strip
+from cohortspark.functions.text import normalize_term
 from cohortspark.sources.tables import Source, read_table
 
 # Terms are compiled into patterns that travel with every task, so their number is checked.
@@ -26,11 +25,11 @@ class Lexicon:
 
     @classmethod
     def of(cls, rows: Iterable[tuple[str, str, str]]) -> "Lexicon":
-        """Build a lexicon from ``(normalised term, kind, label)`` rows."""
+        """Build a lexicon from ``(term, kind, label)`` rows."""
         entries = defaultdict(set)
         for term, kind, label in rows:
-            entries[kind, label].update([term] if term else [])
-        return cls({key: frozenset(terms) for key, terms in entries.items()})
+            entries[kind, label].add(normalize_term(term))
+        return cls({key: frozenset(terms - {""}) for key, terms in entries.items()})
 
     def by_label(self, kind: str) -> dict[str, frozenset[str]]:
         """The terms of one kind, by label."""
@@ -58,13 +57,13 @@ class Lexicon:
 
 def drug_names(drugs: DataFrame) -> list[str]:
     """The distinct normalised names in a drug table, without null and blank ones."""
-    rows = _collect_terms(drugs.select(_normalized("drug")), "drug list")
-    return sorted({name for (name,) in rows if name})
+    rows = _collect_terms(drugs.select("drug"), "drug list")
+    return sorted({normalize_term(name or "") for (name,) in rows} - {""})
 
 
 def lexicon_terms(lexicon: DataFrame) -> Lexicon:
     """The contents of a lexicon table."""
-    terms = lexicon.select(_normalized("term"), "term_kind", "term_label")
+    terms = lexicon.select("term", "term_kind", "term_label")
     return Lexicon.of(_collect_terms(terms, "lexicon"))
 
 
@@ -78,10 +77,6 @@ def read_lexicon(spark: SparkSession, source: Source) -> Lexicon:
     return lexicon_terms(read_table(spark, source, "lexicon"))
 
 
-def _normalized(column: str) -> Column:
-    return strip(normalize(F.col(column))).alias(column)
-
-
 def _collect_terms(terms: DataFrame, name: str) -> list[Row]:
     rows = terms.take(MAX_TERMS + 1)
     if len(rows) > MAX_TERMS:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortspark.functions.scalars import hours
+from cohortspark.sources.files import find_files, is_file
 from cohortspark.sources.schemas import schema_ddl
 from cohortspark.sources.store import KeyedTable
-from cohortspark.sources.tables import Source, locate
+from cohortspark.sources.tables import Source, locate, read_table
 
 # A record is late if it reaches the warehouse more than this long after its own time.
 LATE_AFTER_HOURS = 168
@@ -66,11 +67,19 @@ class LiveTable(ABC):
         """The stream with its sink."""
 
     def feed(self, table: str, *columns: str) -> DataFrame:
-        """A stream of ``columns`` of a table (all by default), by its declared schema."""
+        """A stream of ``columns`` of a table (all by default), by its declared schema.
+
+        A column that the files lack would be read as null, so one file is checked at the start.
+        """
+        folder = locate(self.source, table)
+        if is_file(self.spark, folder):
+            raise ValueError(f"The feed of {table} must be a folder, but {folder} is a file")
+        for arrived in find_files(self.spark, f"{folder}/*.parquet")[-1:]:
+            read_table(self.spark, {table: arrived}, table, *columns)
         reader = self.spark.readStream.schema(schema_ddl(table, columns))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(locate(self.source, table))
+        return reader.parquet(folder)
 
     def note_feed(self, *attributes: str) -> DataFrame:
         """A stream of notes for text analysis. A batch is a few files, so it is spread out."""

@@ -74,9 +74,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order; floats nearly so."""
-    found = actual.toArrow()
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert found.column_names == expected.column_names
     for field, other in zip(found.schema, expected.schema):
         assert pa.types.is_nested(field.type) or field.type == other.type, (field, other)

@@ -76,9 +76,9 @@ def test_rules_are_parameters(spark, tmp_path):
     mentions = dated_mentions(
         spark,
         source_with(tmp_path, "Plan :\nCollecte\npour Zorvex. Stade IV, lymphome."),
-        drugs=["zorvex"],
+        drugs=["ZORVÉX "],
         concepts={"collection": Concept("collecte", 2), "stage": Concept(r"stade (i+|iv)\b")},
-        headings={"plan": "plan"},
+        headings={"PLAN": "plan"},
     )
     assert rows_of(mentions, "label", "lexical_variant", "ent_section") == [
         ("collection", "Collecte\npour Zorvex", "plan"),

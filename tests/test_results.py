@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL must return exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -30,11 +31,32 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The outcome of each selected test's job, by job name and set of tables.
+
+    On tables this small a job mostly waits for its own planning, so they run side by side.
+    """
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "results" in test.fixturenames]
+    outcomes = {}
+    for tables in ("empty", "rough", "medium"):
+        folder = request.getfixturevalue(tables)
+        with ThreadPoolExecutor(4) as pool:
+            for name in (test["name"] for test in selected if test["tables"] == tables):
+                outcomes[name, tables] = pool.submit(run, name, folder)
+    return outcomes
+
+
 @pytest.mark.parametrize("tables", ["medium", "rough"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_table(JOBS[name](spark, folder), run_sql(folder, sql.statement(name)))
+def test_job_returns_what_its_sql_states(results, request, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), sql.statement(name))
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize(
@@ -47,6 +69,7 @@ def test_job_gives_the_same_result_beyond_the_broadcast_limit(spark, rough, monk
         assert_same_table(JOBS[name](spark, rough), run_sql(rough, sql.statement(name)))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", ON_TABLES)
-def test_job_accepts_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)
+def test_job_accepts_empty_tables(results, name, tables):
+    assert len(results[name, tables].result()) == FIXED_ROWS.get(name, 0)

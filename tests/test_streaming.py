@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.plans import sql
-from cohortspark.sources.schemas import SCHEMAS
+from cohortspark.sources.schemas import SCHEMAS, SchemaError
 from cohortspark.sources.tables import read_table
 from cohortspark.streaming.labs import LiveLabResults
 from cohortspark.streaming.notes import (
@@ -100,6 +100,14 @@ def test_each_lab_result_is_stored_once(spark, rough, tmp_path):
     assert sum(row.n_results for row in table.read().collect()) == len(distinct)
 
 
+def test_an_unusable_feed_is_refused(spark, small, tmp_path):
+    with pytest.raises(ValueError, match="must be a folder"):
+        LiveMentions(spark, small, str(tmp_path)).catch_up()
+    write_rows(tmp_path / "feed" / "0.parquet", "person", [])
+    with pytest.raises(SchemaError, match="column note_text is missing"):
+        LiveMentions(spark, {"note": str(tmp_path / "feed")}, str(tmp_path)).catch_up()
+
+
 def test_a_running_stream_picks_up_new_files(spark, small, tmp_path):
     results = pq.read_table(f"{small}/measurement.parquet").to_pylist()
     write_rows(tmp_path / "feed" / "0.parquet", "measurement", results[:10])

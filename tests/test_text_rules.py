@@ -1,6 +1,7 @@
 """The text operators against a literal reading of their rules, on hostile texts."""
 
 import random
+import unicodedata
 from datetime import date
 
 import pytest
@@ -84,6 +85,15 @@ def test_normalisation_keeps_the_length_and_settles(notes):
         assert len(norm) == len(text)
 
 
+def test_terms_are_normalised_like_texts_for_every_character(spark):
+    assigned = (c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs"))
+    text = "".join(assigned)
+    frame = literal_rows(spark, [(text,)], "text string")
+    (norm,) = frame.select(text_functions.normalize(F.col("text"))).first()
+    assert norm == text_functions.normalize_term(text)
+    assert len(norm) == len(text)
+
+
 @pytest.mark.parametrize("unit", ["tokens", "sentences"])
 def test_segments(notes, unit):
     found = unnest(notes, getattr(text_functions, unit)(F.col("note_text")), "index")
