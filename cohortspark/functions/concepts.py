@@ -34,6 +34,14 @@ def product_pattern(drugs: Iterable[str]) -> str:
     return f"(?:{THERAPY_SPELLING}|{drug_pattern(drugs)})"
 
 
+def product_spans(norm_text: Column, drugs: Iterable[str]) -> Column:
+    """Every place that names a product, labelled ``product``."""
+    return F.transform(
+        find_matches(norm_text, product_pattern(drugs)),
+        lambda match: labelled_span(match["start"], match["end"], F.lit("product")),
+    )
+
+
 def concept_spans(
     norm_text: Column, drugs: Iterable[str], concepts: Mapping[str, Concept]
 ) -> Column:

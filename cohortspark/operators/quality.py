@@ -58,7 +58,7 @@ def count_faults(tables: Mapping[str, DataFrame], persons: DataFrame, cutoff: Mo
         [
             persons.sparkSession.tvf.explode(F.lit(list(RECORD_TABLES))).toDF("table_name"),
             _person_and_time_tallies(records, persons, cutoff),
-            _counted(records, "id").select("table_name", (F.col("n") - 1).alias("repeated_id")),
+            _repeat_tallies(records),
             _counted(records.where(F.isnotnull("visit_occurrence_id")), "visit_occurrence_id")
             .join(visits, "visit_occurrence_id", "left_anti")
             .select("table_name", F.col("n").alias("unknown_stay")),
@@ -92,5 +92,15 @@ def _person_and_time_tallies(records: DataFrame, persons: DataFrame, cutoff: Mom
     )
 
 
+def _repeat_tallies(records: DataFrame) -> DataFrame:
+    """Ids are shuffled as bit masks of 64 neighbours, far fewer rows if they run in sequence."""
+    n_distinct = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(id & 63))")))
+    return (
+        records.groupBy("table_name", F.shiftright("id", 6))
+        .agg((F.count("*") - n_distinct).alias("repeated_id"))
+        .select("table_name", "repeated_id")
+    )
+
+
 def _counted(records: DataFrame, *keys: Column | str) -> DataFrame:
     return records.groupBy("table_name", *keys).agg(F.count("*").alias("n"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.concepts import product_pattern
+from cohortspark.functions.concepts import concept_mentions, product_spans
 from cohortspark.functions.scalars import is_true
 from cohortspark.functions.statistics import cohens_kappa
 from cohortspark.operators.context import (
@@ -27,7 +27,7 @@ from cohortspark.operators.features import (
     with_labels,
 )
 from cohortspark.operators.joins import join_groups, with_flag
-from cohortspark.operators.mentions import find_all_matches, find_concepts, with_norm_text
+from cohortspark.operators.mentions import explode_mentions, find_all_matches, find_concepts
 from cohortspark.operators.rows import nulls_last, report_lines
 from cohortspark.plans.inputs import read_evidence, read_infusion_codes, read_labelled_stays
 from cohortspark.scratch import checkpointed
@@ -73,30 +73,38 @@ def screening_funnel(
     spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
 ) -> DataFrame:
     """Show how many patients remain, and how many are coded, as more evidence is demanded."""
-    drugs = read_drugs(spark, source)
-    notes = with_norm_text(read_notes(spark, source, "person_id", "note_date"))
-    injections = find_concepts(notes, drugs, only=["injection"])
-    qualified = with_qualifiers(injections, read_lexicon(spark, source), DISQUALIFIERS)
-    by_note = F.when(F.col("norm_text").rlike(product_pattern(drugs)), 2).otherwise(1)
-    by_mention = F.when(~is_affirmed(), 3).when(F.isnull("ent_date"), 4).otherwise(5)
+    drugs, norm_text = read_drugs(spark, source), F.col("norm_text")
+    spans = F.concat(
+        F.slice(product_spans(norm_text, drugs), 1, 1),
+        concept_mentions(norm_text, drugs, only=["injection"]),
+    )
+    evidence = explode_mentions(read_notes(spark, source, "person_id", "note_date"), spans)
+    qualified = with_qualifiers(evidence, read_lexicon(spark, source), DISQUALIFIERS)
+    stage = (
+        F.when(F.col("label") != "injection", 2)
+        .when(~is_affirmed(), 3)
+        .when(F.isnull("ent_date"), 4)
+        .otherwise(5)
+    )
     patients = (
-        notes.select("person_id", by_note.alias("stage"))
-        .unionByName(with_nearest_date(qualified).select("person_id", by_mention.alias("stage")))
+        read_table(spark, source, "note", "person_id")
+        .withColumn("stage", F.lit(1))
+        .unionByName(with_nearest_date(qualified).select("person_id", stage.alias("stage")))
         .groupBy("person_id")
         .agg(F.max("stage").alias("reached"))
     )
 
-    def counts(stage: int, name: str) -> Column:
-        reached = F.col("reached") >= stage
+    def counts(number: int, name: str) -> Column:
+        reached = F.col("reached") >= number
         return F.struct(
-            F.lit(stage).alias("stage"),
+            F.lit(number).alias("stage"),
             F.lit(name).alias("stage_name"),
             F.count_if(reached).alias("n_patients"),
             F.count_if(reached & F.col("coded")).alias("n_coded"),
         )
 
     codes = read_infusion_codes(spark, source, infusion_code)
-    stages = [counts(stage, name) for stage, name in enumerate(FUNNEL_STAGES, 1)]
+    stages = [counts(number, name) for number, name in enumerate(FUNNEL_STAGES, 1)]
     report = report_lines(with_flag(patients, codes, "person_id", "coded"), stages)
     return report.withColumn("coded_share", F.try_divide("n_coded", "n_patients"))
 

@@ -143,9 +143,14 @@ class PartTable:
         """The folder that holds the attempts at a part."""
         return f"{self.path}/{self.column}={_NULL_PART if part is None else part}"
 
+    def part(self, part: Part) -> Stored | None:
+        """One part, if it is finished."""
+        receipts = find_files(self.spark, f"{self.part_folder(part)}/attempt*/{RECEIPT}")
+        return Stored(self.spark, receipts[-1].rpartition("/")[0]) if receipts else None
+
     def has(self, part: Part) -> bool:
         """Whether the part is finished."""
-        return bool(find_files(self.spark, f"{self.part_folder(part)}/attempt*/{RECEIPT}"))
+        return self.part(part) is not None
 
     def write(
         self, part: Part, rows: DataFrame, partition_by: Sequence[str] = (), **details: object
@@ -185,7 +190,7 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one per key. Repeating a batch changes nothing."""
-        live = self._live_batches()
+        live = self._live_batches(before=batch)
         if len(live) < self.compact_every:
             self.batches.write(batch, changes, whole_table=not live)
         else:
@@ -194,17 +199,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_batches()
+        live = self._live_batches(before=self.next_batch())
         rows = self.batches.read(live)
         return rows.drop("batch") if len(live) == 1 else self._newest(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_rows(rows, self.keys, F.col("batch")).drop("batch")
 
-    def _live_batches(self) -> list[Stored]:
+    def _live_batches(self, before: int) -> list[Stored]:
+        """The batches back to the last whole table. Older ones are never read again."""
         live = []
-        for _, batch in sorted(self.batches.parts().items(), reverse=True):
-            live.insert(0, batch)
-            if batch.details["whole_table"]:
+        for stored in filter(None, map(self.batches.part, reversed(range(before)))):
+            live.insert(0, stored)
+            if stored.details["whole_table"]:
                 break
         return live

@@ -1,12 +1,14 @@
 """The live table of laboratory results."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortspark.functions.scalars import day_number, is_finite
 from cohortspark.operators.quality import ACCEPTED, with_destination
-from cohortspark.sources.store import PartTable
+from cohortspark.sources.store import PartTable, Stored
 from cohortspark.streaming.live_table import LiveTable, arrived_late
 
 
@@ -46,13 +48,19 @@ class LiveLabResults(LiveTable):
             )
         )
 
+    @cached_property
+    def _stored_batches(self) -> dict[int, Stored]:
+        """Listed once per run and then kept up, so that a batch does not reread every receipt."""
+        return PartTable(self.spark, self.path, "batch").parts()
+
     def _store_new_results(self, deliveries: DataFrame, batch: int) -> None:
-        table = PartTable(deliveries.sparkSession, self.path, "batch")
+        table = PartTable(self.spark, self.path, "batch")
         arrivals = deliveries.select(day_number(F.col("insert_datetime"))).distinct()
         days = {day for (day,) in arrivals.collect()}
-        stored = table.parts().values()
+        stored = self._stored_batches.values()
         same_days = [part for part in stored if days.intersection(part.details["arrival_days"])]
         results = deliveries.dropDuplicates(["measurement_id"])
         if same_days:
             results = results.join(table.read(same_days), "measurement_id", "left_anti")
         table.write(batch, results, ["destination"], arrival_days=sorted(days))
+        self._stored_batches[batch] = table.part(batch)

@@ -1,10 +1,13 @@
 """Loading notes and claim files. The claims are made up for the test, some corrupted on purpose."""
 
+import csv
+import itertools
 from datetime import date
 
 import pytest
 
 from cohortspark.plans.intake import claims_extract_load, note_intake
+from cohortspark.sources.claim_files import read_claim_files
 from cohortspark.sources.schemas import SCHEMAS
 from cohortspark.sources.store import PartTable, current_version
 from cohortspark.sources.tables import read_table
@@ -67,6 +70,16 @@ def test_claim_files_are_loaded_once_and_unchanged(spark, tmp_path):
     assert load(spark, tmp_path) == [may, april]
 
 
+def test_awkward_values_survive_the_files(spark, tmp_path):
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "0", "é", "🩺"]
+    values = ["".join(chars) for n in (1, 2, 3) for chars in itertools.product(pieces, repeat=n)]
+    rows = [(n, *[value] * 5, date(2021, 4, 1)) for n, value in enumerate(values)]
+    with open(tmp_path / "claims.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([SCHEMAS["ucd_claims"], *rows])
+    found = read_claim_files(spark, str(tmp_path), "ucd_claims")
+    assert rows_of(found) == [(*row, None) for row in rows]
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     deliver(tmp_path, "ccam", "none.csv")
     swapped = "CLAIM_ID,NIR_ANO_17,EXE_SOI_DTD,DGN_REL,DGN_PAL,DRUG_CODE,DELIVERY_DATE"

@@ -34,6 +34,7 @@ def test_mention_extraction_needs_no_shuffle_and_no_python(spark, small, plan_of
     "job",
     [
         screening.stay_screening_matrix,
+        screening.screening_funnel,
         screening.screening_sensitivity,
         screening.uncoded_recipient_candidates,
         recipients.infusion_dates_from_text,
