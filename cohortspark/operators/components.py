@@ -1,14 +1,19 @@
 """Connected components, for identifiers that are linked through chains of any length."""
 
+import itertools
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.operators.joins import MAX_HOT_KEYS
 from cohortspark.scratch import checkpointed, written
 
 logger = logging.getLogger(__name__)
 
+# A node with more links than this is a hub, such as a filler id or the root of a large component.
+LINKS_PER_SLICE = 10_000
+
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each node that is no root.
@@ -17,25 +22,51 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     then skips to the grandparent, and every other link moves to the parents of its ends (after
     Liu and Tarjan, 2019). Links never multiply and chains halve, so the number of passes grows
     with the logarithm of the longest chain. Every pass is stored before the next begins.
-
-    Parents come from an aggregate, and both sides of each join are stored tables. That is the
-    shape in which adaptive execution splits the join partition of a node with very many links.
     """
     edges = written(_edges(links, F.col(one), F.col(other)))
-    passes = 0
-    while True:
-        parents = checkpointed(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        of_low = parents.toDF("low", "low_parent")
-        ends = edges.join(parents, "high").join(of_low, "low", "left")
-        is_parent_link = F.col("low") == F.col("parent")
-        if ends.where(~is_parent_link | F.isnotnull("low_parent")).isEmpty():
+    for passes in itertools.count():
+        nodes = checkpointed(_nodes(edges))
+        # In the end each component is a star: a node with a parent has no other link.
+        unsettled, has_hubs = nodes.agg(
+            F.bool_or(F.isnotnull("parent") & (F.col("degree") > 1)),
+            F.bool_or(F.col("degree") > LINKS_PER_SLICE),
+        ).first()
+        if not unsettled:
             logger.info("Components settled after %d passes", passes)
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        moved_high = F.when(is_parent_link, F.col("high")).otherwise(F.col("parent"))
+        ends = _with_parent(_with_parent(edges, nodes, "high", has_hubs), nodes, "low", has_hubs)
+        is_parent_link = F.col("low") == F.col("high_parent")
+        moved_high = F.when(is_parent_link, F.col("high")).otherwise(F.col("high_parent"))
         edges = written(_edges(ends, moved_high, F.coalesce("low_parent", "low")))
-        passes += 1
 
 
 def _edges(links: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = (F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     return links.where(one != other).select(*ends).distinct()
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    lower_neighbour = F.when(F.col("node") == F.col("high"), F.col("low"))
+    return (
+        edges.withColumn("node", F.explode(F.array("high", "low")))
+        .groupBy("node")
+        .agg(F.min(lower_neighbour).alias("parent"), F.count("*").alias("degree"))
+    )
+
+
+def _with_parent(edges: DataFrame, nodes: DataFrame, end: str, has_hubs: bool) -> DataFrame:
+    """Add the parent of each link's ``end``. A hub's links are joined in slices."""
+    nodes = nodes.withColumnsRenamed({"node": end, "parent": f"{end}_parent"})
+    parents = nodes.drop("degree").dropna()
+    if not has_hubs:
+        return edges.join(parents, end, "left")
+    largest = nodes.where(F.col("degree") > LINKS_PER_SLICE).orderBy(F.desc("degree"), end)
+    hubs = F.broadcast(largest.limit(MAX_HOT_KEYS).select(end, "degree"))
+    slices = F.coalesce(F.ceil(F.col("degree") / LINKS_PER_SLICE), F.lit(1))
+
+    def sliced(frame: DataFrame, number: Column) -> DataFrame:
+        return frame.join(hubs, end, "left").select(*frame.columns, number.alias("slice"))
+
+    dealt = sliced(edges, F.pmod(F.xxhash64("high", "low"), slices))
+    copied = sliced(parents, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [end, "slice"], "left").drop("slice")

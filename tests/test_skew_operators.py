@@ -130,7 +130,9 @@ def test_group_totals(spark):
     assert rows_of(found, "id", "size") == [(n, 1 if n < 3 else 97) for n in range(100)]
 
 
-def test_components_of_long_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("links_per_slice", [20, 10_000])
+def test_components_of_long_chains_hubs_and_cycles(spark, monkeypatch, links_per_slice):
+    monkeypatch.setattr("cohortspark.operators.components.LINKS_PER_SLICE", links_per_slice)
     shuffled = random.Random(2).sample(range(1000, 1400), 400)
     components = [
         list(itertools.pairwise(range(600))),
