@@ -174,6 +174,9 @@ def _predict(tokens: Tokens, weights: np.ndarray, labels: Sequence[str]) -> pa.A
     continues &= ~tokens.opens_paragraph
     firsts = np.flatnonzero((tags > 0) & ~continues)
     lasts = np.flatnonzero((tags > 0) & ~np.roll(continues, -1))
+    # A run of inside tags that no beginning opens is far more often wrong than right.
+    opened = tags[firsts] % 2 == 1
+    firsts, lasts = firsts[opened], lasts[opened]
     spans = pa.StructArray.from_arrays(
         [
             pa.array(tokens.start[firsts], pa.int32()),

@@ -27,13 +27,13 @@ from cohortspark.operators.corpus import shuffled_batches, tagged_tokens
 from cohortspark.scratch import checkpointed
 
 BATCHES_PER_SHARD = 8
-PASSES_PER_SHARD = 8
+PASSES_PER_SHARD = 4
 
 # Changes travel as whole multiples of this unit, so their sum does not depend on its order.
 _CHANGE_UNIT = 1e-6
 
 # A token whose gold tag is already this likely teaches nothing worth the arithmetic.
-_LEARNED = 0.99
+_LEARNED = 0.97
 
 
 def train_tagger(

@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import hours, is_finite
-from cohortspark.operators.joins import join_groups, join_within_days
+from cohortspark.operators.joins import Lookup, join_groups, join_within_days
 from cohortspark.operators.quantiles import exact_quantiles
 from cohortspark.operators.rows import last_rows
 from cohortspark.scratch import checkpointed
 
+# The laboratory extremes that describe a stay: column -> (aggregate, test).
+EXTREMES = {
+    "max_crp": (F.max, "CRP"),
+    "max_ferritin": (F.max, "FERRITIN"),
+    "max_ldh": (F.max, "LDH"),
+    "min_neut": (F.min, "NEUT"),
+    "min_plt": (F.min, "PLT"),
+}
+
 
 def usable_results(measurements: DataFrame) -> DataFrame:
     """Deliveries with a test and a finite value, named ``test``, ``value`` and ``unit``.
@@ -49,6 +58,18 @@ def stay_profiles(results: DataFrame) -> DataFrame:
     )
 
 
+def stay_extremes(results: DataFrame, stays: Lookup) -> DataFrame:
+    """The :data:`EXTREMES` of the non-negative results of ``stays``, whatever their unit."""
+    tests = [test for _, test in EXTREMES.values()]
+    wanted = results.where(F.col("test").isin(tests) & (F.col("value") >= 0))
+    extremes = [
+        extreme(F.when(F.col("test") == test, F.col("value"))).alias(name)
+        for name, (extreme, test) in EXTREMES.items()
+    ]
+    stay = "visit_occurrence_id"
+    return stays.restrict(wanted.select(stay, "test", "value"), stay).groupBy(stay).agg(*extremes)
+
+
 def baseline_results(results: DataFrame, infusions: DataFrame, lookback_days: int) -> DataFrame:
     """Each recipient's latest result per test in the ``lookback_days`` up to their infusion."""
     taken, infused = F.col("measurement_datetime"), F.col("infusion_datetime")

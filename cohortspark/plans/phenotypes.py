@@ -10,6 +10,7 @@ from cohortspark.models.kmeans import fit_centres, nearest_centre
 from cohortspark.models.profiles import ProfileModel, Scaling, stored_points
 from cohortspark.operators.followup import with_last_contact
 from cohortspark.operators.joins import Lookup
+from cohortspark.operators.labs import EXTREMES, stay_extremes
 from cohortspark.operators.quantiles import exact_quantiles
 from cohortspark.operators.recipients import survival_after_infusion, with_stay_details
 from cohortspark.operators.survival import kaplan_meier, survival_at
@@ -19,14 +20,6 @@ from cohortspark.sources.store import publish
 from cohortspark.sources.tables import Source
 from cohortspark.study import CUTOFF, INFUSION_CODE
 
-# The laboratory extremes of a stay that describe it: column -> (aggregate, test).
-EXTREMES = {
-    "max_crp": (F.max, "CRP"),
-    "max_ferritin": (F.max, "FERRITIN"),
-    "max_ldh": (F.max, "LDH"),
-    "min_neut": (F.min, "NEUT"),
-    "min_plt": (F.min, "PLT"),
-}
 MEASURES = (*EXTREMES, "stay_days")
 
 
@@ -47,12 +40,8 @@ def phenotype_clusters(
     ``saved_model`` assigns later recipients to the same profiles.
     """
     recipients = _measured_recipients(spark, source, infusion_code, cutoff)
-    if saved_model:
-        return ProfileModel.load(spark, saved_model).assign(recipients)
-    scaling = Scaling.fit(recipients, MEASURES)
-    model = ProfileModel(scaling, fit_centres(stored_points(recipients, scaling), [k], seed)[k])
-    model.save(spark, output_folder(spark, output, "profile_model"))
-    return model.assign(recipients)
+    model = _profile_model(recipients, k, seed, output, saved_model)
+    return model.assign(recipients).select("person_id", *MEASURES, "cluster")
 
 
 def phenotype_cluster_count(
@@ -109,32 +98,17 @@ def phenotype_survival(
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
     """Describe each profile and its outcome: size, median extremes, deaths, one-year survival."""
-    members = checkpointed(
-        phenotype_clusters(
-            spark,
-            source,
-            k=k,
-            seed=seed,
-            output=output,
-            saved_model=saved_model,
-            infusion_code=infusion_code,
-            cutoff=cutoff,
-        )
-    )
+    recipients = _measured_recipients(spark, source, infusion_code, cutoff)
+    members = _profile_model(recipients, k, seed, output, saved_model).assign(recipients)
     values = members.unpivot("cluster", list(MEASURES), "measure", "value")
     medians = (
         exact_quantiles(values, ["cluster", "measure"], "value", {"median": 0.5})
         .groupBy("cluster")
         .agg(*[_median_of(measure) for measure in MEASURES])
     )
-    subjects = survival_after_infusion(
-        read_recipients(spark, source, infusion_code, cutoff).select(
-            "person_id", "infusion_datetime"
-        ),
-        with_last_contact(*read_contact_tables(spark, source), cutoff),
-    ).join(members, "person_id")
+    contacts = with_last_contact(*read_contact_tables(spark, source), cutoff)
     outcomes = (
-        kaplan_meier(subjects, "cluster")
+        kaplan_meier(survival_after_infusion(members, contacts), "cluster")
         .groupBy("cluster")
         .agg(
             F.max("n_at_risk").alias("n_subjects"),
@@ -156,19 +130,20 @@ def _measured_recipients(
 ) -> DataFrame:
     recipients = checkpointed(read_recipients(spark, source, code, cutoff))
     stays = Lookup.of(recipients.select("visit_occurrence_id").dropna().distinct())
-    tests = [test for _, test in EXTREMES.values()]
-    results = read_results(spark, source).where(F.col("test").isin(tests) & (F.col("value") >= 0))
-    extremes = checkpointed(
-        stays.restrict(results, "visit_occurrence_id")
-        .groupBy("visit_occurrence_id")
-        .agg(
-            *[
-                extreme(F.when(F.col("test") == test, F.col("value"))).alias(name)
-                for name, (extreme, test) in EXTREMES.items()
-            ]
-        )
-    )
-    return checkpointed(with_stay_details(recipients, extremes).select("person_id", *MEASURES))
+    extremes = checkpointed(stay_extremes(read_results(spark, source), stays))
+    return checkpointed(with_stay_details(recipients, extremes))
+
+
+def _profile_model(
+    recipients: DataFrame, k: int, seed: int, output: str | None, saved_model: str | None
+) -> ProfileModel:
+    spark = recipients.sparkSession
+    if saved_model:
+        return ProfileModel.load(spark, saved_model)
+    scaling = Scaling.fit(recipients, MEASURES)
+    model = ProfileModel(scaling, fit_centres(stored_points(recipients, scaling), [k], seed)[k])
+    model.save(spark, output_folder(spark, output, "profile_model"))
+    return model
 
 
 def _sum_of_squares() -> Column:

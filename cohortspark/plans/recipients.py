@@ -1,4 +1,8 @@
-"""Jobs that describe the coded recipients and compare how hospitals manage them."""
+"""Jobs that describe the coded recipients and compare how hospitals manage them.
+
+Medians and quartiles here are of whole days. Spark's exact ``percentile`` keeps one counter per
+distinct value, so the calendar bounds its memory and not the number of patients.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -21,7 +21,7 @@ from cohortspark.sources.vocabulary import read_drugs
 logger = logging.getLogger(__name__)
 
 EPOCHS = 2
-LEARNING_RATE = 0.5
+LEARNING_RATE = 0.25
 SEED = 0
 
 
