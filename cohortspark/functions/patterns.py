@@ -47,7 +47,8 @@ def quick_rejection(pattern: str) -> str:
     """A look-ahead that holds wherever a word list can match; empty for other patterns."""
     if not _WORD_LIST.fullmatch(pattern):
         return ""
-    return _glance([re.findall(r"\\s|.", word) for word in pattern.split("|")])
+    glance = _glance([re.findall(r"\\s|.", word) for word in pattern.split("|")])
+    return glance.replace(r"\s", r" \t\n\x0b\f\r")
 
 
 def _glance(words: list[list[str]]) -> str:
@@ -57,7 +58,8 @@ def _glance(words: list[list[str]]) -> str:
     at nearly all of them.
     """
     positions = itertools.islice(zip(*words), _GLANCE_LENGTH)
-    return "(?=" + "".join(f"[{''.join(sorted(set(chars)))}]" for chars in positions) + ")"
+    classes = "".join(f"[{''.join(sorted(set(chars)))}]" for chars in positions)
+    return f"(?={classes})"
 
 
 def _alternatives(ordered: list[str]) -> str:

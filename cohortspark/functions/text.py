@@ -31,10 +31,11 @@ _FOLDED = {
 _REPLACED = "".join(_FOLDED.values())
 _REPLACEMENTS = "".join(plain * len(variants) for plain, variants in _FOLDED.items())
 
-_SPACE = r"[\s\xa0]"
-_TOKEN = r"(?:\p{L}++|[0-9]++|[^\s\xa0])"
-_LINE_END = r"[\s\xa0&&[^\n]]*+(?![^\n])"
-_SENTENCE = rf"[^\n]*?(?:[.!?](?={_SPACE})|[^\s\xa0](?={_LINE_END}))"
+# Java tests a class of listed characters by one lookup, but a class that holds \s part by part.
+_SPACES = r" \t\n\x0b\f\r\xa0"
+_SPACE = f"[{_SPACES}]"
+_TOKEN = rf"(?:\p{{L}}++|[0-9]++|[^{_SPACES}])"
+_SENTENCE = rf"(?!\z)(?:[^.!?\n]++|[.!?](?!{_SPACE}))*+[.!?]?"
 
 # Java matches a repeated group by recursion, so one match must not hold too many tokens.
 _MAX_TOKENS_PER_MATCH = 64
@@ -88,7 +89,13 @@ def sentences(text: Column) -> Column:
 
     A sentence ends at a line feed, or after ``.``, ``!`` or ``?`` followed by white space.
     """
-    return _located(text, _SENTENCE)
+
+    def trimmed(sentence: Column) -> Column:
+        content = F.rtrim(sentence["text"], F.lit(WHITE_SPACE))
+        end = sentence["start"] + F.length(content)
+        return F.struct(sentence["start"].alias("start"), end.alias("end"), content.alias("text"))
+
+    return F.transform(_located(text, _SENTENCE), trimmed)
 
 
 def sentence_runs(text: Column, min_length: int) -> Column:
@@ -152,9 +159,5 @@ def _located(text: Column, unit: str) -> Column:
         return F.struct(start.alias("start"), end.alias("end"), content.alias("text"))
 
     spaced = f"{_SPACE}*+({unit})"
-    return let(
-        _offsets(_tiles(text, spaced)),
-        lambda ends: F.transform(
-            _tiles(text, spaced, 1), lambda content, i: span(content, F.get(ends, i + 1))
-        ),
-    )
+    ends = F.slice(_offsets(_tiles(text, spaced)), 2, F.octet_length(text))
+    return F.zip_with(_tiles(text, spaced, 1), ends, span)
