@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.arrays import constant
 from cohortspark.models.newton import maximise
 from cohortspark.operators.features import FEATURES
 from cohortspark.operators.rows import literal_rows
@@ -40,8 +41,7 @@ class StayClassifier:
 
     def probability(self) -> Column:
         """The estimate for a row of features."""
-        terms = [F.col(name).cast("int") * weight for name, weight in sorted(self.weights.items())]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return _probability([self], F.lit(0))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per ``term`` with its ``coefficient``."""
@@ -79,11 +79,20 @@ def cross_validate(
     fold = F.pmod(F.xxhash64(F.lit(seed), "person_id"), F.lit(folds)).cast("int")
     labelled = stays.where(F.isnotnull("label")).withColumn("fold", fold)
     counts = _label_counts(labelled, features, F.col("fold"))
-    held_out = [
-        F.when(F.col("fold") == k, _fit(counts[counts["fold"] != k], features, ridge).probability())
-        for k in range(folds)
-    ]
-    return with_decisions(labelled, F.coalesce(*held_out))
+    models = [_fit(counts[counts["fold"] != k], features, ridge) for k in range(folds)]
+    return with_decisions(labelled, _probability(models, F.col("fold")))
+
+
+def _probability(models: Sequence[StayClassifier], choice: Column) -> Column:
+    """The estimate of the model numbered ``choice``. All must have the same features."""
+    names = sorted(models[0].weights)
+    table = [[model.intercept, *map(model.weights.get, names)] for model in models]
+    terms = F.zip_with(
+        F.array(F.lit(True), *names),
+        F.get(constant(table, "array<array<double>>"), choice),
+        lambda present, coefficient: present.cast("int") * coefficient,
+    )
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
 def _label_counts(stays: DataFrame, features: Sequence[str], fold: Column) -> pd.DataFrame:

@@ -85,8 +85,8 @@ def rule_span_scores(
 ) -> DataFrame:
     """Score a span extractor against held-out gold spans by exact match, per label and overall.
 
-    An ``extractor`` maps a text column to ``array<struct<start, end, label>>``; a column function
-    or a pandas UDF will do. It is given nothing but the text. The default is the concept rules.
+    An ``extractor`` maps a text column to ``array<struct<start, end, label>>`` and sees nothing
+    else; ``models.external`` makes one of any Python model. The default is the concept rules.
     """
     extract = extractor or rule_extractor(read_drugs(spark, source))
     documents = read_corpus(spark, source, corpus)

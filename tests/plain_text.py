@@ -54,6 +54,7 @@ def heading_lines(norm, headings):
 def matches(norm, drugs):
     names = map(re.escape, sorted(drugs, key=len, reverse=True))
     product = "(" + "|".join([r"car[-\s]?t[-\s]?[c\s]", *names]) + ")"
+    # The seven concept patterns of the study, with their gaps written out.
     patterns = {
         "hospitalisation": r"hospit.*(\n.*)?\n?.*" + product,
         "injection": "(inject|administr|infusion|j0).*" + product,

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.functions.spans import SPANS_TYPE
+from cohortspark.models.external import external_extractor
 from cohortspark.models.tagger import SpanTagger
 from cohortspark.operators.rows import literal_rows
 from cohortspark.plans import corpus, span_model, sql
@@ -87,12 +87,11 @@ def test_spans_are_clipped_into_paragraphs(spark, annotated):
 
 
 def test_any_extractor_can_be_scored(spark, annotated):
-    guesses = records("start end label", (0, 8, "cancer"), (12, 19, "apherese"), (9, 11, "bridge"))
-
-    @F.pandas_udf(SPANS_TYPE)
-    def extractor(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: guesses if text else [])
+    def model(texts):
+        guesses = [(0, 8, "cancer"), (12, 19, "apherese"), (9, 11, "bridge")]
+        return [guesses if text else [] for text in texts]
 
+    extractor = external_extractor(lambda: model)
     overall, *_ = rows_of(corpus.rule_span_scores(spark, annotated, extractor=extractor))
     assert overall == (None, 1, 2, 1, 1 / 3, 1 / 2, 0.4)
 

@@ -1,9 +1,13 @@
 """Hand-worked cases for mention extraction and screening. All notes are made up for the test."""
 
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortspark.models.external import external_extractor
+from cohortspark.operators.context import with_nearest_date, with_qualifiers
 from cohortspark.operators.features import (
     FEATURES,
     evidence_from_notes,
@@ -11,6 +15,7 @@ from cohortspark.operators.features import (
     label_with_date,
     title_matches,
 )
+from cohortspark.operators.mentions import explode_mentions
 from cohortspark.plans.mentions import dated_mentions, drug_mentions, qualified_mentions
 from cohortspark.plans.screening import stay_screening_matrix
 from cohortspark.sources import vocabulary
@@ -86,6 +91,19 @@ def test_rules_are_parameters(spark, tmp_path):
     ]
 
 
+def test_spans_of_an_external_model_get_their_context(spark, tmp_path):
+    def model(texts):
+        return [[(*match.span(), "fever") for match in re.finditer("fièvre", t)] for t in texts]
+
+    source = source_with(tmp_path, "🩺 Vu. Pas de fièvre hier.", None)
+    spans = external_extractor(lambda: model)(F.col("note_text"))
+    mentions = explode_mentions(read_table(spark, source, "note"), spans)
+    found = with_nearest_date(with_qualifiers(mentions, vocabulary.read_lexicon(spark, source)))
+    assert rows_of(found, "lexical_variant", "sentence", "negation", "ent_date") == [
+        ("fièvre", "Pas de fièvre hier.", True, date(2021, 6, 9))
+    ]
+
+
 def test_drug_names_are_literal_and_longest_first(spark, tmp_path):
     found = drug_mentions(spark, source_with(tmp_path, "nvq-22, xNVQ.22 puis VELMARTA lp"))
     assert rows_of(found, "start", "drug") == [(9, "nvq.22"), (21, "velmarta lp")]
