@@ -43,18 +43,16 @@ def merge_stays(visits: DataFrame, max_gap_hours: int = 24) -> DataFrame:
 
     A stay without a usable end is taken to end when it starts.
     """
-    stays = visits.where(
-        F.col("visit_source_value").isin(*HOSPITAL_STAYS) & F.isnotnull("visit_start_datetime")
-    ).select(
-        "person_id",
-        "visit_occurrence_id",
-        "care_site_id",
-        (F.col("visit_source_value") == INTENSIVE_CARE).alias("icu"),
-        F.col("visit_start_datetime").alias("start"),
-        F.greatest("visit_start_datetime", "visit_end_datetime").alias("end"),
+    kind, start = F.col("visit_source_value"), F.col("visit_start_datetime")
+    admitted = visits.where(kind.isin(*HOSPITAL_STAYS) & start.isNotNull())
+    histories = _Histories(crowded_keys(admitted, "person_id"))
+    # However often a stay was registered, it enters the scan as one row.
+    stays = admitted.groupBy("person_id", start.alias("start"), "care_site_id").agg(
+        F.max(F.greatest(start, "visit_end_datetime")).alias("end"),
+        F.count("*").alias("n_stays"),
+        F.bool_or(kind == INTENSIVE_CARE).alias("icu"),
     )
-    histories = _Histories(crowded_keys(stays, "person_id"))
-    order = ("start", "visit_occurrence_id")
+    order = ("start", "care_site_id")
     reached = histories.scan(stays, *order, covered=running_max(F.col("end"), include_row=False))
     continues = is_true(F.col("start") <= F.col("covered") + hours(max_gap_hours))
     numbered = histories.scan(reached, *order, n_opened=running_sum((~continues).cast("int")))
@@ -62,7 +60,7 @@ def merge_stays(visits: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     return numbered.groupBy("person_id", episode_index).agg(
         F.min("start").alias("episode_start"),
         F.max("end").alias("episode_end"),
-        F.count("*").alias("n_stays"),
+        F.sum("n_stays").alias("n_stays"),
         F.count_distinct("care_site_id").alias("n_sites"),
         F.bool_or("icu").alias("any_icu"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.statistics import cohens_kappa
 from cohortspark.models.cox import fit_cox
 from cohortspark.operators.comparison import bootstrap_ranking, list_strata, logrank_tests
+from cohortspark.operators.joins import salted_left_join
 from cohortspark.operators.rows import literal_rows
 from cohortspark.operators.survival import (
     at_risk_counts,
@@ -19,7 +20,7 @@ from cohortspark.operators.survival import (
     survival_at,
     with_first_event,
 )
-from cohortspark.scratch import output_folder
+from cohortspark.scratch import checkpointed, output_folder
 from cohortspark.sources.store import publish
 from cohortspark.sources.tables import Source, read_table
 from cohortspark.study import DAYS_PER_YEAR, DEATH, PALLIATIVE_CARE
@@ -158,7 +159,9 @@ def site_hazard_ratios(
     persons = read_table(
         spark, source, "person", "person_id", "year_of_birth", "gender_source_value"
     ).where(F.isnotnull("year_of_birth") & F.col("gender_source_value").isin("M", "F"))
-    subjects = _subjects(spark, source, sites).join(persons, "person_id")
+    listed = _subjects(spark, source, sites).select("person_id", SITE, "time", "event")
+    known = persons.withColumnRenamed("person_id", "known")
+    subjects = checkpointed(salted_left_join(listed, "person_id", known, "known").dropna())
     terms = {
         "age_decades": (BASELINE_BIRTH_YEAR - F.col("year_of_birth")) / 10,
         "male": (F.col("gender_source_value") == "M").cast("int"),

@@ -6,6 +6,7 @@ import pytest
 
 from cohortspark.operators.context import with_nearest_date, with_qualifiers
 from cohortspark.operators.mentions import find_concepts
+from cohortspark.operators.recipients import first_infusions, with_stay_details
 from cohortspark.plans import claims, followup, mention_reports, recipients, screening
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
@@ -64,3 +65,24 @@ def test_one_row_per_patient_is_chosen_before_the_shuffle(spark, small, plan_of,
 )
 def test_ranked_groups_are_limited_before_the_shuffle(spark, small, plan_of, job):
     assert re.search("WindowGroupLimit .* Partial", plan_of(job(spark, small)))
+
+
+@pytest.mark.parametrize("shared_stay", ["0", "NULL"])
+def test_a_stay_that_many_recipients_share_is_split_at_run_time(spark, plan_of, shared_stay):
+    codes = spark.range(60_000).selectExpr(
+        "id AS procedure_occurrence_id",
+        "id AS person_id",
+        f"if(id % 2 = 0, {shared_stay}, id) AS visit_occurrence_id",
+        "TIMESTAMP_NTZ '2020-01-01' AS procedure_datetime",
+    )
+    stays = spark.range(60_000).selectExpr("id AS visit_occurrence_id", "id % 7 AS care_site_id")
+    as_if_large = {
+        "autoBroadcastJoinThreshold": -1,
+        "shuffle.partitions": 32,
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with settings(spark, as_if_large):
+        sites = with_stay_details(first_infusions(codes), stays).groupBy("care_site_id").max()
+        sites.collect()
+    assert "skew=true" in plan_of(sites)
