@@ -1,9 +1,9 @@
 """How well predictions agree with the truth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cohortspark.functions.statistics import retrieval_scores
+from cohortspark.functions.statistics import cohens_kappa, retrieval_scores
 from cohortspark.operators.rows import unnest, with_total_row
 from cohortspark.operators.running import magnitude_block, running_sum, with_running
 
@@ -32,6 +32,19 @@ def exact_span_scores(documents: DataFrame) -> DataFrame:
     return counts.drop("is_total").withColumns(scores)
 
 
+def agreement_table(rated: GroupedData, one: str, other: str, *more: Column) -> DataFrame:
+    """Per group, after ``more`` aggregates: the two-by-two counts of two booleans, and kappa."""
+    first, second = F.col(one), F.col(other)
+    cells = {
+        "n_both": first & second,
+        f"n_{one}_only": first & ~second,
+        f"n_{other}_only": ~first & second,
+        "n_neither": ~first & ~second,
+    }
+    counts = rated.agg(*more, *[F.count_if(cell).alias(name) for name, cell in cells.items()])
+    return counts.withColumn("kappa", cohens_kappa(*map(F.col, cells)))
+
+
 def classification_scores(scored: DataFrame, group: str) -> DataFrame:
     """Precision, recall, F1 and area under the ROC curve per ``group`` and, with null, overall.
 

@@ -33,7 +33,7 @@ def mention_table_upsert(
     for number, (start, end) in enumerate(zip([None, *load_starts], [*load_starts, None]), 1):
         load = notes if start is None else notes.where(arrival >= timestamp(start))
         load = load if end is None else load.where(arrival < timestamp(end))
-        table.apply_load(number, load, drugs)
+        table.apply_load(number, table.unmerged(load), drugs)
     table.catch_up(notes, drugs)
     return table.read()
 

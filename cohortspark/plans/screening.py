@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.concepts import concept_mentions, product_spans
 from cohortspark.functions.scalars import is_true
-from cohortspark.functions.statistics import cohens_kappa
 from cohortspark.operators.context import (
     DISQUALIFIERS,
     affirmed,
@@ -29,6 +28,7 @@ from cohortspark.operators.features import (
 from cohortspark.operators.joins import join_groups, with_flag
 from cohortspark.operators.mentions import explode_mentions, find_all_matches, find_concepts
 from cohortspark.operators.rows import nulls_last, report_lines
+from cohortspark.operators.scores import agreement_table
 from cohortspark.plans.inputs import read_evidence, read_infusion_codes, read_labelled_stays
 from cohortspark.scratch import checkpointed
 from cohortspark.sources.store import read_published
@@ -189,19 +189,8 @@ def text_code_agreement(
     during_stay = F.exists("reported", lambda day: day.between(first, F.coalesce(last, day)))
     stays = read_table(spark, source, "visit").join(reported, STAY, "left")
     codes = read_infusion_codes(spark, source, infusion_code)
-    text, code = F.col("text"), F.col("code")
-    cells = {
-        "n_both": text & code,
-        "n_text_only": text & ~code,
-        "n_code_only": ~text & code,
-        "n_neither": ~text & ~code,
-    }
-    return (
-        with_flag(stays.withColumn("text", is_true(during_stay)), codes, STAY, "code")
-        .groupBy("care_site_id")
-        .agg(*[F.count_if(cell).alias(name) for name, cell in cells.items()])
-        .withColumn("kappa", cohens_kappa(*map(F.col, cells)))
-    )
+    rated = with_flag(stays.withColumn("text", is_true(during_stay)), codes, STAY, "code")
+    return agreement_table(rated.groupBy("care_site_id"), "text", "code")
 
 
 def uncoded_recipient_candidates(

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.statistics import cohens_kappa
 from cohortspark.models.cox import fit_cox
 from cohortspark.operators.comparison import bootstrap_ranking, list_strata, logrank_tests
 from cohortspark.operators.joins import salted_left_join
 from cohortspark.operators.rows import literal_rows
+from cohortspark.operators.scores import agreement_table
 from cohortspark.operators.survival import (
     at_risk_counts,
     cumulative_incidence,
@@ -77,26 +77,13 @@ def outcome_sheet_agreement(spark: SparkSession, source: Source) -> DataFrame:
     listed = (
         with_first_event(read_table(spark, source, "outcomes"), [DEATH])
         .groupBy(SITE, "person_id")
-        .agg(F.bool_or("event").alias("on_sheet"))
+        .agg(F.bool_or("event").alias("sheet"))
     )
     persons = read_table(spark, source, "person", "person_id", "death_datetime")
-    known = persons.select("person_id", F.isnotnull("death_datetime").alias("in_warehouse"))
-    sheet, warehouse = F.col("on_sheet"), F.col("in_warehouse")
-    cells = {
-        "n_both": sheet & warehouse,
-        "n_sheet_only": sheet & ~warehouse,
-        "n_warehouse_only": ~sheet & warehouse,
-        "n_neither": ~sheet & ~warehouse,
-    }
-    return (
-        listed.join(known, "person_id", "left")
-        .groupBy(SITE)
-        .agg(
-            F.count_if(warehouse.isNull()).alias("n_unknown_patients"),
-            *[F.count_if(cell).alias(name) for name, cell in cells.items()],
-        )
-        .withColumn("kappa", cohens_kappa(*map(F.col, cells)))
-    )
+    known = persons.select("person_id", F.isnotnull("death_datetime").alias("warehouse"))
+    sites = listed.join(known, "person_id", "left").groupBy(SITE)
+    unknown = F.count_if(F.isnull("warehouse")).alias("n_unknown_patients")
+    return agreement_table(sites, "sheet", "warehouse", unknown)
 
 
 def at_risk_table(

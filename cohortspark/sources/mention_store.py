@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.scalars import timestamp
 from cohortspark.operators.joins import join_groups
 from cohortspark.operators.mentions import find_concepts
-from cohortspark.operators.rows import literal_rows
+from cohortspark.operators.rows import literal_rows, stack
 from cohortspark.sources.store import PartTable
 
 _MENTION_COLUMNS = ("note_id", "person_id", "start", "end", "label", "lexical_variant")
@@ -24,34 +24,36 @@ class MentionTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._added = PartTable(spark, f"{path}/added", "load_number")
-        self._deleted = PartTable(spark, f"{path}/deleted", "load_number")
+        self.loads = PartTable(spark, path, "load_number")
 
     def apply_load(self, number: int, notes: DataFrame, drugs: Collection[str]) -> None:
         """Merge a load of notes. It takes effect whole or not at all, and only once."""
-        if self._added.has(number):
+        if self.loads.has(number):
             return
-        replaced = notes.where(F.col("replaces_note_id") != F.col("note_id"))
-        self._deleted.write(number, replaced.select(F.col("replaces_note_id").alias("note_id")))
+        added = find_concepts(notes, drugs).select(*_MENTION_COLUMNS, F.lit("add").alias("change"))
+        deleted = notes.where(F.col("replaces_note_id") != F.col("note_id")).select(
+            F.col("replaces_note_id").alias("note_id"), F.lit("delete").alias("change")
+        )
         (newest,) = notes.agg(F.max("insert_datetime").cast("string")).first()
-        mentions = find_concepts(notes, drugs).select(*_MENTION_COLUMNS)
-        self._added.write(number, mentions, newest_arrival=newest)
+        self.loads.write(number, stack([added, deleted]), ["change"], newest_arrival=newest)
+
+    def unmerged(self, notes: DataFrame) -> DataFrame:
+        """Those of ``notes`` that arrived after all the merged ones."""
+        arrivals = (load.details["newest_arrival"] for load in self.loads.parts().values())
+        newest = max(filter(None, arrivals), default=None)
+        return notes.where(F.col("insert_datetime") > timestamp(newest)) if newest else notes
 
     def catch_up(self, notes: DataFrame, drugs: Collection[str]) -> None:
-        """Merge, as one more load, any of ``notes`` that arrived after all the merged ones."""
-        loads = self._added.parts()
-        arrivals = [load.details["newest_arrival"] for load in loads.values()]
-        if any(arrivals):
-            notes = notes.where(F.col("insert_datetime") > timestamp(max(filter(None, arrivals))))
-        if not notes.isEmpty():
-            self.apply_load(max(loads, default=0) + 1, notes, drugs)
+        """Merge the :meth:`unmerged` notes, if there are any, as one more load."""
+        if not (arrived := self.unmerged(notes)).isEmpty():
+            self.apply_load(max(self.loads.parts(), default=0) + 1, arrived, drugs)
 
     def read(self) -> DataFrame:
         """The current mentions, each with the ``load_number`` that brought its note."""
-        added, deleted = self._added.parts(), self._deleted.parts()
-        mentions = self._added.read(added.values())
-        withdrawn = self._deleted.read(deleted[number] for number in added).select("note_id")
-        return mentions.join(withdrawn.distinct(), "note_id", "left_anti")
+        changes = self.loads.read()
+        withdrawn = changes.where(F.col("change") == "delete").select("note_id").distinct()
+        added = changes.where(F.col("change") == "add").drop("change")
+        return added.join(withdrawn, "note_id", "left_anti")
 
 
 class MentionArchive:

@@ -87,6 +87,9 @@ class LiveTable(ABC):
         return notes.repartition(self.spark.sparkContext.defaultParallelism, "note_id")
 
     def _checkpointed_writer(self) -> DataStreamWriter:
+        # Batches would be numbered from 0 again, and be skipped as stored already.
+        if find_files(self.spark, self.path) and not find_files(self.spark, self.checkpoint):
+            raise FileExistsError(f"{self.path} has lost its checkpoint; use a new output folder")
         return self.writer().option("checkpointLocation", self.checkpoint)
 
 

@@ -96,7 +96,7 @@ def test_corrections_withdraw_notes_in_any_order(spark, tmp_path):
     table.apply_load(1, notes((1, "lymphome", None), (2, "bridge", 3), (4, "endoxan", 4)), [])
     second = notes((3, "myélome", None), (5, "rien", 1), (6, "aphérèse", 2))
     with pytest.raises(Exception, match="made-up fault"):
-        table.apply_load(2, failing(second, "note_text", "note_id = 6"), [])
+        table.apply_load(2, failing(second.where("note_id <> 5"), "note_text", "note_id = 6"), [])
     assert rows_of(table.read(), "note_id") == [(1,), (2,), (4,)]
     table.apply_load(2, second, [])
     stored = files_in(tmp_path)
@@ -113,6 +113,9 @@ def test_a_later_run_merges_only_what_has_arrived_since(spark, small, tmp_path):
     expected = run_sql(small, sql.statement("mention_table_upsert")).drop("load_number")
     assert_same_table(current.drop("load_number"), expected)
     assert set(rows_of(current, "load_number")) == {(1,), (4,)}
+    yearly = [f"{year}-01-01" for year in range(2020, 2024)]
+    recut = mention_table_upsert(spark, small, output=output, load_starts=yearly)
+    assert rows_of(recut) == rows_of(current)
 
 
 def test_a_crashed_backfill_resumes(spark, rough, tmp_path):

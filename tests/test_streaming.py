@@ -108,6 +108,13 @@ def test_an_unusable_feed_is_refused(spark, small, tmp_path):
         LiveMentions(spark, {"note": str(tmp_path / "feed")}, str(tmp_path)).catch_up()
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, small, tmp_path):
+    table = LiveLastContact(spark, small, str(tmp_path))
+    Path(table.path).mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="lost its checkpoint"):
+        table.catch_up()
+
+
 def test_a_running_stream_picks_up_new_files(spark, small, tmp_path):
     results = pq.read_table(f"{small}/measurement.parquet").to_pylist()
     write_rows(tmp_path / "feed" / "0.parquet", "measurement", results[:10])
