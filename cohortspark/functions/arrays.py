@@ -1,13 +1,12 @@
 """Helpers for expressions over arrays."""
 
 import json
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHORTEST_BLOCK = 16
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
@@ -29,30 +28,36 @@ def sorted_by(array: Column, key: Callable[[Column], Column]) -> Column:
     return F.sort_array(keyed)["element"]
 
 
-def running_totals(numbers: Column, first: Column | None = None) -> Column:
-    """``[first, first + n0, first + n0 + n1, ...]`` for an array of integers; from 0 by default."""
-    start = F.array(F.lit(0) if first is None else first)
-    return F.aggregate(numbers, start, lambda seen, n: F.array_append(seen, _last(seen) + n))
+def running_totals(
+    numbers: Column, combine: Callable[[Column, Column], Column] = operator.add
+) -> Column:
+    """``[0, n0, n0 + n1, ...]`` for non-negative integers, or likewise with another ``combine``.
 
+    Appending to an array copies it, so a fold would be quadratic. Instead each pass combines
+    every element with the one 1, 2, 4, ... places before it (Hillis and Steele, 1986).
+    """
 
-def long_running_totals(numbers: Column) -> Column:
-    """:func:`running_totals` for arrays as long as the tokens of a text.
+    def double_the_reach(totals: Column, step: Column) -> Column:
+        return F.transform(
+            totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - step), F.lit(0)))
+        )
 
-    Appending copies an array, so the totals are built in blocks that are joined at the end.
-    """
+    return let(numbers, lambda n: F.aggregate(_steps(n), F.array_prepend(n, 0), double_the_reach))
 
-    def in_blocks(values: Column) -> Column:
-        width = F.greatest(F.sqrt(F.array_size(values)).cast("int"), F.lit(_SHORTEST_BLOCK))
 
-        def add_block(done: Column, at: Column) -> Column:
-            totals = running_totals(F.slice(values, at, width), _last(_last(done)))
-            return F.array_append(done, F.slice(totals, 2, width))
+def count_leading(array: Column, holds: Callable[[Column], Column]) -> Column:
+    """How many elements meet a condition that holds only at the array's start, by bisection.
+
+    ``array`` is read many times, so it should be bound.
+    """
 
-        block_starts = F.sequence(F.lit(1), F.array_size(values) + 1, width)
-        return F.flatten(F.aggregate(block_starts, F.array(F.array(F.lit(0))), add_block))
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(holds(F.get(array, count + step - 1)), count + step).otherwise(count)
 
-    return let(numbers, in_blocks)
+    return F.aggregate(F.reverse(_steps(array)), F.lit(0), advance)
 
 
-def _last(array: Column) -> Column:
-    return F.element_at(array, -1)
+def _steps(array: Column) -> Column:
+    """The powers of two up to the array's length."""
+    n_steps = F.log2(F.greatest(F.size(array), F.lit(1)) + 0.5).cast("int") + 1
+    return F.slice(constant([1 << bit for bit in range(31)], "array<int>"), 1, n_steps)

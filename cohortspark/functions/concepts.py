@@ -6,21 +6,24 @@ from string import digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import constant, let, running_totals, sorted_by
+from cohortspark.functions.arrays import constant, count_leading, let, running_totals
 from cohortspark.functions.patterns import any_term, quick_rejection, required_words, whole_words
 from cohortspark.functions.scalars import any_of
 from cohortspark.functions.spans import (
     MARKER,
     find_matches,
+    keep_greedily,
     labelled_span,
     locate_matches,
     no_spans,
+    overlap,
     split_at_matches,
     without_overlaps,
 )
 from cohortspark.functions.text import normalize, normalize_term, strip_left
 from cohortspark.study import CONCEPTS, THERAPY_SPELLING, Concept
 
+_SPACE = r"[ \t\n\x0b\f]"
 _BLANK = r"[ \t\x0b\f]*+"
 
 
@@ -132,14 +135,13 @@ def dictionary_spans(norm_text: Column, dictionary: Mapping[str, Collection[str]
                 lambda reading: labelled_span(start, start + reading["length"], reading["label"]),
             ),
         )
-        return sorted_by(F.flatten(F.array_compact(found)), lambda span: span["label"])
+        return F.flatten(F.array_compact(found))
 
-    def keep_if_free(kept: Column, span: Column) -> Column:
-        last = F.try_element_at(kept, F.lit(-1))
-        taken = (last["label"] == span["label"]) & (last["end"] > span["start"])
-        return F.when(taken, kept).otherwise(F.array_append(kept, span))
-
-    return F.aggregate(let(F.split(with_copies, MARKER), candidates), no_spans(), keep_if_free)
+    return keep_greedily(
+        let(F.split(with_copies, MARKER), candidates),
+        F.sort_array,
+        lambda one, other: overlap(one, other) & (one["label"] == other["label"]),
+    )
 
 
 def _readings(dictionary: Mapping[str, Collection[str]]) -> dict[str, list[dict]]:
@@ -158,20 +160,12 @@ def _readings(dictionary: Mapping[str, Collection[str]]) -> dict[str, list[dict]
     return readings
 
 
-def heading_lines(norm_text: Column, headings: Collection[str]) -> Column:
-    """The lines whose text before the first colon is a heading, up to the heading's end."""
-    usable = [heading for heading in headings if ":" not in heading and "\n" not in heading]
-    return find_matches(norm_text, f"(?md)^{_BLANK}{any_term(usable)}(?={_BLANK}(?::|$))")
-
-
-def section_name(line: Column, headings: Mapping[str, str]) -> Column:
-    """The name that ``headings`` gives to one of the :func:`heading_lines`."""
-    names = constant(dict(headings), "map<string,string>")
-    return F.try_element_at(names, strip_left(line["text"]))
-
-
 def section_spans(norm_text: Column, headings: Mapping[str, str]) -> Column:
-    """The labelled sections of a text. Each runs from a heading line to the next."""
+    """The sections of a text, labelled by ``headings`` (normalised heading -> section name).
+
+    A section starts at a line whose text before the first colon is a heading, and runs to the
+    next such line.
+    """
 
     def sections(lines: Column) -> Column:
         return F.transform(
@@ -179,8 +173,37 @@ def section_spans(norm_text: Column, headings: Mapping[str, str]) -> Column:
             lambda line, i: labelled_span(
                 line["start"],
                 F.coalesce(F.get(lines, i + 1)["start"], F.length(norm_text)),
-                section_name(line, headings),
+                _section_name(line, headings),
             ),
         )
 
-    return let(heading_lines(norm_text, headings), sections)
+    return let(find_matches(norm_text, f"(?md)^{_BLANK}{_heading(headings)}"), sections)
+
+
+def in_sections(norm_text: Column, spans: Column, headings: Mapping[str, str]) -> Column:
+    """The spans, each with the ``ent_section`` of its first character that is not white space.
+
+    A heading is matched here with the whole run of white space before it, so that a span which
+    starts in that run falls under it. A line feed in front of the text gives the first line one.
+    """
+    run_with_line_feed = rf"{_SPACE}(?<!{_SPACE}{_SPACE})(?:(?<=\n)|{_BLANK}\n){_SPACE}*+"
+    lines = find_matches(F.concat(F.lit("\n"), norm_text), run_with_line_feed + _heading(headings))
+
+    def placed(bound: Column) -> Column:
+        def section(span: Column) -> Column:
+            n_begun = count_leading(bound, lambda line: line["start"] - 1 <= span["start"])
+            return _section_name(F.get(bound, n_begun - 1), headings)
+
+        return F.transform(spans, lambda span: span.withField("ent_section", section(span)))
+
+    return let(F.when(F.size(spans) > 0, lines), placed)
+
+
+def _heading(headings: Collection[str]) -> str:
+    usable = [heading for heading in headings if ":" not in heading and "\n" not in heading]
+    return rf"{any_term(usable)}(?={_BLANK}(?:[:\n]|\z))"
+
+
+def _section_name(line: Column, headings: Mapping[str, str]) -> Column:
+    names = constant(dict(headings), "map<string,string>")
+    return F.try_element_at(names, strip_left(line["text"]))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import let, running_totals, sorted_by
+from cohortspark.functions.arrays import count_leading, let, running_totals, sorted_by
 from cohortspark.functions.text import NO_BREAK_SPACE, normalize, sentence_runs
 
 SPANS_TYPE = "array<struct<start:int,end:int,label:string>>"
@@ -74,12 +74,43 @@ def longest_first(spans: Column) -> Column:
 
 def without_overlaps(spans: Column) -> Column:
     """Take labelled spans longest first and keep each that overlaps none kept; sort by start."""
+    return keep_greedily(spans, longest_first, overlap)
+
+
+def keep_greedily(
+    spans: Column, order: Callable[[Column], Column], clash: Callable[[Column, Column], Column]
+) -> Column:
+    """Take labelled spans in ``order`` and keep each that clashes with none kept; sort by start.
+
+    Only overlapping spans may clash, so each cluster of them is settled on its own.
+    """
 
     def keep_if_free(kept: Column, span: Column) -> Column:
-        taken = F.exists(kept, lambda other: overlap(span, other))
+        taken = F.exists(kept, lambda other: clash(span, other))
         return F.when(taken, kept).otherwise(F.array_append(kept, span))
 
-    return F.sort_array(F.aggregate(longest_first(spans), no_spans(), keep_if_free))
+    def settle(cluster: Column) -> Column:
+        contested = F.aggregate(order(cluster), no_spans(), keep_if_free)
+        return F.when(F.size(cluster) > 1, F.sort_array(contested)).otherwise(cluster)
+
+    return F.flatten(F.transform(let(F.sort_array(spans), _clusters), settle))
+
+
+def _clusters(ordered: Column) -> Column:
+    """Spans in order of start, cut wherever one begins after all before it have ended."""
+
+    def opening(reach: Column, i: Column) -> Column:
+        return F.when(F.get(ordered, i)["start"] >= reach, i)
+
+    def clusters(firsts: Column) -> Column:
+        def cluster(first: Column, i: Column) -> Column:
+            after = F.coalesce(F.get(firsts, i + 1), F.size(ordered))
+            return F.slice(ordered, first + 1, after - first)
+
+        return F.transform(firsts, cluster)
+
+    reaches = running_totals(ordered["end"], F.greatest)
+    return let(F.array_compact(F.transform(reaches, opening)), clusters)
 
 
 def mark_survivors(spans: Column) -> Column:
@@ -96,41 +127,42 @@ def mark_survivors(spans: Column) -> Column:
 def passages(text: Column, norm_text: Column, spans: Column) -> Column:
     """Group spans with the whole sentences around them.
 
-    Each element has ``passage_start``, ``passage_end``, ``passage``, ``norm_passage`` and
-    ``passage_spans``. Spark reaches an offset by walking a string from its start, so reading each
-    span's surroundings from a long text would be quadratic. A short text, or one with few spans,
-    is a single passage.
+    The result is ``array<struct<passage_start, passage, norm_passage, passage_spans>>``. Spark
+    reaches an offset by walking a string from its start, so reading each span's surroundings from
+    a long text would be quadratic. A short text, or one with few spans, is a single passage.
     """
 
     def passage(start: Column, original: Column, normalized: Column, own: Column) -> Column:
         return F.struct(
             start.alias("passage_start"),
-            (start + F.length(original)).alias("passage_end"),
             original.alias("passage"),
             normalized.alias("norm_passage"),
             own.alias("passage_spans"),
         )
 
-    def from_runs(runs: Column, starts: Column) -> Column:
+    def from_runs(runs: Column, starts: Column, ordered: Column) -> Column:
+        def begun_before(offset: Column) -> Column:
+            return count_leading(ordered, lambda span: span["start"] < offset)
+
         def starting_in(_: Column, i: Column) -> Column:
-            inside = (F.get(starts, i), F.get(starts, i + 1) - 1)
-            return F.filter(spans, lambda span: span["start"].between(*inside))
+            return let(
+                begun_before(F.get(starts, i)),
+                lambda n: F.slice(ordered, n + 1, begun_before(F.get(starts, i + 1)) - n),
+            )
 
         def covering(own: Column, i: Column) -> Column:
-            reached = F.size(F.filter(starts, lambda start: start < F.array_max(own["end"])))
+            reached = count_leading(starts, lambda start: start < F.array_max(own["end"]))
             original = F.array_join(F.slice(runs, i + 1, reached - i), "")
-            covered = passage(F.get(starts, i), original, normalize(original), own)
+            covered = let(original, lambda it: passage(F.get(starts, i), it, normalize(it), own))
             return F.when(F.size(own) > 0, covered)
 
         return F.array_compact(F.transform(F.transform(runs, starting_in), covering))
 
+    def cut(runs: Column) -> Column:
+        starts = running_totals(F.transform(runs, lambda run: F.length(run)))
+        both = F.struct(starts.alias("starts"), F.sort_array(spans).alias("ordered"))
+        return let(both, lambda bound: from_runs(runs, bound["starts"], bound["ordered"]))
+
     whole = F.array(passage(F.lit(0), text, norm_text, spans))
-    cut = let(
-        sentence_runs(text, PASSAGE_LENGTH),
-        lambda runs: let(
-            running_totals(F.transform(runs, lambda run: F.length(run))),
-            lambda starts: from_runs(runs, starts),
-        ),
-    )
     is_long = (F.size(spans) > 8) & (F.octet_length(text) > 4 * PASSAGE_LENGTH)
-    return F.when(is_long, cut).otherwise(whole)
+    return F.when(is_long, let(sentence_runs(text, PASSAGE_LENGTH), cut)).otherwise(whole)

@@ -10,19 +10,17 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import let
 from cohortspark.functions.concepts import (
     concept_mentions,
     concept_spans,
     dictionary_spans,
     drug_pattern,
-    heading_lines,
-    section_name,
+    in_sections,
 )
 from cohortspark.functions.dates import DATE_PATTERN, date_status, resolve_date
 from cohortspark.functions.spans import find_matches, mark_survivors, passages
 from cohortspark.functions.text import normalize, strip_left, text_between
-from cohortspark.operators.rows import unnest, with_computed
+from cohortspark.operators.rows import unnest
 from cohortspark.study import CONCEPTS, Concept
 
 
@@ -96,35 +94,16 @@ def explode_mentions(
     - ``lexical_variant``, its original text;
     - ``anchor``, the offset of its first character that is not white space, which decides its
       sentence and section;
-    - ``passage`` and ``norm_passage``, whole sentences around it, and the offsets
-      ``passage_start`` and ``passage_end``;
+    - ``passage`` and ``norm_passage``, whole sentences around it from ``passage_start`` on;
     - ``first_of_note``, true for one mention of each note;
     - ``ent_section``, if ``headings`` (normalised heading -> section name) are given.
     """
+    norm_text = F.col("norm_text")
     found = with_norm_text(notes).withColumn("_spans", spans)
-    if headings is None:
-        return _mention_rows(_passage_rows(found))
-
-    def begun_by(offset: Column) -> Column:
-        return F.size(F.filter("_headings.start", lambda start: start <= offset))
-
-    lines = F.when(F.size("_spans") > 0, heading_lines(F.col("norm_text"), headings))
-    # Each passage takes along only the headings that its own mentions can fall under.
-    opening = F.greatest(begun_by(F.col("passage_start")), F.lit(1))
-    closing = begun_by(F.col("passage_end"))
-    in_reach = let(opening, lambda first: F.slice("_headings", first, closing - first + 1))
-    in_passages = _passage_rows(found.withColumn("_headings", lines))
-    mentions = _mention_rows(in_passages.withColumn("_headings", in_reach))
-    section = section_name(F.get("_headings", begun_by(F.col("anchor")) - 1), headings)
-    return with_computed(mentions, ent_section=section).drop("_headings")
-
-
-def _passage_rows(notes: DataFrame) -> DataFrame:
-    grouped = passages(F.col("note_text"), F.col("norm_text"), F.col("_spans"))
-    return unnest(notes, grouped, "_passage").drop("_spans")
-
-
-def _mention_rows(in_passages: DataFrame) -> DataFrame:
+    if headings is not None:
+        found = found.withColumn("_spans", in_sections(norm_text, F.col("_spans"), headings))
+    grouped = passages(F.col("note_text"), norm_text, F.col("_spans"))
+    mentions = unnest(unnest(found, grouped, "_passage"), F.col("passage_spans"), "_mention")
     start, end = (F.col(edge) - F.col("passage_start") for edge in ("start", "end"))
     variant = text_between(F.col("passage"), start, end)
     details = {
@@ -132,5 +111,4 @@ def _mention_rows(in_passages: DataFrame) -> DataFrame:
         "anchor": F.col("end") - F.length(strip_left(variant)),
         "first_of_note": F.col("_passage") + F.col("_mention") == 0,
     }
-    mentions = unnest(in_passages, F.col("passage_spans"), "_mention")
-    return mentions.withColumns(details).drop("_passage", "_mention", "passage_spans")
+    return mentions.withColumns(details).drop("_spans", "_passage", "_mention", "passage_spans")

@@ -116,6 +116,24 @@ def test_a_very_long_line_is_read_to_its_end(spark, tmp_path):
     assert mention == (len(text) - len(" hier"), True, date(2021, 6, 9))
 
 
+def test_a_note_with_very_many_mentions_keeps_them_all(spark, tmp_path):
+    text = "HDM\nPas de myélome hier.\nJ0 CART:\nBridge.\n" * 5000
+    found = dated_mentions(spark, source_with(tmp_path, text))
+    assert rows_of(found.groupBy("lexical_variant", "ent_section", "date_status").count()) == [
+        ("Bridg", "J0 CART", "none", 5000),
+        ("myélome", "histoire de la maladie", "ok", 5000),
+    ]
+
+
+def test_a_mention_that_starts_with_a_line_feed_belongs_to_the_next_line(spark, tmp_path):
+    source = source_with(tmp_path, "HDM \n\nLAL : suivie", " LAL \n")
+    found = dated_mentions(spark, source, headings={"HDM": "history", "LAL": "leukaemia"})
+    assert rows_of(found, "lexical_variant", "ent_section") == [
+        ("\nLAL ", "leukaemia"),
+        (" LAL ", "leukaemia"),
+    ]
+
+
 def test_a_rerun_replaces_the_export(spark, tmp_path):
     output = str(tmp_path / "output")
     qualified_mentions(spark, source_with(tmp_path / "a", "Lymphome et bridge"), output=output)
