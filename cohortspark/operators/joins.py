@@ -13,6 +13,7 @@ from cohortspark.scratch import checkpointed
 
 # Up to this many rows of a few fixed-width columns are broadcast: roughly 100 MB in memory.
 MAX_BROADCAST_ROWS = 1_000_000
+NARROW_ROW_BYTES = 32
 
 # A key with more rows than this is split, into slices of about this many.
 ROWS_PER_SLICE = 10_000
@@ -23,7 +24,7 @@ MAX_HOT_KEYS = 50_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored, counted table of fixed-width columns, to be joined to a much larger one.
+    """A stored, measured table, to be joined to a much larger one.
 
     Adaptive execution finds out that one side is small only after it has begun to shuffle the
     other. Counting first spares the large side, such as the texts of notes, its shuffle.
@@ -31,18 +32,28 @@ class Lookup:
 
     rows: DataFrame
     is_small: bool
+    is_empty: bool
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Lookup":
-        """Compute and count ``table``."""
+    def of(cls, table: DataFrame, row_bytes: Column | int = NARROW_ROW_BYTES) -> "Lookup":
+        """Compute and measure ``table``. Give ``row_bytes`` if its rows are wide or vary."""
         stored = checkpointed(table)
-        return cls(stored, stored.count() <= MAX_BROADCAST_ROWS)
+        weight = F.greatest(F.lit(row_bytes), F.lit(NARROW_ROW_BYTES))
+        n_bytes = stored.agg(F.sum(weight)).first()[0] or 0
+        return cls(stored, n_bytes <= MAX_BROADCAST_ROWS * NARROW_ROW_BYTES, n_bytes == 0)
 
     @property
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they are few enough."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def attach(self, large: DataFrame, key: str) -> DataFrame:
+        """Left join these rows to ``large`` on ``key``, the one column that both have."""
+        if self.is_small:
+            return large.join(self.join_side, key, "left")
+        known = self.rows.withColumnRenamed(key, "_known")
+        return salted_left_join(large, key, known, "_known").drop("_known")
+
     def mark(self, large: DataFrame, key: str, name: str) -> DataFrame:
         """Add ``name`` to ``large``: whether its ``key`` is one of the unique keys here."""
         keys = self.join_side.select(F.col(key).alias("_known"))
@@ -57,6 +68,22 @@ class Lookup:
         return self.mark(large, key, "_wanted").where("_wanted").drop("_wanted")
 
 
+def hot_key_slices(frame: DataFrame, key: str, rows_per_slice: int, name: str) -> Lookup:
+    """The keys with more than ``rows_per_slice`` rows, and as ``name`` the slices each needs."""
+    slices = frame.groupBy(key).agg(F.ceil(F.count("*") / rows_per_slice).alias(name))
+    return Lookup.of(slices.where(F.col(name) > 1))
+
+
+def one_slice(slices: str, *row_identity: Column | str) -> Column:
+    """The slice that a row is dealt to, of as many as the column says; null stands for one."""
+    return F.pmod(F.xxhash64(*row_identity), F.coalesce(slices, F.lit(1)))
+
+
+def every_slice(slices: str) -> Column:
+    """A generator that copies a row to each of the slices that :func:`one_slice` deals to."""
+    return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))
+
+
 def with_flag(frame: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
     """Add the boolean ``name``: whether the row's key occurs in ``other``.
 
@@ -116,7 +143,8 @@ def salted_left_join(left: DataFrame, left_key: str, right: DataFrame, right_key
     def salted(frame: DataFrame, key: str, own: str, other: str) -> DataFrame:
         slices, copies = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
         # The partition separates identical rows. Unlike a random salt, it is the same on a retry.
-        salt = F.xxhash64(F.spark_partition_id(), *frame.columns)
+        hashable = [name for name, data_type in frame.dtypes if "map<" not in data_type]
+        salt = F.xxhash64(F.spark_partition_id(), *hashable)
         return frame.join(hot, F.col(key).eqNullSafe(F.col("_key")), "left").select(
             *frame.columns,
             (copies > 1).alias(f"_{own}_copied"),

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,8 +48,15 @@ def written(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but through a Parquet table.
 
     A checkpoint inherits the size estimate of its plan, which grows without limit in a loop of
-    joins. A written table has its true size, so join strategies are chosen on facts.
+    joins. A written table has its true size, so join strategies are chosen on facts. Spark is
+    told to release the shuffles behind the table at once, since nothing will read them again.
     """
-    path = fresh_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "step")
+    earlier = spark.conf.get(RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES_SETTING, earlier)
+    return spark.read.schema(frame.schema).parquet(path)

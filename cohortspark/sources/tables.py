@@ -25,14 +25,17 @@ def locate(source: Source, table: str) -> str:
     return f"{locations['folder'].rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -> DataFrame:
-    """Read ``columns`` of a table (all by default), checked against its declared schema."""
+def open_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """A table as it is stored, unchecked."""
     location = locate(source, table)
     if location.startswith(CATALOG_PREFIX):
-        frame = spark.table(location.removeprefix(CATALOG_PREFIX))
-    else:
-        frame = spark.read.parquet(location)
-    return conform(frame, table, columns)
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    return spark.read.parquet(location)
+
+
+def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -> DataFrame:
+    """Read ``columns`` of a table (all by default), checked against its declared schema."""
+    return conform(open_table(spark, source, table), table, columns)
 
 
 def read_notes(spark: SparkSession, source: Source, *attributes: str) -> DataFrame:
