@@ -1,9 +1,10 @@
 """k-means for several numbers of clusters at once.
 
 One run of k-means often ends in a poor local optimum, and restarting over all points for every k
-is costly. So Spark first condenses the points into weighted grid cells, the restarts run on a
-bounded number of those, and only each k's best start is refined over all points. One pass over
-the points serves every k.
+is costly. So candidate centres are first drawn from all points, the likelier the farther a point
+lies from those drawn before (k-means||, Bahmani et al., 2012), which finds even small remote
+groups. Every point then counts towards its nearest candidate. The restarts run on these weighted
+candidates, and each k's best start is refined over all points. One pass serves every k.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,16 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import constant
+from cohortspark.models.newton import ConvergenceError
 
-# The grid suits standardised coordinates.
-CELL_WIDTH = 0.5
-MAX_CELLS = 4096
-RESTARTS = 10
+SEEDING_ROUNDS = 3
+CANDIDATES_PER_ROUND = 128
+RESTARTS = 30
 
 # Refinement ends when a pass lowers the sum of squares by less than this share.
 TOLERANCE = 1e-3
 MAX_PASSES = 100
 
+DISTANCES_PER_STEP = 1 << 16
+
 Centres = list[list[float]]
 
 
@@ -45,11 +48,13 @@ def fit_centres(points: DataFrame, ks: Sequence[int], seed: int) -> dict[int, Ce
     """For each k, that many centres that each have a point; fewer only if the points run out.
 
     ``points`` has the array column ``point`` and is read several times. The result repeats if its
-    partitions and their order do.
+    partitions and their order do. A fit that does not settle raises :class:`ConvergenceError`.
     """
-    cells, weights = _heaviest_cells(points)
-    if not len(cells):
+    candidates = _draw_candidates(points, seed)
+    if not candidates or not ks:
         return {k: [] for k in ks}
+    [(sizes, cells, _, _)] = _assign_all(points, {len(candidates): np.array(candidates)}).values()
+    weights = sizes[sizes > 0]
     moving = {k: _best_start(cells, weights, k, np.random.default_rng([seed, k])) for k in ks}
     costs, settled = dict.fromkeys(ks, np.inf), {}
     for _ in range(MAX_PASSES):
@@ -62,14 +67,36 @@ def fit_centres(points: DataFrame, ks: Sequence[int], seed: int) -> dict[int, Ce
                 moving[k] = np.vstack([means, worst_served]) if has_room else means
             costs[k] = cost
         if not moving:
-            break
-    return settled | {k: sorted(centres.tolist()) for k, centres in moving.items()}
+            return settled
+    raise ConvergenceError(f"k-means did not settle in {MAX_PASSES} passes for k in {list(moving)}")
+
 
+def _draw_candidates(points: DataFrame, seed: int) -> Centres:
+    """Distinct points, drawn in rounds with odds in proportion to their squared distances.
 
-def _heaviest_cells(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    cell = F.transform("point", lambda x: F.rint(x / CELL_WIDTH) * CELL_WIDTH).alias("cell")
-    rows = points.groupBy(cell).count().orderBy(F.desc("count"), "cell").take(MAX_CELLS)
-    return np.array([row["cell"] for row in rows]), np.array([row["count"] for row in rows])
+    In each round the points race with exponential times, at rates equal to their odds.
+    """
+    drawn: set[tuple[float, ...]] = set()
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            odds = _nearest(x, np.array(list(drawn)))[1] if drawn else np.ones(len(x))
+            yield batch.append_column("odds", pa.array(odds))
+
+    for number in range(SEEDING_ROUNDS):
+        lot = F.xxhash64(F.lit(seed), F.lit(number), *points.columns) / 2.0**64 + 0.5
+        entered = points.select("point", lot.alias("lot"))
+        winners = (
+            entered.mapInArrow(race, "point array<double>, lot double, odds double")
+            .where("odds > 0")
+            .orderBy(-F.log("lot") / F.col("odds"), "point")
+            .take(CANDIDATES_PER_ROUND)
+        )
+        drawn.update(tuple(row.point) for row in winners)
+        if len(winners) < CANDIDATES_PER_ROUND:
+            break
+    return sorted(map(list, drawn))
 
 
 def _best_start(
@@ -122,11 +149,12 @@ def _assign_all(points: DataFrame, centres: dict[int, np.ndarray]) -> dict[int,
 
 def _totals(x: np.ndarray, k: int, centres: np.ndarray) -> dict:
     cluster, distance = _nearest(x, centres)
-    members = np.arange(len(centres))[:, None] == cluster
+    sums = np.zeros_like(centres)
+    np.add.at(sums, cluster, x)
     return {
         "k": k,
-        "sizes": members.sum(axis=1),
-        "sums": (members @ x).tolist(),
+        "sizes": np.bincount(cluster, minlength=len(centres)),
+        "sums": sums.tolist(),
         "cost": distance.sum(),
         "worst_distance": distance.max(),
         "worst_point": x[distance.argmax()],
@@ -135,5 +163,10 @@ def _totals(x: np.ndarray, k: int, centres: np.ndarray) -> dict:
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row, its nearest centre and the squared distance to it."""
-    distances = np.array([np.einsum("ij,ij->i", x - centre, x - centre) for centre in centres])
-    return distances.argmin(axis=0), distances.min(axis=0)
+    nearest, distances = [], []
+    for block in np.array_split(x, 1 + len(x) * len(centres) // DISTANCES_PER_STEP):
+        offsets = block[:, None] - centres
+        squares = np.einsum("ijk,ijk->ij", offsets, offsets)
+        nearest.append(squares.argmin(axis=1))
+        distances.append(squares.min(axis=1))
+    return np.concatenate(nearest), np.concatenate(distances)

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from cohortspark.models import kmeans
 from cohortspark.models.kmeans import fit_centres
+from cohortspark.models.newton import ConvergenceError
 from cohortspark.operators.rows import literal_rows
 from cohortspark.plans import phenotypes, sql
 from cohortspark.plans.phenotypes import MEASURES
@@ -77,6 +79,21 @@ def test_separate_groups_are_found_whatever_the_seed(spark):
         np.testing.assert_allclose(fit_centres(points, [5], seed)[5], truth, atol=0.1)
 
 
+def test_rare_remote_groups_are_found_among_many_scattered_points(spark):
+    truth = np.vstack([np.zeros(6), 14 * np.eye(6)[:3]])
+    x = np.repeat(truth, [91_000, 3000, 3000, 3000], axis=0)
+    x += np.random.default_rng(0).normal(size=x.shape)
+    points = literal_rows(spark, zip(x.tolist()), "point array<double>").checkpoint()
+    centres = np.array(fit_centres(points, [4], seed=0)[4])
+    assert np.abs(centres[:, None] - truth).max(axis=2).min(axis=0).max() < 0.1
+
+
+def test_a_fit_that_does_not_settle_says_so(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError, match="did not settle"):
+        fit_centres(spark.range(9).selectExpr("array(double(id)) AS point"), [2], seed=0)
+
+
 def test_comparison_of_cluster_counts(spark, medium, output, members):
     report = rows_of(phenotypes.phenotype_cluster_count(spark, medium, output=output))
     stored = read_published(spark, f"{output}/profile_candidates").toPandas().set_index("person_id")
