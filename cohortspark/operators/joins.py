@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import day_number, is_true
+from cohortspark.operators.rows import quoted
 from cohortspark.scratch import checkpointed
 
 # Up to this many rows of a few fixed-width columns are broadcast: roughly 100 MB in memory.
@@ -61,12 +62,37 @@ class Lookup:
             joined = large.join(keys, F.col(key) == F.col("_known"), "left")
         else:
             joined = salted_left_join(large, key, keys, "_known")
-        return joined.select(*large.columns, F.isnotnull("_known").alias(name))
+        return joined.select(*map(quoted, large.columns), F.isnotnull("_known").alias(name))
 
     def restrict(self, large: DataFrame, key: str) -> DataFrame:
         """The rows of ``large`` whose ``key`` is one of the unique keys here."""
         return self.mark(large, key, "_wanted").where("_wanted").drop("_wanted")
 
+    def within_days(
+        self, events: DataFrame, event_time: str, anchor_time: str, first_day: int, last_day: int
+    ) -> DataFrame:
+        """:func:`join_within_days` with these rows as anchors.
+
+        Beyond the broadcast limit, the events of a person who has very many are dealt into
+        slices, each with a copy of that person's anchors.
+        """
+        days = (first_day, last_day)
+        if self.is_small:
+            return join_within_days(events, event_time, self.join_side, anchor_time, *days)
+        counts = events.groupBy("person_id").count().where(F.col("count") > ROWS_PER_SLICE)
+        largest = counts.orderBy(F.desc("count"), "person_id").limit(MAX_HOT_KEYS)
+        slices = F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slice")
+        hot = F.broadcast(checkpointed(largest.select("person_id", slices)))
+        dealt, copied = (
+            side.join(hot, "person_id", "left").withColumn("_slice", part)
+            for side, part in [
+                (events, one_slice("_slice", _salt(events))),
+                (self.rows, every_slice("_slice")),
+            ]
+        )
+        keys = ["person_id", "_slice"]
+        return join_within_days(dealt, event_time, copied, anchor_time, *days, keys).drop("_slice")
+
 
 def hot_key_slices(frame: DataFrame, key: str, rows_per_slice: int, name: str) -> Lookup:
     """The keys with more than ``rows_per_slice`` rows, and as ``name`` the slices each needs."""
@@ -108,6 +134,7 @@ def join_within_days(
     anchor_time: str,
     first_day: int,
     last_day: int,
+    keys: Sequence[str] = ("person_id",),
 ) -> DataFrame:
     """Pair a person's events with their anchors, from ``first_day`` to ``last_day`` days after.
 
@@ -124,7 +151,7 @@ def join_within_days(
     return (
         events.where(F.isnotnull(event_time))
         .withColumn("_stretch", F.floor(event_day / width))
-        .join(stretched, ["person_id", "_stretch"])
+        .join(stretched, [*keys, "_stretch"])
         .withColumn("days_after", event_day - anchor_day)
         .where(F.col("days_after").between(first_day, last_day))
         .drop("_stretch")
@@ -142,13 +169,10 @@ def salted_left_join(left: DataFrame, left_key: str, right: DataFrame, right_key
 
     def salted(frame: DataFrame, key: str, own: str, other: str) -> DataFrame:
         slices, copies = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
-        # The partition separates identical rows. Unlike a random salt, it is the same on a retry.
-        hashable = [name for name, data_type in frame.dtypes if "map<" not in data_type]
-        salt = F.xxhash64(F.spark_partition_id(), *hashable)
         return frame.join(hot, F.col(key).eqNullSafe(F.col("_key")), "left").select(
-            *frame.columns,
+            *map(quoted, frame.columns),
             (copies > 1).alias(f"_{own}_copied"),
-            F.pmod(salt, slices).alias(f"_{own}_slice"),
+            F.pmod(_salt(frame), slices).alias(f"_{own}_slice"),
             F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"_{own}_copy"),
         )
 
@@ -161,7 +185,13 @@ def salted_left_join(left: DataFrame, left_key: str, right: DataFrame, right_key
     )
     # A copied left row has a partner in some slice, so it must not stand alone in an empty one.
     matched_or_single = F.isnotnull(right_key) | ~F.col("_left_copied")
-    return joined.where(matched_or_single).select(*left.columns, *right.columns)
+    return joined.where(matched_or_single).select(*map(quoted, left.columns + right.columns))
+
+
+def _salt(frame: DataFrame) -> Column:
+    """The partition separates identical rows. Unlike a random salt, it is the same on a retry."""
+    hashable = [quoted(name) for name, data_type in frame.dtypes if "map<" not in data_type]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
 def _hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:

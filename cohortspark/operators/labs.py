@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import hours, is_finite
-from cohortspark.operators.joins import Lookup, join_groups, join_within_days
+from cohortspark.operators.joins import Lookup, join_groups
 from cohortspark.operators.quantiles import exact_quantiles
 from cohortspark.operators.rows import last_rows
 from cohortspark.scratch import checkpointed
@@ -70,13 +70,12 @@ def stay_extremes(results: DataFrame, stays: Lookup) -> DataFrame:
     return stays.restrict(wanted.select(stay, "test", "value"), stay).groupBy(stay).agg(*extremes)
 
 
-def baseline_results(results: DataFrame, infusions: DataFrame, lookback_days: int) -> DataFrame:
+def baseline_results(results: DataFrame, infusions: Lookup, lookback_days: int) -> DataFrame:
     """Each recipient's latest result per test in the ``lookback_days`` up to their infusion."""
     taken, infused = F.col("measurement_datetime"), F.col("infusion_datetime")
-    nearby = join_within_days(
+    nearby = infusions.within_days(
         results.select("person_id", "test", "measurement_id", taken, "value", "unit"),
         "measurement_datetime",
-        infusions.select("person_id", infused),
         "infusion_datetime",
         -lookback_days,
         0,
@@ -91,14 +90,13 @@ def baseline_results(results: DataFrame, infusions: DataFrame, lookback_days: in
 
 
 def daily_quartiles(
-    results: DataFrame, infusions: DataFrame, first_day: int, last_day: int
+    results: DataFrame, infusions: Lookup, first_day: int, last_day: int
 ) -> DataFrame:
     """Quartiles per test, unit and day relative to the infusion, of each recipient's daily mean."""
     keys = ["test", "unit", "relative_day"]
-    nearby = join_within_days(
-        results,
+    nearby = infusions.within_days(
+        results.drop("visit_occurrence_id"),
         "measurement_datetime",
-        infusions.select("person_id", "infusion_datetime"),
         "infusion_datetime",
         first_day,
         last_day,

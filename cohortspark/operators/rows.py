@@ -17,6 +17,18 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
 
 
+def quoted(name: str) -> str:
+    """A column name that is read as one name, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def without_clashes(frame: DataFrame, taken: Iterable[str], prefix: str) -> DataFrame:
+    """Put ``prefix`` before the columns whose names, in any case, are among the ``taken``."""
+    lowered = {name.lower() for name in taken}
+    names = [prefix + name if name.lower() in lowered else name for name in frame.columns]
+    return frame.toDF(*names)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name; a column that a frame lacks is null."""
     return functools.reduce(
@@ -97,7 +109,7 @@ def report_lines(frame: DataFrame, lines: Iterable[Column]) -> DataFrame:
 
 
 def _other_columns(frame: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[name for name in frame.columns if name not in keys])
+    return F.struct(*[quoted(name) for name in frame.columns if name not in keys])
 
 
 def _chosen_rows(frame: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:

@@ -28,7 +28,7 @@ def baseline_labs(
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
     """Give each recipient the last value of every test before their infusion."""
-    infusions = Lookup.of(read_infusions(spark, source, infusion_code, cutoff)).join_side
+    infusions = _infusion_times(spark, source, infusion_code, cutoff)
     baseline = baseline_results(read_results(spark, source), infusions, lookback_days)
     return baseline.withColumnRenamed("value", "value_as_number")
 
@@ -43,7 +43,7 @@ def lab_trajectories(
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
     """Trace the typical course of every test over the days around the infusion."""
-    infusions = Lookup.of(read_infusions(spark, source, infusion_code, cutoff)).join_side
+    infusions = _infusion_times(spark, source, infusion_code, cutoff)
     return daily_quartiles(read_results(spark, source), infusions, first_day, last_day)
 
 
@@ -73,3 +73,8 @@ def approx_lab_quantiles(spark: SparkSession, source: Source, *, accuracy: int =
             *[F.get(estimates, i).alias(name) for i, name in enumerate(_PERCENTILES)],
         )
     )
+
+
+def _infusion_times(spark: SparkSession, source: Source, code: str, cutoff: Moment) -> Lookup:
+    infusions = read_infusions(spark, source, code, cutoff)
+    return Lookup.of(infusions.select("person_id", "infusion_datetime"))
