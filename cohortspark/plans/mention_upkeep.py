@@ -23,8 +23,8 @@ def mention_table_upsert(
     """Keep ``<output>/current_mentions`` current as new and corrected notes arrive.
 
     Load 1 holds the notes that arrived before the first of ``load_starts``, and each of those
-    moments starts the next. A later run skips the loads that are stored, and merges the notes
-    that have arrived since as one more.
+    moments starts the next. A later run extracts only the notes that are not stored yet, each
+    under the load that its arrival time puts it in.
     """
     notes = read_notes(spark, source, "person_id", "insert_datetime", "replaces_note_id")
     drugs = read_drugs(spark, source)
@@ -33,8 +33,7 @@ def mention_table_upsert(
     for number, (start, end) in enumerate(zip([None, *load_starts], [*load_starts, None]), 1):
         load = notes if start is None else notes.where(arrival >= timestamp(start))
         load = load if end is None else load.where(arrival < timestamp(end))
-        table.apply_load(number, table.unmerged(load), drugs)
-    table.catch_up(notes, drugs)
+        table.apply_load(number, load, drugs)
     return table.read()
 
 

@@ -15,10 +15,23 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The location's path from the root of its file system, without scheme or host."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the location."""
     system, path = _open(spark, location)
-    return system.makeQualified(path).toUri().getPath()
+    return system.exists(path)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, percent-encoded."""
+    system, path = _open(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, path = _open(spark, location)
+    if exists(spark, target) or not system.rename(path, _open(spark, target)[1]):
+        raise OSError(f"Could not rename {location} to {target}")
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import timestamp
-from cohortspark.operators.joins import join_groups
+from cohortspark.operators.joins import Lookup, join_groups
 from cohortspark.operators.mentions import find_concepts
 from cohortspark.operators.rows import literal_rows, stack
 from cohortspark.sources.store import PartTable
@@ -18,39 +18,38 @@ _MENTION_COLUMNS = ("note_id", "person_id", "start", "end", "label", "lexical_va
 class MentionTable:
     """The mentions of all notes that no correction has withdrawn, kept current load by load.
 
-    A load stores the mentions of its own notes and the ids of the notes that they replace. Those
-    ids delete mentions of every load, earlier or later, when the table is read, so a correction
-    may arrive before its original and no stored load is ever rewritten.
+    A load stores the ids and mentions of its new notes, and the ids of the notes that they
+    replace. Those delete mentions of every load, earlier or later, when the table is read, so a
+    correction may arrive before its original and nothing stored is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.loads = PartTable(spark, path, "load_number")
+        self.merges = PartTable(spark, path, "merge")
 
     def apply_load(self, number: int, notes: DataFrame, drugs: Collection[str]) -> None:
-        """Merge a load of notes. It takes effect whole or not at all, and only once."""
-        if self.loads.has(number):
-            return
-        added = find_concepts(notes, drugs).select(*_MENTION_COLUMNS, F.lit("add").alias("change"))
-        deleted = notes.where(F.col("replaces_note_id") != F.col("note_id")).select(
-            F.col("replaces_note_id").alias("note_id"), F.lit("delete").alias("change")
-        )
-        (newest,) = notes.agg(F.max("insert_datetime").cast("string")).first()
-        self.loads.write(number, stack([added, deleted]), ["change"], newest_arrival=newest)
-
-    def unmerged(self, notes: DataFrame) -> DataFrame:
-        """Those of ``notes`` that arrived after all the merged ones."""
-        arrivals = (load.details["newest_arrival"] for load in self.loads.parts().values())
-        newest = max(filter(None, arrivals), default=None)
-        return notes.where(F.col("insert_datetime") > timestamp(newest)) if newest else notes
+        """Merge the notes that are not merged yet as load ``number``, all of them or none.
 
-    def catch_up(self, notes: DataFrame, drugs: Collection[str]) -> None:
-        """Merge the :meth:`unmerged` notes, if there are any, as one more load."""
-        if not (arrived := self.unmerged(notes)).isEmpty():
-            self.apply_load(max(self.loads.parts(), default=0) + 1, arrived, drugs)
+        Notes are recognised by id, so one that turns up late joins its load whatever its stamps.
+        """
+        if self.merges.parts():
+            merged = self.merges.read().where(F.col("change") == "note")
+            new = Lookup.of(notes.select("note_id").join(merged, "note_id", "left_anti").distinct())
+            if new.is_empty:
+                return
+            notes = new.restrict(notes, "note_id")
+        mentions = find_concepts(notes, drugs).select(*_MENTION_COLUMNS)
+        corrections = notes.where(F.col("replaces_note_id") != F.col("note_id"))
+        changes = {
+            "add": mentions.withColumn("load_number", F.lit(number)),
+            "delete": corrections.select(F.col("replaces_note_id").alias("note_id")),
+            "note": notes.select("note_id"),
+        }
+        rows = stack(part.withColumn("change", F.lit(kind)) for kind, part in changes.items())
+        self.merges.write(max(self.merges.parts(), default=0) + 1, rows, ["change"])
 
     def read(self) -> DataFrame:
         """The current mentions, each with the ``load_number`` that brought its note."""
-        changes = self.loads.read()
+        changes = self.merges.read().drop("merge")
         withdrawn = changes.where(F.col("change") == "delete").select("note_id").distinct()
         added = changes.where(F.col("change") == "add").drop("change")
         return added.join(withdrawn, "note_id", "left_anti")

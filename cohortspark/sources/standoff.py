@@ -4,21 +4,27 @@ A document is a ``.txt`` file. The ``.ann`` file beside it has span lines such a
 ``T1<tab>cancer 10 18;19 30<tab>quote``, with half-open offsets in code points.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import is_true
 from cohortspark.functions.spans import labelled_span
 from cohortspark.functions.text import text_between
-from cohortspark.operators.rows import literal_rows, spread, unnest
-from cohortspark.sources.files import absolute_path
+from cohortspark.operators.rows import literal_rows, spread, stack, unnest
+from cohortspark.scratch import written
+from cohortspark.sources.files import full_uri
 from cohortspark.sources.tables import Source, read_table
 
 # A span line up to its second tab. The group is its label and offsets.
 _SPAN_LINE = r"(?md)^T\d+\t(\S+ \d+ \d+(?:;\d+ \d+)*+)\t"
 
+FILES_PER_TASK = 10_000
+
 
 def read_standoff_files(spark: SparkSession, source: Source) -> DataFrame:
     """The files in the source's ``standoff_folder`` if it has one, else in its table."""
@@ -37,24 +43,38 @@ def read_corpus(spark: SparkSession, source: Source, corpus: str | None = None)
 def read_standoff_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` (relative to ``folder``) and ``file_text`` of every text and annotation file.
 
-    A scan yields no row for an empty file, which is a document all the same. Those are taken
-    from the listing that Spark has made for the scan.
+    Spark's own readers skip empty files and names that begin with ``_`` or ``.``, which are
+    documents all the same. So executors list the folders, level by level, and read the files
+    through Arrow's file systems. On HDFS those need ``libhdfs``.
     """
-    scan = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{txt,ann}"
-    )
-    root = absolute_path(spark, folder).rstrip("/")
-
-    def relative(uri: str) -> Column:
-        encoded = F.regexp_replace(uri, r"\A[\w+.-]+:(?://[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(root) + 2)).alias("file_path")
-
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-    filled = scan.select(relative("_metadata.file_path"), text)
-    listing = literal_rows(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    empty = listing.select(relative("uri")).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumn("file_text", F.lit("")))
+    uri = re.sub("^s3a:", "s3:", full_uri(spark, folder))
+    cores = spark.sparkContext.defaultParallelism
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            entries = system.get_file_info(fs.FileSelector(f"{root}/{parent}"))
+            endings = ["/" if entry.type == fs.FileType.Directory else "" for entry in entries]
+            paths = [parent + entry.base_name + ending for entry, ending in zip(entries, endings)]
+            yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+
+    @F.arrow_udf("string")
+    def content(paths: pa.Array) -> pa.Array:
+        system, root = fs.FileSystem.from_uri(uri)
+        texts = []
+        for path in paths.to_pylist():
+            with system.open_input_stream(f"{root}/{path}", compression=None) as file:
+                texts.append(file.read().decode(errors="replace"))
+        return pa.array(texts, pa.string())
+
+    path, levels = F.col("file_path"), []
+    folders = literal_rows(spark, [("",)], "file_path string")
+    while not folders.isEmpty():
+        levels.append(written(folders.mapInArrow(list_folders, folders.schema)))
+        folders = levels[-1].where(path.endswith("/")).repartition(cores, path)
+    files = stack(levels).where(path.endswith(".txt") | path.endswith(".ann"))
+    n_tasks = max(cores, files.count() // FILES_PER_TASK)
+    return written(files.repartition(n_tasks, path).withColumn("file_text", content(path)))
 
 
 def annotated_documents(files: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Stored results that a rerun, a retry or a crash cannot damage.
 
 Spark's overwrite mode deletes a table before its replacement exists, and its append mode doubles
-rows when a step is repeated. Here every write is an attempt in a new Parquet folder, which counts
-only once it holds a receipt. Nothing is deleted and no folder is moved, so object stores are as
-safe as HDFS. A table has one writer at a time.
+rows when a step is repeated. Here every write is an attempt in a hidden folder, which is renamed
+into place once it is whole. Any Parquet reader therefore finds only finished rows at a table's
+path. Nothing is deleted. A table has one writer at a time, and needs a file system that renames a
+folder in one step.
 
-- :func:`publish` replaces a whole table: ``<table>/version-<n>/attempt-<id>``.
-- :class:`PartTable` adds parts: ``<table>/<column>=<n>/attempt=<id>``.
+- :func:`publish` replaces a whole table, and keeps the old ones in ``_<table>.versions`` beside it.
+- :class:`PartTable` adds parts: ``<table>/<column>=<n>``.
 - :class:`KeyedTable` upserts rows, as parts that hold the changes.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -20,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortspark.operators.rows import last_rows
-from cohortspark.sources.files import find_files, read_text, write_text
+from cohortspark.operators.rows import last_rows, quoted
+from cohortspark.sources.files import exists, find_files, is_file, read_text, rename, write_text
 
 RECEIPT = "_receipt.json"
+ATTEMPT_PREFIX = "_attempt-"
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 Part = int | None
@@ -37,25 +40,35 @@ class Stored:
     folder: str
 
     @classmethod
-    def write(
-        cls, rows: DataFrame, folder: str, partition_by: Sequence[str], details: dict
+    def attempt(
+        cls, rows: DataFrame, parent: str, partition_by: Sequence[str], details: dict
     ) -> "Stored":
-        """Write the rows to a folder that does not exist yet, and then its receipt."""
+        """Write the rows and then their receipt to a new hidden folder in ``parent``."""
+        folder = f"{parent}/{ATTEMPT_PREFIX}{uuid.uuid4()}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         receipt = {"schema": rows.schema.jsonValue(), "details": details}
         write_text(rows.sparkSession, f"{folder}/{RECEIPT}", json.dumps(receipt))
         return cls(rows.sparkSession, folder)
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "Stored | None":
+        """The finished write in a folder, if there is one."""
+        return cls(spark, folder) if exists(spark, f"{folder}/{RECEIPT}") else None
+
     @classmethod
     def find(cls, spark: SparkSession, prefix: str) -> dict[Part, "Stored"]:
-        """The finished attempt under each folder that is named ``prefix`` and a number."""
+        """The finished writes in the folders that are named ``prefix`` and a number."""
         finished = {}
-        for receipt in find_files(spark, f"{prefix}*/attempt*/{RECEIPT}"):
-            number = receipt.split("/")[-3].removeprefix(prefix.rpartition("/")[2])
-            part = None if number == _NULL_PART else int(number)
-            finished[part] = cls(spark, receipt.rpartition("/")[0])
+        for folder in map(posixpath.dirname, find_files(spark, f"{prefix}*/{RECEIPT}")):
+            number = posixpath.basename(folder).removeprefix(posixpath.basename(prefix))
+            finished[None if number == _NULL_PART else int(number)] = cls(spark, folder)
         return finished
 
+    def move(self, folder: str) -> "Stored":
+        """Rename the folder."""
+        rename(self.spark, self.folder, folder)
+        return Stored(self.spark, folder)
+
     @property
     def details(self) -> dict:
         """What the writer recorded."""
@@ -68,7 +81,8 @@ class Stored:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(self.folder)
+        return rows.select(*map(quoted, self.schema.names))
 
     @cached_property
     def _receipt(self) -> dict:
@@ -77,7 +91,10 @@ class Stored:
 
 def published_versions(spark: SparkSession, path: str) -> dict[int, Stored]:
     """Every complete version of a published table, by number."""
-    return Stored.find(spark, f"{path}/version-")
+    versions = Stored.find(spark, f"{_history(path)}/version-")
+    if current := Stored.at(spark, path):
+        versions[max(versions, default=0) + 1] = current
+    return versions
 
 
 def current_version(spark: SparkSession, path: str) -> Stored:
@@ -98,27 +115,41 @@ def publish(
 ) -> DataFrame:
     """Replace the table at ``path`` and return the stored rows.
 
-    Readers see the previous version until the new one is complete. Versions are not named like
-    partitions, so that Spark cannot mistake them for one table with every row twice.
+    The previous version stays until the new one is complete, and then two renames exchange them.
+    After a crash between those, :func:`read_published` still gives the previous version. A folder
+    that holds anything but a published table is refused.
     """
-    number = max(published_versions(rows.sparkSession, path), default=0) + 1
-    folder = f"{path}/version-{number}/attempt-{uuid.uuid4()}"
-    return Stored.write(rows, folder, partition_by, details).read()
+    spark, history = rows.sparkSession, _history(path)
+    previous = Stored.at(spark, path)
+    if previous is None and (is_file(spark, path) or find_files(spark, f"{path}/*")):
+        raise FileExistsError(f"{path} is not a published table; choose another folder")
+    attempt = Stored.attempt(rows, history, partition_by, details)
+    if previous:
+        previous.move(f"{history}/version-{max(published_versions(spark, path))}")
+    elif exists(spark, path):
+        rename(spark, path, f"{history}/empty-{uuid.uuid4()}")
+    return attempt.move(path).read()
+
+
+def _history(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f"_{name}.versions")
 
 
 def publish_as_table(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Publish ``rows`` and point the external catalog table ``name`` at them."""
     spark = rows.sparkSession
-    exists = spark.catalog.tableExists(name)
-    if exists and (
+    is_known = spark.catalog.tableExists(name)
+    if is_known and (
         spark.catalog.getTable(name).tableType != "EXTERNAL"
         or spark.table(name).dtypes != rows.dtypes
     ):
         raise ValueError(f"{name} is another kind of table; drop it or choose another name")
     stored = publish(rows, path)
-    folder = current_version(spark, path).folder
-    if exists:
+    (folder,) = find_files(spark, path)
+    if is_known:
         spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {folder}", name=name, folder=folder)
+        spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=folder, source="parquet", schema=stored.schema)
     return spark.table(name)
@@ -140,13 +171,12 @@ class PartTable:
         return Stored.find(self.spark, f"{self.path}/{self.column}=")
 
     def part_folder(self, part: Part) -> str:
-        """The folder that holds the attempts at a part."""
+        """The folder of a part."""
         return f"{self.path}/{self.column}={_NULL_PART if part is None else part}"
 
     def part(self, part: Part) -> Stored | None:
         """One part, if it is finished."""
-        receipts = find_files(self.spark, f"{self.part_folder(part)}/attempt*/{RECEIPT}")
-        return Stored(self.spark, receipts[-1].rpartition("/")[0]) if receipts else None
+        return Stored.at(self.spark, self.part_folder(part))
 
     def has(self, part: Part) -> bool:
         """Whether the part is finished."""
@@ -157,8 +187,7 @@ class PartTable:
     ) -> None:
         """Store a part unless it is finished already. ``details`` are kept in its receipt."""
         if not self.has(part):
-            folder = f"{self.part_folder(part)}/attempt={uuid.uuid4()}"
-            Stored.write(rows, folder, partition_by, details)
+            Stored.attempt(rows, self.path, partition_by, details).move(self.part_folder(part))
 
     def read(self, parts: Iterable[Stored] | None = None) -> DataFrame:
         """The rows of some finished parts; by default, of all."""
@@ -167,7 +196,7 @@ class PartTable:
             raise FileNotFoundError(f"Nothing is stored in {self.path}")
         schema = parts[-1].schema.add(self.column, "integer")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[part.folder for part in parts]).select(*schema.names)
+        return reader.parquet(*[part.folder for part in parts]).select(*map(quoted, schema.names))
 
 
 class KeyedTable:

@@ -1,5 +1,8 @@
 """The live table of laboratory results."""
 
+from collections import defaultdict
+from collections.abc import Collection
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortspark.functions.scalars import day_number, is_finite
 from cohortspark.operators.quality import ACCEPTED, with_destination
-from cohortspark.sources.store import PartTable, Stored
+from cohortspark.sources.store import PartTable
 from cohortspark.streaming.live_table import LiveTable, arrived_late
 
 
@@ -17,7 +20,8 @@ class LiveLabResults(LiveTable):
 
     A repeat may come at any later time, and keeping every id as stream state would grow with the
     warehouse's largest table. A repeat carries the day of its first arrival, though, so a batch is
-    compared only with the stored batches that hold one of its days.
+    compared only with the stored results of its own days. The table is divided by month of arrival
+    and sorted by day, so that the others are not read.
     """
 
     name = "stream_lab_intake"
@@ -34,33 +38,49 @@ class LiveLabResults(LiveTable):
 
     def results(self) -> DataFrame:
         """Every stored result with its ``status``, under ``destination`` accepted or quarantine."""
-        return PartTable(self.spark, self.path, "batch").read().drop("batch")
+        return PartTable(self.spark, self.path, "batch").read().drop("batch", "arrival_day")
 
     def read(self) -> DataFrame:
         """The stored results, and the late ones among them, by month of arrival and status."""
-        month = F.trunc(F.to_date("insert_datetime"), "month").alias("arrival_month")
         return (
             self.results()
-            .groupBy(month, "status")
+            .groupBy("arrival_month", "status")
             .agg(
                 F.count("*").alias("n_results"),
                 F.count_if(arrived_late("measurement_datetime")).alias("n_late"),
             )
         )
 
+    def stored_on(self, days: Collection[int]) -> DataFrame | None:
+        """The stored results that first arrived on the days with these numbers, if any did."""
+        batches = {batch for day in days for batch in self._batches_by_day.get(day, ())}
+        if not batches:
+            return None
+        months = {(date(1970, 1, 1) + timedelta(day)).replace(day=1) for day in days}
+        wanted = F.col("arrival_month").isin(*months) & F.col("arrival_day").isin(*days)
+        table = PartTable(self.spark, self.path, "batch")
+        return table.read(map(table.part, batches)).where(wanted)
+
     @cached_property
-    def _stored_batches(self) -> dict[int, Stored]:
-        """Listed once per run and then kept up, so that a batch does not reread every receipt."""
-        return PartTable(self.spark, self.path, "batch").parts()
+    def _batches_by_day(self) -> defaultdict[int, set[int]]:
+        """Read from the receipts once per run, and then kept up."""
+        batches = defaultdict(set)
+        for batch, stored in PartTable(self.spark, self.path, "batch").parts().items():
+            for day in stored.details["arrival_days"]:
+                batches[day].add(batch)
+        return batches
 
     def _store_new_results(self, deliveries: DataFrame, batch: int) -> None:
-        table = PartTable(self.spark, self.path, "batch")
-        arrivals = deliveries.select(day_number(F.col("insert_datetime"))).distinct()
-        days = {day for (day,) in arrivals.collect()}
-        stored = self._stored_batches.values()
-        same_days = [part for part in stored if days.intersection(part.details["arrival_days"])]
-        results = deliveries.dropDuplicates(["measurement_id"])
-        if same_days:
-            results = results.join(table.read(same_days), "measurement_id", "left_anti")
-        table.write(batch, results, ["destination"], arrival_days=sorted(days))
-        self._stored_batches[batch] = table.part(batch)
+        arrival = F.to_date("insert_datetime")
+        dated = deliveries.withColumns(
+            {"arrival_month": F.trunc(arrival, "month"), "arrival_day": day_number(arrival)}
+        )
+        days = sorted(day for (day,) in dated.select("arrival_day").distinct().collect())
+        results = dated.dropDuplicates(["measurement_id"])
+        if (stored := self.stored_on(days)) is not None:
+            results = results.join(stored, "measurement_id", "left_anti")
+        folders = ["destination", "arrival_month"]
+        ordered = results.sortWithinPartitions(*folders, "arrival_day")
+        PartTable(self.spark, self.path, "batch").write(batch, ordered, folders, arrival_days=days)
+        for day in days:
+            self._batches_by_day[day].add(batch)

@@ -9,7 +9,7 @@ import pytest
 from cohortspark.plans.intake import claims_extract_load, note_intake
 from cohortspark.sources.claim_files import read_claim_files
 from cohortspark.sources.schemas import SCHEMAS
-from cohortspark.sources.store import PartTable, current_version
+from cohortspark.sources.store import PartTable
 from cohortspark.sources.tables import read_table
 from tests.support import rows_of
 
@@ -28,12 +28,13 @@ def load(spark, folder):
 def test_notes_are_stored_whole_in_exactly_one_place(spark, rough, tmp_path):
     for _ in range(2):
         note_intake(spark, rough, output=str(tmp_path))
-    folder = current_version(spark, f"{tmp_path}/checked_notes").folder
+    folder = f"{tmp_path}/checked_notes"
     accepted = spark.read.parquet(f"{folder}/destination=accepted")
     quarantine = spark.read.parquet(f"{folder}/destination=quarantine")
     assert "note_year" in accepted.columns
     assert ("accepted",) not in rows_of(quarantine, "status")
-    stored = accepted.unionByName(quarantine)
+    stored = spark.read.parquet(folder)
+    assert stored.count() == accepted.count() + quarantine.count()
     assert rows_of(stored, *SCHEMAS["note"]) == rows_of(read_table(spark, rough, "note"))
 
 

@@ -13,7 +13,7 @@ from cohortspark.plans.mention_upkeep import mention_backfill, mention_table_ups
 from cohortspark.scratch import checkpointed, shared_folder
 from cohortspark.sources.mention_store import MentionArchive, MentionTable
 from cohortspark.sources.schemas import SchemaError, conform
-from cohortspark.sources.store import KeyedTable, publish, publish_as_table, read_published
+from cohortspark.sources.store import KeyedTable, Stored, publish, publish_as_table, read_published
 from cohortspark.sources.tables import read_notes, read_table
 from cohortspark.sources.vocabulary import read_drugs
 from tests.support import assert_same_table, rows_of, run_sql
@@ -58,14 +58,38 @@ def test_a_cluster_needs_a_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_failed_rerun_leaves_the_published_table(spark, tmp_path):
-    (tmp_path / "theirs.txt").write_text("not ours")
-    publish(spark.range(3), str(tmp_path))
+def test_any_reader_finds_exactly_the_current_rows_at_the_path(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up fault")
+
+    path = str(tmp_path / "table")
+    publish(spark.range(5), path)
+    publish(spark.range(3), path)
     with pytest.raises(Exception, match="made-up fault"):
-        publish(failing(spark.range(10, 20), "id", "id = 19"), str(tmp_path))
-    assert rows_of(read_published(spark, str(tmp_path))) == [(0,), (1,), (2,)]
-    assert rows_of(publish(spark.range(7, 8), str(tmp_path))) == [(7,)]
-    assert (tmp_path / "theirs.txt").exists()
+        publish(failing(spark.range(10, 20), "id", "id = 19"), path)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up fault"):
+        patched.setattr(Stored, "move", crash)
+        publish(spark.range(30, 40), path)
+    assert rows_of(spark.read.parquet(path)) == [(0,), (1,), (2,)]
+    assert rows_of(read_published(spark, path)) == [(0,), (1,), (2,)]
+    assert rows_of(publish(spark.range(7, 8), path)) == rows_of(spark.read.parquet(path)) == [(7,)]
+
+
+def test_a_crash_between_the_two_renames_loses_nothing(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "table"), Stored.move
+    publish(spark.range(1), path)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="Could not rename"):
+        patched.setattr(Stored, "move", lambda it, to: move(it, it.folder if to == path else to))
+        publish(spark.range(5), path)
+    assert rows_of(read_published(spark, path)) == [(0,)]
+    assert publish(spark.range(2), path).count() == spark.read.parquet(path).count() == 2
+
+
+def test_a_folder_with_other_files_is_left_alone(spark, tmp_path):
+    (tmp_path / "theirs.txt").write_text("not ours")
+    with pytest.raises(FileExistsError, match="not a published table"):
+        publish(spark.range(3), str(tmp_path))
+    assert list(files_in(tmp_path)) == [tmp_path / "theirs.txt"]
 
 
 def test_another_table_of_the_same_name_is_left_alone(spark, tmp_path):
@@ -103,16 +127,16 @@ def test_corrections_withdraw_notes_in_any_order(spark, tmp_path):
     table.apply_load(2, second, [])
     assert rows_of(table.read(), "note_id", "load_number") == [(4, 1), (6, 2)]
     assert files_in(tmp_path) == stored
+    table.apply_load(1, notes((4, "endoxan", 4), (7, "fludarabine", 4)), [])
+    assert rows_of(table.read(), "note_id", "load_number") == [(6, 2), (7, 1)]
 
 
-def test_a_later_run_merges_only_what_has_arrived_since(spark, small, tmp_path):
+def test_a_later_run_merges_late_notes_into_their_own_loads(spark, small, tmp_path):
     early, output = str(tmp_path / "early"), str(tmp_path / "output")
-    read_table(spark, small, "note").where("year(insert_datetime) < 2022").write.parquet(early)
+    read_table(spark, small, "note").where("hash(note_id) % 2 = 0").write.parquet(early)
     mention_table_upsert(spark, {"folder": small, "note": early}, output=output)
     current = mention_table_upsert(spark, small, output=output)
-    expected = run_sql(small, sql.statement("mention_table_upsert")).drop("load_number")
-    assert_same_table(current.drop("load_number"), expected)
-    assert set(rows_of(current, "load_number")) == {(1,), (4,)}
+    assert_same_table(current, run_sql(small, sql.statement("mention_table_upsert")))
     yearly = [f"{year}-01-01" for year in range(2020, 2024)]
     recut = mention_table_upsert(spark, small, output=output, load_starts=yearly)
     assert rows_of(recut) == rows_of(current)
@@ -132,7 +156,7 @@ def test_a_crashed_backfill_resumes(spark, rough, tmp_path):
         assert run == (1 if year in finished else 2)
     counts = run_sql(rough, sql.statement("mentions_per_year"))
     assert_same_table(progress.drop("finished_in_run"), counts)
-    stored = archive.years.read().drop("person_id", "note_year")
+    stored = spark.read.parquet(archive.years.path).drop("person_id", "note_year")
     assert_same_table(stored, run_sql(rough, sql.statement("resolve_overlaps")))
 
     all_files = files_in(tmp_path)

@@ -1,6 +1,8 @@
 """Live tables must end up as their batch counterparts, whatever the batches and restarts."""
 
 import random
+import re
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -87,7 +89,7 @@ def test_live_table_ends_up_as_the_batch_result(spark, rough, tmp_path, job):
     assert_same_table(table.read().select(*expected.column_names), expected)
 
 
-def test_each_lab_result_is_stored_once(spark, rough, tmp_path):
+def test_each_lab_result_is_stored_once(spark, rough, tmp_path, capsys):
     table = run_with_crashes(spark, LiveLabResults, ["measurement"], rough, tmp_path)
     distinct = rows_of(read_table(spark, rough, "measurement").distinct())
     assert repr(rows_of(table.results(), *SCHEMAS["measurement"])) == repr(distinct)
@@ -99,6 +101,13 @@ def test_each_lab_result_is_stored_once(spark, rough, tmp_path):
     }
     assert sum(row.n_results for row in table.read().collect()) == len(distinct)
 
+    first_day = min(result[-1].date() for result in distinct)
+    compared = table.stored_on([(first_day - date(1970, 1, 1)).days])
+    assert compared.count() == sum(result[-1].date() == first_day for result in distinct)
+    compared.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters.*arrival_month.*\s*PushedFilters.*arrival_day", plan)
+
 
 def test_an_unusable_feed_is_refused(spark, small, tmp_path):
     with pytest.raises(ValueError, match="must be a folder"):
