@@ -4,7 +4,7 @@ import tomllib
 from dataclasses import dataclass, field, fields
 from pathlib import Path
 
-from cohortspark.study import Concept
+from cohortspark.study import Concept, Feature
 
 
 class ConfigError(ValueError):
@@ -41,7 +41,7 @@ class Config:
             raise ConfigError(f"Job {job} has no parameter {', '.join(sorted(unknown))}")
         offered = {"output": self.output, **self.study, **own}
         arguments = {name: value for name, value in offered.items() if name in parameters}
-        if "concepts" in arguments:
-            rules = arguments["concepts"].items()
-            arguments["concepts"] = {label: Concept(**rule) for label, rule in rules}
+        for name, kind in (("concepts", Concept), ("features", Feature)):
+            if name in arguments:
+                arguments[name] = {key: kind(**rule) for key, rule in arguments[name].items()}
         return arguments

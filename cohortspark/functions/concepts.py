@@ -6,9 +6,9 @@ from string import digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import constant, count_leading, let, running_totals
+from cohortspark.functions.arrays import constant, count_leading, let, running_totals, sorted_by
 from cohortspark.functions.patterns import any_term, quick_rejection, required_words, whole_words
-from cohortspark.functions.scalars import any_of
+from cohortspark.functions.scalars import any_of, is_true
 from cohortspark.functions.spans import (
     MARKER,
     find_matches,
@@ -21,7 +21,7 @@ from cohortspark.functions.spans import (
     without_overlaps,
 )
 from cohortspark.functions.text import normalize, normalize_term, strip_left
-from cohortspark.study import CONCEPTS, THERAPY_SPELLING, Concept
+from cohortspark.study import CONCEPTS, PRODUCT, THERAPY_SPELLING, Concept
 
 _SPACE = r"[ \t\n\x0b\f]"
 _BLANK = r"[ \t\x0b\f]*+"
@@ -85,6 +85,21 @@ def concept_mentions(
     return F.when(promising, wanted).otherwise(no_spans())
 
 
+def has_mention(norm_text: Column, drugs: Iterable[str], concepts: Mapping[str, Concept]) -> Column:
+    """Whether :func:`concept_mentions` finds anything, by stopping at the first concept that does.
+
+    The longest match always survives, so neither offsets nor overlaps need working out.
+    """
+    product = product_pattern(drugs)
+
+    def matches(concept: Concept) -> Column:
+        pieces = _pieces(norm_text, concept, product)
+        return is_true(F.size(F.filter(pieces, lambda piece, i: (i % 2 == 1) & (piece != ""))) > 0)
+
+    cheapest_first = sorted(concepts.values(), key=lambda it: it.product_within_lines or 0)
+    return any_of(map(matches, cheapest_first))
+
+
 def rule_extractor(
     drugs: Collection[str], concepts: Mapping[str, Concept] = CONCEPTS
 ) -> Callable[[Column], Column]:
@@ -93,7 +108,8 @@ def rule_extractor(
 
 
 def _pieces(norm_text: Column, concept: Concept, product: str) -> Column:
-    glance, trigger = quick_rejection(concept.trigger), f"(?d:{concept.trigger})"
+    glance = quick_rejection(concept.trigger)
+    trigger = f"(?d:{concept.trigger.replace(PRODUCT, product)})"
     if concept.product_within_lines is None:
         pieces = split_at_matches(norm_text, glance + trigger)
     else:
@@ -116,8 +132,20 @@ def dictionary_spans(norm_text: Column, dictionary: Mapping[str, Collection[str]
     """Whole-word occurrences of normalised terms, given by label.
 
     Within a label they are taken left to right without overlap, the longest where several start
-    together. The text is searched once, however many labels there are: the longest term at each
-    position tells which shorter terms occur there too.
+    together.
+    """
+    return keep_greedily(
+        term_occurrences(norm_text, dictionary),
+        lambda spans: sorted_by(spans, lambda span: F.array(span["start"], -span["end"])),
+        lambda one, other: overlap(one, other) & (one["label"] == other["label"]),
+    )
+
+
+def term_occurrences(norm_text: Column, dictionary: Mapping[str, Collection[str]]) -> Column:
+    """Every whole-word occurrence of every term as a labelled span, in order of start.
+
+    The text is searched once, however many labels there are: the longest term at each position
+    tells which shorter terms occur there too.
     """
     readings = _readings(dictionary)
     lookup = constant(readings, "map<string,array<struct<label:string,length:int>>>")
@@ -137,15 +165,11 @@ def dictionary_spans(norm_text: Column, dictionary: Mapping[str, Collection[str]
         )
         return F.flatten(F.array_compact(found))
 
-    return keep_greedily(
-        let(F.split(with_copies, MARKER), candidates),
-        F.sort_array,
-        lambda one, other: overlap(one, other) & (one["label"] == other["label"]),
-    )
+    return let(F.split(with_copies, MARKER), candidates)
 
 
 def _readings(dictionary: Mapping[str, Collection[str]]) -> dict[str, list[dict]]:
-    """For each term, every label's longest term that occurs wherever this one does."""
+    """For each term, the label and length of every term that occurs wherever this one does."""
     labels_of: dict[str, list[str]] = {}
     for label, terms in sorted(dictionary.items()):
         for term in terms:
@@ -153,10 +177,11 @@ def _readings(dictionary: Mapping[str, Collection[str]]) -> dict[str, list[dict]
     readings = {}
     for term in labels_of:
         word_ends = [at for at, char in enumerate(term) if not (char.isalpha() or char in digits)]
-        longest = {
-            label: end for end in (*word_ends, len(term)) for label in labels_of.get(term[:end], ())
-        }
-        readings[term] = [{"label": label, "length": end} for label, end in longest.items()]
+        readings[term] = [
+            {"label": label, "length": end}
+            for end in (*word_ends, len(term))
+            for label in labels_of.get(term[:end], ())
+        ]
     return readings
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import count_leading, let, running_totals, sorted_by
-from cohortspark.functions.text import NO_BREAK_SPACE, normalize, sentence_runs
+from cohortspark.functions.text import NO_BREAK_SPACE, normalize, sentence_runs, spaced_sentences
 
 SPANS_TYPE = "array<struct<start:int,end:int,label:string>>"
 
@@ -117,52 +117,73 @@ def mark_survivors(spans: Column) -> Column:
     """All labelled spans, each with ``survives``: whether :func:`without_overlaps` keeps it."""
 
     def marked(every: Column, kept: Column) -> Column:
-        return F.transform(
-            every, lambda span: span.withField("survives", F.array_contains(kept, span))
-        )
+        def survives(span: Column) -> Column:
+            return F.get(kept, count_leading(kept, lambda other: other < span)).eqNullSafe(span)
+
+        return F.transform(every, lambda span: span.withField("survives", survives(span)))
 
     return let(spans, lambda every: let(without_overlaps(every), lambda kept: marked(every, kept)))
 
 
 def passages(text: Column, norm_text: Column, spans: Column) -> Column:
-    """Group spans with the whole sentences around them.
+    """Group spans with the whole sentences around them, as :func:`sentence_passages` lays out.
 
-    The result is ``array<struct<passage_start, passage, norm_passage, passage_spans>>``. Spark
-    reaches an offset by walking a string from its start, so reading each span's surroundings from
-    a long text would be quadratic. A short text, or one with few spans, is a single passage.
+    Spark reaches an offset by walking a string from its start, so reading each span from a long
+    text would be quadratic. A short text, or one with few spans, is a single passage.
     """
+    whole = F.array(_passage(F.lit(0), text, norm_text, F.length(text), spans))
+    is_long = (F.size(spans) > 8) & (F.octet_length(text) > 4 * PASSAGE_LENGTH)
+    return F.when(is_long, _cut(sentence_runs(text, PASSAGE_LENGTH), spans)).otherwise(whole)
 
-    def passage(start: Column, original: Column, normalized: Column, own: Column) -> Column:
-        return F.struct(
-            start.alias("passage_start"),
-            original.alias("passage"),
-            normalized.alias("norm_passage"),
-            own.alias("passage_spans"),
-        )
+
+def sentence_passages(text: Column, spans: Column) -> Column:
+    """One struct for each sentence in which spans begin; null if there are no spans.
+
+    ``passage_spans`` are those spans, in order. ``passage`` and ``norm_passage`` run from
+    ``passage_start`` to the end of the last sentence that they reach into. The first
+    ``own_length`` characters are the sentence itself and the white space before it.
+    """
+    return F.when(F.size(spans) > 0, _cut(spaced_sentences(text), spans))
+
+
+def _passage(start: Column, original: Column, norm: Column, length: Column, own: Column) -> Column:
+    return F.struct(
+        start.alias("passage_start"),
+        original.alias("passage"),
+        norm.alias("norm_passage"),
+        length.alias("own_length"),
+        own.alias("passage_spans"),
+    )
+
+
+def _cut(pieces: Column, spans: Column) -> Column:
+    """A passage for each of a text's consecutive pieces in which spans begin."""
 
     def from_runs(runs: Column, starts: Column, ordered: Column) -> Column:
+        def run_at(offset: Column) -> Column:
+            return count_leading(starts, lambda start: start <= offset) - 1
+
         def begun_before(offset: Column) -> Column:
             return count_leading(ordered, lambda span: span["start"] < offset)
 
-        def starting_in(_: Column, i: Column) -> Column:
-            return let(
+        def covering(own: Column, i: Column) -> Column:
+            last = let(F.array_max(own["end"]) - 1, run_at)
+            start, length = F.get(starts, i), F.get(starts, i + 1) - F.get(starts, i)
+            original = F.array_join(F.slice(runs, i + 1, F.greatest(last, i) - i + 1), "")
+            return let(original, lambda it: _passage(start, it, normalize(it), length, own))
+
+        def passage(i: Column) -> Column:
+            own = let(
                 begun_before(F.get(starts, i)),
                 lambda n: F.slice(ordered, n + 1, begun_before(F.get(starts, i + 1)) - n),
             )
+            return let(own, lambda bound: covering(bound, i))
 
-        def covering(own: Column, i: Column) -> Column:
-            reached = count_leading(starts, lambda start: start < F.array_max(own["end"]))
-            original = F.array_join(F.slice(runs, i + 1, reached - i), "")
-            covered = let(original, lambda it: passage(F.get(starts, i), it, normalize(it), own))
-            return F.when(F.size(own) > 0, covered)
-
-        return F.array_compact(F.transform(F.transform(runs, starting_in), covering))
+        return F.transform(F.array_distinct(F.transform(ordered["start"], run_at)), passage)
 
-    def cut(runs: Column) -> Column:
+    def located(runs: Column) -> Column:
         starts = running_totals(F.transform(runs, lambda run: F.length(run)))
         both = F.struct(starts.alias("starts"), F.sort_array(spans).alias("ordered"))
         return let(both, lambda bound: from_runs(runs, bound["starts"], bound["ordered"]))
 
-    whole = F.array(passage(F.lit(0), text, norm_text, spans))
-    is_long = (F.size(spans) > 8) & (F.octet_length(text) > 4 * PASSAGE_LENGTH)
-    return F.when(is_long, let(sentence_runs(text, PASSAGE_LENGTH), cut)).otherwise(whole)
+    return let(pieces, located)

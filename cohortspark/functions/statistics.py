@@ -20,6 +20,27 @@ def chi_square_tail(statistic: Column) -> Column:
     return F.when(x < 2, 1 - 2 * x * density * series).otherwise(density / fraction)
 
 
+def chi_square_tail_with(statistic: Column, degrees: Column) -> Column:
+    """The upper tail for any positive number of ``degrees`` of freedom.
+
+    Two more degrees add one term of a Poisson series (Abramowitz and Stegun, 26.4.8). The terms
+    are carried as logarithms, because the first may be too small to represent.
+    """
+    half, is_odd = statistic / 2, degrees % 2 == 1
+    first = F.struct(
+        F.when(is_odd, chi_square_tail(statistic)).otherwise(0.0).alias("tail"),
+        (F.when(is_odd, F.log(half) / 2 - math.lgamma(1.5)).otherwise(0.0) - half).alias("term"),
+    )
+
+    def two_more(so_far: Column, reached: Column) -> Column:
+        tail = so_far["tail"] + F.exp(so_far["term"])
+        term = so_far["term"] + F.log(statistic / reached)
+        return F.struct(tail.alias("tail"), term.alias("term"))
+
+    steps = F.slice(F.sequence(degrees % 2, degrees, F.lit(2)), 2, degrees)
+    return F.when(statistic == 0, 1.0).otherwise(F.aggregate(steps, first, two_more)["tail"])
+
+
 def cohens_kappa(both: Column, first_only: Column, second_only: Column, neither: Column) -> Column:
     """Agreement beyond chance of two yes-or-no raters; null if chance alone would agree fully."""
     a, b, c, d = (count.cast("double") for count in (both, first_only, second_only, neither))

@@ -103,6 +103,12 @@ def sentence_runs(text: Column, min_length: int) -> Column:
     return _tiles(text, rf"(?s).{{1,{min_length}}}+.*?(?:\n|[.!?]{_SPACE}|\z)")
 
 
+def spaced_sentences(text: Column) -> Column:
+    """The sentences, each with all the white space before it, so that they add up to the text."""
+    within_line = r"[ \t\x0b\f\r\xa0]++(?!\n)"
+    return _tiles(text, f"{_SPACE}*+(?:[^{_SPACES}.!?]++|{within_line}|[.!?](?!{_SPACE}))*+[.!?]?")
+
+
 def token_windows(text: Column, size: int, stride: int) -> Column:
     """Windows of ``size`` tokens, ``stride`` apart, that together cover every token.
 

@@ -21,6 +21,19 @@ class Optimum:
     iterations: int
 
 
+def binomial_likelihood(x: np.ndarray, n: np.ndarray, positives: np.ndarray) -> Likelihood:
+    """The likelihood of a logistic model, given so many ``positives`` of ``n`` at each row of x."""
+
+    def likelihood(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        log_odds = x @ beta
+        normaliser = np.logaddexp(0, log_odds)
+        p = np.exp(log_odds - normaliser)
+        value = positives @ log_odds - n @ normaliser
+        return value, (positives - n * p) @ x, (x.T * (n * p * (1 - p))) @ x
+
+    return likelihood
+
+
 def maximise(likelihood: Likelihood, ridge: np.ndarray, max_iterations: int = 50) -> Optimum:
     """Maximise a concave likelihood minus half the ``ridge``-weighted squared coefficients.
 

@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import constant
-from cohortspark.models.newton import maximise
+from cohortspark.models.newton import binomial_likelihood, maximise
 from cohortspark.operators.features import FEATURES
-from cohortspark.operators.rows import literal_rows
+from cohortspark.operators.rows import literal_rows, quoted
 from cohortspark.sources.store import publish, read_published
 
 INTERCEPT = "intercept"
 THRESHOLD = 0.5
 
-# Bounds the collected counts at about a million rows per fold.
-MAX_FEATURES = 20
+# Bounds the collected counts: kinds of stay that occur, times folds. More are an error.
+MAX_KINDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,19 @@ def with_decisions(stays: DataFrame, probability: Column) -> DataFrame:
     return scored.withColumn("predicted", F.col("probability") >= THRESHOLD)
 
 
+def per_patient(decisions: DataFrame) -> DataFrame:
+    """Roll stay decisions up: a recipient has at least one of the ``recipient_stays``."""
+    chosen = F.when(F.col("predicted"), F.col("visit_occurrence_id"))
+    return decisions.groupBy("person_id").agg(
+        F.count("*").alias("n_stays"),
+        F.bool_or("in_training").alias("coded"),
+        F.max("probability").alias("max_probability"),
+        F.count_if("predicted").alias("n_recipient_stays"),
+        F.sort_array(F.collect_list(chosen)).alias("recipient_stays"),
+        F.bool_or("predicted").alias("recipient"),
+    )
+
+
 def cross_validate(
     stays: DataFrame, folds: int, seed: int, features: Sequence[str] = FEATURES, ridge: float = 1.0
 ) -> DataFrame:
@@ -88,7 +101,7 @@ def _probability(models: Sequence[StayClassifier], choice: Column) -> Column:
     names = sorted(models[0].weights)
     table = [[model.intercept, *map(model.weights.get, names)] for model in models]
     terms = F.zip_with(
-        F.array(F.lit(True), *names),
+        F.array(F.lit(True), *map(quoted, names)),
         F.get(constant(table, "array<array<double>>"), choice),
         lambda present, coefficient: present.cast("int") * coefficient,
     )
@@ -96,15 +109,18 @@ def _probability(models: Sequence[StayClassifier], choice: Column) -> Column:
 
 
 def _label_counts(stays: DataFrame, features: Sequence[str], fold: Column) -> pd.DataFrame:
-    if len(features) > MAX_FEATURES:
-        raise ValueError(f"At most {MAX_FEATURES} features are supported, not {len(features)}")
-    kind = sum(F.shiftleft(F.col(name).cast("int"), bit) for bit, name in enumerate(features))
+    bits = enumerate(map(quoted, features))
+    kind = sum(F.shiftleft(F.col(name).cast("bigint"), bit) for bit, name in bits)
     counts = (
         stays.where(F.isnotnull("label"))
         .groupBy(fold.alias("fold"), kind.alias("kind"))
         .agg(F.count("*").alias("n"), F.count_if("label").alias("positives"))
+        .limit(MAX_KINDS + 1)
+        .toPandas()
     )
-    return counts.toPandas().sort_values(["fold", "kind"])
+    if len(counts) > MAX_KINDS:
+        raise ValueError(f"The features tell more than {MAX_KINDS} kinds of stay apart; use fewer")
+    return counts.sort_values(["fold", "kind"])
 
 
 def _fit(counts: pd.DataFrame, features: Sequence[str], ridge: float) -> StayClassifier:
@@ -114,14 +130,7 @@ def _fit(counts: pd.DataFrame, features: Sequence[str], ridge: float) -> StayCla
         return StayClassifier(certain, dict.fromkeys(features, 0.0))
     bits = (counts["kind"].to_numpy()[:, None] >> np.arange(len(features))) & 1
     x = np.column_stack([np.ones(len(counts)), bits])
-
-    def likelihood(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        log_odds = x @ beta
-        normaliser = np.logaddexp(0, log_odds)
-        p = np.exp(log_odds - normaliser)
-        value = positives @ log_odds - n @ normaliser
-        return value, (positives - n * p) @ x, (x.T * (n * p * (1 - p))) @ x
-
+    likelihood = binomial_likelihood(x, n, positives)
     penalties = np.array([0.0] + [ridge] * len(features))
     intercept, *weights = maximise(likelihood, penalties).coefficients.tolist()
     return StayClassifier(intercept, dict(zip(features, weights)))

@@ -66,7 +66,7 @@ def _train_epoch(model: SpanTagger, batches: DataFrame, learning_rate: float) ->
         .repartition(batches.sparkSession.sparkContext.defaultParallelism, "shard")
         .groupBy("shard")
         .applyInArrow(
-            lambda shard: _train_shard(shard, dense_weights(*shared.value), learning_rate),
+            lambda shard: _train_shard(shard, *shared.value, learning_rate),
             "feature bigint, change array<bigint>",
         )
         .groupBy("feature")
@@ -82,7 +82,9 @@ def _train_epoch(model: SpanTagger, batches: DataFrame, learning_rate: float) ->
     return SpanTagger(model.labels, features, weights[features])
 
 
-def _train_shard(shard: pa.Table, current: np.ndarray, learning_rate: float) -> pa.Table:
+def _train_shard(
+    shard: pa.Table, known: np.ndarray, current: np.ndarray, learning_rate: float
+) -> pa.Table:
     """Take AdaGrad steps on the softmax loss, one per batch, and return the weights' changes."""
     batches = shard.sort_by("batch_id")["fragments"].combine_chunks()
     fragments = batches.flatten()
@@ -91,7 +93,10 @@ def _train_shard(shard: pa.Table, current: np.ndarray, learning_rate: float) ->
     used, features = np.unique(tokens.features(), return_inverse=True)
     bounds = tokens.row_starts[batches.offsets.to_numpy()]
 
-    initial = current[used]
+    rows = np.searchsorted(known, used)
+    is_known = rows < np.searchsorted(known, used, "right")
+    initial = np.zeros((len(used), current.shape[1]), np.float32)
+    initial[is_known] = current[rows[is_known]]
     weights, squares = initial.copy(), np.ones_like(initial)
     for first, last in list(zip(bounds, bounds[1:])) * PASSES_PER_SHARD:
         touched, gradient = _gradient(weights, features[:, first:last], gold[first:last])

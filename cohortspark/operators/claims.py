@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.dates import parse_claim_date
-from cohortspark.operators.rows import first_rows, nulls_last
+from cohortspark.operators.rows import first_rows, nulls_last, quoted
 from cohortspark.study import CANCER_CODES
 
 PATIENT = "nir_ano_17"
@@ -25,7 +25,7 @@ def stack_extracts(ccam: DataFrame, ucd: DataFrame) -> DataFrame:
     )
     leading, trailing = ["source"], [name for name in stacked.columns if name == "delivery_date"]
     others = [name for name in stacked.columns if name not in leading + trailing]
-    return stacked.select(*leading, *others, *trailing)
+    return stacked.select(*leading, *map(quoted, others), *trailing)
 
 
 def cancer_category(diagnosis: Column, codes: CancerCodes = CANCER_CODES) -> Column:

@@ -1,4 +1,4 @@
-"""Comparing the survival of strata: log-rank tests and bootstrap rankings."""
+"""Comparing strata: log-rank tests, bootstrap rankings and tests of association."""
 
 import itertools
 
@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.statistics import chi_square_tail
+from cohortspark.functions.statistics import chi_square_tail, chi_square_tail_with
 from cohortspark.operators.rows import literal_rows, spread
 from cohortspark.operators.running import running_sum
 from cohortspark.operators.survival import TimeCounts, surviving_share
@@ -16,6 +16,9 @@ from cohortspark.scratch import checkpointed
 # Comparisons give every stratum a column or a coefficient of its own.
 MAX_STRATA = 500
 
+# Smaller p-values are reported as 0.
+SMALLEST_P_VALUE = 1e-12
+
 
 def list_strata(frame: DataFrame, stratum: str) -> list:
     """The distinct non-null strata in order, after checking that they are few enough."""
@@ -25,6 +28,37 @@ def list_strata(frame: DataFrame, stratum: str) -> list:
     return sorted(value for (value,) in rows)
 
 
+def association_table(subjects: DataFrame, stratum: str, category: str, k: int) -> DataFrame:
+    """Pearson's chi-square test of whether strata differ in a ``category`` from 0 to ``k - 1``.
+
+    One row per stratum, null included, and category: ``n`` of the stratum's ``n_group`` subjects
+    against the ``expected`` number. The test's result is repeated in every row.
+    """
+    by_category = F.array(*[F.count_if(F.col(category) == number) for number in range(k)])
+    counts = checkpointed(
+        subjects.groupBy(stratum).agg(F.count("*").alias("n_group"), by_category.alias("counts"))
+    )
+    sums = [F.coalesce(F.sum(F.get("counts", number)), F.lit(0)) for number in range(k)]
+    n_strata, *totals = counts.agg(F.count("*"), *sums).first()
+    shares = F.lit([total / max(sum(totals), 1) for total in totals])
+    expected = F.col("n_group") * F.get(shares, category)
+    cells = counts.select("*", F.posexplode("counts").alias(category, "n")).select(
+        stratum,
+        category,
+        "n_group",
+        "n",
+        (F.col("n") / F.col("n_group")).alias("share"),
+        expected.alias("expected"),
+        F.try_divide(F.col("n") - expected, F.sqrt(expected)).alias("residual"),
+    )
+    statistic = F.lit(cells.agg(F.sum(F.col("residual") ** 2)).first()[0] or 0.0)
+    degrees = F.lit((n_strata - 1) * (sum(map(bool, totals)) - 1))
+    tail = F.least(chi_square_tail_with(statistic, degrees), F.lit(1.0))
+    p_value = F.when(degrees > 0, F.when(tail < SMALLEST_P_VALUE, 0.0).otherwise(tail))
+    test = {"chi_square": statistic, "degrees_of_freedom": degrees, "p_value": p_value}
+    return cells.withColumns(test)
+
+
 def logrank_tests(subjects: DataFrame, stratum: str) -> DataFrame:
     """The log-rank test (Mantel, 1966) of every two strata, named ``a`` and ``b``.
 

@@ -1,20 +1,22 @@
 """What surrounds a mention: its sentence, its qualifiers and its date.
 
-The operators take the rows of :mod:`cohortspark.operators.mentions`.
+Each function here gives a context to ask of the operators in :mod:`cohortspark.operators.mentions`.
+A sentence is searched once, however many mentions it has, and each mention finds its place among
+the results by bisection.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import let
+from cohortspark.functions.arrays import count_leading, let, running_totals, sorted_by
+from cohortspark.functions.concepts import term_occurrences
 from cohortspark.functions.dates import DATE_PATTERN, date_status, resolve_date
-from cohortspark.functions.patterns import OTHER_CHARACTER, any_term
 from cohortspark.functions.scalars import any_of
-from cohortspark.functions.spans import locate_matches, split_at_matches
-from cohortspark.functions.text import strip, token_count
-from cohortspark.operators.rows import with_computed
+from cohortspark.functions.spans import find_matches
+from cohortspark.functions.text import strip, strip_left, tokens
 from cohortspark.sources.vocabulary import Lexicon
 
 QUALIFIERS = ("negation", "history", "hypothesis", "family")
@@ -22,72 +24,62 @@ QUALIFIERS = ("negation", "history", "hypothesis", "family")
 # The qualifiers that say a thing did not happen to the patient. History only says when it did.
 DISQUALIFIERS = ("negation", "hypothesis", "family")
 
+_CLAUSE_END = "clause_end"
 
-def with_sentence(mentions: DataFrame) -> DataFrame:
-    """Add ``sentence``, its ``sentence_start`` and ``norm_sentence``, unless they are there.
 
-    The sentence is read outwards from the mention, so the rest of the note is never segmented.
+@dataclass(frozen=True)
+class Context:
+    """A value worked out per sentence, and the columns that its n-th mention takes from it.
+
+    ``per_sentence`` reads the fields of :func:`cohortspark.functions.spans.sentence_passages`.
     """
-    if "norm_sentence" in mentions.columns:
-        return mentions
-    anchor, offset = F.col("anchor"), F.col("passage_start")
-    line_before = F.substring_index(F.left("norm_passage", anchor - offset), "\n", -1)
-    line_after = F.substring_index(F.substr("norm_passage", anchor - offset + 1), "\n", 1)
-    head = F.regexp_replace(line_before, r"(?s)\A(?:.*[.!?]\s)?\s*", "")
-    tail = strip(F.regexp_extract(line_after, r"(?s)\A.*?(?:[.!?](?=\s)|\z)", 0))
-    original = F.substr("passage", F.col("sentence_start") - offset + 1, F.length("norm_sentence"))
-    return (
-        mentions.withColumn("_head", head)
-        .withColumns(
-            {"sentence_start": anchor - F.length("_head"), "norm_sentence": F.concat("_head", tail)}
-        )
-        .withColumn("sentence", original)
-        .drop("_head")
-    )
 
+    per_sentence: Column
+    per_mention: Callable[[Column, Column], Mapping[str, Column]]
+
+
+def sentence() -> Context:
+    """``sentence_start`` and the text of the ``sentence``."""
+    text = F.left("passage", "own_length")
+    start = F.col("passage_start") + F.col("own_length") - F.length(strip_left(text))
+    both = F.struct(start.alias("start"), strip(text).alias("text"))
+    return Context(both, lambda it, _: {"sentence_start": it["start"], "sentence": it["text"]})
 
-def with_qualifiers(
-    mentions: DataFrame, lexicon: Lexicon, qualifiers: Sequence[str] = QUALIFIERS
-) -> DataFrame:
-    """Add one boolean per qualifier, true if one of its cues acts on the mention.
+
+def qualifiers(lexicon: Lexicon, names: Sequence[str] = QUALIFIERS) -> Context:
+    """One boolean per qualifier, true if one of its cues acts on the mention.
 
     This is the cue-and-scope method of NegEx (Chapman et al., 2001) and ConText (Harkema et al.,
     2009). The scope is the mention's sentence, cut at the nearest clause ends on either side.
     """
-    start = F.col("start") - F.col("sentence_start")
-    end = F.col("end") - F.col("sentence_start")
-    scope_start, scope_end = F.col("_scope_start"), F.col("_scope_end")
-    zero, length = F.lit(0), F.length("norm_sentence")
-
-    # Read backwards, the first clause end is the one that stops closest to the mention.
-    mirrored_ends = [term[::-1] for term in lexicon.clause_ends]
-    reach_back = _distance_to(F.reverse(_excerpt(zero, start)), mirrored_ends)
-    reach_ahead = _distance_to(_excerpt(end, length), lexicon.clause_ends)
-    excerpts = {
-        "cue_before": _excerpt(scope_start, start),
-        "cue_after": _excerpt(end, scope_end),
-        "cue_any": _excerpt(scope_start, scope_end),
+    terms = {
+        f"{kind}:{name}": lexicon.entries.get((kind, name), ())
+        for kind in ("cue_before", "cue_after", "cue_any")
+        for name in names
     }
-    scoped = (
-        with_sentence(mentions)
-        .withColumn("_padded", F.concat(F.lit(" "), "norm_sentence", F.lit(" ")))
-        .withColumns(
-            {
-                "_scope_start": F.greatest(start - reach_back, zero),
-                "_scope_end": F.least(end + reach_ahead, length),
-            }
-        )
-        .withColumns({f"_{kind}": excerpt for kind, excerpt in excerpts.items()})
-    )
 
-    def cued(qualifier: str) -> Column:
-        cues = {kind: lexicon.entries.get((kind, qualifier)) for kind in excerpts}
-        return any_of(
-            F.rlike(f"_{kind}", F.lit(_inside(terms))) for kind, terms in cues.items() if terms
+    def qualified(found: Column) -> Column:
+        cuts = F.filter(found, lambda term: term["label"] == _CLAUSE_END)
+        labels = F.array_remove(F.array_distinct(found["label"]), _CLAUSE_END)
+        index = F.struct(
+            cuts["start"].alias("cut_starts"),
+            F.sort_array(cuts["end"]).alias("cut_ends"),
+            F.transform(labels, lambda label: _cue_index(found, label)).alias("cues"),
         )
+        acting = let(index, lambda it: F.transform(_spans(), lambda span: _acting_on(span, it)))
+        return F.when(F.size(found) > 0, acting)
+
+    def flags(acting: Column, number: Column) -> dict[str, Column]:
+        own = F.coalesce(F.get(acting, number), F.array())
+        return {name: F.array_contains(own, name) for name in names}
+
+    occurrences = term_occurrences(_norm_sentence(), terms | {_CLAUSE_END: lexicon.clause_ends})
+    return Context(let(occurrences, qualified), flags)
 
-    qualified = with_computed(scoped, **{qualifier: cued(qualifier) for qualifier in qualifiers})
-    return qualified.drop("_padded", "_scope_start", "_scope_end", *(f"_{k}" for k in excerpts))
+
+def disqualifiers(lexicon: Lexicon) -> Context:
+    """The three qualifiers that :func:`is_affirmed` reads."""
+    return qualifiers(lexicon, DISQUALIFIERS)
 
 
 def is_affirmed() -> Column:
@@ -95,80 +87,140 @@ def is_affirmed() -> Column:
     return ~any_of(F.col(qualifier) for qualifier in DISQUALIFIERS)
 
 
-def affirmed(mentions: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Keep the mentions that are neither denied, hypothetical nor about a relative."""
-    return with_qualifiers(mentions, lexicon, DISQUALIFIERS).where(is_affirmed())
+def date_flag() -> Context:
+    """``has_date``: whether :func:`nearest_date` would link a date, at far less cost."""
+    return Context(_norm_sentence().rlike(DATE_PATTERN), lambda flag, _: {"has_date": flag})
 
 
-def _excerpt(start: Column, end: Column) -> Column:
-    """``[start, end)`` of the sentence plus a character on each side, which shows word edges."""
-    return F.substr("_padded", start + 1, end - start + 2)
+def date_candidates() -> Context:
+    """``candidates``, the date expressions in the mention's sentence.
 
+    Each is a struct of ``token_distance``, ``date_start`` and the normalised ``expression``. The
+    distance is the smaller of those from either span's end to the other's start, in tokens.
+    """
 
-def _inside(terms: Iterable[str]) -> str:
-    """A pattern for a whole-word term that lies wholly in an excerpt."""
-    return OTHER_CHARACTER + any_term(terms) + OTHER_CHARACTER
+    def candidates(placed: Column, number: Column) -> dict[str, Column]:
+        span = F.get(placed["spans"], number)
+        found = F.transform(placed["dates"], lambda date: _candidate(span, date))
+        return {"candidates": F.coalesce(found, F.array())}
 
+    return Context(_dates_and_spans_in_tokens(), candidates)
 
-def _distance_to(excerpt: Column, terms: Iterable[str]) -> Column:
-    """Where the first term starts in an excerpt; beyond its end if there is none."""
-    return F.length(F.regexp_replace(excerpt, _inside(terms) + "(?s).*", ""))
 
+def nearest_date() -> Context:
+    """The nearest date in the mention's sentence, the earlier on ties.
 
-def with_date_flag(mentions: DataFrame) -> DataFrame:
-    """Add ``has_date``: whether :func:`with_nearest_date` would link a date, at far less cost."""
-    has_date = F.col("norm_sentence").rlike(DATE_PATTERN)
-    return with_sentence(mentions).withColumn("has_date", has_date)
+    Gives ``n_candidates``, ``date_start``, ``token_distance``, ``ent_date`` (completed from
+    ``note_date``) and ``date_status``: ``ok``, ``none``, or ``error`` if it does not resolve.
+    """
 
+    def nearest(span: Column, dates: Column) -> Column:
+        # The nearest date starts next to the mention's end, or ends next to its start.
+        neighbours = _around(
+            dates,
+            count_leading(dates, lambda date: date["first"] < span["after"]),
+            count_leading(dates, lambda date: date["after"] <= span["first"]),
+        )
+        return let(
+            F.array_min(F.transform(neighbours, lambda date: _candidate(span, date))),
+            lambda best: F.struct(
+                F.size(dates).alias("n_candidates"),
+                best["date_start"].alias("date_start"),
+                best["token_distance"].alias("token_distance"),
+                resolve_date(best["expression"], F.col("note_date")).alias("ent_date"),
+            ),
+        )
 
-def with_candidate_dates(mentions: DataFrame) -> DataFrame:
-    """Add ``candidates``, the date expressions in the mention's sentence.
+    def columns(links: Column, number: Column) -> dict[str, Column]:
+        link = F.get(links, number)
+        return {
+            "n_candidates": F.coalesce(link["n_candidates"], F.lit(0)),
+            **{name: link[name] for name in ("date_start", "token_distance", "ent_date")},
+            "date_status": F.when(link.isNull(), "none").otherwise(date_status(link["ent_date"])),
+        }
 
-    Each is a struct of ``token_distance``, ``date_start`` and the normalised ``expression``. The
-    distance is the smaller of those from either span's end to the other's start, in tokens.
-    """
-    sentence, offset = F.col("norm_sentence"), F.col("sentence_start")
+    def linked(placed: Column) -> Column:
+        return F.transform(placed["spans"], lambda span: nearest(span, placed["dates"]))
 
-    def candidates(pieces: Column, first_token: Column, n_tokens: Column) -> Column:
-        def candidate(in_text: Column, in_tokens: Column) -> Column:
-            distance = F.least(
-                F.abs(in_tokens["start"] - first_token - n_tokens),
-                F.abs(first_token - in_tokens["end"]),
-            )
-            return F.struct(
-                distance.alias("token_distance"),
-                (in_text["start"] + offset).alias("date_start"),
-                in_text["text"].alias("expression"),
-            )
+    return Context(let(_dates_and_spans_in_tokens(), linked), columns)
 
-        return F.zip_with(locate_matches(pieces), locate_matches(pieces, token_count), candidate)
 
-    def if_any(pieces: Column) -> Column:
-        first_token = token_count(F.left(sentence, F.col("anchor") - offset + 1)) - 1
-        position = F.array(first_token, token_count(F.col("lexical_variant")))
-        found = let(position, lambda at: candidates(pieces, F.get(at, 0), F.get(at, 1)))
-        return F.when(F.size(pieces) > 1, found).otherwise(F.array())
+def _norm_sentence() -> Column:
+    """The sentence with the white space before it, so that its offsets are the passage's."""
+    return F.left("norm_passage", "own_length")
 
-    found = let(split_at_matches(sentence, DATE_PATTERN), if_any)
-    return with_sentence(mentions).withColumn("candidates", found)
 
+def _spans() -> Column:
+    """The sentence's mentions, with offsets counted from the start of the passage."""
+    edges, offset = ("start", "end"), F.col("passage_start")
+    return F.transform(
+        "passage_spans", lambda it: F.struct(*((it[edge] - offset).alias(edge) for edge in edges))
+    )
 
-def with_nearest_date(mentions: DataFrame) -> DataFrame:
-    """Link each mention to the nearest date in its sentence, the earlier on ties.
 
-    Adds ``n_candidates``, ``date_start``, ``token_distance``, ``ent_date`` (completed from
-    ``note_date``) and ``date_status``: ``ok``, ``none``, or ``error`` if it does not resolve.
+def _cue_index(found: Column, label: Column) -> Column:
+    """The sorted ends of a label's cues, and the latest start among the first n of them."""
+    own = sorted_by(F.filter(found, lambda term: term["label"] == label), lambda term: term["end"])
+    return let(
+        own,
+        lambda cues: F.struct(
+            F.substring_index(label, ":", 1).alias("kind"),
+            F.substring_index(label, ":", -1).alias("qualifier"),
+            cues["end"].alias("ends"),
+            running_totals(cues["start"], F.greatest).alias("latest"),
+        ),
+    )
+
+
+def _acting_on(span: Column, index: Column) -> Column:
+    """The qualifiers that have a cue wholly within their part of the span's scope."""
+    starts, ends = index["cut_starts"], index["cut_ends"]
+    opening = F.get(ends, count_leading(ends, lambda end: end <= span["start"]) - 1)
+    closing = F.get(starts, count_leading(starts, lambda start: start < span["end"]))
+    scope_start, scope_end = F.coalesce(opening, F.lit(0)), F.coalesce(closing, "own_length")
+
+    def acts(cues: Column) -> Column:
+        first = F.when(cues["kind"] == "cue_after", span["end"]).otherwise(scope_start)
+        last = F.when(cues["kind"] == "cue_before", span["start"]).otherwise(scope_end)
+        n_ended = let(last, lambda limit: count_leading(cues["ends"], lambda end: end <= limit))
+        return let(n_ended, lambda n: (n > 0) & (F.get(cues["latest"], n) >= first))
+
+    return F.filter(index["cues"], acts)["qualifier"]
+
+
+def _dates_and_spans_in_tokens() -> Column:
+    """``dates`` and ``spans``, each with its ``first`` token and the one ``after`` its last.
+
+    A sentence without a date gives null and is not tokenised.
     """
-    nearest = F.array_min("candidates")
-    chosen = with_computed(
-        with_candidate_dates(mentions),
-        n_candidates=F.size("candidates"),
-        date_start=nearest["date_start"],
-        token_distance=nearest["token_distance"],
-        _expression=nearest["expression"],
+
+    def placed(spans: Column, every: Column) -> Column:
+        def with_tokens(span: Column) -> Column:
+            first = count_leading(every, lambda token: token["end"] <= span["start"])
+            after = count_leading(every, lambda token: token["start"] < span["end"])
+            return span.withField("first", first).withField("after", after)
+
+        return F.transform(spans, with_tokens)
+
+    def if_any(dates: Column) -> Column:
+        def both(every: Column) -> Column:
+            mentions = placed(_spans(), every)
+            return F.struct(placed(dates, every).alias("dates"), mentions.alias("spans"))
+
+        return F.when(F.size(dates) > 0, let(tokens(F.col("norm_passage")), both))
+
+    return let(find_matches(_norm_sentence(), DATE_PATTERN), if_any)
+
+
+def _around(array: Column, *places: Column) -> Column:
+    """The elements on either side of each of the places between elements."""
+    return F.concat(*(F.slice(array, F.greatest(place, F.lit(1)), 2) for place in places))
+
+
+def _candidate(span: Column, date: Column) -> Column:
+    distance = F.least(F.abs(date["first"] - span["after"]), F.abs(span["first"] - date["after"]))
+    return F.struct(
+        distance.alias("token_distance"),
+        (date["start"] + F.col("passage_start")).alias("date_start"),
+        date["text"].alias("expression"),
     )
-    expression = F.col("_expression")
-    resolved = F.when(expression.isNotNull(), resolve_date(expression, F.col("note_date")))
-    status = F.when(expression.isNull(), "none").otherwise(date_status(F.col("ent_date")))
-    dated = with_computed(chosen, ent_date=resolved).withColumn("date_status", status)
-    return dated.drop("candidates", "_expression")

@@ -1,24 +1,19 @@
 """The yes-or-no features that tell a therapy stay from one that merely mentions the therapy."""
 
 import functools
+import operator
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.context import with_date_flag
+from cohortspark.operators.context import date_flag
 from cohortspark.operators.joins import Lookup, with_flag
 from cohortspark.operators.mentions import find_concepts
 from cohortspark.scratch import checkpointed
-from cohortspark.study import (
-    CLASS_FEATURES,
-    CONCEPTS,
-    DATE_FEATURES,
-    SECTION_FEATURES,
-    TITLE_FEATURES,
-)
+from cohortspark.study import CONCEPTS, Concepts, Feature, Features, default_features
 
-FEATURES = (*sorted(CONCEPTS), *TITLE_FEATURES, *CLASS_FEATURES, *SECTION_FEATURES, *DATE_FEATURES)
+FEATURES = tuple(default_features())
 
 # What screening needs to know of a note besides its id and text.
 NOTE_ATTRIBUTES = ("visit_occurrence_id", "note_title", "note_class_source_value")
@@ -29,10 +24,13 @@ MAX_RULES = 63
 
 
 def evidence_from_notes(
-    notes: DataFrame, drugs: Collection[str], headings: Mapping[str, str]
+    notes: DataFrame,
+    drugs: Collection[str],
+    headings: Mapping[str, str],
+    concepts: Concepts = CONCEPTS,
 ) -> DataFrame:
     """The mentions of raw notes, with every column that the feature rules read."""
-    return with_date_flag(find_concepts(notes, drugs, headings=headings))
+    return find_concepts(notes, drugs, concepts, headings, context=[date_flag()])
 
 
 def evidence_from_mentions(mentions: DataFrame, notes: DataFrame) -> DataFrame:
@@ -61,25 +59,20 @@ def class_among(classes: Collection[str]) -> Column:
     return F.col("note_class_source_value").isin(*classes)
 
 
-def label_in_section(label: str, section: str) -> Column:
-    """A rule: the mention has this label and stands in this section."""
-    return has_label(label) & (F.col("ent_section") == section)
+def feature_rules(features: Features | None = None) -> Rules:
+    """The rule of each feature, by default the study's. A denied mention counts like any other."""
 
+    def rule(feature: Feature) -> Column:
+        conditions = [
+            has_label(feature.label) if feature.label else True,
+            F.col("ent_section") == feature.section if feature.section else True,
+            F.col("has_date") if feature.dated else True,
+            title_matches(feature.title) if feature.title else True,
+            class_among(feature.classes) if feature.classes else True,
+        ]
+        return functools.reduce(operator.and_, conditions, F.lit(True))
 
-def label_with_date(label: str) -> Column:
-    """A rule: the mention has this label and a linked date, even one that does not resolve."""
-    return has_label(label) & F.col("has_date")
-
-
-def study_rules() -> Rules:
-    """The rule of each of :data:`FEATURES`. A denied mention sets them like any other."""
-    return {
-        **{label: has_label(label) for label in sorted(CONCEPTS)},
-        **{name: title_matches(pattern) for name, pattern in TITLE_FEATURES.items()},
-        **{name: class_among(classes) for name, classes in CLASS_FEATURES.items()},
-        **{name: label_in_section(*where) for name, where in SECTION_FEATURES.items()},
-        **{name: label_with_date(label) for name, label in DATE_FEATURES.items()},
-    }
+    return {name: rule(feature) for name, feature in (features or default_features()).items()}
 
 
 def with_feature_bits(evidence: DataFrame, rules: Rules) -> DataFrame:
@@ -92,14 +85,14 @@ def with_feature_bits(evidence: DataFrame, rules: Rules) -> DataFrame:
 
 def features_per_note(evidence: DataFrame, rules: Rules | None = None) -> DataFrame:
     """For each note with a mention: its stay id, and whether any mention meets each rule."""
-    rules = rules or study_rules()
+    rules = rules or feature_rules()
     notes = with_feature_bits(evidence, rules).groupBy("note_id", "visit_occurrence_id")
     return _unpack(notes.agg(F.bit_or("bits").alias("bits")), rules)
 
 
 def features_per_stay(evidence: DataFrame, *more: Column, rules: Rules | None = None) -> DataFrame:
     """For each stay with a mention: ``more`` aggregates, and whether any meets each rule."""
-    rules = rules or study_rules()
+    rules = rules or feature_rules()
     stays = per_stay(with_feature_bits(evidence, rules), *more, F.bit_or("bits").alias("bits"))
     return _unpack(stays, rules)
 

@@ -5,7 +5,7 @@ shuffle and no Python worker, no patient or stay can be a hot key, and streams a
 Input needs ``note_text``; all other columns are passed through.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,14 @@ from cohortspark.functions.concepts import (
     concept_spans,
     dictionary_spans,
     drug_pattern,
+    has_mention,
     in_sections,
 )
 from cohortspark.functions.dates import DATE_PATTERN, date_status, resolve_date
-from cohortspark.functions.spans import find_matches, mark_survivors, passages
-from cohortspark.functions.text import normalize, strip_left, text_between
-from cohortspark.operators.rows import unnest
+from cohortspark.functions.spans import find_matches, mark_survivors, passages, sentence_passages
+from cohortspark.functions.text import normalize, text_between
+from cohortspark.operators.context import Context
+from cohortspark.operators.rows import unnest, with_computed
 from cohortspark.study import CONCEPTS, Concept
 
 
@@ -31,12 +33,29 @@ def with_norm_text(notes: DataFrame) -> DataFrame:
     return notes.withColumn("norm_text", normalize(F.col("note_text")))
 
 
+def mentioning_notes(
+    notes: DataFrame,
+    drugs: Collection[str],
+    concepts: Mapping[str, Concept] = CONCEPTS,
+    only: Collection[str] | None = None,
+) -> DataFrame:
+    """The notes for which :func:`find_concepts` gives a row."""
+    norm_text = F.col("norm_text")
+    if only is None:
+        found = has_mention(norm_text, drugs, concepts)
+    else:
+        found = F.size(concept_mentions(norm_text, drugs, concepts, only)) > 0
+    texts = with_norm_text(notes.select("note_text", F.struct("*").alias("note")))
+    return with_computed(texts, found=found).where("found").select("note.*")
+
+
 def find_concepts(
     notes: DataFrame,
     drugs: Collection[str],
     concepts: Mapping[str, Concept] = CONCEPTS,
     headings: Mapping[str, str] | None = None,
     only: Collection[str] | None = None,
+    context: Sequence[Context] = (),
 ) -> DataFrame:
     """One row per concept mention, as :func:`explode_mentions` lays it out.
 
@@ -44,7 +63,7 @@ def find_concepts(
     result, but skips the notes that cannot hold one of them.
     """
     mentions = concept_mentions(F.col("norm_text"), drugs, concepts, only)
-    return explode_mentions(notes, mentions, headings)
+    return explode_mentions(notes, mentions, headings, context)
 
 
 def find_all_matches(
@@ -52,19 +71,22 @@ def find_all_matches(
     drugs: Collection[str],
     concepts: Mapping[str, Concept] = CONCEPTS,
     headings: Mapping[str, str] | None = None,
+    context: Sequence[Context] = (),
 ) -> DataFrame:
     """Like :func:`find_concepts` with overlaps kept; ``survives`` marks the rows that it gives."""
     matches = mark_survivors(concept_spans(F.col("norm_text"), drugs, concepts))
-    return explode_mentions(notes, matches, headings)
+    return explode_mentions(notes, matches, headings, context)
 
 
 def find_terms(
     notes: DataFrame,
     dictionary: Mapping[str, Collection[str]],
     headings: Mapping[str, str] | None = None,
+    context: Sequence[Context] = (),
 ) -> DataFrame:
     """One row per occurrence of a dictionary term, as :func:`explode_mentions` lays it out."""
-    return explode_mentions(notes, dictionary_spans(F.col("norm_text"), dictionary), headings)
+    occurrences = dictionary_spans(F.col("norm_text"), dictionary)
+    return explode_mentions(notes, occurrences, headings, context)
 
 
 def find_drugs(notes: DataFrame, drugs: Collection[str]) -> DataFrame:
@@ -85,30 +107,33 @@ def find_dates(notes: DataFrame) -> DataFrame:
 
 
 def explode_mentions(
-    notes: DataFrame, spans: Column, headings: Mapping[str, str] | None = None
+    notes: DataFrame,
+    spans: Column,
+    headings: Mapping[str, str] | None = None,
+    context: Sequence[Context] = (),
 ) -> DataFrame:
     """One row per element of ``spans``, an array of spans that may be built on ``norm_text``.
 
-    Adds the span's fields and:
-
-    - ``lexical_variant``, its original text;
-    - ``anchor``, the offset of its first character that is not white space, which decides its
-      sentence and section;
-    - ``passage`` and ``norm_passage``, whole sentences around it from ``passage_start`` on;
-    - ``first_of_note``, true for one mention of each note;
-    - ``ent_section``, if ``headings`` (normalised heading -> section name) are given.
+    Adds the span's fields, its original text as ``lexical_variant``, ``first_of_note`` (true for
+    one mention of each note) and the columns of each ``context``. With ``headings`` (normalised
+    heading -> section name) it adds ``ent_section``. A span belongs to the sentence and section
+    of its first character that is not white space.
     """
-    norm_text = F.col("norm_text")
+    text, norm_text, own = F.col("note_text"), F.col("norm_text"), F.col("_spans")
     found = with_norm_text(notes).withColumn("_spans", spans)
     if headings is not None:
-        found = found.withColumn("_spans", in_sections(norm_text, F.col("_spans"), headings))
-    grouped = passages(F.col("note_text"), norm_text, F.col("_spans"))
-    mentions = unnest(unnest(found, grouped, "_passage"), F.col("passage_spans"), "_mention")
+        found = found.withColumn("_spans", in_sections(norm_text, own, headings))
+    grouped = sentence_passages(text, own) if context else passages(text, norm_text, own)
+    shared = {f"_context_{number}": one.per_sentence for number, one in enumerate(context)}
+    surroundings = unnest(found, grouped, "_passage").withColumns(shared)
+
     start, end = (F.col(edge) - F.col("passage_start") for edge in ("start", "end"))
-    variant = text_between(F.col("passage"), start, end)
     details = {
-        "lexical_variant": variant,
-        "anchor": F.col("end") - F.length(strip_left(variant)),
+        "lexical_variant": text_between(F.col("passage"), start, end),
         "first_of_note": F.col("_passage") + F.col("_mention") == 0,
     }
-    return mentions.withColumns(details).drop("_spans", "_passage", "_mention", "passage_spans")
+    for name, one in zip(shared, context):
+        details |= one.per_mention(F.col(name), F.col("_mention"))
+    working = [name for name in surroundings.columns if name not in found.columns]
+    mentions = unnest(surroundings, F.col("passage_spans"), "_mention")
+    return mentions.withColumns(details).drop("_spans", "_mention", *working)

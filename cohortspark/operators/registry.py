@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from cohortspark.operators.claims import PATIENT, claim_rank, earliest_claims
 from cohortspark.operators.components import component_roots
 from cohortspark.operators.joins import salted_left_join, with_group_totals
-from cohortspark.operators.rows import last_rows
+from cohortspark.operators.rows import last_rows, without_clashes
 from cohortspark.scratch import checkpointed
 
 REGISTRY_ID = "ben_idt_ano"
 
 
-def with_registry_rows(claims: DataFrame, registry: DataFrame) -> DataFrame:
-    """Pair every claim with every registry row of its patient, or with nulls if there is none."""
-    return salted_left_join(claims, PATIENT, registry, REGISTRY_ID)
+def with_registry_rows(claims: DataFrame, registry: DataFrame, key: str = REGISTRY_ID) -> DataFrame:
+    """Pair every claim with every registry row whose ``key`` is its patient, or else with nulls.
+
+    A registry column whose name the claims have too gets the prefix ``registry_``.
+    """
+    keyed = registry.withColumn("_patient", F.col(key))
+    renamed = without_clashes(keyed, claims.columns, "registry_")
+    return salted_left_join(claims, PATIENT, renamed, "_patient").drop("_patient")
 
 
 def current_status(registry: DataFrame) -> DataFrame:

@@ -128,6 +128,29 @@ def kaplan_meier(subjects: DataFrame, stratum: str, z: float = Z_95) -> DataFram
     )
 
 
+def weighted_kaplan_meier(subjects: DataFrame, stratum: str) -> DataFrame:
+    """Each stratum's ``survival``, and its ``adjusted_survival`` by the subjects' ``weight``."""
+    weights = {
+        "weight_leaving": F.sum("weight"),
+        "weight_events": F.sum(F.when(F.col("event"), F.col("weight")).otherwise(0.0)),
+    }
+    # Counts say exactly when nobody is left, where sums of weights might differ by rounding.
+    weighted_share = F.when(F.col("n_events") == F.col("n_at_risk"), 0.0).otherwise(
+        1 - F.col("weight_events") / F.col("weight_at_risk")
+    )
+    curves = {
+        "survival": running_product(surviving_share()),
+        "adjusted_survival": running_product(weighted_share),
+    }
+    sizes = ("n_at_risk", "n_events", "weight_at_risk", "weight_events")
+    return (
+        risk_sets(subjects, stratum, **weights)
+        .backwards(weight_at_risk=running_sum(F.col("weight_leaving")))
+        .forwards(**curves)
+        .rows.select(stratum, "time", *sizes, *curves)
+    )
+
+
 def overall_survival_table(curve: DataFrame, stratum: str) -> DataFrame:
     """A curve whose event is death and whose times are days, under those names."""
     return curve.select(

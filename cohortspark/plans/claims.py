@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortspark.functions.scalars import is_true
 from cohortspark.operators.claims import (
@@ -27,28 +28,40 @@ from cohortspark.operators.registry import (
 )
 from cohortspark.operators.survival import kaplan_meier, overall_survival_table
 from cohortspark.scratch import output_folder
+from cohortspark.sources.extracts import read_extracts
 from cohortspark.sources.store import KeyedTable, publish_as_table
-from cohortspark.sources.tables import Source, read_table
+from cohortspark.sources.tables import Source, open_table, read_table
 from cohortspark.study import CANCER_CODES, CUTOFF
 
 UNCATEGORIZED = "other"
 
 
 def claims_cohort(
-    spark: SparkSession, source: Source, *, cancer_codes: CancerCodes = CANCER_CODES
+    spark: SparkSession,
+    source: Source,
+    *,
+    ccam_patient: str = "ben_nir_psa",
+    ucd_patient: str = PATIENT,
+    cancer_codes: CancerCodes = CANCER_CODES,
 ) -> DataFrame:
     """Build the national cohort: each patient's first claim, dated and given a cancer type.
 
-    ``source`` may locate ``ccam_claims`` and ``ucd_claims`` separately.
+    ``source`` may locate ``ccam_claims`` and ``ucd_claims`` separately, and ``ccam_patient`` and
+    ``ucd_patient`` name their patient columns. The claim keeps all its columns.
     """
-    return earliest_claims(_claims(spark, source, cancer_codes))
+    return earliest_claims(_claims(spark, source, cancer_codes, ccam_patient, ucd_patient))
 
 
 def claims_patient_counts(
-    spark: SparkSession, source: Source, *, cancer_codes: CancerCodes = CANCER_CODES
+    spark: SparkSession,
+    source: Source,
+    *,
+    ccam_patient: str = "ben_nir_psa",
+    ucd_patient: str = PATIENT,
+    cancer_codes: CancerCodes = CANCER_CODES,
 ) -> DataFrame:
     """Count the patients in each extract, in either, and with a recognised cancer type."""
-    return count_patients(_claims(spark, source, cancer_codes))
+    return count_patients(_claims(spark, source, cancer_codes, ccam_patient, ucd_patient))
 
 
 def patient_union(spark: SparkSession, source: Source) -> DataFrame:
@@ -134,12 +147,40 @@ def claims_vital_status(
     *,
     output: str | None = None,
     table: str = "claims_vital_status",
+    ccam_patient: str = "ben_nir_psa",
+    ucd_patient: str = PATIENT,
+    registry_key: str = REGISTRY_ID,
 ) -> DataFrame:
     """Attach the registry's rows to every claim and store the result as the catalog ``table``."""
-    joined = with_registry_rows(_stacked(spark, source), read_table(spark, source, "vital"))
+    claims = _stacked(spark, source, ccam_patient, ucd_patient)
+    joined = with_registry_rows(claims, open_table(spark, source, "vital"), registry_key)
     return publish_as_table(joined, output_folder(spark, output, "claims_vital_status"), table)
 
 
+def delivered_claims_linkage(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    table: str = "cohort_with_registry",
+    ccam_patient: str = "ben_nir_psa",
+    ucd_patient: str = PATIENT,
+    registry_key: str = REGISTRY_ID,
+    cancer_codes: CancerCodes = CANCER_CODES,
+) -> DataFrame:
+    """Link each patient's first claim to the registry, from extracts as they are delivered.
+
+    All columns of the claim and of the registry are kept, and a patient has a row for each
+    registry row whose ``registry_key`` is theirs. The result is stored as the catalog ``table``.
+    """
+    cohort = earliest_claims(_claims(spark, source, cancer_codes, ccam_patient, ucd_patient))
+    if isinstance(cohort.schema["claim_id"].dataType, StructType):
+        # The extracts had no claim ids, and file and row have only stood in for them.
+        cohort = cohort.drop("claim_id")
+    linked = with_registry_rows(cohort, open_table(spark, source, "vital"), registry_key)
+    return publish_as_table(linked, output_folder(spark, output, "delivered_claims_linkage"), table)
+
+
 def claims_survival_by_cancer(
     spark: SparkSession,
     source: Source,
@@ -207,11 +248,11 @@ def vital_registry_merge(
     return statuses.read()
 
 
-def _stacked(spark: SparkSession, source: Source) -> DataFrame:
-    return stack_extracts(
-        read_table(spark, source, "ccam_claims"), read_table(spark, source, "ucd_claims")
-    )
+def _stacked(spark: SparkSession, source: Source, *patient_columns: str) -> DataFrame:
+    return stack_extracts(*read_extracts(spark, source, *patient_columns))
 
 
-def _claims(spark: SparkSession, source: Source, codes: CancerCodes = CANCER_CODES) -> DataFrame:
-    return interpret_claims(_stacked(spark, source), codes)
+def _claims(
+    spark: SparkSession, source: Source, codes: CancerCodes = CANCER_CODES, *patient_columns: str
+) -> DataFrame:
+    return interpret_claims(_stacked(spark, source, *patient_columns), codes)

@@ -1,7 +1,11 @@
-"""Jobs that learn from coded patients which stays, and so which patients, had the therapy."""
+"""Jobs that learn from coded patients which stays, and so which patients, had the therapy.
+
+:class:`cohortspark.plans.inputs.Screening` explains ``concepts``, ``features`` and
+``saved_mentions``, which carry a study's own rules through to these decisions.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +14,35 @@ from cohortspark.functions.scalars import Moment
 from cohortspark.functions.statistics import retrieval_scores
 from cohortspark.models.stay_classifier import (
     INTERCEPT,
-    StayClassifier,
     cross_validate,
     fit_classifier,
-    with_decisions,
+    per_patient,
 )
-from cohortspark.operators.features import FEATURES
 from cohortspark.operators.followup import up_to_cutoff, with_last_contact
+from cohortspark.operators.joins import Lookup
 from cohortspark.operators.recipients import survival_after_infusion
-from cohortspark.operators.rows import report_lines, with_total_row
+from cohortspark.operators.rows import quoted, report_lines, with_total_row
 from cohortspark.operators.scores import classification_scores
 from cohortspark.operators.survival import kaplan_meier, overall_survival_table
-from cohortspark.plans.inputs import read_contact_tables, read_labelled_stays
+from cohortspark.plans.inputs import Screening, read_contact_tables
 from cohortspark.scratch import checkpointed, output_folder
 from cohortspark.sources.store import publish
 from cohortspark.sources.tables import Source, read_table
-from cohortspark.study import CUTOFF, INFUSION_CODE
+from cohortspark.study import (
+    COLLECTION_CODE,
+    COLLECTION_CONCEPTS,
+    COLLECTION_FEATURES,
+    CONCEPTS,
+    CUTOFF,
+    INFUSION_CODE,
+    Concepts,
+    Features,
+)
 
 logger = logging.getLogger(__name__)
 
+_LABELS = ("visit_occurrence_id", "person_id", "in_training", "label")
+
 
 def stay_classifier(
     spark: SparkSession,
@@ -36,6 +50,9 @@ def stay_classifier(
     *,
     output: str | None = None,
     saved_model: str | None = None,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
     infusion_code: str = INFUSION_CODE,
 ) -> DataFrame:
     """Score every screened stay by a model learned from the stays of coded patients.
@@ -43,13 +60,11 @@ def stay_classifier(
     The model is saved as ``<output>/stay_model``. Passing that folder as ``saved_model`` scores
     without training.
     """
-    stays = read_labelled_stays(spark, source, infusion_code)
-    if saved_model:
-        return _decisions(stays, StayClassifier.load(spark, saved_model))
-    stays = checkpointed(stays)
-    model = fit_classifier(stays)
-    model.save(spark, output_folder(spark, output, "stay_model"))
-    return _decisions(stays, model)
+    screening = Screening(spark, source, concepts, features, saved_mentions)
+    decisions = screening.decisions(
+        infusion_code, output_folder(spark, output, "stay_model"), saved_model
+    )
+    return decisions.select(*_LABELS, "probability", "predicted")
 
 
 def recipient_screening(
@@ -58,38 +73,67 @@ def recipient_screening(
     *,
     output: str | None = None,
     saved_model: str | None = None,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
     infusion_code: str = INFUSION_CODE,
 ) -> DataFrame:
     """Find who really received the therapy: from raw notes to one decision per patient.
 
     Publishes ``stay_model``, ``stay_decisions`` and ``recipient_screening`` under ``output``.
     """
-    decisions = stay_classifier(
-        spark, source, output=output, saved_model=saved_model, infusion_code=infusion_code
-    )
-    patients = (
-        publish(decisions, output_folder(spark, output, "stay_decisions"))
-        .groupBy("person_id")
-        .agg(
-            F.count("*").alias("n_stays"),
-            F.bool_or("in_training").alias("coded"),
-            F.max("probability").alias("max_probability"),
-            F.count_if("predicted").alias("n_recipient_stays"),
-            F.bool_or("predicted").alias("recipient"),
-        )
-    )
+    screening = Screening(spark, source, concepts, features, saved_mentions)
+    decisions = screening.decisions(
+        infusion_code, output_folder(spark, output, "stay_model"), saved_model
+    ).select(*_LABELS, "probability", "predicted")
+    decisions = publish(decisions, output_folder(spark, output, "stay_decisions"))
+    patients = per_patient(decisions).drop("recipient_stays")
     stored = publish(patients, output_folder(spark, output, "recipient_screening"))
     logger.info("Screening found %d recipients", stored.where("recipient").count())
     return stored
 
 
+def custom_study_screening(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    drugs: Collection[str] | None = None,
+    concepts: Concepts = COLLECTION_CONCEPTS,
+    headings: Mapping[str, str] | None = None,
+    features: Features = COLLECTION_FEATURES,
+    procedure_code: str = COLLECTION_CODE,
+) -> DataFrame:
+    """Screen for a study of your own, by default cell collection, from raw notes to decisions.
+
+    Each stay lists the features that hold for it, and says whether its patient was found. The
+    stays are published as ``custom_study_screening`` and the patients as ``custom_study_patients``.
+    """
+    screening = Screening(spark, source, concepts, features, drugs=drugs, headings=headings)
+    holding = [F.when(F.col(quoted(name)), name) for name in sorted(features)]
+    listed = F.array_compact(F.array(*holding)).alias("features")
+    stays = screening.decisions(procedure_code).select(*_LABELS, listed, "probability", "predicted")
+    patients = per_patient(stays).drop("recipient_stays")
+    patients = publish(patients, output_folder(spark, output, "custom_study_patients"))
+    found = Lookup.of(patients.where("recipient").select("person_id"))
+    marked = found.mark(stays, "person_id", "patient_found")
+    return publish(marked, output_folder(spark, output, "custom_study_screening"))
+
+
 def recipient_counts(
-    spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
+    spark: SparkSession,
+    source: Source,
+    *,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
+    infusion_code: str = INFUSION_CODE,
 ) -> DataFrame:
     """Roll stay decisions up to patients per hospital and overall, showing whom the codes miss."""
+    screening = Screening(spark, source, concepts, features, saved_mentions)
     sites = read_table(spark, source, "visit", "visit_occurrence_id", "care_site_id")
     patients_at_sites = (
-        _trained_decisions(spark, source, infusion_code)
+        screening.decisions(infusion_code)
         .join(sites, "visit_occurrence_id", "left")
         .groupBy("care_site_id", "person_id", "in_training")
         .agg(F.count("*").alias("n_stays"), F.bool_or("predicted").alias("predicted"))
@@ -111,6 +155,9 @@ def stay_classifier_validation(
     folds: int = 5,
     seed: int = 0,
     output: str | None = None,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
     infusion_code: str = INFUSION_CODE,
 ) -> DataFrame:
     """Score each training stay by a model that never saw its patient.
@@ -118,8 +165,9 @@ def stay_classifier_validation(
     Precision, recall, F1 and area under the ROC curve, per fold and overall, are logged and
     published as ``<output>/stay_classifier_scores``.
     """
-    training = read_labelled_stays(spark, source, infusion_code).where("in_training")
-    scored = cross_validate(checkpointed(training), folds, seed).select(
+    screening = Screening(spark, source, concepts, features, saved_mentions)
+    training = checkpointed(screening.training_stays(infusion_code))
+    scored = cross_validate(training, folds, seed, list(screening.rules)).select(
         "visit_occurrence_id", "person_id", "label", "fold", "probability", "predicted"
     )
     path = output_folder(spark, output, "stay_classifier_scores")
@@ -135,10 +183,14 @@ def screening_thresholds(
     thresholds: Sequence[float] = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9),
     folds: int = 5,
     seed: int = 0,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
     infusion_code: str = INFUSION_CODE,
 ) -> DataFrame:
     """Show what each decision threshold would find and miss among unseen patients' stays."""
-    training = read_labelled_stays(spark, source, infusion_code).where("in_training")
+    screening = Screening(spark, source, concepts, features, saved_mentions)
+    training = checkpointed(screening.training_stays(infusion_code))
     label = F.col("label")
 
     def counts(threshold: float) -> Column:
@@ -150,7 +202,7 @@ def screening_thresholds(
             F.count_if(~chosen & label).alias("fn"),
         )
 
-    scored = cross_validate(checkpointed(training), folds, seed)
+    scored = cross_validate(training, folds, seed, list(screening.rules))
     report = report_lines(scored, map(counts, thresholds))
     return report.withColumns(retrieval_scores(F.col("tp"), F.col("fp"), F.col("fn")))
 
@@ -159,6 +211,9 @@ def screened_recipient_survival(
     spark: SparkSession,
     source: Source,
     *,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
     infusion_code: str = INFUSION_CODE,
     cutoff: Moment = CUTOFF,
 ) -> DataFrame:
@@ -167,10 +222,11 @@ def screened_recipient_survival(
     Time runs from the start of a patient's first predicted therapy stay up to the cutoff. Curves
     that differ show that a cohort built from codes alone is biased.
     """
+    screening = Screening(spark, source, concepts, features, saved_mentions)
     persons, visits, notes, results = read_contact_tables(spark, source)
     started = up_to_cutoff(visits, "visit_start_datetime", cutoff).drop("person_id")
     recipients = (
-        _trained_decisions(spark, source, infusion_code)
+        screening.decisions(infusion_code)
         .where("predicted")
         .join(started, "visit_occurrence_id")
         .groupBy("person_id", F.col("in_training").alias("coded"))
@@ -182,24 +238,20 @@ def screened_recipient_survival(
 
 
 def screening_feature_weights(
-    spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
+    spark: SparkSession,
+    source: Source,
+    *,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
+    infusion_code: str = INFUSION_CODE,
 ) -> DataFrame:
     """Explain the screening: each feature's odds ratio, adjusted for all the others."""
-    training = checkpointed(read_labelled_stays(spark, source, infusion_code).where("in_training"))
-    model = fit_classifier(training)
+    screening = Screening(spark, source, concepts, features, saved_mentions)
+    training, names = checkpointed(screening.training_stays(infusion_code)), list(screening.rules)
+    model = fit_classifier(training, names)
     counts = training.agg(
-        *[F.count_if(feature).alias(feature) for feature in FEATURES], F.count("*").alias(INTERCEPT)
-    ).unpivot([], [*FEATURES, INTERCEPT], "term", "n_stays")
+        *[F.count_if(quoted(name)).alias(name) for name in names], F.count("*").alias(INTERCEPT)
+    ).unpivot([], None, "term", "n_stays")
     odds_ratio = F.when(F.lit(model.saw_both_labels), F.exp("coefficient")).alias("odds_ratio")
     return counts.join(model.coefficients(spark), "term").select("term", odds_ratio, "n_stays")
-
-
-def _trained_decisions(spark: SparkSession, source: Source, code: str) -> DataFrame:
-    stays = checkpointed(read_labelled_stays(spark, source, code))
-    return _decisions(stays, fit_classifier(stays))
-
-
-def _decisions(stays: DataFrame, model: StayClassifier) -> DataFrame:
-    return with_decisions(stays, model.probability()).select(
-        "visit_occurrence_id", "person_id", "in_training", "label", "probability", "predicted"
-    )

@@ -14,9 +14,10 @@ from cohortspark.operators.followup import (
     follow_up_at_cutoffs,
     last_record,
 )
-from cohortspark.operators.rows import stack
+from cohortspark.operators.rows import quoted, stack, without_clashes
 from cohortspark.plans.inputs import read_contact_tables
-from cohortspark.sources.tables import Source, read_table
+from cohortspark.sources.schemas import SCHEMAS
+from cohortspark.sources.tables import Source, read_table, read_whole_table
 from cohortspark.study import CUTOFF
 
 YEAR_ENDS = tuple(date(year, 12, 31) for year in range(2019, 2025))
@@ -30,8 +31,16 @@ _RECORD_COLUMNS = {
 
 
 def patient_followup(spark: SparkSession, source: Source, *, cutoff: Moment = CUTOFF) -> DataFrame:
-    """Give every patient their first visit, last known contact and days of follow-up."""
-    return follow_up(*read_contact_tables(spark, source), cutoff)
+    """Give every patient their first visit, last known contact and days of follow-up.
+
+    Columns of ``person`` beyond the declared ones follow, with the prefix ``person_`` if a result
+    has their name.
+    """
+    persons, *records = read_contact_tables(spark, source)
+    added = follow_up(persons, *records, cutoff).drop(*persons.columns).columns
+    whole = without_clashes(read_whole_table(spark, source, "person"), added, "person_")
+    others = map(quoted, whole.drop(*SCHEMAS["person"]).columns)
+    return follow_up(whole, *records, cutoff).select(*persons.columns, *added, *others)
 
 
 def last_records(spark: SparkSession, source: Source, *, cutoff: Moment = CUTOFF) -> DataFrame:

@@ -1,20 +1,38 @@
 """Inputs that jobs of several areas share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import Moment
+from cohortspark.models.stay_classifier import StayClassifier, fit_classifier, with_decisions
+from cohortspark.operators.context import date_flag, disqualifiers, is_affirmed, nearest_date
 from cohortspark.operators.features import (
     NOTE_ATTRIBUTES,
+    Rules,
+    evidence_from_mentions,
     evidence_from_notes,
+    feature_rules,
     features_per_stay,
     stay_owner,
     with_labels,
 )
+from cohortspark.operators.joins import Lookup
 from cohortspark.operators.labs import usable_results
+from cohortspark.operators.mentions import explode_mentions, find_concepts
 from cohortspark.operators.recipients import first_infusions, infusion_codes, with_infusion_stay
+from cohortspark.operators.rows import with_computed
+from cohortspark.scratch import checkpointed
 from cohortspark.sources.schemas import SCHEMAS
+from cohortspark.sources.store import read_published
 from cohortspark.sources.tables import Source, read_notes, read_table
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
+from cohortspark.study import CONCEPTS, Concepts, Features, default_features
+
+STAY = "visit_occurrence_id"
 
 
 def read_contact_tables(
@@ -54,14 +72,81 @@ def read_results(spark: SparkSession, source: Source) -> DataFrame:
     return usable_results(read_table(spark, source, "measurement", *columns))
 
 
-def read_evidence(spark: SparkSession, source: Source, *attributes: str) -> DataFrame:
-    """The mentions of all notes as evidence for screening, with further note ``attributes``."""
-    notes = read_notes(spark, source, *NOTE_ATTRIBUTES, *attributes)
-    headings = read_lexicon(spark, source).headings
-    return evidence_from_notes(notes, read_drugs(spark, source), headings)
-
-
-def read_labelled_stays(spark: SparkSession, source: Source, code: str) -> DataFrame:
-    """Every screened stay with its patient, its features and its training label."""
-    stays = features_per_stay(read_evidence(spark, source, "person_id"), stay_owner())
-    return with_labels(stays, read_infusion_codes(spark, source, code))
+def read_dated_evidence(
+    spark: SparkSession, source: Source, notes: DataFrame, *labels: str
+) -> DataFrame:
+    """The affirmed mentions of some concepts in ``notes``, each with its nearest date."""
+    context = [disqualifiers(read_lexicon(spark, source)), nearest_date()]
+    mentions = find_concepts(notes, read_drugs(spark, source), only=labels, context=context)
+    return mentions.where(is_affirmed())
+
+
+@dataclass(frozen=True)
+class Screening:
+    """How a source's notes become features of stays.
+
+    Mentions come from the ``concepts``, unless ``saved_mentions`` locates a published
+    ``dated_mentions`` table or an ``extractor`` turns a text column into spans. Without
+    ``features`` there is one per concept, besides the study's rules on context. ``drugs`` and
+    ``headings`` (heading -> section name) replace those of the source's tables.
+    """
+
+    spark: SparkSession
+    source: Source
+    concepts: Concepts = field(default_factory=CONCEPTS.copy)
+    features: Features | None = None
+    saved_mentions: str | None = None
+    extractor: Callable[[Column], Column] | None = None
+    drugs: Collection[str] | None = None
+    headings: Mapping[str, str] | None = None
+
+    @cached_property
+    def rules(self) -> Rules:
+        """Each feature's name and condition."""
+        return feature_rules(self.features or default_features(self.concepts))
+
+    def evidence(self, *attributes: str, stays: Lookup | None = None) -> DataFrame:
+        """The mentions of all notes, or of those of some ``stays``, with note ``attributes``."""
+        spark, source, columns = self.spark, self.source, (*NOTE_ATTRIBUTES, *attributes)
+        if self.saved_mentions:
+            notes = read_table(spark, source, "note", "note_id", *columns)
+            evidence = evidence_from_mentions(read_published(spark, self.saved_mentions), notes)
+            return stays.restrict(evidence, STAY) if stays else evidence
+        notes = read_notes(spark, source, *columns)
+        notes = stays.restrict(notes, STAY) if stays else notes
+        headings = read_lexicon(spark, source).with_headings(self.headings).headings
+        if self.extractor:
+            found = with_computed(notes, extracted=self.extractor(F.col("note_text")))
+            return explode_mentions(found, F.col("extracted"), headings, [date_flag()])
+        drugs = read_drugs(spark, source) if self.drugs is None else self.drugs
+        return evidence_from_notes(notes, drugs, headings, self.concepts)
+
+    def labelled_stays(self, code: str, stays: Lookup | None = None) -> DataFrame:
+        """Every screened stay with its patient, its features and its training label."""
+        evidence = self.evidence("person_id", stays=stays)
+        screened = features_per_stay(evidence, stay_owner(), rules=self.rules)
+        return with_labels(screened, read_infusion_codes(self.spark, self.source, code))
+
+    def training_stays(self, code: str) -> DataFrame:
+        """The labelled stays of coded patients, for which only their stays' texts are analysed.
+
+        Stays are kept whole, because a stay belongs to the smallest patient id among its notes.
+        """
+        codes = read_infusion_codes(self.spark, self.source, code)
+        owners = read_table(self.spark, self.source, "note", "person_id", STAY).dropna()
+        of_coded = Lookup.of(codes.select("person_id").distinct()).restrict(owners, "person_id")
+        stays = Lookup.of(of_coded.select(STAY).distinct())
+        return self.labelled_stays(code, stays).where("in_training")
+
+    def decisions(
+        self, code: str, save_as: str | None = None, saved_model: str | None = None
+    ) -> DataFrame:
+        """The labelled stays, scored by the ``saved_model`` or by one that is trained on them."""
+        stays = self.labelled_stays(code)
+        if saved_model:
+            return with_decisions(stays, StayClassifier.load(self.spark, saved_model).probability())
+        stays = checkpointed(stays)
+        model = fit_classifier(stays, list(self.rules))
+        if save_as:
+            model.save(self.spark, save_as)
+        return with_decisions(stays, model.probability())

@@ -8,10 +8,11 @@ from cohortspark.functions.scalars import Moment
 from cohortspark.operators.claims import PATIENT, stack_extracts
 from cohortspark.operators.joins import Lookup
 from cohortspark.operators.quality import ACCEPTED, RECORD_TABLES, count_faults, with_destination
+from cohortspark.operators.rows import quoted, without_clashes
 from cohortspark.scratch import checkpointed, output_folder
 from cohortspark.sources.claim_files import MALFORMED, read_claim_files
 from cohortspark.sources.store import PartTable, publish
-from cohortspark.sources.tables import Source, locate, read_table
+from cohortspark.sources.tables import Source, locate, read_table, read_whole_table
 from cohortspark.study import CUTOFF
 
 
@@ -19,9 +20,11 @@ def note_intake(spark: SparkSession, source: Source, *, output: str | None = Non
     """Store the usable notes by year, and set the others aside with the reason as ``status``.
 
     ``<output>/checked_notes`` gets the folders ``destination=accepted`` and
-    ``destination=quarantine``. They are written in one pass and replaced together.
+    ``destination=quarantine``. They are written in one pass and replaced together. Notes keep
+    all their columns; one named like an added column gets the prefix ``source_``.
     """
-    notes = read_table(spark, source, "note")
+    added = ("stranger", "status", "note_year", "destination")
+    notes = without_clashes(read_whole_table(spark, source, "note"), added, "source_")
     persons = read_table(spark, source, "person", "person_id")
     strangers = Lookup.of(notes.select("person_id").distinct().join(persons, "person_id", "anti"))
     status = (
@@ -31,7 +34,7 @@ def note_intake(spark: SparkSession, source: Source, *, output: str | None = Non
     )
     year = F.coalesce(F.year("note_datetime"), F.year("note_date"))
     checked = strangers.mark(notes, "person_id", "stranger").select(
-        *notes.columns, status.alias("status"), year.alias("note_year")
+        *map(quoted, notes.columns), status.alias("status"), year.alias("note_year")
     )
     path = output_folder(spark, output, "checked_notes")
     stored = publish(with_destination(checked), path, ["destination", "note_year"])

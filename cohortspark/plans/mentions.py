@@ -5,22 +5,29 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.concepts import concept_spans
 from cohortspark.functions.dates import date_status, resolve_date
 from cohortspark.operators.context import (
     DISQUALIFIERS,
     QUALIFIERS,
-    with_candidate_dates,
-    with_nearest_date,
-    with_qualifiers,
-    with_sentence,
+    date_candidates,
+    disqualifiers,
+    nearest_date,
+    qualifiers,
+    sentence,
 )
-from cohortspark.operators.mentions import find_all_matches, find_concepts, find_drugs, find_terms
-from cohortspark.operators.rows import unnest
+from cohortspark.operators.mentions import (
+    explode_mentions,
+    find_concepts,
+    find_drugs,
+    find_terms,
+    mentioning_notes,
+)
+from cohortspark.operators.rows import quoted, spread, unnest, without_clashes
 from cohortspark.scratch import output_folder
-from cohortspark.sources.schemas import SCHEMAS
 from cohortspark.sources.store import publish
-from cohortspark.sources.tables import Source, read_notes
-from cohortspark.sources.vocabulary import Lexicon, read_drugs, read_lexicon
+from cohortspark.sources.tables import Source, open_table, read_notes, read_whole_table
+from cohortspark.sources.vocabulary import read_drugs, read_lexicon
 from cohortspark.study import CONCEPTS, Concept
 
 _SPAN = ("start", "end", "label")
@@ -31,7 +38,7 @@ def match_concepts(
 ) -> DataFrame:
     """Find all matches of the concept patterns, including those that overlap another label's."""
     notes, drugs = read_notes(spark, source), read_drugs(spark, source)
-    matches = find_all_matches(notes, drugs, concepts)
+    matches = explode_mentions(notes, concept_spans(F.col("norm_text"), drugs, concepts))
     return matches.select("note_id", "label", "start", "end", "lexical_variant")
 
 
@@ -47,21 +54,22 @@ def span_context(spark: SparkSession, source: Source) -> DataFrame:
     """Show each mention in its sentence and section, for reading it in context."""
     headings = read_lexicon(spark, source).headings
     notes, drugs = read_notes(spark, source), read_drugs(spark, source)
-    mentions = with_sentence(find_concepts(notes, drugs, headings=headings))
+    mentions = find_concepts(notes, drugs, headings=headings, context=[sentence()])
     return mentions.select("note_id", *_SPAN, "sentence_start", "sentence", "ent_section")
 
 
 def mention_qualifiers(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for each mention whether it is denied, past, hypothetical or about a relative."""
-    mentions = find_concepts(read_notes(spark, source), read_drugs(spark, source))
-    qualified = with_qualifiers(mentions, read_lexicon(spark, source))
+    notes, drugs = read_notes(spark, source), read_drugs(spark, source)
+    qualified = find_concepts(notes, drugs, context=[qualifiers(read_lexicon(spark, source))])
     return qualified.select("note_id", *_SPAN, *QUALIFIERS)
 
 
 def candidate_dates(spark: SparkSession, source: Source) -> DataFrame:
     """List every date that competes for a mention, to explain why one was chosen."""
-    mentions = find_concepts(read_notes(spark, source, "note_date"), read_drugs(spark, source))
-    candidates = unnest(with_candidate_dates(mentions), F.col("candidates")).withColumn(
+    notes, drugs = read_notes(spark, source, "note_date"), read_drugs(spark, source)
+    mentions = find_concepts(notes, drugs, context=[date_candidates()])
+    candidates = unnest(mentions, F.col("candidates")).withColumn(
         "resolved_date", resolve_date(F.col("expression"), F.col("note_date"))
     )
     return candidates.select(
@@ -76,8 +84,8 @@ def candidate_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 def mention_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Link each mention to the nearest date in its sentence, and say how near that is."""
-    mentions = find_concepts(read_notes(spark, source, "note_date"), read_drugs(spark, source))
-    return with_nearest_date(mentions).select(
+    notes, drugs = read_notes(spark, source, "note_date"), read_drugs(spark, source)
+    return find_concepts(notes, drugs, context=[nearest_date()]).select(
         "note_id", *_SPAN, "n_candidates", "date_start", "token_distance", "ent_date", "date_status"
     )
 
@@ -96,8 +104,8 @@ def qualified_mentions(
     owner = ("person_id", "visit_occurrence_id")
     details = ("note_class_source_value", "note_title", "note_datetime", "care_site_id")
     notes = read_notes(spark, source, *owner, *details)
-    mentions = find_concepts(notes, read_drugs(spark, source), concepts)
-    table = with_qualifiers(mentions, read_lexicon(spark, source)).select(
+    context = [sentence(), qualifiers(read_lexicon(spark, source))]
+    table = find_concepts(notes, read_drugs(spark, source), concepts, context=context).select(
         *owner, "note_id", *details, *_SPAN, "lexical_variant", "sentence", *QUALIFIERS
     )
     return publish(table, output_folder(spark, output, "qualified_mentions"))
@@ -124,16 +132,15 @@ def dated_mentions(
         "note_title": "note_title",
         "note_datetime": "note_datetime",
     }
-    lexicon = sections = read_lexicon(spark, source)
-    if headings is not None:
-        sections = Lexicon.of((heading, "heading", name) for heading, name in headings.items())
+    lexicon = read_lexicon(spark, source).with_headings(headings)
     mentions = find_concepts(
         read_notes(spark, source, "note_date", *output_names).withColumnsRenamed(output_names),
         read_drugs(spark, source) if drugs is None else drugs,
         concepts,
-        sections.headings,
+        lexicon.headings,
+        context=[disqualifiers(lexicon), nearest_date()],
     )
-    return with_nearest_date(with_qualifiers(mentions, lexicon, DISQUALIFIERS)).select(
+    return mentions.select(
         "note_id",
         *output_names.values(),
         *_SPAN,
@@ -156,9 +163,38 @@ def notes_with_mentions(
 
     These are the notes worth annotating or reading, and the only ones that screening depends on.
     """
-    notes = read_notes(spark, source, *SCHEMAS["note"])
-    mentions = find_concepts(notes, read_drugs(spark, source), concepts, only=labels)
-    return mentions.where("first_of_note").select(*SCHEMAS["note"])
+    notes = spread(read_whole_table(spark, source, "note"), "note_id")
+    return mentioning_notes(notes, read_drugs(spark, source), concepts, labels)
+
+
+def text_table_mentions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    text_table: str = "note",
+    id_column: str = "note_id",
+    text_column: str = "note_text",
+    concepts: Mapping[str, Concept] = CONCEPTS,
+) -> DataFrame:
+    """Extract mentions with section and qualifiers from any table that has an id and a text.
+
+    The id may have any type. Every column but the text is copied to each mention, with the prefix
+    ``source_`` if a result has its name. A source without a lexicon gets the default one.
+    """
+    table = spread(open_table(spark, source, text_table), quoted(id_column))
+    results = (*_SPAN, "lexical_variant", "ent_section", *QUALIFIERS)
+    others = table.drop(text_column)
+    names = zip(others.columns, without_clashes(others, results, "source_").columns)
+    copied = F.struct(*(F.col(quoted(old)).alias(new) for old, new in names)).alias("copied")
+    lexicon = read_lexicon(spark, source)
+    mentions = find_concepts(
+        table.select(copied, F.col(quoted(text_column)).alias("note_text")),
+        read_drugs(spark, source),
+        concepts,
+        lexicon.headings,
+        context=[qualifiers(lexicon)],
+    )
+    return mentions.select("copied.*", *results)
 
 
 def drug_mentions(spark: SparkSession, source: Source) -> DataFrame:
@@ -171,8 +207,8 @@ def dictionary_mentions(spark: SparkSession, source: Source) -> DataFrame:
     """Extract the lexicon's own concepts, such as side effects, with section and qualifiers."""
     lexicon = read_lexicon(spark, source)
     notes = read_notes(spark, source, "person_id")
-    mentions = find_terms(notes, lexicon.concepts, lexicon.headings)
-    return with_qualifiers(mentions, lexicon, DISQUALIFIERS).select(
+    mentions = find_terms(notes, lexicon.concepts, lexicon.headings, [disqualifiers(lexicon)])
+    return mentions.select(
         "note_id",
         "person_id",
         "label",

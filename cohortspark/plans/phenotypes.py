@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.scalars import Moment
 from cohortspark.models.kmeans import fit_centres, nearest_centre
 from cohortspark.models.profiles import ProfileModel, Scaling, stored_points
+from cohortspark.operators.comparison import association_table
 from cohortspark.operators.followup import with_last_contact
 from cohortspark.operators.joins import Lookup
 from cohortspark.operators.labs import EXTREMES, stay_extremes
@@ -125,6 +126,24 @@ def phenotype_survival(
     )
 
 
+def phenotype_site_association(
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = 4,
+    seed: int = 0,
+    output: str | None = None,
+    saved_model: str | None = None,
+    infusion_code: str = INFUSION_CODE,
+    cutoff: Moment = CUTOFF,
+) -> DataFrame:
+    """Test whether hospitals differ in their profiles, and show which each has more or less of."""
+    recipients = _measured_recipients(spark, source, infusion_code, cutoff)
+    members = _profile_model(recipients, k, seed, output, saved_model).assign(recipients)
+    table = association_table(members, "care_site_id", "cluster", k)
+    return table.withColumnsRenamed({"n_group": "n_site", "n": "n_patients"})
+
+
 def _measured_recipients(
     spark: SparkSession, source: Source, code: str, cutoff: Moment
 ) -> DataFrame:

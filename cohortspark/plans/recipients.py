@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import Moment
-from cohortspark.operators.context import affirmed, with_nearest_date
+from cohortspark.operators.context import disqualifiers, is_affirmed
 from cohortspark.operators.episodes import INTENSIVE_CARE, merge_stays
 from cohortspark.operators.followup import with_last_contact
-from cohortspark.operators.joins import Lookup, join_groups, join_within_days, with_flag
-from cohortspark.operators.mentions import find_concepts, find_terms
+from cohortspark.operators.joins import Lookup, join_groups, with_flag
+from cohortspark.operators.mentions import find_terms
 from cohortspark.operators.recipients import (
     PATHWAY_STEPS,
     date_votes,
@@ -24,11 +24,16 @@ from cohortspark.operators.recipients import (
 )
 from cohortspark.operators.rows import with_total_row
 from cohortspark.operators.survival import kaplan_meier, overall_survival_table
-from cohortspark.plans.inputs import read_contact_tables, read_infusion_codes, read_recipients
+from cohortspark.plans.inputs import (
+    read_contact_tables,
+    read_dated_evidence,
+    read_infusion_codes,
+    read_recipients,
+)
 from cohortspark.scratch import output_folder
 from cohortspark.sources.store import publish_as_table
 from cohortspark.sources.tables import Source, read_notes, read_table
-from cohortspark.sources.vocabulary import read_drugs, read_lexicon
+from cohortspark.sources.vocabulary import read_lexicon
 from cohortspark.study import CUTOFF, INFUSION_CODE
 
 SITE = "care_site_id"
@@ -76,7 +81,7 @@ def infusion_dates_from_text(
     """Date each patient's infusion by a vote of their notes, and compare with the coded date."""
     notes = read_notes(spark, source, "person_id", "note_date")
     from_text = (
-        date_votes(_dated_evidence(spark, source, notes, "injection"), "person_id")
+        date_votes(read_dated_evidence(spark, source, notes, "injection"), "person_id")
         .groupBy("person_id")
         .agg(
             most_voted_date().alias("text_date"),
@@ -121,10 +126,9 @@ def site_practice_comparison(
     visits = read_table(
         spark, source, "visit", "person_id", "visit_source_value", "visit_start_datetime"
     )
-    intensive_care = join_within_days(
+    intensive_care = recipients.within_days(
         visits.where(F.col("visit_source_value") == INTENSIVE_CARE),
         "visit_start_datetime",
-        recipients.join_side,
         "infusion_datetime",
         0,
         within_days,
@@ -182,16 +186,16 @@ def side_effects_by_site(
     """Compare hospitals by how often notes affirm each lexicon concept soon after the infusion."""
     lexicon = read_lexicon(spark, source)
     recipients = Lookup.of(read_recipients(spark, source, infusion_code, cutoff))
-    notes = join_within_days(
+    notes = recipients.within_days(
         read_notes(spark, source, "person_id", "note_datetime"),
         "note_datetime",
-        recipients.join_side,
         "infusion_datetime",
         0,
         within_days,
     )
     affected = (
-        affirmed(find_terms(notes, lexicon.concepts), lexicon)
+        find_terms(notes, lexicon.concepts, context=[disqualifiers(lexicon)])
+        .where(is_affirmed())
         .groupBy(SITE, "label", "person_id")
         .agg(F.min("days_after").alias("days"))
         .groupBy(SITE, "label")
@@ -230,13 +234,6 @@ def _cohort(spark: SparkSession, source: Source, code: str, cutoff: Moment) -> D
     return with_demographics(recipients, read_table(spark, source, "person"))
 
 
-def _dated_evidence(
-    spark: SparkSession, source: Source, notes: DataFrame, *labels: str
-) -> DataFrame:
-    mentions = find_concepts(notes, read_drugs(spark, source), only=labels)
-    return with_nearest_date(affirmed(mentions, read_lexicon(spark, source)))
-
-
 def _pathways(spark: SparkSession, source: Source, recipients: Lookup) -> DataFrame:
     notes = recipients.restrict(read_notes(spark, source, "person_id", "note_date"), "person_id")
-    return with_pathway(recipients.rows, _dated_evidence(spark, source, notes, *PATHWAY_STEPS))
+    return with_pathway(recipients.rows, read_dated_evidence(spark, source, notes, *PATHWAY_STEPS))

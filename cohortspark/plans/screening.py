@@ -5,67 +5,77 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.concepts import concept_mentions, product_spans
 from cohortspark.functions.scalars import is_true
-from cohortspark.operators.context import (
-    DISQUALIFIERS,
-    affirmed,
-    is_affirmed,
-    with_date_flag,
-    with_nearest_date,
-    with_qualifiers,
-)
+from cohortspark.operators.context import date_flag, disqualifiers, is_affirmed, nearest_date
 from cohortspark.operators.features import (
     FEATURES,
     NOTE_ATTRIBUTES,
-    evidence_from_mentions,
+    feature_rules,
     features_per_note,
     features_per_stay,
     per_stay,
     stay_owner,
-    study_rules,
     with_feature_bits,
     with_labels,
 )
 from cohortspark.operators.joins import join_groups, with_flag
-from cohortspark.operators.mentions import explode_mentions, find_all_matches, find_concepts
-from cohortspark.operators.rows import nulls_last, report_lines
+from cohortspark.operators.mentions import (
+    explode_mentions,
+    find_all_matches,
+    find_concepts,
+    mentioning_notes,
+)
+from cohortspark.operators.rows import nulls_last, quoted, report_lines
 from cohortspark.operators.scores import agreement_table
-from cohortspark.plans.inputs import read_evidence, read_infusion_codes, read_labelled_stays
+from cohortspark.plans.inputs import STAY, Screening, read_dated_evidence, read_infusion_codes
 from cohortspark.scratch import checkpointed
-from cohortspark.sources.store import read_published
 from cohortspark.sources.tables import Source, read_notes, read_table
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
-from cohortspark.study import INFUSION_CODE
-
-STAY = "visit_occurrence_id"
+from cohortspark.study import CONCEPTS, INFUSION_CODE, Concepts, Features
 
 # Ever stricter textual evidence that a patient was treated.
 FUNNEL_STAGES = ("has_note", "names_product", "injection", "affirmed", "dated")
 
 
 def note_features(
-    spark: SparkSession, source: Source, *, saved_mentions: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
 ) -> DataFrame:
     """Give each note with a mention its 18 features, to trace which document set a stay's."""
-    return features_per_note(_evidence(spark, source, saved_mentions))
+    screening = Screening(spark, source, concepts, features, saved_mentions)
+    return features_per_note(screening.evidence(), rules=screening.rules)
 
 
 def stay_screening_matrix(
-    spark: SparkSession, source: Source, *, saved_mentions: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
 ) -> DataFrame:
     """Turn raw notes into the 18 yes-or-no features of each hospital stay with a mention.
 
     ``saved_mentions`` is the folder of a published ``dated_mentions`` table. With it, no text is
     read again.
     """
-    return features_per_stay(_evidence(spark, source, saved_mentions))
+    screening = Screening(spark, source, concepts, features, saved_mentions)
+    return features_per_stay(screening.evidence(), rules=screening.rules)
 
 
 def procedure_labels(
-    spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
+    spark: SparkSession,
+    source: Source,
+    *,
+    concepts: Concepts = CONCEPTS,
+    infusion_code: str = INFUSION_CODE,
 ) -> DataFrame:
     """Label the screened stays of patients who have the therapy's code: the training set."""
     notes = read_notes(spark, source, STAY, "person_id")
-    stays = per_stay(find_concepts(notes, read_drugs(spark, source)), stay_owner())
+    stays = per_stay(mentioning_notes(notes, read_drugs(spark, source), concepts), stay_owner())
     return with_labels(stays, read_infusion_codes(spark, source, infusion_code))
 
 
@@ -78,8 +88,9 @@ def screening_funnel(
         F.slice(product_spans(norm_text, drugs), 1, 1),
         concept_mentions(norm_text, drugs, only=["injection"]),
     )
-    evidence = explode_mentions(read_notes(spark, source, "person_id", "note_date"), spans)
-    qualified = with_qualifiers(evidence, read_lexicon(spark, source), DISQUALIFIERS)
+    notes = read_notes(spark, source, "person_id", "note_date")
+    context = [disqualifiers(read_lexicon(spark, source)), nearest_date()]
+    evidence = explode_mentions(notes, spans, context=context)
     stage = (
         F.when(F.col("label") != "injection", 2)
         .when(~is_affirmed(), 3)
@@ -89,7 +100,7 @@ def screening_funnel(
     patients = (
         read_table(spark, source, "note", "person_id")
         .withColumn("stage", F.lit(1))
-        .unionByName(with_nearest_date(qualified).select("person_id", stage.alias("stage")))
+        .unionByName(evidence.select("person_id", stage.alias("stage")))
         .groupBy("person_id")
         .agg(F.max("stage").alias("reached"))
     )
@@ -110,7 +121,13 @@ def screening_funnel(
 
 
 def feature_label_association(
-    spark: SparkSession, source: Source, *, infusion_code: str = INFUSION_CODE
+    spark: SparkSession,
+    source: Source,
+    *,
+    concepts: Concepts = CONCEPTS,
+    features: Features | None = None,
+    saved_mentions: str | None = None,
+    infusion_code: str = INFUSION_CODE,
 ) -> DataFrame:
     """Measure how well each feature alone picks the infusion stays among coded patients' stays."""
     label = F.col("label")
@@ -118,16 +135,17 @@ def feature_label_association(
     def counts(feature: str) -> Column:
         return F.struct(
             F.lit(feature).alias("feature"),
-            F.count_if(F.col(feature) & label).alias("tp"),
-            F.count_if(F.col(feature) & ~label).alias("fp"),
+            F.count_if(F.col(quoted(feature)) & label).alias("tp"),
+            F.count_if(F.col(quoted(feature)) & ~label).alias("fp"),
             F.count_if(label).alias("positives"),
             F.count_if(~label).alias("negatives"),
         )
 
     tp, fp = F.col("tp"), F.col("fp")
     fn, tn = F.col("positives") - tp, F.col("negatives") - fp
-    training = read_labelled_stays(spark, source, infusion_code).where("in_training")
-    return report_lines(training, [counts(feature) for feature in FEATURES]).select(
+    screening = Screening(spark, source, concepts, features, saved_mentions)
+    training = screening.training_stays(infusion_code)
+    return report_lines(training, [counts(feature) for feature in screening.rules]).select(
         "feature",
         tp,
         fp,
@@ -147,10 +165,11 @@ def screening_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """
     lexicon = read_lexicon(spark, source)
     notes, drugs = read_notes(spark, source, *NOTE_ATTRIBUTES), read_drugs(spark, source)
-    matches = with_date_flag(find_all_matches(notes, drugs, headings=lexicon.headings))
+    context = [date_flag(), disqualifiers(lexicon)]
+    matches = find_all_matches(notes, drugs, headings=lexicon.headings, context=context)
     variants = {"keep_overlaps": F.lit(True), "affirmed_only": F.col("survives") & is_affirmed()}
     stays = per_stay(
-        with_feature_bits(with_qualifiers(matches, lexicon, DISQUALIFIERS), study_rules()),
+        with_feature_bits(matches, feature_rules()),
         *[
             F.bit_or(F.when(counted, F.col("bits")).otherwise(0)).alias(name)
             for name, counted in {"standard": F.col("survives"), **variants}.items()
@@ -181,8 +200,7 @@ def text_code_agreement(
 ) -> DataFrame:
     """Compare, per hospital, the stays whose notes report an infusion with those coded for one."""
     notes = read_notes(spark, source, STAY, "note_date")
-    mentions = find_concepts(notes, read_drugs(spark, source), only=["injection"])
-    injections = with_nearest_date(affirmed(mentions, read_lexicon(spark, source)))
+    injections = read_dated_evidence(spark, source, notes, "injection")
     # A set of dates is bounded by the calendar, however many notes a stay has.
     reported = per_stay(injections, F.collect_set("ent_date").alias("reported"))
     first, last = F.to_date("visit_start_datetime"), F.to_date("visit_end_datetime")
@@ -203,11 +221,10 @@ def uncoded_recipient_candidates(
     """List patients whose notes describe the infusion day but who have no code, for review."""
     lexicon = read_lexicon(spark, source)
     notes = read_notes(spark, source, "person_id", STAY, "note_date", "note_datetime")
-    drugs = read_drugs(spark, source)
-    injections = find_concepts(notes, drugs, headings=lexicon.headings, only=["injection"])
-    evidence = affirmed(injections.where(F.col("ent_section") == section), lexicon)
+    drugs, context = read_drugs(spark, source), [disqualifiers(lexicon), nearest_date()]
     patients = (
-        with_nearest_date(evidence)
+        find_concepts(notes, drugs, headings=lexicon.headings, only=["injection"], context=context)
+        .where((F.col("ent_section") == section) & is_affirmed())
         .groupBy("person_id", STAY, "note_id", "note_datetime")
         .agg(F.min("ent_date").alias("ent_date"))
         .groupBy("person_id")
@@ -253,10 +270,3 @@ def chart_review_sample(
     return join_groups(drawn.where(F.col("draw") <= per_stratum), sizes, strata).select(
         *strata, "draw", STAY, "stratum_size", weight.alias("weight")
     )
-
-
-def _evidence(spark: SparkSession, source: Source, saved_mentions: str | None) -> DataFrame:
-    if saved_mentions is None:
-        return read_evidence(spark, source)
-    notes = read_table(spark, source, "note", "note_id", *NOTE_ATTRIBUTES)
-    return evidence_from_mentions(read_published(spark, saved_mentions), notes)

@@ -2,21 +2,25 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.arrays import count_leading
 from cohortspark.functions.concepts import rule_extractor
-from cohortspark.functions.spans import overlap
 from cohortspark.functions.text import text_between
+from cohortspark.models.stay_classifier import per_patient
 from cohortspark.models.tagger import SpanTagger
 from cohortspark.models.tagger_training import train_tagger
+from cohortspark.operators.joins import with_flag
 from cohortspark.operators.scores import exact_span_scores
 from cohortspark.plans.corpus import TOKEN_BUDGET, training_fragments
+from cohortspark.plans.inputs import Screening, read_infusion_codes
 from cohortspark.scratch import checkpointed, output_folder
 from cohortspark.sources.standoff import read_corpus
 from cohortspark.sources.store import publish
-from cohortspark.sources.tables import Source, read_notes
+from cohortspark.sources.tables import Source, read_notes, read_table
 from cohortspark.sources.vocabulary import read_drugs
+from cohortspark.study import INFUSION_CODE, Features
 
 logger = logging.getLogger(__name__)
 
@@ -45,19 +49,17 @@ def span_model_training(
     """
     path = output_folder(spark, output, "span_model")
     validation = checkpointed(read_corpus(spark, source, validation_corpus))
-
-    def predictions(model: SpanTagger) -> DataFrame:
-        return validation.withColumn("predicted", model.extractor(spark)(F.col("text")))
-
     fragments = training_fragments(spark, source, corpus=training_corpus)
     models = train_tagger(fragments, epochs, token_budget, learning_rate, seed)
     for epoch, model in enumerate(models, 1):
         if epoch % evaluate_every == 0 or epoch == epochs:
-            overall = exact_span_scores(predictions(model)).where(F.isnull("label"))
+            predicted = model.extractor(spark)(F.col("text")).alias("predicted")
+            predictions = checkpointed(validation.select("doc_id", "spans", predicted))
+            overall = exact_span_scores(predictions).where(F.isnull("label"))
             scores = overall.select("precision", "recall", "f1").first().asDict()
             logger.info("Epoch %d of %d: %s", epoch, epochs, scores)
             model.save(spark, path, epoch=epoch, **scores)
-    return predictions(SpanTagger.load(spark, path)).select(
+    return predictions.select(
         "doc_id",
         F.size("spans").cast("bigint").alias("n_gold"),
         "predicted",
@@ -77,21 +79,10 @@ def span_model_note_mentions(
     Without a ``saved_model`` one is trained with the default settings and saved first. The
     predicted spans are published as the mention table ``<output>/model_mentions``.
     """
-    if saved_model is None:
-        saved_model = output_folder(spark, output, "span_model")
-        fragments = training_fragments(spark, source)
-        *_, model = train_tagger(fragments, EPOCHS, TOKEN_BUDGET, LEARNING_RATE, SEED)
-        model.save(spark, saved_model)
-
     text = F.col("note_text")
-    by_model = SpanTagger.load(spark, saved_model).extractor(spark)
+    by_model = _tagger(spark, source, saved_model, output).extractor(spark)
     by_rules = rule_extractor(read_drugs(spark, source))
-    confirmed = F.filter(
-        "ruled",
-        lambda ruled: F.exists(
-            "predicted", lambda span: overlap(span, ruled) & (span["label"] == ruled["label"])
-        ),
-    )
+    confirmed = F.filter("ruled", _is_predicted)
     wordings = F.transform("predicted", lambda span: text_between(text, span["start"], span["end"]))
     notes = checkpointed(
         read_notes(spark, source, "person_id")
@@ -110,3 +101,53 @@ def span_model_note_mentions(
     ).select("note_id", "person_id", "predicted.*", "lexical_variant")
     publish(mentions, output_folder(spark, output, "model_mentions"))
     return notes.drop("lexical_variant")
+
+
+def span_model_screening(
+    spark: SparkSession,
+    source: Source,
+    *,
+    saved_model: str | None = None,
+    output: str | None = None,
+    features: Features | None = None,
+    infusion_code: str = INFUSION_CODE,
+) -> DataFrame:
+    """Find the recipients with the span model in place of the rules: one row per patient in notes.
+
+    Without a ``saved_model`` a span model is trained and saved first. Publishes
+    ``span_model_stay_decisions`` and ``span_model_screening`` under ``output``.
+    """
+    extractor = _tagger(spark, source, saved_model, output).extractor(spark)
+    screening = Screening(spark, source, features=features, extractor=extractor)
+    path = output_folder(spark, output, "span_model_stay_decisions")
+    screened = per_patient(publish(screening.decisions(infusion_code), path))
+    everyone = read_table(spark, source, "note", "person_id").distinct()
+    patients = (
+        with_flag(everyone, read_infusion_codes(spark, source, infusion_code), "person_id", "coded")
+        .join(screened.drop("coded", "n_recipient_stays"), "person_id", "left")
+        .fillna({"n_stays": 0, "max_probability": 0.0, "recipient": False})
+        .withColumn("recipient_stays", F.coalesce("recipient_stays", F.array()))
+    )
+    stored = publish(patients, output_folder(spark, output, "span_model_screening"))
+    logger.info("Screening found %d recipients", stored.where("recipient").count())
+    return stored
+
+
+def _tagger(
+    spark: SparkSession, source: Source, saved_model: str | None, output: str | None
+) -> SpanTagger:
+    if saved_model:
+        return SpanTagger.load(spark, saved_model)
+    fragments = training_fragments(spark, source)
+    *_, model = train_tagger(fragments, EPOCHS, TOKEN_BUDGET, LEARNING_RATE, SEED)
+    model.save(spark, output_folder(spark, output, "span_model"))
+    return model
+
+
+def _is_predicted(span: Column) -> Column:
+    """Whether a span of the same label overlaps it among ``predicted``, which are in order."""
+    predicted = F.col("predicted")
+    n_before = count_leading(predicted, lambda other: other["end"] <= span["start"])
+    n_begun = count_leading(predicted, lambda other: other["start"] < span["end"])
+    touching = F.slice(predicted, n_before + 1, n_begun - n_before)
+    return F.array_contains(touching["label"], span["label"])

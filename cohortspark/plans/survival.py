@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.models.cox import fit_cox
-from cohortspark.operators.comparison import bootstrap_ranking, list_strata, logrank_tests
+from cohortspark.operators.comparison import (
+    SMALLEST_P_VALUE,
+    bootstrap_ranking,
+    list_strata,
+    logrank_tests,
+)
 from cohortspark.operators.joins import salted_left_join
 from cohortspark.operators.rows import literal_rows
 from cohortspark.operators.scores import agreement_table
@@ -30,9 +35,6 @@ SITE = "lib_hop"
 # Age enters the hazard model as decades older than someone born in this year.
 BASELINE_BIRTH_YEAR = 1960
 
-# Smaller p-values are reported as 0.
-SMALLEST_P_VALUE = 1e-12
-
 Sites = Sequence[str] | None
 
 

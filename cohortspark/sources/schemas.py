@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from cohortspark.operators.rows import quoted
+
 SCHEMAS = {
     "person": {
         "person_id": "bigint",
@@ -97,6 +99,7 @@ _CONVERTIBLE = {
     "int": {"smallint", "tinyint"},
     "double": {"float", "int", "smallint", "tinyint"},
     "timestamp_ntz": {"timestamp"},
+    "string": {"date", "timestamp_ntz", "timestamp"},
 }
 
 
@@ -110,14 +113,18 @@ def schema_ddl(table: str, columns: Iterable[str] | None = None) -> str:
     return ", ".join(f"{name} {declared[name]}" for name in columns or declared)
 
 
-def conform(frame: DataFrame, table: str, columns: Iterable[str] | None = None) -> DataFrame:
+def conform(
+    frame: DataFrame, table: str, columns: Iterable[str] | None = None, keep_others: bool = False
+) -> DataFrame:
     """Select the declared ``columns`` of ``table`` (all by default) with their declared types.
 
-    Names are compared in any case. Every mismatch is listed in one :class:`SchemaError`.
+    Names are compared in any case. Every mismatch is listed in one :class:`SchemaError`. With
+    ``keep_others``, the frame's remaining columns follow unchanged.
     """
+    columns = list(columns or SCHEMAS[table])
     stored = {name.lower(): data_type for name, data_type in frame.dtypes}
     selected, problems = [], []
-    for name in columns or SCHEMAS[table]:
+    for name in columns:
         wanted = SCHEMAS[table][name]
         if name not in stored:
             problems.append(f"column {name} is missing")
@@ -126,4 +133,5 @@ def conform(frame: DataFrame, table: str, columns: Iterable[str] | None = None)
         selected.append(f"CAST({name} AS {wanted}) AS {name}")
     if problems:
         raise SchemaError(f"Table {table} is unusable: {'; '.join(problems)}")
-    return frame.selectExpr(*selected)
+    others = [quoted(name) for name in frame.columns if keep_others and name.lower() not in columns]
+    return frame.selectExpr(*selected, *others)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.operators.rows import spread
+from cohortspark.sources.files import find_files
 from cohortspark.sources.schemas import conform
 
 # Where the tables are: a folder that holds ``<table>.parquet``, or a mapping from table name to
@@ -25,6 +26,13 @@ def locate(source: Source, table: str) -> str:
     return f"{locations['folder'].rstrip('/')}/{table}.parquet"
 
 
+def has_table(spark: SparkSession, source: Source, table: str) -> bool:
+    """Whether the source names a location for the table, or its folder holds it."""
+    if isinstance(source, Mapping) and (table in source or "folder" not in source):
+        return table in source
+    return bool(find_files(spark, locate(source, table)))
+
+
 def open_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A table as it is stored, unchecked."""
     location = locate(source, table)
@@ -38,6 +46,11 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
     return conform(open_table(spark, source, table), table, columns)
 
 
+def read_whole_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """Read a table's declared columns, checked, and after them all its others as they are."""
+    return conform(open_table(spark, source, table), table, keep_others=True)
+
+
 def read_notes(spark: SparkSession, source: Source, *attributes: str) -> DataFrame:
     """Read each note's id, text and ``attributes``, spread over all cores for text analysis."""
     columns = dict.fromkeys(["note_id", "note_text", *attributes])

@@ -1,5 +1,6 @@
 """The hand-kept drug list and lexicon, loaded as normalised terms for the text rules."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -7,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortspark.functions.text import normalize_term
-from cohortspark.sources.tables import Source, read_table
+from cohortspark.sources.default_lexicon import DEFAULT_TERMS
+from cohortspark.sources.tables import Source, has_table, read_table
+
+logger = logging.getLogger(__name__)
 
 # Terms are compiled into patterns that travel with every task, so their number is checked.
 MAX_TERMS = 100_000
@@ -31,6 +35,20 @@ class Lexicon:
             entries[kind, label].add(normalize_term(term))
         return cls({key: frozenset(terms - {""}) for key, terms in entries.items()})
 
+    @classmethod
+    def default(cls) -> "Lexicon":
+        """The French cues and headings that ship with the library."""
+        listed = DEFAULT_TERMS.items()
+        return cls.of((term, *key) for key, terms in listed for term in terms.split(","))
+
+    def with_headings(self, headings: Mapping[str, str] | None) -> "Lexicon":
+        """The lexicon with these headings (heading -> section), if any, in place of its own."""
+        if headings is None:
+            return self
+        given = Lexicon.of((heading, "heading", name) for heading, name in headings.items())
+        others = {key: terms for key, terms in self.entries.items() if key[0] != "heading"}
+        return Lexicon(others | given.entries)
+
     def by_label(self, kind: str) -> dict[str, frozenset[str]]:
         """The terms of one kind, by label."""
         return {key[1]: self.entries[key] for key in sorted(self.entries) if key[0] == kind}
@@ -73,7 +91,10 @@ def read_drugs(spark: SparkSession, source: Source) -> list[str]:
 
 
 def read_lexicon(spark: SparkSession, source: Source) -> Lexicon:
-    """The terms in the source's ``lexicon`` table."""
+    """The terms in the source's ``lexicon`` table, or the default ones if it has none."""
+    if not has_table(spark, source, "lexicon"):
+        logger.warning("There is no lexicon table, so the default cues and headings are used")
+        return Lexicon.default()
     return lexicon_terms(read_table(spark, source, "lexicon"))
 
 

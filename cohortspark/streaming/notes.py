@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.concepts import concept_mentions
-from cohortspark.operators.context import QUALIFIERS, affirmed, with_qualifiers
+from cohortspark.operators.context import QUALIFIERS, disqualifiers, is_affirmed, qualifiers
 from cohortspark.operators.features import NOTE_ATTRIBUTES, evidence_from_notes, features_per_stay
 from cohortspark.operators.joins import join_within_days
 from cohortspark.operators.mentions import find_concepts, with_norm_text
@@ -23,8 +23,9 @@ class LiveMentions(AppendedTable):
 
     def rows(self) -> DataFrame:
         attributes = ("person_id", "visit_occurrence_id", "note_datetime", "insert_datetime")
-        mentions = find_concepts(self.note_feed(*attributes), read_drugs(self.spark, self.source))
-        return with_qualifiers(mentions, read_lexicon(self.spark, self.source)).select(
+        notes, drugs = self.note_feed(*attributes), read_drugs(self.spark, self.source)
+        context = [qualifiers(read_lexicon(self.spark, self.source))]
+        return find_concepts(notes, drugs, context=context).select(
             "note_id", *attributes, "start", "end", "label", "lexical_variant", *QUALIFIERS
         )
 
@@ -89,9 +90,10 @@ class LiveCodeConfirmation(AppendedTable):
 
     def rows(self) -> DataFrame:
         notes = self.note_feed("person_id", "note_datetime").where(F.isnotnull("note_datetime"))
-        injections = find_concepts(notes, read_drugs(self.spark, self.source), only=["injection"])
+        drugs, lexicon = read_drugs(self.spark, self.source), read_lexicon(self.spark, self.source)
         confirming = (
-            affirmed(injections, read_lexicon(self.spark, self.source))
+            find_concepts(notes, drugs, only=["injection"], context=[disqualifiers(lexicon)])
+            .where(is_affirmed())
             .select("note_id", "person_id", "note_datetime")
             .dropDuplicates()
         )

@@ -1,5 +1,6 @@
 """The definitions of the CAR-T cell study. Jobs take them as overridable defaults."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,8 +17,9 @@ DAYS_PER_YEAR = 365.25
 class Concept:
     """How a concept is written in normalised text.
 
-    ``trigger`` is a regular expression. With ``product_within_lines`` set, a trigger counts only
-    if a product follows on that many lines, its own included, and the match runs to the last one.
+    ``trigger`` is a regular expression, in which ``{product}`` stands for any product. With
+    ``product_within_lines`` set, a trigger counts only if a product follows on that many lines,
+    its own included, and the match runs to the last one.
     """
 
     trigger: str
@@ -30,6 +32,7 @@ class Concept:
 
 # The generic spellings of the therapy. A product is one of these or a name from the drug list.
 THERAPY_SPELLING = r"car[-\s]?t[-\s]?[c\s]"
+PRODUCT = "{product}"
 
 # The seven concepts that screening looks for, by label.
 CONCEPTS = {
@@ -48,28 +51,61 @@ CONCEPTS = {
     ),
 }
 
-# Screening features set by a note's title: feature -> regular expression.
-TITLE_FEATURES = {
-    "hospit_title": "(?i)hospit",
-    "hemato_title": "(?i)hemato",
-    "crh_title": "(?i)crh",
-}
 
-# Screening features set by a note's class: feature -> classes of discharge summaries.
-CLASS_FEATURES = {"crh_class": ("CRH-HOSPI", "CRH-HEMATO", "CRH-S", "CRH-J")}
-
-# Screening features set by where a concept is written: feature -> (label, section).
-SECTION_FEATURES = {
-    "hospit_in_motif": ("hospitalisation", "motif"),
-    "hospit_in_intro": ("hospitalisation", "introduction"),
-    "hospit_in_ccl": ("hospitalisation", "conclusion"),
-    "inject_in_j0": ("injection", "J0 CART"),
-    "inject_in_evol": ("injection", "evolution"),
-    "cancer_in_hist": ("cancer", "histoire de la maladie"),
+@dataclass(frozen=True)
+class Feature:
+    """A yes-or-no feature of a stay: one of its mentions meets all the conditions given.
+
+    They concern the mention's ``label`` and ``section``, whether its sentence has a date, a
+    regular expression in its note's ``title`` as written, and its note's exact class.
+    """
+
+    label: str | None = None
+    section: str | None = None
+    dated: bool = False
+    title: str | None = None
+    classes: Collection[str] | None = None
+
+
+Concepts = Mapping[str, Concept]
+Features = Mapping[str, Feature]
+
+# The screening features that depend on where and how a concept is written.
+CONTEXT_FEATURES = {
+    "hospit_title": Feature(title="(?i)hospit"),
+    "hemato_title": Feature(title="(?i)hemato"),
+    "crh_title": Feature(title="(?i)crh"),
+    "crh_class": Feature(classes=("CRH-HOSPI", "CRH-HEMATO", "CRH-S", "CRH-J")),
+    "hospit_in_motif": Feature("hospitalisation", "motif"),
+    "hospit_in_intro": Feature("hospitalisation", "introduction"),
+    "hospit_in_ccl": Feature("hospitalisation", "conclusion"),
+    "inject_in_j0": Feature("injection", "J0 CART"),
+    "inject_in_evol": Feature("injection", "evolution"),
+    "cancer_in_hist": Feature("cancer", "histoire de la maladie"),
+    "injection_date": Feature("injection", dated=True),
 }
 
-# Screening features set by a date in the sentence of a concept: feature -> label.
-DATE_FEATURES = {"injection_date": "injection"}
+
+def default_features(concepts: Concepts = CONCEPTS) -> Features:
+    """One feature for each concept, followed by the study's :data:`CONTEXT_FEATURES`."""
+    return {label: Feature(label) for label in sorted(concepts)} | CONTEXT_FEATURES
+
+
+# A second study on the same notes: the stays in which a patient's cells were collected.
+COLLECTION_CODE = "ZCTF210"
+COLLECTION_CONCEPTS = {
+    "collection": Concept("apherese|recueil de lymphocytes"),
+    "product": Concept(PRODUCT),
+}
+COLLECTION_FEATURES = {
+    "collection": Feature("collection"),
+    "product": Feature("product"),
+    "in_motif": Feature("collection", "motif"),
+    "in_evolution": Feature("collection", "evolution"),
+    "dated": Feature("collection", dated=True),
+    "day_title": Feature(title="(?i)hdj|jour"),
+    "day_class": Feature(classes=("CRH-J", "CR-HDJ")),
+}
 
 # ICD-10 codes, without dot, of the cancers that the therapy treats.
 CANCER_CODES = {

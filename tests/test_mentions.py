@@ -1,27 +1,27 @@
 """Hand-worked cases for mention extraction and screening. All notes are made up for the test."""
 
 import re
+import time
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.models.external import external_extractor
-from cohortspark.operators.context import with_nearest_date, with_qualifiers
+from cohortspark.operators.context import nearest_date, qualifiers, sentence
 from cohortspark.operators.features import (
     FEATURES,
     evidence_from_notes,
+    feature_rules,
     features_per_note,
-    label_with_date,
-    title_matches,
 )
 from cohortspark.operators.mentions import explode_mentions
 from cohortspark.plans.mentions import dated_mentions, drug_mentions, qualified_mentions
 from cohortspark.plans.screening import stay_screening_matrix
 from cohortspark.sources import vocabulary
-from cohortspark.sources.store import publish, read_published
+from cohortspark.sources.store import publish
 from cohortspark.sources.tables import read_table
-from cohortspark.study import Concept
+from cohortspark.study import Concept, Feature
 from tests.support import records, rows_of, write_tables
 
 VOCABULARY = {
@@ -97,8 +97,8 @@ def test_spans_of_an_external_model_get_their_context(spark, tmp_path):
 
     source = source_with(tmp_path, "🩺 Vu. Pas de fièvre hier.", None)
     spans = external_extractor(lambda: model)(F.col("note_text"))
-    mentions = explode_mentions(read_table(spark, source, "note"), spans)
-    found = with_nearest_date(with_qualifiers(mentions, vocabulary.read_lexicon(spark, source)))
+    context = [sentence(), qualifiers(vocabulary.read_lexicon(spark, source)), nearest_date()]
+    found = explode_mentions(read_table(spark, source, "note"), spans, context=context)
     assert rows_of(found, "lexical_variant", "sentence", "negation", "ent_date") == [
         ("fièvre", "Pas de fièvre hier.", True, date(2021, 6, 9))
     ]
@@ -125,6 +125,16 @@ def test_a_note_with_very_many_mentions_keeps_them_all(spark, tmp_path):
     ]
 
 
+def test_one_huge_sentence_full_of_mentions_and_dates_takes_seconds(spark, tmp_path):
+    days = [date.fromordinal(730_000 + number) for number in range(5000)]
+    items = [f"lymphome {day:%d/%m/%Y} revu, " for day in days]
+    source = source_with(tmp_path, "".join(["Pas de ", *items[:3000], "mais ", *items[3000:]]))
+    started = time.monotonic()
+    found = rows_of(dated_mentions(spark, source), "ent_date", "negation")
+    assert found == [(day, number < 3000) for number, day in enumerate(days)]
+    assert time.monotonic() - started < 60
+
+
 def test_a_mention_that_starts_with_a_line_feed_belongs_to_the_next_line(spark, tmp_path):
     source = source_with(tmp_path, "HDM \n\nLAL : suivie", " LAL \n")
     found = dated_mentions(spark, source, headings={"HDM": "history", "LAL": "leukaemia"})
@@ -138,7 +148,7 @@ def test_a_rerun_replaces_the_export(spark, tmp_path):
     output = str(tmp_path / "output")
     qualified_mentions(spark, source_with(tmp_path / "a", "Lymphome et bridge"), output=output)
     qualified_mentions(spark, source_with(tmp_path / "b", "Vu. Un myélome. Fin"), output=output)
-    stored = read_published(spark, f"{output}/qualified_mentions")
+    stored = spark.read.parquet(f"{output}/qualified_mentions")
     assert rows_of(stored, "lexical_variant", "sentence") == [("myélome", "Un myélome.")]
 
 
@@ -179,6 +189,8 @@ def test_a_stored_mention_table_gives_the_same_features(spark, rough, tmp_path):
 
 def test_features_can_follow_other_rules(spark, tmp_path):
     notes = read_table(spark, source_with(tmp_path, "Bridge hier", "Bridge. Myélome hier"), "note")
-    rules = {"dated bridge": label_with_date("bridge"), "letter": title_matches("Lettre")}
+    rules = feature_rules(
+        {"dated bridge": Feature("bridge", dated=True), "letter": Feature(title="Lettre")}
+    )
     features = features_per_note(evidence_from_notes(notes, [], {}), rules)
     assert rows_of(features, "note_id", *rules) == [(0, True, False), (1, False, False)]

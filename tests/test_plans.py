@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortspark.operators.context import with_nearest_date, with_qualifiers
+from cohortspark.operators import joins
+from cohortspark.operators.context import nearest_date, qualifiers
 from cohortspark.operators.mentions import find_concepts
 from cohortspark.operators.recipients import first_infusions, with_stay_details
 from cohortspark.plans import claims, followup, mention_reports, recipients, screening
@@ -25,8 +27,8 @@ def plan_of(spark, capsys):
 
 def test_mention_extraction_needs_no_shuffle_and_no_python(spark, small, plan_of):
     notes, lexicon = read_table(spark, small, "note"), read_lexicon(spark, small)
-    mentions = find_concepts(notes, read_drugs(spark, small), headings=lexicon.headings)
-    described = with_nearest_date(with_qualifiers(mentions, lexicon))
+    drugs, context = read_drugs(spark, small), [qualifiers(lexicon), nearest_date()]
+    described = find_concepts(notes, drugs, headings=lexicon.headings, context=context)
     plan = plan_of(described.where("NOT negation AND ent_date IS NOT NULL AND ent_section = 'a'"))
     assert not re.search("Exchange|Python|Arrow", plan)
 
@@ -86,3 +88,17 @@ def test_a_stay_that_many_recipients_share_is_split_at_run_time(spark, plan_of,
         sites = with_stay_details(first_infusions(codes), stays).groupBy("care_site_id").max()
         sites.collect()
     assert "skew=true" in plan_of(sites)
+
+
+def test_one_persons_events_of_one_day_are_spread_beyond_the_broadcast_limit(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
+    day = "TIMESTAMP_NTZ '2020-01-01'"
+    numbers = spark.range(30_000)
+    events = numbers.selectExpr("id", "if(id % 3 = 0, 0, id) AS person_id", f"{day} AS seen")
+    anchors = numbers.selectExpr("id AS person_id", f"{day} AS infused")
+    with settings(spark, {"autoBroadcastJoinThreshold": -1, "shuffle.partitions": 16}):
+        with settings(spark, {"adaptive.enabled": False}):
+            pairs = joins.Lookup.of(anchors).within_days(events, "seen", "infused", -7, 30)
+            sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 1.6 * 30_000 / 16

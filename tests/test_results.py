@@ -60,7 +60,15 @@ def test_job_returns_what_its_sql_states(results, request, name, tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["note_intake", "procedure_labels", "treatment_pathways", "side_effects_by_site"]
+    "name",
+    [
+        "baseline_labs",
+        "lab_trajectories",
+        "note_intake",
+        "procedure_labels",
+        "side_effects_by_site",
+        "treatment_pathways",
+    ],
 )
 def test_job_gives_the_same_result_beyond_the_broadcast_limit(spark, rough, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)

@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions import text as text_functions
 from cohortspark.functions.concepts import section_spans
-from cohortspark.operators.context import (
-    QUALIFIERS,
-    with_date_flag,
-    with_nearest_date,
-    with_qualifiers,
-)
+from cohortspark.operators.context import QUALIFIERS, date_flag, nearest_date, qualifiers, sentence
 from cohortspark.operators.mentions import (
     find_all_matches,
     find_concepts,
     find_dates,
     find_terms,
+    mentioning_notes,
     with_norm_text,
 )
 from cohortspark.operators.rows import literal_rows, unnest
@@ -161,6 +157,12 @@ def test_selecting_labels_equals_filtering(notes):
     assert rows_of(selected, *columns) == rows_of(filtered, *columns)
 
 
+def test_the_match_test_finds_the_notes_that_have_a_mention(notes):
+    texts = {note: plain_text.normalize(text) for note, text, _ in NOTES}
+    expected = [(note,) for note, norm in texts.items() if plain_text.mentions(norm, DRUGS)]
+    assert rows_of(mentioning_notes(notes, DRUGS), "note_id") == expected
+
+
 def test_dictionary_terms(notes):
     expected = [
         (note, label, *span)
@@ -203,8 +205,8 @@ def expected_context(text, note_date):
 
 
 def test_context_of_mentions(notes):
-    mentions = find_concepts(notes, DRUGS, headings=LEXICON.headings)
-    found = with_nearest_date(with_date_flag(with_qualifiers(mentions, LEXICON))).select(
+    context = [sentence(), qualifiers(LEXICON), date_flag(), nearest_date()]
+    found = find_concepts(notes, DRUGS, headings=LEXICON.headings, context=context).select(
         *("note_id", "start", "first_of_note", "sentence", "ent_section", *QUALIFIERS),
         *("has_date", "n_candidates", "token_distance", "date_start", "ent_date", "date_status"),
     )
