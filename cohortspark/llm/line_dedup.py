@@ -30,7 +30,7 @@ from cohortspark.operators.joins import (
     one_slice,
     salted_left_join,
 )
-from cohortspark.operators.rows import stack
+from cohortspark.operators.rows import first_rows, stack
 from cohortspark.scratch import written
 
 # A token with more postings than this is dealt into slices of about this many.
@@ -88,13 +88,15 @@ def _document_of(place: str) -> Column:
 
 def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines with the very same words as an earlier ``partner``, and one row of each set."""
-    earliest = lines.groupBy("digest").agg(F.min("place").alias("partner"), F.count("*").alias("n"))
-    repeated = Lookup.of(earliest.where("n > 1").drop("n"), row_bytes=40)
-    marked = repeated.attach(lines, "digest").drop("digest")
+    repeated = Lookup.of(lines.groupBy("digest").count().where("count > 1"))
+    marked = repeated.attach(lines, "digest")
     marked = marked if repeated.is_small else written(marked)
-    copies = marked.where("place <> partner").selectExpr("place", "partner", "1D AS jaccard")
-    firsts = written(marked.where("place = partner").distinct())
-    return copies, stack([marked.where("partner IS NULL"), firsts]).drop("partner")
+    single, shared = (marked.where(test("count")).drop("count") for test in (F.isnull, F.isnotnull))
+    firsts = written(first_rows(shared, ["digest"], F.col("place")))
+    partners = Lookup.of(firsts.selectExpr("digest", "place AS partner"), row_bytes=40)
+    copies = partners.attach(shared.select("digest", "place"), "digest").where("place <> partner")
+    sets = stack([single, firsts]).drop("digest")
+    return copies.selectExpr("place", "partner", "1D AS jaccard"), sets
 
 
 @dataclass(frozen=True)
@@ -136,8 +138,8 @@ class _SimilarityJoin:
         threshold, quota = self.threshold, FIRST_PARTNERS
 
         def pair_up(batch: pa.RecordBatch) -> Columns:
-            postings = Postings(batch, threshold)
-            later, earlier = postings.first_partners(np.arange(batch.num_rows), quota)
+            postings, every = Postings(batch, threshold), np.arange(batch.num_rows)
+            later, earlier = postings.first_partners(every, every, quota)
             is_sliced = postings.rows["slice"].is_valid().to_numpy(zero_copy_only=False)
             is_open = is_sliced | (np.bincount(later, minlength=batch.num_rows) == quota)
             tokens = postings.column("group") - postings.rows["slice"].fill_null(0).to_numpy()
@@ -186,7 +188,8 @@ class _SimilarityJoin:
         threshold = self.threshold
 
         def first_match(batch: pa.RecordBatch) -> Columns:
-            postings = Postings(batch, threshold, "is_entry")
+            # The sort is stable, so a line's probe precedes its own entry and never meets it.
+            postings = Postings(batch.sort_by("is_entry"), threshold)
             is_entry = postings.column("is_entry")
             word_set = functools.cache(lambda row: set(postings.rows["words"][row].values.tolist()))
 
@@ -196,11 +199,10 @@ class _SimilarityJoin:
                 return shared / (postings.sizes[later] + postings.sizes[earlier] - shared)
 
             def is_match(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-                passed = is_entry[earlier]
-                passed[passed] = similarities(later[passed], earlier[passed]) >= float(threshold)
-                return passed
+                return similarities(later, earlier) >= float(threshold)
 
-            later, earlier = postings.first_partners(np.flatnonzero(~is_entry), 1, is_match)
+            sides = map(np.flatnonzero, (~is_entry, is_entry))
+            later, earlier = postings.first_partners(*sides, 1, is_match)
             return {
                 "place": postings.places(later),
                 "partner": postings.places(earlier),

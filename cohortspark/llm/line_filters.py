@@ -4,7 +4,7 @@ A batch holds whole groups of postings. A posting is a line's place, size and pa
 ``position`` of the group's token among the line's tokens.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -14,7 +14,7 @@ from cohortspark.llm.batches import ranges, slices
 from cohortspark.llm.line_sketches import PLACE_FIELDS
 
 FIRST_BLOCK = 32
-PAIRS_PER_STEP = 1 << 15
+PAIRS_PER_STEP = 1 << 13
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -22,9 +22,8 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 class Postings:
     """A batch of postings, sorted by ``group`` and then from the earliest line to the latest."""
 
-    def __init__(self, batch: pa.RecordBatch, threshold: Fraction, *tie_breakers: str) -> None:
-        keys = ("group", *PLACE_FIELDS, *tie_breakers)
-        self.rows = batch.sort_by([(key, "ascending") for key in keys])
+    def __init__(self, batch: pa.RecordBatch, threshold: Fraction) -> None:
+        self.rows = batch.sort_by([(key, "ascending") for key in ("group", *PLACE_FIELDS)])
         self.sizes = self.column("size").astype(np.int64)
         self.parities = (self.column("parity_low"), self.column("parity_high"))
         self.threshold = threshold
@@ -44,31 +43,46 @@ class Postings:
         return every.take(pa.array(indices, mask=indices < 0))
 
     def first_partners(
-        self, probes: np.ndarray, quota: int, test: PairTest | None = None
+        self, probes: np.ndarray, entries: np.ndarray, quota: int, test: PairTest | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each probe with the first ``quota`` earlier postings that pass filters and ``test``.
+        """Pair each probe with up to ``quota`` earlier entries that pass the filters and ``test``.
 
-        A group is read in blocks of doubling size, and a probe stops once its quota is full, so
-        a large group of similar lines is not compared pair by pair.
+        A probe gets fewer only if it has no more. A token late in its prefix fits only smaller
+        lines, so two late postings are never compared; under frequent tokens most are late.
         """
-        groups = self.column("group")
-        cursors = np.searchsorted(groups, groups[probes])
-        n_found = np.zeros(len(groups), np.int64)
-        pairs, block = [np.zeros((2, 0), np.int64)], FIRST_BLOCK
-        while len(probes):
-            counts = np.minimum(probes - cursors, block)
-            for part in slices(counts, PAIRS_PER_STEP):
-                later = np.repeat(probes[part], counts[part])
-                found = self._filtered(later, ranges(cursors[part], counts[part]))
-                pairs.append(found if test is None else found[:, test(*found)])
-                np.add.at(n_found, pairs[-1][0], 1)
-            going_on = (n_found[probes] < quota) & (cursors + block < probes)
-            probes, cursors, block = probes[going_on], cursors[going_on] + block, 2 * block
+        is_late = self.largest_partners < self.sizes
+        pairs = [
+            np.zeros((2, 0), np.int64),
+            *self._scan(probes, entries[~is_late[entries]], quota, test),
+            *self._scan(probes[~is_late[probes]], entries[is_late[entries]], quota, test),
+        ]
         found = np.concatenate(pairs, axis=1)
-        later, earlier = found[:, np.argsort(found[0], kind="stable")]
+        later, earlier = found[:, np.lexsort(found[::-1])]
         within_quota = np.arange(len(later)) - np.searchsorted(later, later) < quota
         return later[within_quota], earlier[within_quota]
 
+    def _scan(
+        self, probes: np.ndarray, entries: np.ndarray, quota: int, test: PairTest | None
+    ) -> Iterator[np.ndarray]:
+        """Read each probe's earlier entries in blocks of doubling size, until its quota is full.
+
+        A large group of similar lines is thus not compared pair by pair.
+        """
+        groups = self.column("group")
+        cursors = np.searchsorted(groups[entries], groups[probes])
+        n_left = np.searchsorted(entries, probes) - cursors
+        n_found, block = np.zeros(len(groups), np.int64), FIRST_BLOCK
+        while (going_on := (n_left > 0) & (n_found[probes] < quota)).any():
+            probes, cursors, n_left = probes[going_on], cursors[going_on], n_left[going_on]
+            counts = np.minimum(n_left, block)
+            for part in slices(counts, PAIRS_PER_STEP):
+                later = np.repeat(probes[part], counts[part])
+                found = self._filtered(later, entries[ranges(cursors[part], counts[part])])
+                found = found if test is None else found[:, test(*found)]
+                np.add.at(n_found, found[0], 1)
+                yield found
+            cursors, n_left, block = cursors + block, n_left - block, 2 * block
+
     def _filtered(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """The pairs that pass the length, positional and bitmap filters.
 

@@ -90,6 +90,7 @@ def test_a_group_of_similar_lines_is_not_compared_pair_by_pair():
         compared.append(len(later))
         return later > earlier
 
-    later, earlier = Postings(batch, Fraction(4, 5)).first_partners(np.arange(n), 1, accept)
+    every = np.arange(n)
+    later, earlier = Postings(batch, Fraction(4, 5)).first_partners(every, every, 1, accept)
     assert later.tolist() == list(range(1, n)) and not earlier.any()
     assert sum(compared) <= FIRST_BLOCK * n
