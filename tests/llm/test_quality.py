@@ -7,7 +7,7 @@ import pytest
 from cohortspark.llm import jobs
 from cohortspark.llm.quality import rule_ablations, rule_mask, with_ledger, with_verdict
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stated_result, words
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table
 
 
 def samples():
@@ -43,7 +43,8 @@ def test_measurements_are_those_that_sql_states(spark, medium, tmp_path):
     documents(spark, ODD_TEXTS + repeats).toPandas().to_parquet(tmp_path / "documents.parquet")
     for folder in (medium, str(tmp_path)):
         found = jobs.quality_verdicts(spark, folder)
-        assert_same_table(found.select(found.columns[:7]), stated_result(folder, "base_measurements"))
+        expected = stated_result(folder, "base_measurements")
+        assert_same_table(found.select(found.columns[:7]), expected)
         assert found.columns[7] == "kept" and found.where("base_failed AND kept").isEmpty()
 
 
