@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import Columns, batched, lists, map_groups
 from cohortspark.llm.documents import document_key, id_of, with_findings, without_units
-from cohortspark.llm.line_filters import Postings
+from cohortspark.llm.line_filters import UNSLICED, Postings, map_postings
 from cohortspark.llm.line_sketches import PLACE_TYPE, may_occur, sketch_lines
 from cohortspark.llm.words import Words
 from cohortspark.operators.joins import (
@@ -36,12 +36,16 @@ from cohortspark.scratch import written
 # A token with more postings than this is dealt into slices of about this many.
 POSTINGS_PER_SLICE = 2_000
 
+# Postings are shuffled in buckets of about this many, and in no fewer buckets than this.
+POSTINGS_PER_BUCKET, MIN_BUCKETS = 50_000, 1024
+
 # The partners per posting that are verified first. The last step covers all the others.
 FIRST_PARTNERS = 2
 
 REMOVED_TYPE = "array<struct<line:int,match_doc_id:bigint,match_line:int,jaccard:double>>"
 
-_FILTER_COLUMNS = ("place.*", "size", "position", "parity_low", "parity_high")
+_LINE_COLUMNS = ("place.*", "size", "parity_low", "parity_high")
+_FILTER_COLUMNS = (*_LINE_COLUMNS, "position")
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1) -> DataFrame:
@@ -61,7 +65,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, min_words: int
     texts = docs.select(document_key(), "text")
     lines = written(sketch_lines(texts, ratio)).where(F.col("size") >= min_words)
     copies, sets = _split_off_copies(lines)
-    matches = stack([copies, _SimilarityJoin.of(texts, sets, ratio).matches()])
+    (n_postings,) = lines.agg(F.sum(F.col("size") * (1 - threshold) + 1)).first()
+    n_buckets = max(int(n_postings or 0) // POSTINGS_PER_BUCKET, MIN_BUCKETS)
+    matches = stack([copies, _SimilarityJoin(texts, sets, ratio, n_buckets).matches()])
     cut = F.struct(
         "place.line",
         id_of(F.col("partner")).alias("match_doc_id"),
@@ -104,19 +110,17 @@ class _SimilarityJoin:
     """Finds for each distinct set an earlier one that resembles it, if there is any."""
 
     texts: DataFrame
-    postings: DataFrame
+    sets: DataFrame
     threshold: Fraction
+    n_buckets: int
 
-    @classmethod
-    def of(cls, texts: DataFrame, sets: DataFrame, threshold: Fraction) -> "_SimilarityJoin":
-        postings = (
-            sets.select("*", F.posexplode("prefix").alias("position", "token"))
-            .where(may_occur("token", times=2))
-            .drop("prefix")
-        )
+    @functools.cached_property
+    def postings(self) -> DataFrame:
+        """One row per set and prefix ``token``, with the number of ``slices`` of a hot token."""
+        postings = self.sets.select("*", F.posexplode("prefix").alias("position", "token"))
         frequent = postings.where(may_occur("token", times=POSTINGS_PER_SLICE))
         hot = hot_key_slices(frequent, "token", POSTINGS_PER_SLICE, "slices")
-        return cls(texts, hot.attach(postings, "token"), threshold)
+        return hot.attach(postings.drop("prefix"), "token")
 
     def matches(self) -> DataFrame:
         """``place``, ``partner`` and ``jaccard``, one row for each set that has a match."""
@@ -140,9 +144,9 @@ class _SimilarityJoin:
         def pair_up(batch: pa.RecordBatch) -> Columns:
             postings, every = Postings(batch, threshold), np.arange(batch.num_rows)
             later, earlier = postings.first_partners(every, every, quota)
-            is_sliced = postings.rows["slice"].is_valid().to_numpy(zero_copy_only=False)
-            is_open = is_sliced | (np.bincount(later, minlength=batch.num_rows) == quota)
-            tokens = postings.column("group") - postings.rows["slice"].fill_null(0).to_numpy()
+            parts = postings.column("slice")
+            is_open = (parts != UNSLICED) | (np.bincount(later, minlength=batch.num_rows) == quota)
+            tokens = postings.column("group") - parts.clip(0)
             alone = np.setdiff1d(np.flatnonzero(is_open), later)
             later, earlier = np.append(later, alone), np.append(earlier, np.full(len(alone), -1))
             return {
@@ -151,15 +155,18 @@ class _SimilarityJoin:
                 "open_token": pa.array(tokens[later], mask=~is_open[later]),
             }
 
+        # Only a frequent word can be hot, so a line's other tokens stay together in its row.
+        rare = F.filter("prefix", lambda token: ~may_occur(token, times=POSTINGS_PER_SLICE))
+        whole = self.sets.select(*_LINE_COLUMNS, F.lit(0), rare, F.lit(UNSLICED))
         part = one_slice("slices", "place")
-        dealt = self.postings.select(
-            (F.col("token") + part).alias("group"),
-            F.when(F.isnotnull("slices"), part).alias("slice"),
+        dealt = self.postings.where(may_occur("token", times=POSTINGS_PER_SLICE)).select(
             *_FILTER_COLUMNS,
+            F.array(F.col("token") + part).alias("groups"),
+            F.when(F.isnotnull("slices"), part).otherwise(UNSLICED).alias("slice"),
         )
         schema = f"place {PLACE_TYPE}, partner {PLACE_TYPE}, open_token bigint"
         return (
-            map_groups(dealt, "group", pair_up, schema)
+            map_postings(dealt.union(whole), self.n_buckets, pair_up, schema)
             .groupBy("place")
             .agg(
                 F.collect_set("partner").alias("partners"),

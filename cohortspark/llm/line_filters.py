@@ -1,7 +1,7 @@
-"""Pairing the lines that share a prefix token, within one task.
+"""Bringing together and pairing the lines that share a prefix token.
 
-A batch holds whole groups of postings. A posting is a line's place, size and parity bits, and the
-``position`` of the group's token among the line's tokens.
+A posting is a line's place, size and parity bits, and the ``position`` of a token among the line's
+tokens. Its ``group`` is that token, plus its ``slice`` if the token is hot enough to have slices.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,9 +9,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from cohortspark.llm.batches import ranges, slices
-from cohortspark.llm.line_sketches import PLACE_FIELDS
+from cohortspark.llm.batches import Columns, map_batches, map_groups, offsets, ranges, slices
+from cohortspark.llm.line_sketches import HASH_BITS, PLACE_FIELDS
+
+POSTING = np.dtype(
+    [(name, np.int64) for name in ("group", "id", "version", "parity_low", "parity_high")]
+    + [(name, np.int32) for name in ("line", "size", "position", "slice")]
+)
+UNSLICED = -1
 
 FIRST_BLOCK = 32
 PAIRS_PER_STEP = 1 << 13
@@ -19,6 +26,41 @@ PAIRS_PER_STEP = 1 << 13
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def map_postings(
+    lines: DataFrame, n_buckets: int, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Post each line under its ``groups``, from ``position`` on, and compute on whole groups.
+
+    Groups are hashed into buckets, and a batch's postings for one bucket cross the shuffle as one
+    row. A word that occurs only once can pair no lines, and is not posted.
+    """
+
+    def pack(batch: pa.RecordBatch) -> Columns:
+        per_line = np.empty(batch.num_rows, POSTING)
+        for name in POSTING.names[1:]:
+            per_line[name] = batch[name].to_numpy()
+        sizes = batch["groups"].value_lengths().to_numpy()
+        groups = batch["groups"].flatten().to_numpy()
+        buckets = (groups % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        order = order[groups[order] >> HASH_BITS > 0]
+        postings = per_line.take(np.repeat(np.arange(batch.num_rows), sizes)[order])
+        postings["group"] = groups[order]
+        postings["position"] += ranges(0, sizes)[order]
+        used, counts = np.unique(buckets[order], return_counts=True)
+        buffers = [None, pa.py_buffer(offsets(counts) * POSTING.itemsize), pa.py_buffer(postings)]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(used), buffers)
+        return {"bucket": used, "packed": packed}
+
+    def unpack(batch: pa.RecordBatch) -> Columns:
+        postings = np.frombuffer(b"".join(batch["packed"].to_pylist()), POSTING)
+        postings = postings.take(np.argsort(postings["group"].copy()))
+        return compute(pa.record_batch({name: postings[name].copy() for name in POSTING.names}))
+
+    parcels = map_batches(lines, lambda batches: map(pack, batches), "bucket bigint, packed binary")
+    return map_groups(parcels, "bucket", unpack, schema)
+
+
 class Postings:
     """A batch of postings, sorted by ``group`` and then from the earliest line to the latest."""
 

@@ -50,7 +50,7 @@ def sketch_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return map_texts(texts, lambda batch: _sketch(batch, levels.value, threshold), schema)
 
 
-def may_occur(token: str, times: int) -> Column:
+def may_occur(token: Column | str, times: int) -> Column:
     """False if the token's word certainly occurs fewer than so many times in all texts."""
     return F.shiftright(token, HASH_BITS) >= times.bit_length() - 1
 
