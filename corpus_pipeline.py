@@ -29,17 +29,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: Source) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Cut the lines that resemble an earlier line, and drop a document that this leaves blank.
+    """Cut the lines that resemble an earlier line. Every document stays, even a null one.
 
-    ``n_chars`` follows a shortened text. Every other document stays as it is, even a null one.
+    ``n_chars`` follows a shortened text. Copies are left blank, one group for the next stage.
     """
     shortened = F.col("n_removed") > 0
     given = F.col("given").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         given = given.withField("n_chars", F.when(shortened, length).otherwise(given["n_chars"]))
-    cleaned = remove_similar_lines(_packed(docs)).where(~shortened | F.col("text").rlike(r"\S"))
-    return cleaned.select(given.alias("given")).select("given.*")
+    return remove_similar_lines(_packed(docs)).select(given.alias("given")).select("given.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
