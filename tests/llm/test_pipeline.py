@@ -33,6 +33,7 @@ def test_every_stage_takes_effect(spark, vocabulary, tmp_path):
         (6, f"{prose(chance, 60)} {edited(chance, item, 3)}"),
         (7, "too short"),
         (8, None),
+        (9, second),
         (None, ""),
     ]
     write_tables(spark, tmp_path, texts, [(0, item)])
@@ -42,10 +43,10 @@ def test_every_stage_takes_effect(spark, vocabulary, tmp_path):
         assert docs.dtypes == given.dtypes
         docs = written(stage(spark, docs, str(tmp_path)))
         survivors.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
-    assert survivors == [[1, 2, 3, 3, 4, 5, 6], [1, 2, 3, 3, 4, 6], [1, 2, 3, 6], *[[1, 2, 3]] * 2]
+    assert survivors == [*[[1, 2, 3, 3, 4, 5, 6, 9]] * 2, [1, 2, 3, 5, 6], *[[1, 2, 3, 5]] * 2]
     assert rows_of(docs.select("doc_id", decode("ids", vocabulary), "n_chars", *CLASHING)) == [
         (doc_id, text, len(text), *[7] * len(CLASHING))
-        for doc_id, text in [texts[0], (2, second), (3, third)]
+        for doc_id, text in [texts[0], (2, second), (3, third), (5, "")]
     ]
 
 
