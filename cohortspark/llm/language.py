@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.arrays import constant
 from cohortspark.llm.batches import batched, encoded, lists, offsets
 from cohortspark.llm.gru import N_BYTES, PADDING, ByteGru, train
 
@@ -56,8 +57,6 @@ class LanguageModel:
         excerpts: dict[str, list[bytes]] = {}
         for lang, excerpt in sorted(_sample(labelled, excerpts_per_language, seed)):
             excerpts.setdefault(lang, []).append(bytes(excerpt))
-        if len(excerpts) > MAX_LANGUAGES:
-            raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
         chance = np.random.default_rng(seed)
         network = ByteGru.random(max(len(excerpts), 1), n_units, chance)
         if excerpts:
@@ -135,23 +134,28 @@ def _has_letter() -> Column:
 def _sample(labelled: DataFrame, per_language: int, seed: int) -> list[tuple[str, bytes]]:
     """Excerpts from anywhere in the texts with the lowest hashes.
 
-    Each task keeps its own lowest before the shuffle, so a dominant language is no hot key.
+    Counts say how low a hash must be to have a chance, so only about twice the rows that are
+    wanted of a language are ranked, however many it has.
     """
+    usable = labelled.where(F.isnotnull("lang") & _has_letter())
     draw = F.xxhash64("text", F.lit(seed))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
+    shares = {lang: (2 * per_language + 50) / size for lang, size in sizes}
+    share = F.try_element_at(constant(shares, "map<string,double>"), "lang")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int")
     excerpt = F.substring("text", start + 1, F.lit(EXCERPT_CHARS)).cast("binary")
-    excerpts = labelled.where(F.isnotnull("lang") & _has_letter()).select(
-        "lang", F.spark_partition_id().alias("task"), draw.alias("draw"), excerpt.alias("excerpt")
+    return (
+        usable.where(draw / 2.0**64 + 0.5 < share)
+        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("rank") <= per_language)
+        .select("lang", "excerpt")
+        .collect()
     )
 
-    def lowest(rows: DataFrame, *keys: str) -> DataFrame:
-        rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy("draw"))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
-
-    distinct = lowest(excerpts, "lang", "task").drop("task").distinct()
-    chosen = lowest(distinct, "lang").select("lang", "excerpt")
-    return list(map(tuple, chosen.orderBy("lang").take(MAX_LANGUAGES * per_language + 1)))
-
 
 def _training_batches(
     corpora: list[bytes], size: int, chance: np.random.Generator
