@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,28 @@ def chi_square_tail_with(statistic: Column, degrees: Column) -> Column:
     return F.when(statistic == 0, 1.0).otherwise(F.aggregate(steps, first, two_more)["tail"])
 
 
+def poisson_quantile(count: Column, share: Column) -> Column:
+    """The value below which ``share`` of the Poisson distribution with mean ``count`` lies.
+
+    A share hashed from a row's key gives a draw that no partitioning or retry can change. The
+    distribution is tabulated once per distinct count, as far as doubles can tell its tails from 0.
+    """
+
+    @F.pandas_udf("bigint")
+    def invert(counts: pd.Series, shares: pd.Series) -> pd.Series:
+        found = np.zeros(len(counts), np.int64)
+        for mean, rows in counts.groupby(counts).indices.items():
+            if mean > 0:
+                reach = 10 * math.isqrt(mean) + 20
+                values = np.arange(max(mean - reach, 0), mean + reach)
+                logs = np.cumsum(np.log(mean / values.clip(1)))
+                totals = np.cumsum(np.exp(logs - logs.max()))
+                found[rows] = values[np.searchsorted(totals, shares.to_numpy()[rows] * totals[-1])]
+        return pd.Series(found)
+
+    return invert(count, share)
+
+
 def cohens_kappa(both: Column, first_only: Column, second_only: Column, neither: Column) -> Column:
     """Agreement beyond chance of two yes-or-no raters; null if chance alone would agree fully."""
     a, b, c, d = (count.cast("double") for count in (both, first_only, second_only, neither))

@@ -2,12 +2,10 @@
 
 import itertools
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.statistics import chi_square_tail, chi_square_tail_with
+from cohortspark.functions.statistics import chi_square_tail, chi_square_tail_with, poisson_quantile
 from cohortspark.operators.rows import literal_rows, spread
 from cohortspark.operators.running import running_sum
 from cohortspark.operators.survival import TimeCounts, surviving_share
@@ -136,22 +134,16 @@ def bootstrap_ranking(
         [stratum],
     )
 
-    @F.pandas_udf("array<bigint>")
-    def redraw(counts: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series(
-            np.append(count, np.random.default_rng(own_seed).poisson(count, resamples))
-            for count, own_seed in zip(counts, seeds.to_numpy().view(np.uint64))
-        )
+    def redrawn(count: str) -> Column:
+        lot = F.xxhash64(F.lit(seed), F.lit(count), stratum, "time", "resample") / 2.0**64 + 0.5
+        return F.when(original, F.col(count)).otherwise(poisson_quantile(F.col(count), lot))
 
-    draws = [
-        redraw(count, F.xxhash64(F.lit(seed), F.lit(count), stratum, "time")).alias(count)
-        for count in ("n_events", "n_censored")
-    ]
+    original = F.col("resample") == 0
     drawn = (
         spread(observed.rows, "time")
-        .select(stratum, "time", *draws)
-        .select(stratum, "time", F.posexplode(F.arrays_zip("n_events", "n_censored")))
-        .select(stratum, "time", F.col("pos").alias("resample"), "col.*")
+        .select(stratum, "time", "n_events", "n_censored")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumns({count: redrawn(count) for count in ("n_events", "n_censored")})
     )
     leaving = F.col("n_events") + F.col("n_censored")
     # Rounding lets equal values tie although their factors were multiplied in another order.
@@ -164,7 +156,6 @@ def bootstrap_ranking(
     )
     rivals = Window.partitionBy("resample")
     is_best = (F.col("survival") == F.max("survival").over(rivals)).cast("int")
-    original = F.col("resample") == 0
     return (
         estimates.withColumn("is_best", is_best)
         .withColumn("credit", F.col("is_best") / F.sum("is_best").over(rivals))
