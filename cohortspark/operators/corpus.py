@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import let, running_totals
+from cohortspark.functions.arrays import count_leading, let, running_totals
 from cohortspark.functions.spans import labelled_span, longest_first, no_spans, overlap
 from cohortspark.functions.text import token_count, tokens
 from cohortspark.operators.rows import unnest
@@ -15,6 +15,9 @@ OUTSIDE = "O"
 # An epoch's shuffled order is scanned in 2 ** 16 ranges of the shuffling hash.
 _SHUFFLE_BLOCK_BITS = 16
 
+# The low bits of a claim on a token, which hold the rank of the span that makes it.
+_RANK_BITS = 32
+
 
 def split_paragraphs(documents: DataFrame) -> DataFrame:
     """Cut each document at blank lines, and clip its ``spans`` into the pieces they touch.
@@ -67,28 +70,56 @@ def tagged_tokens(text: Column, spans: Column) -> Column:
     A token that touches several spans belongs to the longest.
     """
 
-    def owned(ranked: Column) -> Column:
-        return F.transform(
-            tokens(text),
-            lambda token: token.withField(
-                "span", F.get(F.filter(ranked, lambda span: overlap(token, span)), 0)
-            ),
-        )
-
-    def tagged(all_tokens: Column) -> Column:
+    def tagged(all_tokens: Column, ranked: Column, owners: Column) -> Column:
         def tag(token: Column, index: Column) -> Column:
-            continues = token["span"] == F.get(all_tokens, index - 1)["span"]
-            prefix = F.when(continues, "I-").otherwise("B-")
+            owner = F.get(owners, index)
+            prefix = F.when(owner == F.get(owners, index - 1), "I-").otherwise("B-")
+            name = F.concat(prefix, F.get(ranked, owner)["label"])
             return F.struct(
                 token["start"].alias("start"),
                 token["end"].alias("end"),
                 token["text"].alias("token"),
-                F.coalesce(F.concat(prefix, token["span"]["label"]), F.lit(OUTSIDE)).alias("tag"),
+                F.coalesce(name, F.lit(OUTSIDE)).alias("tag"),
             )
 
         return F.transform(all_tokens, tag)
 
-    return let(let(longest_first(spans), owned), tagged)
+    def assigned(both: Column) -> Column:
+        sides = both["tokens"], both["ranked"]
+        return let(_owners(*sides), lambda owners: tagged(*sides, owners))
+
+    ranked = longest_first(F.coalesce(spans, no_spans()))
+    return let(F.struct(tokens(text).alias("tokens"), ranked.alias("ranked")), assigned)
+
+
+def _owners(all_tokens: Column, ranked: Column) -> Column:
+    """For each token, the index of the first span that it touches, or else the number of spans.
+
+    Each span finds its tokens by bisection and claims them. A claim is one integer that sorts by
+    token and then by span, so no token is compared with a span that lies elsewhere.
+    """
+
+    def claim(token: Column, rank: Column) -> Column:
+        return F.shiftleft(token["start"].cast("bigint"), _RANK_BITS) + rank
+
+    def claims_of(span: Column, rank: Column) -> Column:
+        n_begun = count_leading(all_tokens, lambda token: token["start"] < span["end"])
+        touched = let(
+            count_leading(all_tokens, lambda token: token["end"] <= span["start"]),
+            lambda n: F.slice(all_tokens, n + 1, F.greatest(n_begun - n, F.lit(0))),
+        )
+        return F.transform(touched, lambda token: claim(token, rank))
+
+    def winners(claims: Column) -> Column:
+        def is_first(one: Column, i: Column) -> Column:
+            return (i == 0) | (one.bitwiseXOR(F.get(claims, i - 1)) >= 1 << _RANK_BITS)
+
+        firsts = F.filter(claims, is_first)
+        return F.transform(firsts, lambda one: (one % (1 << _RANK_BITS)).cast("int"))
+
+    unclaimed = F.transform(all_tokens, lambda token: claim(token, F.size(ranked)))
+    claimed = F.flatten(F.transform(ranked, claims_of))
+    return let(F.sort_array(F.concat(claimed, unclaimed)), winners)
 
 
 def shuffled_batches(

@@ -1,13 +1,16 @@
 """Annotated texts, their batches, and the span model. All texts are made up for the test."""
 
 import itertools
+import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.functions.spans import SPANS_TYPE
 from cohortspark.models.external import external_extractor
 from cohortspark.models.tagger import SpanTagger
+from cohortspark.operators.corpus import tagged_tokens
 from cohortspark.operators.rows import literal_rows
 from cohortspark.plans import corpus, span_model, sql
 from cohortspark.sources.store import published_versions, read_published
@@ -165,3 +168,25 @@ def test_the_model_agrees_with_the_rules_on_notes(spark, medium, trained, tmp_pa
         for note in notes
         for span in note.predicted
     )
+
+
+@pytest.mark.parametrize(("n_texts", "n_words", "n_spans"), [(150, 9, 5), (1, 30_000, 10_000)])
+def test_tokens_go_to_their_longest_span(spark, n_texts, n_words, n_spans):
+    chance = random.Random(3)
+    text, rows, expected = "abc " * n_words, [], []
+    for number in range(n_texts):
+        starts = chance.choices(range(len(text)), k=n_spans - number % (n_spans + 1))
+        spans = {(start, start + chance.randint(1, 14), chance.choice("xy")) for start in starts}
+        owners = {}
+        for span in sorted(spans, key=lambda span: (span[0] - span[1], span)):
+            for offset in range(span[0], min(span[1], len(text))):
+                if text[offset] != " ":
+                    owners.setdefault(offset // 4, span)
+        tags = ["O"] * n_words
+        for index, span in owners.items():
+            tags[index] = ("I-" if owners.get(index - 1) == span else "B-") + span[2]
+        rows.append((number, text, sorted(spans)))
+        expected.append((number, tags))
+    fragments = literal_rows(spark, rows, f"number int, text string, spans {SPANS_TYPE}")
+    tagged = tagged_tokens(F.col("text"), F.col("spans"))
+    assert rows_of(fragments.select("number", tagged["tag"])) == expected
