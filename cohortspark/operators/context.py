@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from cohortspark.functions.arrays import count_leading, let, running_totals, sorted_by
 from cohortspark.functions.concepts import term_occurrences
 from cohortspark.functions.dates import DATE_PATTERN, date_status, resolve_date
-from cohortspark.functions.scalars import any_of
-from cohortspark.functions.spans import find_matches
+from cohortspark.functions.scalars import any_of, is_true
+from cohortspark.functions.spans import find_matches, sentence_passages
 from cohortspark.functions.text import strip, strip_left, tokens
 from cohortspark.sources.vocabulary import Lexicon
 
@@ -26,6 +26,9 @@ DISQUALIFIERS = ("negation", "hypothesis", "family")
 
 _CLAUSE_END = "clause_end"
 
+# Reads a sentence's fields by name: as columns of a row, or from one element of an array.
+_Fields = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Context:
@@ -52,29 +55,12 @@ def qualifiers(lexicon: Lexicon, names: Sequence[str] = QUALIFIERS) -> Context:
     This is the cue-and-scope method of NegEx (Chapman et al., 2001) and ConText (Harkema et al.,
     2009). The scope is the mention's sentence, cut at the nearest clause ends on either side.
     """
-    terms = {
-        f"{kind}:{name}": lexicon.entries.get((kind, name), ())
-        for kind in ("cue_before", "cue_after", "cue_any")
-        for name in names
-    }
-
-    def qualified(found: Column) -> Column:
-        cuts = F.filter(found, lambda term: term["label"] == _CLAUSE_END)
-        labels = F.array_remove(F.array_distinct(found["label"]), _CLAUSE_END)
-        index = F.struct(
-            cuts["start"].alias("cut_starts"),
-            F.sort_array(cuts["end"]).alias("cut_ends"),
-            F.transform(labels, lambda label: _cue_index(found, label)).alias("cues"),
-        )
-        acting = let(index, lambda it: F.transform(_spans(), lambda span: _acting_on(span, it)))
-        return F.when(F.size(found) > 0, acting)
 
     def flags(acting: Column, number: Column) -> dict[str, Column]:
         own = F.coalesce(F.get(acting, number), F.array())
         return {name: F.array_contains(own, name) for name in names}
 
-    occurrences = term_occurrences(_norm_sentence(), terms | {_CLAUSE_END: lexicon.clause_ends})
-    return Context(let(occurrences, qualified), flags)
+    return Context(_qualifiers_per_span(lexicon, names), flags)
 
 
 def disqualifiers(lexicon: Lexicon) -> Context:
@@ -87,6 +73,16 @@ def is_affirmed() -> Column:
     return ~any_of(F.col(qualifier) for qualifier in DISQUALIFIERS)
 
 
+def has_affirmed_span(text: Column, spans: Column, lexicon: Lexicon) -> Column:
+    """Whether :func:`is_affirmed` holds for any of a text's spans, decided within its own row."""
+
+    def affirms(passage: Column) -> Column:
+        acting = _qualifiers_per_span(lexicon, DISQUALIFIERS, passage.getField)
+        return F.coalesce(F.exists(acting, lambda own: F.size(own) == 0), F.lit(True))
+
+    return is_true(F.exists(let(spans, lambda bound: sentence_passages(text, bound)), affirms))
+
+
 def date_flag() -> Context:
     """``has_date``: whether :func:`nearest_date` would link a date, at far less cost."""
     return Context(_norm_sentence().rlike(DATE_PATTERN), lambda flag, _: {"has_date": flag})
@@ -145,17 +141,45 @@ def nearest_date() -> Context:
     return Context(let(_dates_and_spans_in_tokens(), linked), columns)
 
 
-def _norm_sentence() -> Column:
+def _norm_sentence(field: _Fields = F.col) -> Column:
     """The sentence with the white space before it, so that its offsets are the passage's."""
-    return F.left("norm_passage", "own_length")
+    return F.left(field("norm_passage"), field("own_length"))
 
 
-def _spans() -> Column:
+def _spans(field: _Fields = F.col) -> Column:
     """The sentence's mentions, with offsets counted from the start of the passage."""
-    edges, offset = ("start", "end"), F.col("passage_start")
-    return F.transform(
-        "passage_spans", lambda it: F.struct(*((it[edge] - offset).alias(edge) for edge in edges))
-    )
+
+    def shifted(span: Column) -> Column:
+        offset = field("passage_start")
+        return F.struct(*((span[edge] - offset).alias(edge) for edge in ("start", "end")))
+
+    return F.transform(field("passage_spans"), shifted)
+
+
+def _qualifiers_per_span(lexicon: Lexicon, names: Sequence[str], field: _Fields = F.col) -> Column:
+    """For each mention, the qualifiers that act on it; null if the sentence has no term."""
+    terms = {
+        f"{kind}:{name}": lexicon.entries.get((kind, name), ())
+        for kind in ("cue_before", "cue_after", "cue_any")
+        for name in names
+    }
+
+    def acting(index: Column) -> Column:
+        return F.transform(_spans(field), lambda span: _acting_on(span, index))
+
+    def qualified(found: Column) -> Column:
+        cuts = F.filter(found, lambda term: term["label"] == _CLAUSE_END)
+        labels = F.array_remove(F.array_distinct(found["label"]), _CLAUSE_END)
+        index = F.struct(
+            cuts["start"].alias("cut_starts"),
+            F.sort_array(cuts["end"]).alias("cut_ends"),
+            F.transform(labels, lambda label: _cue_index(found, label)).alias("cues"),
+            field("own_length").alias("length"),
+        )
+        return F.when(F.size(found) > 0, let(index, acting))
+
+    found = term_occurrences(_norm_sentence(field), terms | {_CLAUSE_END: lexicon.clause_ends})
+    return let(found, qualified)
 
 
 def _cue_index(found: Column, label: Column) -> Column:
@@ -177,7 +201,7 @@ def _acting_on(span: Column, index: Column) -> Column:
     starts, ends = index["cut_starts"], index["cut_ends"]
     opening = F.get(ends, count_leading(ends, lambda end: end <= span["start"]) - 1)
     closing = F.get(starts, count_leading(starts, lambda start: start < span["end"]))
-    scope_start, scope_end = F.coalesce(opening, F.lit(0)), F.coalesce(closing, "own_length")
+    scope_start, scope_end = F.coalesce(opening, F.lit(0)), F.coalesce(closing, index["length"])
 
     def acts(cues: Column) -> Column:
         first = F.when(cues["kind"] == "cue_after", span["end"]).otherwise(scope_start)

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.concepts import concept_mentions
-from cohortspark.operators.context import QUALIFIERS, disqualifiers, is_affirmed, qualifiers
+from cohortspark.operators.context import QUALIFIERS, has_affirmed_span, qualifiers
 from cohortspark.operators.features import NOTE_ATTRIBUTES, evidence_from_notes, features_per_stay
 from cohortspark.operators.joins import join_within_days
 from cohortspark.operators.mentions import find_concepts, with_norm_text
 from cohortspark.operators.recipients import infusion_codes
+from cohortspark.operators.rows import with_computed
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
 from cohortspark.streaming.live_table import AppendedTable, UpsertedTable, arrived_late
 from cohortspark.study import INFUSION_CODE
 
+# A stream cannot count its keys first, so everyone gets this many. Stored join state depends on it.
+SLICES_PER_PERSON = 16
+
 
 class LiveMentions(AppendedTable):
     """Extract qualified mentions from notes as they arrive, and append each exactly once."""
@@ -80,7 +84,8 @@ class LiveCodeConfirmation(AppendedTable):
     """Pair infusion codes with the notes that affirm an injection soon after them.
 
     Either may arrive first, by any margin, so both wait in the join's state. They enter it as ids
-    and times only, after the filters that leave a small fraction of each feed.
+    and times only, after the filters that leave a small fraction of each feed. A person's notes
+    are dealt into slices, each with a copy of their codes, so that a crowded person is shared out.
     """
 
     name = "stream_code_confirmation"
@@ -91,17 +96,21 @@ class LiveCodeConfirmation(AppendedTable):
     def rows(self) -> DataFrame:
         notes = self.note_feed("person_id", "note_datetime").where(F.isnotnull("note_datetime"))
         drugs, lexicon = read_drugs(self.spark, self.source), read_lexicon(self.spark, self.source)
+        injections = concept_mentions(F.col("norm_text"), drugs, only=["injection"])
+        confirms = has_affirmed_span(F.col("note_text"), injections, lexicon)
+        own_slice = F.pmod(F.hash("note_id"), F.lit(SLICES_PER_PERSON))
         confirming = (
-            find_concepts(notes, drugs, only=["injection"], context=[disqualifiers(lexicon)])
-            .where(is_affirmed())
-            .select("note_id", "person_id", "note_datetime")
-            .dropDuplicates()
+            with_computed(with_norm_text(notes), confirms=confirms)
+            .where("confirms")
+            .select("note_id", "person_id", "note_datetime", own_slice.alias("slice"))
         )
         code = ("procedure_occurrence_id", "person_id", "procedure_datetime")
         acts = self.feed("procedure_occurrence", *code, "procedure_source_value")
-        codes = infusion_codes(acts, self.infusion_code).select(*code)
+        every_slice = F.explode(F.lit(list(range(SLICES_PER_PERSON))))
+        codes = infusion_codes(acts, self.infusion_code).select(*code, every_slice.alias("slice"))
+        days, keys = (0, self.within_days), ["person_id", "slice"]
         pairs = join_within_days(
-            confirming, "note_datetime", codes, "procedure_datetime", 0, self.within_days
+            confirming, "note_datetime", codes, "procedure_datetime", *days, keys
         )
         return pairs.select(
             "procedure_occurrence_id",

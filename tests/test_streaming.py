@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +19,8 @@ from cohortspark.streaming.notes import (
     LiveStayScreening,
 )
 from cohortspark.streaming.patients import LiveClaimsCohort, LiveLastContact
-from tests.support import assert_same_table, rows_of, run_sql, write_rows
+from cohortspark.study import INFUSION_CODE
+from tests.support import assert_same_table, records, rows_of, run_sql, write_rows
 
 # Each live table with its feeds, and what some of its columns must hold in the end.
 CASES = {
@@ -137,3 +138,25 @@ def test_a_running_stream_picks_up_new_files(spark, small, tmp_path):
     finally:
         stream.stop()
     assert table.results().count() == len({result["measurement_id"] for result in results})
+
+
+def test_confirmation_keeps_one_state_and_pairs_each_note_once(spark, small, tmp_path):
+    # The notes are made up for the test.
+    given, denied = "Injection de Velmarta.", "Pas d'injection de Velmarta."
+    texts = [f"{given}\n\n{given}", f"{denied}\n\n{given}", denied, None] * 20
+    day = datetime(2022, 3, 1)
+    notes = [(number, 1, day, text) for number, text in enumerate(texts)]
+    feeds = {
+        "note": records("note_id person_id note_datetime note_text", *notes),
+        "procedure_occurrence": records(
+            "procedure_occurrence_id person_id procedure_datetime procedure_source_value",
+            (7, 1, day, INFUSION_CODE),
+        ),
+    }
+    for feed, rows in feeds.items():
+        write_rows(tmp_path / feed / "0.parquet", feed, rows)
+    source = {"folder": small, **{feed: str(tmp_path / feed) for feed in feeds}}
+    table = LiveCodeConfirmation(spark, source, str(tmp_path / "output"))
+    table.catch_up()
+    assert rows_of(table.read(), "note_id") == [(n,) for n in range(len(texts)) if n % 4 < 2]
+    assert len(list(Path(table.checkpoint, "state").iterdir())) == 1
