@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import Moment, timestamp
-from cohortspark.operators.rows import first_rows, last_rows
+from cohortspark.operators.rows import first_rows
 from cohortspark.study import CUTOFF
 
 # The tables that prove contact with a patient, and when. The first wins a tie.
@@ -26,9 +26,9 @@ def up_to_cutoff(records: DataFrame, time: str, cutoff: Moment = CUTOFF) -> Data
 def last_record(
     records: DataFrame, time: str, record_id: str, cutoff: Moment = CUTOFF
 ) -> DataFrame:
-    """Each person's latest whole row up to the cutoff; on ties, the lowest integer id."""
-    rank = F.struct(time, F.bitwise_not(record_id))
-    return last_rows(up_to_cutoff(records, time, cutoff), ["person_id"], rank)
+    """Each person's latest whole row up to the cutoff; on ties, the lowest id."""
+    rank = F.struct(timestamp(cutoff) - F.col(time), record_id)
+    return first_rows(up_to_cutoff(records, time, cutoff), ["person_id"], rank)
 
 
 def first_record(

@@ -45,12 +45,11 @@ def count_faults(tables: Mapping[str, DataFrame], persons: DataFrame, cutoff: Mo
     records = stack(
         tables[table].select(
             F.lit(table).alias("table_name"),
-            F.col(record_id).alias("id"),
             "person_id",
             "visit_occurrence_id",
             F.col(time).alias("time"),
         )
-        for table, (record_id, time) in RECORD_TABLES.items()
+        for table, (_, time) in RECORD_TABLES.items()
     )
     visits = tables["visit"]
     backwards = F.count_if(F.col("visit_end_datetime") < F.col("visit_start_datetime"))
@@ -58,7 +57,7 @@ def count_faults(tables: Mapping[str, DataFrame], persons: DataFrame, cutoff: Mo
         [
             persons.sparkSession.tvf.explode(F.lit(list(RECORD_TABLES))).toDF("table_name"),
             _person_and_time_tallies(records, persons, cutoff),
-            _repeat_tallies(records),
+            *(_repeat_tallies(tables[table], table) for table in RECORD_TABLES),
             _counted(records.where(F.isnotnull("visit_occurrence_id")), "visit_occurrence_id")
             .join(visits, "visit_occurrence_id", "left_anti")
             .select("table_name", F.col("n").alias("unknown_stay")),
@@ -92,13 +91,19 @@ def _person_and_time_tallies(records: DataFrame, persons: DataFrame, cutoff: Mom
     )
 
 
-def _repeat_tallies(records: DataFrame) -> DataFrame:
-    """Ids are shuffled as bit masks of 64 neighbours, far fewer rows if they run in sequence."""
-    n_distinct = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(id & 63))")))
+def _repeat_tallies(records: DataFrame, table: str) -> DataFrame:
+    """Integer ids are shuffled as bit masks of 64 neighbours, far fewer rows if they are dense."""
+    record_id, _ = RECORD_TABLES[table]
+    if (record_id, "string") in records.dtypes:
+        block, n_distinct = F.col(record_id), F.lit(1)
+    else:
+        block = F.shiftright(record_id, 6)
+        n_distinct = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({record_id} & 63))")))
     return (
-        records.groupBy("table_name", F.shiftright("id", 6))
+        records.where(F.isnotnull(record_id))
+        .groupBy(block)
         .agg((F.count("*") - n_distinct).alias("repeated_id"))
-        .select("table_name", "repeated_id")
+        .select(F.lit(table).alias("table_name"), "repeated_id")
     )
 
 

@@ -105,4 +105,7 @@ def _records(
             F.col(kind).alias("record_kind"),
         )
 
-    return stack(map(chosen, times))
+    parts = list(map(chosen, times))
+    if any(("record_id", "string") in part.dtypes for part in parts):
+        parts = [part.withColumn("record_id", F.col("record_id").cast("string")) for part in parts]
+    return stack(parts)

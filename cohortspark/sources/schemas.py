@@ -102,6 +102,9 @@ _CONVERTIBLE = {
     "string": {"date", "timestamp_ntz", "timestamp"},
 }
 
+# Ids that are only compared and sorted, so a table that has them as strings keeps them so.
+_MAY_BE_STRINGS = {"note_id", "replaces_note_id"}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column, or holds it with an unusable type."""
@@ -125,7 +128,8 @@ def conform(
     stored = {name.lower(): data_type for name, data_type in frame.dtypes}
     selected, problems = [], []
     for name in columns:
-        wanted = SCHEMAS[table][name]
+        is_string_id = name in _MAY_BE_STRINGS and stored.get(name) == "string"
+        wanted = "string" if is_string_id else SCHEMAS[table][name]
         if name not in stored:
             problems.append(f"column {name} is missing")
         elif stored[name] != wanted and stored[name] not in _CONVERTIBLE.get(wanted, ()):

@@ -70,13 +70,15 @@ class LiveTable(ABC):
         """A stream of ``columns`` of a table (all by default), by its declared schema.
 
         A column that the files lack would be read as null, so one file is checked at the start.
+        That file also shows whether note ids are strings.
         """
         folder = locate(self.source, table)
         if is_file(self.spark, folder):
             raise ValueError(f"The feed of {table} must be a folder, but {folder} is a file")
+        schema = schema_ddl(table, columns)
         for arrived in find_files(self.spark, f"{folder}/*.parquet")[-1:]:
-            read_table(self.spark, {table: arrived}, table, *columns)
-        reader = self.spark.readStream.schema(schema_ddl(table, columns))
+            schema = read_table(self.spark, {table: arrived}, table, *columns).schema
+        reader = self.spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(folder)

@@ -5,12 +5,23 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortspark.operators.context import QUALIFIERS
-from cohortspark.plans import claims, classification, followup, intake, mentions, span_model
+from cohortspark.plans import (
+    claims,
+    classification,
+    followup,
+    intake,
+    mention_upkeep,
+    mentions,
+    screening,
+    span_model,
+)
 from cohortspark.sources.schemas import SchemaError
 from cohortspark.sources.standoff import read_standoff_folder
 from cohortspark.sources.store import publish
+from cohortspark.streaming.notes import LiveMentions
 from cohortspark.study import Concept, Feature
 from tests.support import records, rows_of, write_tables
 
@@ -144,3 +155,37 @@ def test_the_span_model_finds_recipients(spark, medium):
     assert (patients.recipient == (patients.max_probability >= 0.5)).all()
     assert patients.recipient[patients.coded].mean() >= 0.6
     assert 0 < patients.recipient[~patients.coded].mean() < 1 / 3
+
+
+@pytest.fixture(scope="module")
+def lettered(spark, small, tmp_path_factory):
+    """The small tables, with note ids such as N0000000000000000042 in the same order."""
+    notes = spark.read.parquet(f"{small}/note.parquet")
+    ids = {name: F.expr(f"'N' || lpad({name}, 19, 0)") for name in ("note_id", "replaces_note_id")}
+    path = str(tmp_path_factory.mktemp("lettered") / "note")
+    notes.withColumns(ids).write.parquet(path)
+    return {"folder": small, "note": path}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        followup.last_records,
+        intake.note_intake,
+        intake.warehouse_quality_report,
+        mention_upkeep.mention_table_upsert,
+        screening.note_features,
+    ],
+)
+def test_string_note_ids_change_nothing_else(spark, small, lettered, job):
+    found = job(spark, lettered)
+    for name in {"note_id", "record_id"}.intersection(found.columns):
+        assert (name, "string") in found.dtypes
+        found = found.withColumn(name, F.replace(name, F.lit("N")).cast("bigint"))
+    assert rows_of(found) == rows_of(job(spark, small))
+
+
+def test_string_note_ids_pass_through_a_stream(spark, lettered, tmp_path):
+    table = LiveMentions(spark, lettered, str(tmp_path))
+    table.catch_up()
+    assert {note_id[0] for (note_id,) in rows_of(table.read(), "note_id")} == {"N"}

@@ -30,8 +30,8 @@ def files_in(folder):
 
 
 def test_all_schema_problems_are_named(spark):
-    frame = spark.sql("SELECT 'a' AS NOTE_ID, 1 AS PERSON_ID")
-    problems = "note_id is string, not bigint; column note_text is missing"
+    frame = spark.sql("SELECT 1.5D AS NOTE_ID, 1 AS PERSON_ID")
+    problems = "note_id is double, not bigint; column note_text is missing"
     with pytest.raises(SchemaError, match=problems):
         conform(frame, "note", ["note_id", "person_id", "note_text"])
     assert conform(frame, "note", ["person_id"]).dtypes == [("person_id", "bigint")]
