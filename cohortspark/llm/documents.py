@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import let
 from cohortspark.operators.joins import Lookup
-from cohortspark.operators.rows import spread
+from cohortspark.operators.rows import spread, stack
+from cohortspark.scratch import written
 
 DOCUMENT_TYPE = "struct<id:bigint,version:bigint>"
 
@@ -17,6 +18,11 @@ NO_ID = 2**63 - 1
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+# A Bloom filter of document keys is broadcast as at most this many cells of 64 bits. At ten
+# million keys it lets about one other document in twelve through; a fuller one changes no result.
+KEY_FILTER_CELLS = 1_000_000
+KEY_BIT_SHIFTS = (52, 58)
+
 
 def prepared(scan: DataFrame) -> DataFrame:
     """A scan of documents that occupies every core and reaches Python in small batches.
@@ -51,7 +57,29 @@ def with_findings(docs: DataFrame, findings: Lookup, results: Mapping[str, Colum
     for name, result in results.items():
         row = row.withField(name, result)
     keyed = docs.select(F.struct("*").alias("row"), document_key())
-    return findings.attach(keyed, "document").select(row.alias("row")).select("row.*")
+    return attach_findings(keyed, findings).select(row.alias("row")).select("row.*")
+
+
+def attach_findings(keyed: DataFrame, findings: Lookup) -> DataFrame:
+    """Left join on ``document``. Rows that certainly have no finding stay out of the shuffle."""
+    candidates, *clear = sift(keyed, findings)
+    return stack([findings.attach(candidates, "document"), *clear])
+
+
+def sift(keyed: DataFrame, findings: Lookup) -> list[DataFrame]:
+    """Split rows into those whose ``document`` may have a finding and, after them, the others.
+
+    Findings that can be broadcast cause no shuffle, so for them the rows stay one part.
+    """
+    if findings.is_small:
+        return [keyed]
+    cell = F.pmod(F.xxhash64("document"), F.lit(KEY_FILTER_CELLS))
+    places = (f"int((xxhash64(document) >> {shift}) & 63)" for shift in KEY_BIT_SHIFTS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    cells = written(findings.rows.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    tested = keyed.join(F.broadcast(cells), cell == F.col("_cell"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return [tested.where(side).drop("_cell", "_bits") for side in (passes, ~passes)]
 
 
 def without_units(units: Column, removed: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import Columns, batched, lists, map_groups
-from cohortspark.llm.documents import document_key, id_of, with_findings, without_units
+from cohortspark.llm.documents import document_key, id_of, sift, with_findings, without_units
 from cohortspark.llm.line_filters import UNSLICED, Postings, map_postings
 from cohortspark.llm.line_sketches import PLACE_TYPE, may_occur, sketch_lines
 from cohortspark.llm.words import Words
@@ -243,9 +243,10 @@ class _SimilarityJoin:
             return lists(words.hashes, np.diff(words.text_bounds()))
 
         numbers = places.groupBy(_document_of("place")).agg(F.collect_set("place.line").alias("at"))
+        wanted = Lookup.of(numbers, 24 + 4 * F.size("at"))
+        candidates, *_ = sift(self.texts, wanted)
         lines = (
-            Lookup.of(numbers, 24 + 4 * F.size("at"))
-            .attach(self.texts, "document")
+            wanted.attach(candidates, "document")
             .where(F.isnotnull("at"))
             .select("document", "at", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
             .withColumn("line", F.explode("at"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import batched, encoded
-from cohortspark.llm.documents import document_key, id_of
+from cohortspark.llm.documents import attach_findings, document_key, id_of
 from cohortspark.llm.hamming import BITS, hamming_links
 from cohortspark.operators.components import component_roots
 from cohortspark.operators.joins import Lookup
@@ -61,7 +61,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
         .drop("count")
     )
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    marked = exceptions.attach(keyed, "document")
+    marked = attach_findings(keyed, exceptions)
     kept = marked.where(F.isnull("is_copy")).select("row")
     # Only if a document that stays has several rows do those meet, to choose one of them.
     if not exceptions.rows.where("NOT is_copy").isEmpty():
