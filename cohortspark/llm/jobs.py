@@ -1,6 +1,7 @@
 """The corpus jobs. Each takes a session and the location of the tables, and returns a DataFrame.
 
-They read ``documents`` (doc_id, text, lang, source) and ``benchmark`` (item_id, text).
+They read ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and, if there is
+such a table, ``labels`` (doc_id, toxic).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from cohortspark.llm.secret_scan import KINDS, RANDOM, SHAPES, with_secrets
 from cohortspark.llm.segmentation import decode, with_segmentations
 from cohortspark.llm.simhash import near_copy_groups
 from cohortspark.llm.token_counts import token_totals, with_token_count
+from cohortspark.llm.toxic_words import toxic_words_of
 from cohortspark.sources.tables import Source, open_table
 
 N_FOLDS = 5
@@ -71,7 +73,7 @@ def quality_verdicts(
     spark: SparkSession, source: Source, policy: str = quality.CURRENT_POLICY
 ) -> DataFrame:
     """Measure each document, record the rules that it fails, and decide whether it stays."""
-    ledger = quality.with_verdict(quality.with_ledger(_texts(spark, source)), policy)
+    ledger = quality.with_verdict(_ledger(spark, source), policy)
     base_failed = F.col("failed_bits").bitwiseAND(quality.BASE_RULES) != 0
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     others = ledger.drop(*leading, "kept", "text").columns
@@ -80,7 +82,7 @@ def quality_verdicts(
 
 def quality_rule_ablations(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many documents and words each policy would regain without each of its rules."""
-    return quality.rule_ablations(quality.with_ledger(_texts(spark, source)))
+    return quality.rule_ablations(_ledger(spark, source))
 
 
 def secret_findings(
@@ -114,5 +116,10 @@ def near_copies(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _ledger(spark: SparkSession, source: Source) -> DataFrame:
+    docs = _texts(spark, source)
+    return quality.with_ledger(docs, toxic_words=toxic_words_of(spark, source, docs))
+
+
 def _texts(spark: SparkSession, source: Source, *attributes: str) -> DataFrame:
     return prepared(open_table(spark, source, "documents").select("doc_id", "text", *attributes))

@@ -20,7 +20,7 @@ SYMBOLS = b"#*$%&|<>"
 BULLETS = tuple(mark.encode() for mark in ("-", "*", "•", "‣", "◦"))
 ELLIPSES = (b"...", "…".encode())
 
-# Common English terms of abuse. A real corpus needs a list for each of its languages.
+# Common English terms of abuse. Those of other languages can be learned; see toxic_words.py.
 ABUSIVE_WORDS = frozenset(
     """
     asshole bastard bitch clown cretin degenerate dimwit disgusting dumb dumbass filth idiot
@@ -50,6 +50,9 @@ class Measurements(NamedTuple):
     top_word_count: int
     n_abusive_words: int
     n_abusive_terms: int
+    # Occurrences of the words learned from toxic documents, and how many different ones occur.
+    n_toxic_words: int
+    n_toxic_terms: int
 
 
 # Each rule's name and when a document fails it. A rule's bit is its position here, and stored
@@ -67,6 +70,8 @@ RULES = {
     "bullets": "100 * n_bullet_lines > 90 * n_lines",
     "ellipses": "100 * n_ellipsis_lines > 30 * n_lines",
     "too_long": "n_words > 100000",
+    # A learned word is less certain than a listed one, so more of the text must consist of them.
+    "toxic_vocabulary": "n_toxic_terms >= 2 AND 100 * n_toxic_words >= n_words",
 }
 
 
@@ -94,24 +99,31 @@ class Policy:
 BASE_RULES = rule_mask(["too_short", "repeated_windows"])
 _JUNK_RULES = rule_mask(["word_length", "symbols", "few_letters", "shouting", "dominant_word"])
 _LAYOUT_RULES = rule_mask(["repeated_lines", "bullets", "ellipses", "too_long"])
+_ABUSE_RULES = rule_mask(["abusive", "toxic_vocabulary"])
 
 # A published version never changes, so that a corpus can be rebuilt as it was.
 POLICIES = {
     "v1": Policy(BASE_RULES),
     "v2": Policy(BASE_RULES | _JUNK_RULES, _LAYOUT_RULES),
     "v3": Policy(BASE_RULES | _JUNK_RULES | rule_mask(["abusive"]), _LAYOUT_RULES),
+    "v4": Policy(BASE_RULES | _JUNK_RULES | _ABUSE_RULES, _LAYOUT_RULES),
 }
-CURRENT_POLICY = "v3"
+CURRENT_POLICY = "v4"
 
 
-def with_ledger(docs: DataFrame, abusive_words: Collection[str] = ABUSIVE_WORDS) -> DataFrame:
+def with_ledger(
+    docs: DataFrame,
+    abusive_words: Collection[str] = ABUSIVE_WORDS,
+    toxic_words: Collection[str] = (),
+) -> DataFrame:
     """Add the :class:`Measurements` of each whole text and ``failed_bits``, without a shuffle.
 
-    A null or empty text measures zero throughout, and fails only ``too_short``.
+    ``abusive_words`` are kept by hand, and ``toxic_words`` are learned from labels. A null or
+    empty text measures zero throughout, and fails only ``too_short``.
     """
-    terms = frozenset(word.lower().encode() for word in abusive_words)
+    listed, learned = (frozenset(plain_words(" ".join(it))) for it in (abusive_words, toxic_words))
     measured = batched(
-        lambda texts: [_measure(text, terms) for text in encoded(texts)],
+        lambda texts: [_measure(text, listed, learned) for text in encoded(texts)],
         "text",
         ", ".join(f"{name} bigint" for name in Measurements._fields),
     )
@@ -169,11 +181,16 @@ def rule_ablations(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _measure(text: bytes, abusive_terms: frozenset[bytes]) -> Measurements:
+def plain_words(text: str) -> list[bytes]:
+    """The words as word lists see them: in lower case, without ASCII punctuation and digits."""
+    return text.lower().encode().translate(None, _NOT_LETTERS).split()
+
+
+def _measure(text: bytes, listed: frozenset[bytes], learned: frozenset[bytes]) -> Measurements:
     words, characters = text.split(), text.decode(errors="replace")
     lines = [line for line in text.split(b"\n") if line.strip()]
-    plain_words = Counter(characters.lower().encode().translate(None, _NOT_LETTERS).split())
-    abuse = [plain_words[term] for term in abusive_terms.intersection(plain_words)]
+    counts = Counter(plain_words(characters))
+    abuse, toxic = ([counts[term] for term in it.intersection(counts)] for it in (listed, learned))
     n_spaces = len(text) - len(text.translate(None, string.whitespace.encode()))
     return Measurements(
         n_words=len(words),
@@ -184,11 +201,13 @@ def _measure(text: bytes, abusive_terms: frozenset[bytes]) -> Measurements:
         n_lines=len(lines),
         n_bullet_lines=sum(line.lstrip().startswith(BULLETS) for line in lines),
         n_ellipsis_lines=sum(line.rstrip().endswith(ELLIPSES) for line in lines),
-        n_letter_words=plain_words.total(),
+        n_letter_words=counts.total(),
         n_upper_words=sum(map(str.isupper, characters.split())),
-        top_word_count=max(plain_words.values(), default=0),
+        top_word_count=max(counts.values(), default=0),
         n_abusive_words=sum(abuse),
         n_abusive_terms=len(abuse),
+        n_toxic_words=sum(toxic),
+        n_toxic_terms=len(toxic),
     )
 
 

@@ -17,6 +17,7 @@ from cohortspark.llm.pieces import Vocabulary
 from cohortspark.llm.quality import with_ledger, with_verdict
 from cohortspark.llm.segmentation import with_segmentations
 from cohortspark.llm.simhash import drop_near_copies
+from cohortspark.llm.toxic_words import toxic_words_of
 from cohortspark.scratch import written
 from cohortspark.sources.tables import Source, open_table
 
@@ -24,8 +25,13 @@ Stage = Callable[[SparkSession, DataFrame, Source], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones included."""
-    return with_verdict(with_ledger(_packed(docs))).where("kept").select("given.*")
+    """Drop the documents that the current quality policy rejects, null and empty ones included.
+
+    If the tables include ``labels``, the words that mark toxic documents are learned from them.
+    """
+    packed = _packed(docs)
+    ledger = with_ledger(packed, toxic_words=toxic_words_of(spark, sf_dir, packed))
+    return with_verdict(ledger).where("kept").select("given.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:

@@ -50,6 +50,16 @@ def test_every_stage_takes_effect(spark, vocabulary, tmp_path):
     ]
 
 
+def test_the_first_stage_drops_unlabelled_documents_with_learned_toxic_words(spark, tmp_path):
+    chance = random.Random(20)
+    # The terms of abuse are made up for the test.
+    texts = [(n, prose(chance, 60) + " grôk zarf" * (n % 12 == 0)) for n in range(120)]
+    labels = spark.range(96).selectExpr("id AS doc_id", "int(id % 12 = 0) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good_documents(spark, with_ids(spark, texts), str(tmp_path))
+    assert rows_of(kept) == [(n, text) for n, text in texts if n % 12]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -29,13 +29,17 @@ def samples():
         ("\nok\n".join(lines), ["repeated_lines"]),
         ("\n".join(f"- {line}..." for line in lines), ["bullets", "ellipses"]),
         (prose(chance, 100_001), ["too_long"]),
+        (prose(chance, 198) + " Grôk, zarf!", ["toxic_vocabulary"]),
+        (prose(chance, 199) + " Grôk, zarf!", []),
+        (prose(chance, 60) + " zarf zarf", []),
     ]
 
 
 @pytest.fixture(scope="module")
 def ledger(spark):
     """A stored ledger has no texts, so nothing after it can read them."""
-    return with_ledger(documents(spark, [text for text, _ in samples()])).drop("text").checkpoint()
+    docs = documents(spark, [text for text, _ in samples()])
+    return with_ledger(docs, toxic_words=["grôk", "zarf"]).drop("text").checkpoint()
 
 
 def test_measurements_are_those_that_sql_states(spark, medium, tmp_path):
@@ -54,7 +58,12 @@ def test_each_rule_catches_its_case(ledger):
 
 @pytest.mark.parametrize(
     ("version", "kept"),
-    [("v1", [0, *range(4, 14)]), ("v2", [0, 9, 10, 11, 13]), ("v3", [0, 10, 11, 13])],
+    [
+        ("v1", [0, *range(4, 17)]),
+        ("v2", [0, 9, 10, 11, 13, 14, 15, 16]),
+        ("v3", [0, 10, 11, 13, 14, 15, 16]),
+        ("v4", [0, 10, 11, 13, 15, 16]),
+    ],
 )
 def test_policies_decide_from_the_bits(ledger, version, kept):
     assert by_id(with_verdict(ledger, version).where("kept"), "doc_id") == kept
@@ -62,11 +71,12 @@ def test_policies_decide_from_the_bits(ledger, version, kept):
 
 def test_an_ablation_regains_the_documents_that_only_its_rule_rejects(ledger):
     found = {(row.policy, row.rule): row[2:] for row in rule_ablations(ledger).collect()}
-    assert found["v3", "too_short"] == (4, 2, 2, 49)
-    assert found["v3", "symbols"] == (4, 2, 1, 60)
-    assert found["v3", "bullets"] == (4, 1, 1, 104)
-    assert found["v3", "repeated_lines"] == (4, 1, 0, 0)
-    assert found["v1", "symbols"] == (11, 2, 0, 0)
+    assert found["v3", "too_short"] == (7, 2, 2, 49)
+    assert found["v3", "symbols"] == (7, 2, 1, 60)
+    assert found["v3", "bullets"] == (7, 1, 1, 104)
+    assert found["v3", "repeated_lines"] == (7, 1, 0, 0)
+    assert found["v1", "symbols"] == (14, 2, 0, 0)
+    assert found["v4", "toxic_vocabulary"] == (6, 1, 1, 200)
     assert rule_ablations(ledger.limit(0)).isEmpty()
 
 
