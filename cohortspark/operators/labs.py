@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.scalars import hours, is_finite
-from cohortspark.operators.joins import Lookup, join_groups
+from cohortspark.operators.joins import Lookup, hot_key_slices, join_groups
 from cohortspark.operators.quantiles import exact_quantiles
 from cohortspark.operators.rows import last_rows
 from cohortspark.scratch import checkpointed
@@ -18,6 +18,9 @@ EXTREMES = {
     "min_plt": (F.min, "PLT"),
 }
 
+# A stay with more results than this is not summarised by a single task.
+RESULTS_PER_STAY = 100_000
+
 
 def usable_results(measurements: DataFrame) -> DataFrame:
     """Deliveries with a test and a finite value, named ``test``, ``value`` and ``unit``.
@@ -40,12 +43,25 @@ def each_once(results: DataFrame, *columns: str) -> DataFrame:
 
 
 def stay_profiles(results: DataFrame) -> DataFrame:
-    """Summarise the timed results of each stay, test and unit."""
+    """Summarise the timed results of each stay, test and unit; every result is shuffled once.
+
+    An ordinary stay's results meet in one task, which both drops repeats and summarises. Those of
+    a crowded stay are dealt out by result, and only their partial summaries move again.
+    """
+    stay = "visit_occurrence_id"
+    placed = results.where(F.isnotnull(stay) & F.isnotnull("measurement_datetime"))
+    crowded = hot_key_slices(placed, stay, RESULTS_PER_STAY, "slices")
+    if crowded.is_empty:
+        return _summaries(placed.repartition(stay))
+    ordinary, dealt = (placed.join(crowded.join_side, stay, how) for how in ("anti", "semi"))
+    return _summaries(ordinary.repartition(stay)).union(_summaries(dealt))
+
+
+def _summaries(results: DataFrame) -> DataFrame:
     keys = ("visit_occurrence_id", "test", "unit")
-    placed = results.dropna(subset=["visit_occurrence_id", "measurement_datetime"])
     order = F.struct("measurement_datetime", "measurement_id")
     return (
-        each_once(placed, *keys, "measurement_datetime", "value")
+        each_once(results, *keys, "measurement_datetime", "value")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_results"),

@@ -9,7 +9,7 @@ from cohortspark.operators import joins
 from cohortspark.operators.context import nearest_date, qualifiers
 from cohortspark.operators.mentions import find_concepts
 from cohortspark.operators.recipients import first_infusions, with_stay_details
-from cohortspark.plans import claims, followup, mention_reports, recipients, screening
+from cohortspark.plans import claims, followup, labs, mention_reports, recipients, screening
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.vocabulary import read_drugs, read_lexicon
 from tests.support import settings
@@ -55,6 +55,10 @@ def test_follow_up_reads_two_columns_of_the_large_tables_up_to_the_cutoff(spark,
         assert f"ReadSchema: struct<person_id:bigint,{time}:timestamp_ntz>" in plan
 
 
+def test_the_results_of_ordinary_stays_are_shuffled_once(spark, small, plan_of):
+    assert plan_of(labs.stay_lab_profiles(spark, small)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("job", [followup.last_records, claims.claims_cohort])
 def test_one_row_per_patient_is_chosen_before_the_shuffle(spark, small, plan_of, job):
     plan = plan_of(job(spark, small))

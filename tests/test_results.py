@@ -77,6 +77,12 @@ def test_job_gives_the_same_result_beyond_the_broadcast_limit(spark, rough, monk
         assert_same_table(JOBS[name](spark, rough), run_sql(rough, sql.statement(name)))
 
 
+def test_crowded_stays_get_the_same_lab_profiles(spark, rough, monkeypatch):
+    monkeypatch.setattr("cohortspark.operators.labs.RESULTS_PER_STAY", 20)
+    name = "stay_lab_profiles"
+    assert_same_table(JOBS[name](spark, rough), run_sql(rough, sql.statement(name)))
+
+
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", ON_TABLES)
 def test_job_accepts_empty_tables(results, name, tables):
