@@ -53,7 +53,9 @@ def claims_extract_load(
 
     ``<output>/claims`` gets every claim once, with a typed ``care_date``, under
     ``destination=accepted`` or, with the reason as ``status``, ``destination=quarantine``. Claims
-    that are there already are skipped. The result accounts for each delivery's well-formed rows.
+    that are there already are skipped. The result accounts for every row of each delivery. A
+    malformed record cannot be trusted to name its patient, so it counts under ``n_no_patient``,
+    and under a null ``delivery_date`` if that cannot be read either.
     """
     rows = stack_extracts(
         read_claim_files(spark, locate(source, "ccam_files"), "ccam_claims", delimiter, line_end),
@@ -96,17 +98,16 @@ def warehouse_quality_report(
 
 
 def _delivery_account(claims: DataFrame) -> DataFrame:
-    def has(status: str) -> Column:
-        return F.col("status") == status
+    def has(*statuses: str) -> Column:
+        return F.col("status").isin(*statuses)
 
     loaded_date = F.when(has(ACCEPTED), F.col("care_date"))
     return (
-        claims.where(~has("malformed"))
-        .groupBy("source", "delivery_date")
+        claims.groupBy("source", "delivery_date")
         .agg(
             F.sum("n_copies").alias("n_read"),
             F.sum(F.col("n_copies") - 1).alias("n_repeats"),
-            F.count_if(has("no_patient")).alias("n_no_patient"),
+            F.count_if(has("no_patient", "malformed")).alias("n_no_patient"),
             F.count_if(has("bad_date")).alias("n_bad_date"),
             F.count_if(has(ACCEPTED)).alias("n_loaded"),
             F.min(loaded_date).alias("first_care_date"),

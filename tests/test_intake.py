@@ -48,7 +48,7 @@ def test_claim_files_are_loaded_once_and_unchanged(spark, tmp_path):
     ]
     deliver(tmp_path, "ccam", "none.csv")
     deliver(tmp_path, "ucd", "april.csv", *first)
-    april = ("ucd", date(2021, 4, 1), 4, 1, 1, 1, 1, date(2021, 3, 5), date(2021, 3, 5))
+    april = ("ucd", date(2021, 4, 1), 5, 1, 2, 1, 1, date(2021, 3, 5), date(2021, 3, 5))
     assert load(spark, tmp_path) == [april]
     table = PartTable(spark, f"{tmp_path}/claims", "load")
     assert rows_of(table.read(), "claim_id", "status", "destination") == [
@@ -71,6 +71,12 @@ def test_claim_files_are_loaded_once_and_unchanged(spark, tmp_path):
     assert load(spark, tmp_path) == [may, april]
 
 
+def test_a_record_without_a_readable_delivery_is_still_accounted_for(spark, tmp_path):
+    deliver(tmp_path, "ccam", "none.csv")
+    deliver(tmp_path, "ucd", "april.csv", "cut short", "cut short", "7,p1")
+    assert load(spark, tmp_path) == [("ucd", None, 3, 1, 2, 0, 0, None, None)]
+
+
 def test_awkward_values_survive_the_files(spark, tmp_path):
     pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "0", "é", "🩺"]
     values = ["".join(chars) for n in (1, 2, 3) for chars in itertools.product(pieces, repeat=n)]
