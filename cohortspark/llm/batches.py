@@ -84,6 +84,19 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in slices(_sizes(batch["text"]), SLICE_BYTES))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches, joined into larger ones that exceed ``n_bytes`` by less than one of them."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += batch.nbytes
+        if n_waiting >= n_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def encoded(texts: pa.Array) -> list[bytes]:
     """The texts' UTF-8 bytes; null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
@@ -126,6 +139,21 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), values)
 
 
+def packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Like :func:`lists`, but each list is one binary value, which Spark moves much faster."""
+    buffers = [None, pa.py_buffer(offsets(sizes) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
+def unpacked(binaries: pa.Array, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and sizes that :func:`packed` was given."""
+    wide = binaries.cast(pa.large_binary())
+    _, ends, content = wide.buffers()
+    bounds = np.frombuffer(ends, np.int64, wide.offset + len(wide) + 1)[wide.offset :]
+    values = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return values, np.diff(bounds) // values.itemsize
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy() + 1

@@ -7,9 +7,12 @@
 5. A line that has no match yet and has partners left is compared with all of them.
 
 A line needs only one match, so groups of thousands of variants never turn into all their pairs.
+The shuffles of steps 3 to 5 are made in passes, each of which frees its disk space for the next.
 """
 
 import functools
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,32 +23,44 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import Columns, batched, lists, map_groups
 from cohortspark.llm.documents import document_key, id_of, sift, with_findings, without_units
-from cohortspark.llm.line_filters import UNSLICED, Postings, map_postings
-from cohortspark.llm.line_sketches import PLACE_TYPE, may_occur, sketch_lines
-from cohortspark.llm.words import Words
-from cohortspark.operators.joins import (
-    Lookup,
-    every_slice,
-    hot_key_slices,
-    one_slice,
-    salted_left_join,
+from cohortspark.llm.line_filters import (
+    LINE_FIELDS,
+    POSTING,
+    UNSLICED,
+    Postings,
+    PostingsBySize,
+    hot_tokens,
+    map_postings,
+    posted,
 )
+from cohortspark.llm.line_sketches import PLACE_TYPE, sketch_lines
+from cohortspark.llm.words import Words
+from cohortspark.operators.joins import Lookup, every_slice, one_slice, salted_left_join
 from cohortspark.operators.rows import first_rows, stack
 from cohortspark.scratch import written
 
-# A token with more postings than this is dealt into slices of about this many.
+# Postings that carry their whole sets meet in slices of about this many.
 POSTINGS_PER_SLICE = 2_000
 
-# Postings are shuffled in buckets of about this many, and in no fewer buckets than this.
+# Narrow postings are shuffled in buckets of about this many, and in no fewer buckets than this.
+# A token with more postings than a bucket holds is dealt into slices.
 POSTINGS_PER_BUCKET, MIN_BUCKETS = 50_000, 1024
 
+# Postings take so many passes, unless fewer of this size hold them. No later pass is larger.
+POSTING_PASSES, MIN_PASS_BYTES = 3, 128 << 20
+
+WORD_BYTES = 8
+
 # The partners per posting that are verified first. The last step covers all the others.
 FIRST_PARTNERS = 2
 
 REMOVED_TYPE = "array<struct<line:int,match_doc_id:bigint,match_line:int,jaccard:double>>"
 
-_LINE_COLUMNS = ("place.*", "size", "parity_low", "parity_high")
-_FILTER_COLUMNS = (*_LINE_COLUMNS, "position")
+_FILTER_FIELDS = (*LINE_FIELDS, "position")
+_POSTING_SCHEMA = (
+    f"token bigint, place {PLACE_TYPE}, size int, parity_low bigint, parity_high bigint, "
+    "position int"
+)
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1) -> DataFrame:
@@ -66,8 +81,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, min_words: int
     lines = written(sketch_lines(texts, ratio)).where(F.col("size") >= min_words)
     copies, sets = _split_off_copies(lines)
     (n_postings,) = lines.agg(F.sum(F.col("size") * (1 - threshold) + 1)).first()
-    n_buckets = max(int(n_postings or 0) // POSTINGS_PER_BUCKET, MIN_BUCKETS)
-    matches = stack([copies, _SimilarityJoin(texts, sets, ratio, n_buckets).matches()])
+    matches = stack([copies, _SimilarityJoin(texts, sets, ratio, int(n_postings or 0)).matches()])
     cut = F.struct(
         "place.line",
         id_of(F.col("partner")).alias("match_doc_id"),
@@ -112,85 +126,109 @@ class _SimilarityJoin:
     texts: DataFrame
     sets: DataFrame
     threshold: Fraction
-    n_buckets: int
-
-    @functools.cached_property
-    def postings(self) -> DataFrame:
-        """One row per set and prefix ``token``, with the number of ``slices`` of a hot token."""
-        postings = self.sets.select("*", F.posexplode("prefix").alias("position", "token"))
-        frequent = postings.where(may_occur("token", times=POSTINGS_PER_SLICE))
-        hot = hot_key_slices(frequent, "token", POSTINGS_PER_SLICE, "slices")
-        return hot.attach(postings.drop("prefix"), "token")
+    n_postings: int
 
     def matches(self) -> DataFrame:
         """``place``, ``partner`` and ``jaccard``, one row for each set that has a match."""
-        leads = written(self._first_partners())
-        pairs = leads.select("place", F.explode("partners").alias("partner"))
-        matches = written(self._verified(pairs))
-        unsettled = Lookup.of(
-            leads.where(F.size("open_tokens") > 0)
-            .join(matches, "place", "left_anti")
-            .select("place", F.explode("open_tokens").alias("token"))
-        )
-        if not unsettled.is_empty:
-            matches = stack([matches, self._exhaustive_matches(unsettled.rows)])
+        leads = self._first_partners()
+        pairs = leads.select("place", "size", F.explode("partners").alias("partner"))
+        matches = self._verified(written(pairs.distinct()))
+        postings = leads.drop("partners")
+        unsettled = written(postings.where("is_open").join(matches, "place", "left_anti"))
+        if not unsettled.isEmpty():
+            matches = stack([matches, self._exhaustive_matches(self._rivals(unsettled, postings))])
         earliest = F.min(F.struct("partner", "jaccard")).alias("match")
         return matches.groupBy("place").agg(earliest).select("place", "match.*")
 
+    def _in_passes(self, n_bytes: float | None, step: Callable[[int, int], DataFrame]) -> DataFrame:
+        """All rows of ``step(share, n_shares)``, whose shares shuffle ``n_bytes`` between them."""
+        per_pass = max(self.n_postings * POSTING.itemsize // POSTING_PASSES + 1, MIN_PASS_BYTES)
+        n_shares = math.ceil((n_bytes or 1) / per_pass)
+        return stack(written(step(share, n_shares)) for share in range(n_shares))
+
     def _first_partners(self) -> DataFrame:
-        """Each line's first ``partners``, and the ``open_tokens`` under which it may have more."""
+        """Postings with their first ``partners``; one that ``is_open`` may have more.
+
+        Every possible partner of an open posting is among the rows. Most other postings are not.
+        """
         threshold, quota = self.threshold, FIRST_PARTNERS
 
         def pair_up(batch: pa.RecordBatch) -> Columns:
-            postings, every = Postings(batch, threshold), np.arange(batch.num_rows)
+            by_size = PostingsBySize(batch, threshold)
+            sliced = np.flatnonzero(by_size.column("slice") != UNSLICED)
+            postings = Postings(by_size.rows.take(np.union1d(by_size.paired(), sliced)), threshold)
+            groups, parts = postings.column("group"), postings.column("slice")
+            every = np.arange(len(groups))
             later, earlier = postings.first_partners(every, every, quota)
-            parts = postings.column("slice")
-            is_open = (parts != UNSLICED) | (np.bincount(later, minlength=batch.num_rows) == quota)
-            tokens = postings.column("group") - parts.clip(0)
-            alone = np.setdiff1d(np.flatnonzero(is_open), later)
-            later, earlier = np.append(later, alone), np.append(earlier, np.full(len(alone), -1))
+            n_partners = np.bincount(later, minlength=len(groups))
+            is_open = (parts != UNSLICED) | (n_partners == quota)
+            needed = np.flatnonzero((n_partners > 0) | np.isin(groups, groups[is_open]))
             return {
-                "place": postings.places(later),
-                "partner": postings.places(earlier),
-                "open_token": pa.array(tokens[later], mask=~is_open[later]),
+                "token": (groups - parts.clip(0))[needed],
+                "place": postings.places(needed),
+                **{name: postings.column(name)[needed] for name in _FILTER_FIELDS},
+                "partners": lists(postings.places(earlier), n_partners[needed]),
+                "is_open": is_open[needed],
             }
 
-        # Only a frequent word can be hot, so a line's other tokens stay together in its row.
-        rare = F.filter("prefix", lambda token: ~may_occur(token, times=POSTINGS_PER_SLICE))
-        whole = self.sets.select(*_LINE_COLUMNS, F.lit(0), rare, F.lit(UNSLICED))
-        part = one_slice("slices", "place")
-        dealt = self.postings.where(may_occur("token", times=POSTINGS_PER_SLICE)).select(
-            *_FILTER_COLUMNS,
-            F.array(F.col("token") + part).alias("groups"),
-            F.when(F.isnotnull("slices"), part).otherwise(UNSLICED).alias("slice"),
-        )
-        schema = f"place {PLACE_TYPE}, partner {PLACE_TYPE}, open_token bigint"
-        return (
-            map_postings(dealt.union(whole), self.n_buckets, pair_up, schema)
-            .groupBy("place")
-            .agg(
-                F.collect_set("partner").alias("partners"),
-                F.collect_set("open_token").alias("open_tokens"),
-            )
-        )
+        hot = hot_tokens(self.sets, POSTINGS_PER_BUCKET)
+        schema = f"{_POSTING_SCHEMA}, partners array<{PLACE_TYPE}>, is_open boolean"
+
+        def one_pass(share: int, n_shares: int) -> DataFrame:
+            n_buckets = max(self.n_postings // n_shares // POSTINGS_PER_BUCKET, MIN_BUCKETS)
+            return map_postings(posted(self.sets, hot, n_buckets, share, n_shares), pair_up, schema)
+
+        return self._in_passes(self.n_postings * POSTING.itemsize, one_pass)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets reach the threshold."""
         words = self._word_sets(pairs.select(F.explode(F.array("place", "partner")).alias("place")))
-        both = salted_left_join(pairs, "partner", words.toDF("other", "other_words"), "other")
+        others = words.toDF("other", "other_words")
         shared = F.size(F.array_intersect("words", "other_words")).cast("bigint")
-        union = F.size("words") + F.size("other_words") - shared
+        union = F.size("words") + F.size("other_words") - F.col("shared")
+
+        def one_pass(share: int, n_shares: int) -> DataFrame:
+            is_due = F.pmod(F.xxhash64("place"), F.lit(n_shares)) == share
+            return (
+                salted_left_join(pairs.where(is_due), "partner", others, "other")
+                .join(words.where(is_due), "place")
+                .withColumn("shared", shared)
+                .select("place", "partner", "shared", union.alias("union"))
+            )
+
+        (n_bytes,) = pairs.agg(F.sum("size") * 2 * WORD_BYTES).first()
+        least, whole = self.threshold.as_integer_ratio()
         return (
-            both.join(words, "place")
-            .where(shared * self.threshold.denominator >= union * self.threshold.numerator)
-            .select("place", "partner", (shared / union).alias("jaccard"))
+            self._in_passes(n_bytes, one_pass)
+            .where(F.col("shared") * whole >= F.col("union") * least)
+            .select("place", "partner", (F.col("shared") / F.col("union")).alias("jaccard"))
         )
 
-    def _exhaustive_matches(self, unsettled: DataFrame) -> DataFrame:
-        """Compare the ``unsettled`` postings with all earlier postings of their tokens.
+    def _rivals(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
+        """The probes that pass the filters with an earlier entry and, as ``is_entry``, those."""
+        threshold = self.threshold
+
+        def keep_rivals(batch: pa.RecordBatch) -> Columns:
+            postings = PostingsBySize(batch, threshold)
+            is_entry = postings.column("is_entry")
+            later, earlier = map(np.flatnonzero, (~is_entry, is_entry))
+            later = postings.with_partner(later, earlier, postings.is_after)
+            both = np.append(later, postings.with_partner(earlier, later, postings.is_before))
+            names = ("token", *_FILTER_FIELDS, "is_entry")
+            columns = {name: postings.column(name)[both] for name in names}
+            return {"place": postings.places(both), **columns}
+
+        sides = stack(
+            side.withColumn("is_entry", F.lit(is_entry))
+            for side, is_entry in [(probes, False), (entries, True)]
+        )
+        schema = f"{_POSTING_SCHEMA}, is_entry boolean"
+        return written(self._map_meetings(sides, keep_rivals, schema).distinct())
 
-        Both sides carry their whole sets and are verified where they meet. Each slice of a
-        token's probes meets each slice of its postings in a group of its own.
+    def _exhaustive_matches(self, rivals: DataFrame) -> DataFrame:
+        """Compare the probes among the ``rivals`` with all earlier entries of their tokens.
+
+        Both sides carry their whole sets and are verified where they meet.
         """
         threshold = self.threshold
 
@@ -216,24 +254,55 @@ class _SimilarityJoin:
                 "jaccard": similarities(later, earlier),
             }
 
-        probe_slices = F.ceil(F.count("*") / POSTINGS_PER_SLICE).alias("probe_slices")
-        tokens = Lookup.of(unsettled.groupBy("token").agg(probe_slices))
-        wanted = written(tokens.attach(self.postings, "token").where(F.isnotnull("probe_slices")))
-        entries = wanted.join(self._word_sets(wanted), "place")
-        probes = entries.join(unsettled, ["place", "token"], "left_semi")
+        schema = f"place {PLACE_TYPE}, partner {PLACE_TYPE}, jaccard double"
+        return self._map_meetings(rivals, first_match, schema, self._word_sets(rivals))
+
+    def _map_meetings(
+        self,
+        sides: DataFrame,
+        compute: Callable[[pa.RecordBatch], Columns],
+        schema: str,
+        words: DataFrame | None = None,
+    ) -> DataFrame:
+        """Let each slice of a token's probes meet each slice of its entries in a group of its own.
+
+        Without ``words``, a slice may grow to a bucket where that spares the other side copies.
+        """
+        is_entry = F.col("is_entry")
+        n_entries, n_probes = F.count_if(is_entry), F.count_if(~is_entry)
+        per_slice, row_bytes = F.lit(POSTINGS_PER_SLICE), F.lit(POSTING.itemsize)
+        if words is None:
+            smaller_side = F.least(n_entries, n_probes, F.lit(POSTINGS_PER_BUCKET))
+            per_slice = F.greatest(per_slice, smaller_side)
+        else:
+            row_bytes += WORD_BYTES * F.avg("size")
+        entry_slices, probe_slices = F.ceil(n_entries / per_slice), F.ceil(n_probes / per_slice)
+        counts = sides.groupBy("token").agg(
+            entry_slices.alias("entry_slices"),
+            probe_slices.alias("probe_slices"),
+            ((n_entries * probe_slices + n_probes * entry_slices) * row_bytes).alias("n_bytes"),
+        )
+        tokens = written(counts.where("n_bytes > 0"))
+        (n_bytes,) = tokens.agg(F.sum("n_bytes")).first()
+        slices = F.when(is_entry, F.array("own", "other")).otherwise(F.array("other", "own"))
+        dealt = (
+            Lookup.of_stored(tokens.drop("n_bytes"))
+            .attach(sides, "token")
+            .where(F.isnotnull("entry_slices"))
+            .withColumn("own", F.expr("if(is_entry, entry_slices, probe_slices)"))
+            .withColumn("other", F.expr("if(is_entry, probe_slices, entry_slices)"))
+            .withColumn("own", one_slice("own", "place"))
+            .withColumn("other", every_slice("other"))
+            .withColumn("group", F.xxhash64("token", slices))
+            .select("group", "token", "place", *_FILTER_FIELDS, "is_entry")
+        )
 
-        def dealt(side: DataFrame, is_entry: bool) -> DataFrame:
-            own, other = ("slices", "probe_slices") if is_entry else ("probe_slices", "slices")
-            return (
-                side.withColumn(own, one_slice(own, "place"))
-                .withColumn(other, every_slice(other))
-                .withColumn("group", F.xxhash64("token", "slices", "probe_slices"))
-                .select("group", *_FILTER_COLUMNS, "words", F.lit(is_entry).alias("is_entry"))
-            )
+        def one_pass(share: int, n_shares: int) -> DataFrame:
+            due = dealt.where(F.pmod("group", F.lit(n_shares)) == share)
+            due = due if words is None else due.join(words, "place")
+            return map_groups(due.select("*", "place.*").drop("place"), "group", compute, schema)
 
-        sides = [dealt(entries, is_entry=True), dealt(probes, is_entry=False)]
-        schema = f"place {PLACE_TYPE}, partner {PLACE_TYPE}, jaccard double"
-        return map_groups(stack(sides), "group", first_match, schema)
+        return self._in_passes(n_bytes, one_pass)
 
     def _word_sets(self, places: DataFrame) -> DataFrame:
         """``place`` and distinct ``words`` of some lines, which are read from the texts again."""

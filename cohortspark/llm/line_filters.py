@@ -4,128 +4,181 @@ A posting is a line's place, size and parity bits, and the ``position`` of a tok
 tokens. Its ``group`` is that token, plus its ``slice`` if the token is hot enough to have slices.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortspark.llm.batches import Columns, map_batches, map_groups, offsets, ranges, slices
-from cohortspark.llm.line_sketches import HASH_BITS, PLACE_FIELDS
+from cohortspark.llm.batches import (
+    Columns,
+    gathered,
+    map_batches,
+    map_groups,
+    offsets,
+    packed,
+    unpacked,
+)
+from cohortspark.llm.line_sketches import PLACE_FIELDS, TOKEN_BITS, may_occur
+from cohortspark.llm.words import mix
+from cohortspark.operators.joins import MAX_HOT_KEYS
 
 POSTING = np.dtype(
     [(name, np.int64) for name in ("group", "id", "version", "parity_low", "parity_high")]
     + [(name, np.int32) for name in ("line", "size", "position", "slice")]
 )
+LINE_FIELDS = ("size", "parity_low", "parity_high")
 UNSLICED = -1
 
+# So many bytes of lines are posted together, which gives each bucket many postings at once.
+POSTED_BYTES = 1 << 22
+
 FIRST_BLOCK = 32
-PAIRS_PER_STEP = 1 << 13
+PAIRS_PER_STEP = 1 << 15
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def map_postings(
-    lines: DataFrame, n_buckets: int, compute: Callable[[pa.RecordBatch], Columns], schema: str
+def hot_tokens(lines: DataFrame, per_slice: int) -> dict[int, int]:
+    """The number of slices for each of the hottest tokens with over ``per_slice`` postings."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in gathered(batches, POSTED_BYTES):
+            tokens, _ = unpacked(batch["prefix"], np.int64)
+            frequent, counts = np.unique(tokens[may_occur(tokens, per_slice)], return_counts=True)
+            yield {"token": frequent, "n": counts}
+
+    counted = map_batches(lines.select("prefix"), count, "token bigint, n bigint")
+    totals = counted.groupBy("token").agg(F.ceil(F.sum("n") / per_slice).alias("slices"))
+    return dict(totals.where("slices > 1").orderBy(F.desc("slices"), "token").take(MAX_HOT_KEYS))
+
+
+def posted(
+    lines: DataFrame, hot: Mapping[int, int], n_buckets: int, share: int, n_shares: int
 ) -> DataFrame:
-    """Post each line under its ``groups``, from ``position`` on, and compute on whole groups.
+    """Post each line under those tokens of its prefix that fall into one share of all tokens.
 
-    Groups are hashed into buckets, and a batch's postings for one bucket cross the shuffle as one
-    row. A word that occurs only once can pair no lines, and is not posted.
+    Groups are hashed into buckets, and a batch's postings for one ``bucket`` are ``packed`` into
+    one row. A word that occurs only once can pair no lines, and is not posted.
     """
+    # The last entry lies beyond all tokens, so that every search ends on an entry.
+    sliced, n_slices = map(np.array, zip(*sorted(hot.items()), (1 << TOKEN_BITS, 1)))
 
     def pack(batch: pa.RecordBatch) -> Columns:
         per_line = np.empty(batch.num_rows, POSTING)
-        for name in POSTING.names[1:]:
+        for name in (*PLACE_FIELDS, *LINE_FIELDS):
             per_line[name] = batch[name].to_numpy()
-        sizes = batch["groups"].value_lengths().to_numpy()
-        groups = batch["groups"].flatten().to_numpy()
-        buckets = (groups % n_buckets).astype(np.min_scalar_type(n_buckets))
+        tokens, sizes = unpacked(batch["prefix"], np.int64)
+        chosen = np.flatnonzero(may_occur(tokens, times=2) & (tokens % n_shares == share))
+        tokens, owners = tokens[chosen], np.repeat(np.arange(batch.num_rows), sizes)[chosen]
+
+        lots = mix(mix(per_line["id"] ^ per_line["version"]) + per_line["line"])
+        at = np.searchsorted(sliced, tokens)
+        parts = np.where(sliced[at] == tokens, lots[owners] % n_slices[at], UNSLICED)
+        groups = tokens + parts.clip(0)
+        buckets = (mix(groups) % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
-        order = order[groups[order] >> HASH_BITS > 0]
-        postings = per_line.take(np.repeat(np.arange(batch.num_rows), sizes)[order])
-        postings["group"] = groups[order]
-        postings["position"] += ranges(0, sizes)[order]
-        used, counts = np.unique(buckets[order], return_counts=True)
-        buffers = [None, pa.py_buffer(offsets(counts) * POSTING.itemsize), pa.py_buffer(postings)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(used), buffers)
-        return {"bucket": used, "packed": packed}
+        postings = per_line.take(owners[order])
+        postings["group"], postings["slice"] = groups[order], parts[order]
+        postings["position"] = (chosen - offsets(sizes)[owners])[order]
+        counts = np.bincount(buckets)
+        return {"bucket": np.flatnonzero(counts), "packed": packed(postings, counts[counts > 0])}
+
+    return map_batches(
+        lines.select("place.*", *LINE_FIELDS, "prefix"),
+        lambda batches: map(pack, gathered(batches, POSTED_BYTES)),
+        "bucket bigint, packed binary",
+    )
+
+
+def map_postings(
+    parcels: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Shuffle the rows of :func:`posted`, and compute on batches of whole groups of postings."""
 
     def unpack(batch: pa.RecordBatch) -> Columns:
-        postings = np.frombuffer(b"".join(batch["packed"].to_pylist()), POSTING)
-        postings = postings.take(np.argsort(postings["group"].copy()))
+        postings, _ = unpacked(batch["packed"], POSTING)
         return compute(pa.record_batch({name: postings[name].copy() for name in POSTING.names}))
 
-    parcels = map_batches(lines, lambda batches: map(pack, batches), "bucket bigint, packed binary")
     return map_groups(parcels, "bucket", unpack, schema)
 
 
-class Postings:
-    """A batch of postings, sorted by ``group`` and then from the earliest line to the latest."""
+class _SortedPostings:
+    """Postings in an order in which the possible partners of each lie side by side."""
 
-    def __init__(self, batch: pa.RecordBatch, threshold: Fraction) -> None:
-        self.rows = batch.sort_by([(key, "ascending") for key in ("group", *PLACE_FIELDS)])
+    def __init__(self, rows: pa.RecordBatch, threshold: Fraction) -> None:
+        self.rows = rows
         self.sizes = self.column("size").astype(np.int64)
-        self.parities = (self.column("parity_low"), self.column("parity_high"))
+        self.parities = [self.column(f"parity_{half}").view(np.uint64) for half in ("low", "high")]
         self.threshold = threshold
         # Jaccard similarity t needs an overlap of t / (1 + t) times the sum of both sizes. If the
         # group's token is the first that two lines share, only those from it on can overlap.
-        remaining = self.sizes - self.column("position")
-        total = remaining * (threshold.numerator + threshold.denominator) // threshold.numerator
+        shared, whole = threshold.as_integer_ratio()
+        total = (self.sizes - self.column("position")) * (shared + whole) // shared
         self.largest_partners = total - self.sizes
+        most_differing = total * (whole - shared) // (whole + shared)
+        self.most_differing_bits = most_differing.clip(0, 128).astype(np.uint8)
 
     def column(self, name: str) -> np.ndarray:
         """One column, in sorted order."""
         return self.rows[name].to_numpy(zero_copy_only=False)
 
     def places(self, indices: np.ndarray) -> pa.StructArray:
-        """The places of some postings; null for an index of -1."""
-        every = self.rows.select(PLACE_FIELDS).to_struct_array()
-        return every.take(pa.array(indices, mask=indices < 0))
-
-    def first_partners(
-        self, probes: np.ndarray, entries: np.ndarray, quota: int, test: PairTest | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each probe with up to ``quota`` earlier entries that pass the filters and ``test``.
-
-        A probe gets fewer only if it has no more. A token late in its prefix fits only smaller
-        lines, so two late postings are never compared; under frequent tokens most are late.
-        """
-        is_late = self.largest_partners < self.sizes
-        pairs = [
-            np.zeros((2, 0), np.int64),
-            *self._scan(probes, entries[~is_late[entries]], quota, test),
-            *self._scan(probes[~is_late[probes]], entries[is_late[entries]], quota, test),
-        ]
-        found = np.concatenate(pairs, axis=1)
-        later, earlier = found[:, np.lexsort(found[::-1])]
-        within_quota = np.arange(len(later)) - np.searchsorted(later, later) < quota
-        return later[within_quota], earlier[within_quota]
+        """The places of some postings."""
+        return self.rows.select(PLACE_FIELDS).to_struct_array().take(indices)
 
     def _scan(
-        self, probes: np.ndarray, entries: np.ndarray, quota: int, test: PairTest | None
+        self,
+        probes: np.ndarray,
+        entries: np.ndarray,
+        bounds: tuple[np.ndarray, np.ndarray],
+        quota: int,
+        test: PairTest | None,
     ) -> Iterator[np.ndarray]:
-        """Read each probe's earlier entries in blocks of doubling size, until its quota is full.
+        """Read each probe's range of entries in blocks of doubling size, until its quota is full.
 
         A large group of similar lines is thus not compared pair by pair.
         """
-        groups = self.column("group")
-        cursors = np.searchsorted(groups[entries], groups[probes])
-        n_left = np.searchsorted(entries, probes) - cursors
-        n_found, block = np.zeros(len(groups), np.int64), FIRST_BLOCK
+        cursors, n_left = bounds[0], bounds[1] - bounds[0]
+        n_found, block = np.zeros(len(self.sizes), np.int64), FIRST_BLOCK
         while (going_on := (n_left > 0) & (n_found[probes] < quota)).any():
             probes, cursors, n_left = probes[going_on], cursors[going_on], n_left[going_on]
-            counts = np.minimum(n_left, block)
-            for part in slices(counts, PAIRS_PER_STEP):
-                later = np.repeat(probes[part], counts[part])
-                found = self._filtered(later, entries[ranges(cursors[part], counts[part])])
+            for pairs in self._roughly_alike(probes, entries, cursors, np.minimum(n_left, block)):
+                found = self._filtered(*pairs)
                 found = found if test is None else found[:, test(*found)]
                 np.add.at(n_found, found[0], 1)
                 yield found
             cursors, n_left, block = cursors + block, n_left - block, 2 * block
 
-    def _filtered(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    def _roughly_alike(
+        self, probes: np.ndarray, entries: np.ndarray, cursors: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that would pass the bitmap filter if the entry were as large as it may be.
+
+        Ranges of about the same length are the rows of one matrix, so no other pair is listed.
+        """
+        exponents = np.frexp(counts - 1)[1]
+        spare = np.zeros(1 << int(exponents.max()), np.uint64)
+        padded = (np.concatenate([bits[entries], spare]) for bits in self.parities)
+        following = [sliding_window_view(bits, len(spare)) for bits in padded]
+        for exponent in np.flatnonzero(np.bincount(exponents)).tolist():
+            rows, width = np.flatnonzero(exponents == exponent), 1 << exponent
+            step = max(PAIRS_PER_STEP // width, 1)
+            for part in np.split(rows, range(step, len(rows), step)):
+                own, firsts = probes[part], cursors[part]
+                low, high = (
+                    np.bitwise_count(others[firsts, :width] ^ bits[own, None])
+                    for others, bits in zip(following, self.parities)
+                )
+                alike = np.flatnonzero(low + high <= self.most_differing_bits[own, None])
+                row, distance = np.divmod(alike, width)
+                if (inside := distance < counts[part[row]]).any():
+                    yield own[row[inside]], entries[(firsts[row] + distance)[inside]]
+
+    def _filtered(self, probes: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """The pairs that pass the length, positional and bitmap filters.
 
         At position 0 the bound on a partner's size is the length filter, and further on it is
@@ -133,15 +186,105 @@ class Postings:
         their parity bits do (Sandes, Teodoro and Melo, 2020).
         """
         fits = np.flatnonzero(
-            (self.sizes[earlier] <= self.largest_partners[later])
-            & (self.sizes[later] <= self.largest_partners[earlier])
+            (self.sizes[entries] <= self.largest_partners[probes])
+            & (self.sizes[probes] <= self.largest_partners[entries])
         )
-        later, earlier = later[fits], earlier[fits]
+        probes, entries = probes[fits], entries[fits]
         differing = sum(
-            np.bitwise_count((bits[later] ^ bits[earlier]).view(np.uint64)).astype(np.int64)
+            np.bitwise_count(bits[probes] ^ bits[entries]).astype(np.int64)
             for bits in self.parities
         )
         shared, whole = self.threshold.as_integer_ratio()
-        both_sizes = self.sizes[later] + self.sizes[earlier]
+        both_sizes = self.sizes[probes] + self.sizes[entries]
         close = differing * (whole + shared) <= both_sizes * (whole - shared)
-        return np.stack([later[close], earlier[close]])
+        return np.stack([probes[close], entries[close]])
+
+
+class PostingsBySize(_SortedPostings):
+    """A batch of postings by ``group`` and size, which tells those that have any partner.
+
+    Lines whose sizes do not fit each other are never looked at, and most pairs are such.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, threshold: Fraction) -> None:
+        groups = batch["group"].dictionary_encode().indices.to_numpy().astype(np.int64)
+        keys = groups << 32 | batch["size"].to_numpy()
+        order = np.argsort(keys)
+        super().__init__(batch.take(order), threshold)
+        self.keys = keys[order]
+        least_sizes = -(-self.sizes * threshold.numerator // threshold.denominator)
+        self.lowest_keys = self.keys - self.sizes + least_sizes
+        self.highest_keys = self.keys - self.sizes + self.largest_partners.clip(0, 1 << 31)
+
+    def paired(self) -> np.ndarray:
+        """The postings that pass the filters with another one, earlier or later."""
+        every, early = np.arange(len(self.keys)), np.flatnonzero(self.highest_keys >= self.keys)
+        ends = np.searchsorted(self.keys, self.highest_keys[early], "right")
+        smaller_halves = self._successful(early, every, (early + 1, ends), None)
+        return self.with_partner(every, smaller_halves)
+
+    def with_partner(
+        self, probes: np.ndarray, entries: np.ndarray, test: PairTest | None = None
+    ) -> np.ndarray:
+        """The probes that pass the filters and ``test`` with any of the entries."""
+        keys = self.keys[entries]
+        starts = np.searchsorted(keys, self.lowest_keys[probes])
+        ends = np.searchsorted(keys, self.highest_keys[probes], "right")
+        return self._successful(probes, entries, (starts, ends), test)
+
+    def is_before(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each pair of postings, whether the first is of an earlier line."""
+        before = np.zeros(len(ones), bool)
+        for values in map(self.column, reversed(PLACE_FIELDS)):
+            before = np.where(values[ones] == values[others], before, values[ones] < values[others])
+        return before
+
+    def is_after(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each pair of postings, whether the first is of a later line."""
+        return self.is_before(others, ones)
+
+    def _successful(
+        self,
+        probes: np.ndarray,
+        entries: np.ndarray,
+        bounds: tuple[np.ndarray, np.ndarray],
+        test: PairTest | None,
+    ) -> np.ndarray:
+        has_partner = np.zeros(len(self.keys), bool)
+        for found, _ in self._scan(probes, entries, bounds, 1, test):
+            has_partner[found] = True
+        return np.flatnonzero(has_partner)
+
+
+class Postings(_SortedPostings):
+    """A batch of postings, sorted by ``group`` and then from the earliest line to the latest."""
+
+    def __init__(self, batch: pa.RecordBatch, threshold: Fraction) -> None:
+        order = [(key, "ascending") for key in ("group", *PLACE_FIELDS)]
+        super().__init__(batch.sort_by(order), threshold)
+
+    def first_partners(
+        self, probes: np.ndarray, entries: np.ndarray, quota: int, test: PairTest | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each probe with up to ``quota`` earlier entries that pass the filters and ``test``.
+
+        A probe gets fewer only if it has no more. A token late in its prefix fits only smaller
+        lines, so two late postings are never compared; under frequent tokens most are late.
+        """
+        is_late = self.largest_partners < self.sizes
+        pairs = [
+            np.zeros((2, 0), np.int64),
+            *self._scan_earlier(probes, entries[~is_late[entries]], quota, test),
+            *self._scan_earlier(probes[~is_late[probes]], entries[is_late[entries]], quota, test),
+        ]
+        found = np.concatenate(pairs, axis=1)
+        later, earlier = found[:, np.lexsort(found[::-1])]
+        within_quota = np.arange(len(later)) - np.searchsorted(later, later) < quota
+        return later[within_quota], earlier[within_quota]
+
+    def _scan_earlier(
+        self, probes: np.ndarray, entries: np.ndarray, quota: int, test: PairTest | None
+    ) -> Iterator[np.ndarray]:
+        groups = self.column("group")
+        bounds = np.searchsorted(groups[entries], groups[probes]), np.searchsorted(entries, probes)
+        return self._scan(probes, entries, bounds, quota, test)

@@ -5,8 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohortspark.llm.batches import (
     Columns,
@@ -14,6 +13,7 @@ from cohortspark.llm.batches import (
     map_batches,
     map_texts,
     offsets,
+    packed,
     ranges,
     segment_sums,
     text_slices,
@@ -39,20 +39,20 @@ def sketch_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each line with a word of ``texts``, which has ``document`` and ``text``.
 
     ``size`` counts its distinct tokens, and ``digest`` stands for the set of them. ``prefix``
-    holds the rarest ones: two lines that reach ``threshold`` share a token of their prefixes.
+    packs the rarest ones: two lines that reach ``threshold`` share a token of their prefixes.
     Each token flips one of the 128 bits of ``parity_low`` and ``parity_high``.
     """
     levels = texts.sparkSession.sparkContext.broadcast(_frequency_levels(texts))
     schema = (
         f"place {PLACE_TYPE}, digest binary, size int, parity_low bigint, parity_high bigint, "
-        "prefix array<bigint>"
+        "prefix binary"
     )
     return map_texts(texts, lambda batch: _sketch(batch, levels.value, threshold), schema)
 
 
-def may_occur(token: Column | str, times: int) -> Column:
-    """False if the token's word certainly occurs fewer than so many times in all texts."""
-    return F.shiftright(token, HASH_BITS) >= times.bit_length() - 1
+def may_occur(tokens: np.ndarray, times: int) -> np.ndarray:
+    """False where a token's word certainly occurs fewer than so many times in all texts."""
+    return tokens >> HASH_BITS >= times.bit_length() - 1
 
 
 def _frequency_levels(texts: DataFrame) -> np.ndarray:
@@ -108,7 +108,7 @@ def _sketch(batch: pa.RecordBatch, levels: np.ndarray, threshold: Fraction) -> C
         "size": sizes,
         "parity_low": np.bitwise_xor.reduceat(bits ^ high_bits, firsts),
         "parity_high": np.bitwise_xor.reduceat(high_bits, firsts),
-        "prefix": lists(tokens[ranges(firsts, prefix_sizes)], prefix_sizes),
+        "prefix": packed(tokens[ranges(firsts, prefix_sizes)], prefix_sizes),
     }
 
 

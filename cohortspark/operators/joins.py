@@ -38,7 +38,11 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, row_bytes: Column | int = NARROW_ROW_BYTES) -> "Lookup":
         """Compute and measure ``table``. Give ``row_bytes`` if its rows are wide or vary."""
-        stored = checkpointed(table)
+        return cls.of_stored(checkpointed(table), row_bytes)
+
+    @classmethod
+    def of_stored(cls, stored: DataFrame, row_bytes: Column | int = NARROW_ROW_BYTES) -> "Lookup":
+        """Measure a table that is stored already, without making another copy of it."""
         weight = F.greatest(F.lit(row_bytes), F.lit(NARROW_ROW_BYTES))
         n_bytes = stored.agg(F.sum(weight)).first()[0] or 0
         return cls(stored, n_bytes <= MAX_BROADCAST_ROWS * NARROW_ROW_BYTES, n_bytes == 0)

@@ -9,7 +9,7 @@ import pytest
 
 from cohortspark.llm import line_dedup
 from cohortspark.llm.line_dedup import remove_similar_lines
-from cohortspark.llm.line_filters import FIRST_BLOCK, Postings
+from cohortspark.llm.line_filters import FIRST_BLOCK, Postings, PostingsBySize
 from cohortspark.operators import joins
 from tests.llm.corpus import by_id, documents, edited, plain_words, prose, with_ids
 from tests.support import rows_of
@@ -94,3 +94,50 @@ def test_a_group_of_similar_lines_is_not_compared_pair_by_pair():
     later, earlier = Postings(batch, Fraction(4, 5)).first_partners(every, every, 1, accept)
     assert later.tolist() == list(range(1, n)) and not earlier.any()
     assert sum(compared) <= FIRST_BLOCK * n
+
+
+def test_lines_that_only_share_frequent_words_never_travel_with_their_sets(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "POSTINGS_PER_SLICE", 8)
+    monkeypatch.setattr(line_dedup, "POSTINGS_PER_BUCKET", 32)
+    word_sets, n_fetched = line_dedup._SimilarityJoin._word_sets, []
+
+    def counted(join, places):
+        sets = word_sets(join, places)
+        n_fetched.append(sets.count())
+        return sets
+
+    monkeypatch.setattr(line_dedup._SimilarityJoin, "_word_sets", counted)
+    chance, vocabulary = random.Random(8), [f"w{number}" for number in range(100)]
+    texts = [" ".join(chance.sample(vocabulary, 20)) for _ in range(500)]
+    cleaned = remove_similar_lines(documents(spark, [*texts, f"{texts[0]} more"]))
+    assert by_id(cleaned, "text") == [*texts, ""]
+    assert sum(n_fetched) == 2
+
+
+def test_passes_and_slices_lose_no_match(spark, monkeypatch):
+    docs = documents(spark, variants())
+    expected = by_id(remove_similar_lines(docs), "text")
+    monkeypatch.setattr(line_dedup, "POSTINGS_PER_SLICE", 4)
+    monkeypatch.setattr(line_dedup, "POSTINGS_PER_BUCKET", 8)
+    in_passes = line_dedup._SimilarityJoin._in_passes
+
+    def in_two_passes(join, _, step):
+        return in_passes(join, 2 * line_dedup.MIN_PASS_BYTES, step)
+
+    monkeypatch.setattr(line_dedup._SimilarityJoin, "_in_passes", in_two_passes)
+    assert by_id(remove_similar_lines(docs), "text") == expected
+
+
+def test_sorting_by_size_finds_every_posting_that_has_a_partner():
+    n, chance = 1_500, np.random.default_rng(9)
+    sizes = chance.integers(1, 40, n)
+    columns = {"group": chance.integers(0, 3, n), "size": sizes}
+    columns["position"] = chance.integers(0, sizes // 5 + 1)
+    columns |= {name: chance.integers(0, 1 << 10, n) for name in ("parity_low", "parity_high")}
+    postings = PostingsBySize(pa.record_batch(columns), Fraction(4, 5))
+    expected = np.unique(postings._filtered(*_pairs_within(postings.column("group"))))
+    assert 0 < len(expected) < n and postings.paired().tolist() == expected.tolist()
+
+
+def _pairs_within(groups):
+    return np.nonzero(np.triu(groups[:, None] == groups, 1))
