@@ -71,12 +71,15 @@ def sift(keyed: DataFrame, findings: Lookup) -> list[DataFrame]:
 
     Findings that can be broadcast cause no shuffle, so for them the rows stay one part.
     """
-    if findings.is_small:
-        return [keyed]
-    cell = F.pmod(F.xxhash64("document"), F.lit(KEY_FILTER_CELLS))
-    places = (f"int((xxhash64(document) >> {shift}) & 63)" for shift in KEY_BIT_SHIFTS)
+    return [keyed] if findings.is_small else sift_by_key(keyed, findings.rows, "document")
+
+
+def sift_by_key(keyed: DataFrame, wanted: DataFrame, key: str) -> list[DataFrame]:
+    """Without shuffling them, split rows into those whose ``key`` may be wanted, and the others."""
+    cell = F.pmod(F.xxhash64(key), F.lit(KEY_FILTER_CELLS))
+    places = (f"int((xxhash64({key}) >> {shift}) & 63)" for shift in KEY_BIT_SHIFTS)
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    cells = written(findings.rows.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    cells = written(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
     tested = keyed.join(F.broadcast(cells), cell == F.col("_cell"), "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     return [tested.where(side).drop("_cell", "_bits") for side in (passes, ~passes)]

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import Columns, batched, lists, map_groups
-from cohortspark.llm.documents import document_key, id_of, sift, with_findings, without_units
+from cohortspark.llm.documents import (
+    document_key,
+    id_of,
+    sift,
+    sift_by_key,
+    with_findings,
+    without_units,
+)
 from cohortspark.llm.line_filters import (
     LINE_FIELDS,
     POSTING,
@@ -47,7 +54,10 @@ POSTINGS_PER_SLICE = 2_000
 POSTINGS_PER_BUCKET, MIN_BUCKETS = 50_000, 1024
 
 # Postings take so many passes, unless fewer of this size hold them. No later pass is larger.
-POSTING_PASSES, MIN_PASS_BYTES = 3, 128 << 20
+POSTING_PASSES, MIN_PASS_BYTES = 2, 128 << 20
+
+# Starting a Python task costs more than posting one file's lines, so each takes up to this many.
+POSTINGS_PER_TASK = 4_000_000
 
 WORD_BYTES = 8
 
@@ -99,7 +109,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, min_words: int
         "n_removed": F.size(removed),
         "removed": removed,
     }
-    return with_findings(docs, Lookup.of(found, 16 + 24 * F.size("removed")), results)
+    findings = Lookup.of_stored(written(found), 16 + 24 * F.size("removed"))
+    return with_findings(docs, findings, results)
 
 
 def _document_of(place: str) -> Column:
@@ -107,13 +118,14 @@ def _document_of(place: str) -> Column:
 
 
 def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines with the very same words as an earlier ``partner``, and one row of each set."""
-    repeated = Lookup.of(lines.groupBy("digest").count().where("count > 1"))
-    marked = repeated.attach(lines, "digest")
-    marked = marked if repeated.is_small else written(marked)
-    single, shared = (marked.where(test("count")).drop("count") for test in (F.isnull, F.isnotnull))
+    """The lines with the very same words as an earlier ``partner``, and one row of each set.
+
+    A line whose digest certainly occurs only once is neither shuffled nor stored again.
+    """
+    repeated = lines.groupBy("digest").count().where("count > 1")
+    shared, single = sift_by_key(lines, repeated, "digest")
     firsts = written(first_rows(shared, ["digest"], F.col("place")))
-    partners = Lookup.of(firsts.selectExpr("digest", "place AS partner"), row_bytes=40)
+    partners = Lookup.of_stored(firsts.selectExpr("digest", "place AS partner"), row_bytes=40)
     copies = partners.attach(shared.select("digest", "place"), "digest").where("place <> partner")
     sets = stack([single, firsts]).drop("digest")
     return copies.selectExpr("place", "partner", "1D AS jaccard"), sets
@@ -128,15 +140,24 @@ class _SimilarityJoin:
     threshold: Fraction
     n_postings: int
 
+    @property
+    def n_tasks(self) -> int:
+        """A number of tasks that follows the corpus and gives each core equally many."""
+        cores = self.texts.sparkSession.sparkContext.defaultParallelism
+        return cores * (self.n_postings // (cores * POSTINGS_PER_TASK) + 1)
+
     def matches(self) -> DataFrame:
         """``place``, ``partner`` and ``jaccard``, one row for each set that has a match."""
         leads = self._first_partners()
-        pairs = leads.select("place", "size", F.explode("partners").alias("partner"))
-        matches = self._verified(written(pairs.distinct()))
-        postings = leads.drop("partners")
+        listed = leads.select("place", "size", F.explode("partners").alias("partner"))
+        pairs, postings = written(listed.distinct()), leads.drop("partners", "is_sliced")
+        paired = leads.where("size(partners) > 0 OR NOT is_sliced").select("place")
+        words = self._word_sets(paired.union(pairs.select("partner")))
+        matches = self._verified(pairs, words)
         unsettled = written(postings.where("is_open").join(matches, "place", "left_anti"))
         if not unsettled.isEmpty():
-            matches = stack([matches, self._exhaustive_matches(self._rivals(unsettled, postings))])
+            rivals = self._rivals(unsettled, postings)
+            matches = stack([matches, self._exhaustive_matches(rivals, words)])
         earliest = F.min(F.struct("partner", "jaccard")).alias("match")
         return matches.groupBy("place").agg(earliest).select("place", "match.*")
 
@@ -169,20 +190,23 @@ class _SimilarityJoin:
                 **{name: postings.column(name)[needed] for name in _FILTER_FIELDS},
                 "partners": lists(postings.places(earlier), n_partners[needed]),
                 "is_open": is_open[needed],
+                "is_sliced": parts[needed] != UNSLICED,
             }
 
-        hot = hot_tokens(self.sets, POSTINGS_PER_BUCKET)
-        schema = f"{_POSTING_SCHEMA}, partners array<{PLACE_TYPE}>, is_open boolean"
+        sets = self.sets.coalesce(self.n_tasks)
+        hot = hot_tokens(sets, POSTINGS_PER_BUCKET)
+        schema = (
+            f"{_POSTING_SCHEMA}, partners array<{PLACE_TYPE}>, is_open boolean, is_sliced boolean"
+        )
 
         def one_pass(share: int, n_shares: int) -> DataFrame:
             n_buckets = max(self.n_postings // n_shares // POSTINGS_PER_BUCKET, MIN_BUCKETS)
-            return map_postings(posted(self.sets, hot, n_buckets, share, n_shares), pair_up, schema)
+            return map_postings(posted(sets, hot, n_buckets, share, n_shares), pair_up, schema)
 
         return self._in_passes(self.n_postings * POSTING.itemsize, one_pass)
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
         """The pairs whose whole sets reach the threshold."""
-        words = self._word_sets(pairs.select(F.explode(F.array("place", "partner")).alias("place")))
         others = words.toDF("other", "other_words")
         shared = F.size(F.array_intersect("words", "other_words")).cast("bigint")
         union = F.size("words") + F.size("other_words") - F.col("shared")
@@ -225,10 +249,11 @@ class _SimilarityJoin:
         schema = f"{_POSTING_SCHEMA}, is_entry boolean"
         return written(self._map_meetings(sides, keep_rivals, schema).distinct())
 
-    def _exhaustive_matches(self, rivals: DataFrame) -> DataFrame:
+    def _exhaustive_matches(self, rivals: DataFrame, known: DataFrame) -> DataFrame:
         """Compare the probes among the ``rivals`` with all earlier entries of their tokens.
 
-        Both sides carry their whole sets and are verified where they meet.
+        Both sides carry their whole sets and are verified where they meet. The texts are read
+        again only if some of these sets are not ``known``, which takes a sliced token.
         """
         threshold = self.threshold
 
@@ -254,8 +279,13 @@ class _SimilarityJoin:
                 "jaccard": similarities(later, earlier),
             }
 
+        places = Lookup.of_stored(written(rivals.select("place").distinct()))
+        words = known.join(places.join_side, "place", "left_semi")
+        missing = written(places.rows.join(words, "place", "left_anti"))
+        if not missing.isEmpty():
+            words = stack([words, self._word_sets(missing)])
         schema = f"place {PLACE_TYPE}, partner {PLACE_TYPE}, jaccard double"
-        return self._map_meetings(rivals, first_match, schema, self._word_sets(rivals))
+        return self._map_meetings(rivals, first_match, schema, words)
 
     def _map_meetings(
         self,
@@ -312,7 +342,7 @@ class _SimilarityJoin:
             return lists(words.hashes, np.diff(words.text_bounds()))
 
         numbers = places.groupBy(_document_of("place")).agg(F.collect_set("place.line").alias("at"))
-        wanted = Lookup.of(numbers, 24 + 4 * F.size("at"))
+        wanted = Lookup.of_stored(written(numbers), 24 + 4 * F.size("at"))
         candidates, *_ = sift(self.texts, wanted)
         lines = (
             wanted.attach(candidates, "document")
@@ -322,4 +352,4 @@ class _SimilarityJoin:
             .selectExpr("struct(document.*, line) AS place", "lines[line] AS text")
         )
         words = F.array_distinct(batched(hash_words, "text", "array<bigint>"))
-        return written(lines.select("place", words.alias("words")))
+        return written(lines.coalesce(self.n_tasks).select("place", words.alias("words")))

@@ -76,7 +76,9 @@ def _frequency_levels(texts: DataFrame) -> np.ndarray:
         yield pa.record_batch({"block": [key[0].as_py()], "levels": [found.tobytes()]})
 
     schema = "block bigint, slots array<smallint>, counts array<bigint>"
-    blocks = map_batches(texts.select("text"), count_words, schema).groupBy("block")
+    # A task's memory and output are bounded however much it reads, so few tasks are cheapest.
+    shares = texts.select("text").coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+    blocks = map_batches(shares, count_words, schema).groupBy("block")
     levels = np.zeros((COUNTER_BLOCKS, BLOCK_SIZE), np.uint8)
     for block, found in blocks.applyInArrow(sum_block, "block bigint, levels binary").collect():
         levels[block] = np.frombuffer(found, np.uint8)

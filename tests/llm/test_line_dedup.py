@@ -141,3 +141,20 @@ def test_sorting_by_size_finds_every_posting_that_has_a_partner():
 
 def _pairs_within(groups):
     return np.nonzero(np.triu(groups[:, None] == groups, 1))
+
+
+def test_lines_without_a_copy_are_stored_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    written, n_stored = line_dedup.written, []
+
+    def counted(frame):
+        stored = written(frame)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "written", counted)
+    lines = spark.range(1_000).selectExpr("id AS place", "id % 998 AS digest")
+    copies, sets = line_dedup._split_off_copies(lines)
+    assert rows_of(copies) == [(998, 0, 1.0), (999, 1, 1.0)]
+    assert sorted(place for (place,) in sets.collect()) == list(range(998))
+    assert sum(n_stored) == 2
