@@ -2,7 +2,7 @@
 
 Every token is scored from hashed features of the words around it (Weinberger et al., 2009), so
 the model has a fixed largest size whatever the corpus, and can be broadcast. Spark normalises and
-tokenises; scoring is array arithmetic over a whole Arrow batch.
+tokenises; scoring is array arithmetic over slices of an Arrow batch.
 """
 
 import zlib
@@ -141,7 +141,8 @@ class SpanTagger:
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights = dense_weights(*shared.value)
             for rows in batches:
-                yield _predict(Tokens(rows), weights, labels)
+                spans = [_predict(Tokens(part), weights, labels) for part in _slices(rows)]
+                yield pa.concat_arrays(spans)
 
         return lambda text: predict(model_input(text))
 
@@ -162,6 +163,17 @@ class SpanTagger:
         return cls(tuple(labels), table["feature"].to_numpy(), weights.reshape(shape))
 
 
+def _slices(rows: pa.ListArray) -> Iterator[pa.ListArray]:
+    """Whole rows that exceed a step's tokens by less than one row.
+
+    A token's working arrays take many times its own bytes, too much to hold for a whole batch.
+    """
+    sizes = rows.value_lengths().fill_null(0).to_numpy()
+    steps = (np.cumsum(sizes) - sizes) // _TOKENS_PER_STEP
+    cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(rows)]
+    return (rows[first:last] for first, last in zip(cuts, cuts[1:]))
+
+
 def _predict(tokens: Tokens, weights: np.ndarray, labels: Sequence[str]) -> pa.Array:
     tags = np.zeros(len(tokens), np.int64)
     for first in range(0, len(tokens), _TOKENS_PER_STEP):

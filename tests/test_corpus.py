@@ -2,8 +2,10 @@
 
 import itertools
 import random
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +154,26 @@ def test_the_model_reads_odd_and_long_texts(spark, trained):
         assert [(text[start:end], label) for start, end, label in spans] == expected
 
 
+def test_tagging_takes_no_more_memory_for_a_larger_batch(spark, trained, monkeypatch):
+    functions = []
+    monkeypatch.setattr(F, "arrow_udf", lambda _: functions.append)
+    SpanTagger.load(spark, trained[0]).extractor(spark)
+    tokens = ["suivi", " pour", " lymphome", " depuis", " 2015", "."] + [" rien"] * 94
+
+    def tag(n_rows):
+        batch = pa.array([tokens, None] * n_rows)
+        tracemalloc.start()
+        try:
+            (spans,) = functions[0]([batch])
+            return tracemalloc.get_traced_memory()[1], spans
+        finally:
+            tracemalloc.stop()
+
+    (_, alone), (small_peak, _), (large_peak, spans) = map(tag, (1, 500, 5_000))
+    assert alone[0].as_py() and spans.to_pylist() == alone.to_pylist() * 5_000
+    assert large_peak < 1.1 * small_peak
+
+
 def test_the_model_agrees_with_the_rules_on_notes(spark, medium, trained, tmp_path):
     notes = span_model.span_model_note_mentions(
         spark, medium, saved_model=trained[0], output=str(tmp_path)
