@@ -23,6 +23,9 @@ from cohortspark.sources.tables import Source, open_table
 
 N_FOLDS = 5
 
+# Shorter runs of words, such as stock phrases and licence lines, recur in unrelated documents.
+PASSAGE_WORDS = 50
+
 
 def benchmark_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """Say of each document whether, and where, it holds a passage of the benchmark."""
@@ -45,9 +48,13 @@ def deduplicated_lines(spark: SparkSession, source: Source, threshold: float = 0
     return remove_similar_lines(_texts(spark, source), threshold)
 
 
-def deduplicated_passages(spark: SparkSession, source: Source, unit: str = "line") -> DataFrame:
-    """Give each document's text without the passages that occur earlier in the corpus."""
-    return remove_repeated_passages(_texts(spark, source), unit)
+def deduplicated_passages(spark: SparkSession, source: Source, unit: str = "word") -> DataFrame:
+    """Give each document's text without the passages that occur earlier in the corpus.
+
+    A passage is any run of 50 words or more, unless ``unit`` asks for whole lines or paragraphs.
+    """
+    least = {"min_words": PASSAGE_WORDS} if unit == "word" else {}
+    return remove_repeated_passages(_texts(spark, source), unit, **least)
 
 
 def predicted_languages(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,12 +1,20 @@
-"""Removing passages that recur, by hashing lines or paragraphs."""
+"""Removing passages that recur, by hashing lines, paragraphs or windows of words."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import let, running_totals
-from cohortspark.llm.documents import document_key, id_of, with_findings, without_units
+from cohortspark.llm.documents import (
+    document_key,
+    id_of,
+    sift,
+    sift_by_key,
+    with_findings,
+    without_units,
+)
+from cohortspark.llm.word_windows import stretches, windows
 from cohortspark.operators.joins import Lookup
-from cohortspark.operators.rows import unnest
+from cohortspark.operators.rows import first_rows, stack, unnest
 from cohortspark.scratch import written
 
 # Each pattern matches one line feed: any, or one that ends a blank line.
@@ -28,34 +36,112 @@ def remove_repeated_passages(
     one of fewer than ``min_words`` words stays, because so little is equal by chance. Units
     without a word always stay, and a null text stays null.
 
+    With ``unit="word"`` a passage may begin and end anywhere, whatever the line breaks. Every
+    word goes that lies in a window of ``min_words`` words which also begins at an earlier place.
+    Each unbroken run of such words counts as one unit cut; its index is that of its first word,
+    and its earlier occurrence is the earliest of its first window.
+
     Adds ``n_removed``, ``removed_chars`` and ``removed``: for each unit cut, its offsets and
     index in the original text, and the document and offset of the occurrence that stays.
     """
-    if unit not in SEPARATORS:
-        raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")
-    occurrences = written(_occurrences(docs, SEPARATORS[unit], F.lit(0) if rank is None else rank))
+    if unit not in (*SEPARATORS, "word"):
+        raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}, word")
+    texts = docs.select(document_key(), (F.lit(0) if rank is None else rank).alias("rank"), "text")
+    text, removed = F.col("row.text"), F.coalesce("removed", F.array().cast(REMOVED_TYPE))
+    if unit == "word":
+        cuts = _merged(_repeated_windows(texts, max(min_words, 1)))
+        shortened = _without_spans(text, removed)
+    else:
+        repeats = _repeats(written(_occurrences(texts, SEPARATORS[unit])))
+        cuts = _in_long_passages(repeats, min_words)
+        shortened = without_units(F.split(text, SEPARATORS[unit]), removed["unit"])
+
     cut = F.struct("start", "end", "unit", "kept_doc_id", "kept_start")
-    found = (
-        _in_long_passages(_repeats(occurrences), min_words)
-        .groupBy("document")
-        .agg(
-            F.sort_array(F.collect_list(cut)).alias("removed"),
-            F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
-        )
+    found = cuts.groupBy("document").agg(
+        F.sort_array(F.collect_list(cut)).alias("removed"),
+        F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
     )
-
-    text, removed = F.col("row.text"), F.coalesce("removed", F.array().cast(REMOVED_TYPE))
-    shortened = without_units(F.split(text, SEPARATORS[unit]), removed["unit"])
     results = {
         "text": F.when(F.isnull("removed"), text).otherwise(shortened),
         "n_removed": F.size(removed),
         "removed_chars": F.coalesce("removed_chars", F.lit(0)),
         "removed": removed,
     }
-    return with_findings(docs, Lookup.of(found, 24 + 24 * F.size("removed")), results)
+    findings = Lookup.of_stored(written(found), 24 + 24 * F.size("removed"))
+    return with_findings(docs, findings, results)
+
+
+def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
+    """All windows that also begin earlier, singly or as stretches, and where they first do.
+
+    A later copy of a whole stretch is settled as one row. Only different stretches that share an
+    anchor can have some windows in common, so only those are compared window by window.
+    """
+    every = written(stretches(texts, width))
+    shared = written(_sharing_anchors(every))
+    firsts = written(first_rows(shared, ["digest"], _place()))
+    single = written(_repeats(written(_windows_of(texts, _sharing_anchors(firsts), width))))
+
+    own = F.struct(id_of(F.col("document")).alias("kept_doc_id"), F.expr("start AS kept_start"))
+    earlier = single.selectExpr("document", "ordinal", "struct(kept_doc_id, kept_start) AS kept")
+    origins = firsts.join(earlier, ["document", "ordinal"], "left").select(
+        "digest",
+        F.struct("document", "ordinal").alias("first"),
+        F.coalesce("kept", own).alias("kept"),
+    )
+    copies = (
+        Lookup.of_stored(written(origins), row_bytes=64)
+        .attach(shared.drop("rank", "anchor"), "digest")
+        .where(F.col("first") != F.struct("document", "ordinal"))
+        .select("*", "kept.*")
+    )
+    return stack([single, copies.select(single.columns)])
+
+
+def _sharing_anchors(rows: DataFrame) -> DataFrame:
+    """Every stretch whose anchor another one has too, and a few more."""
+    return sift_by_key(rows, rows.groupBy("anchor").count().where("count > 1"), "anchor")[0]
+
+
+def _windows_of(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """The windows of the ``chosen`` stretches, which are read from the texts again."""
+    listed = F.collect_list(F.struct("ordinal", "n_words")).alias("stretches")
+    per_document = written(chosen.groupBy("document").agg(listed))
+    wanted = Lookup.of_stored(per_document, 24 + 16 * F.size("stretches"))
+    candidates, *_ = sift(texts, wanted)
+    return windows(wanted.attach(candidates, "document").where(F.isnotnull("stretches")), width)
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    """Windows and stretches that overlap or touch, as one passage. None lies inside another."""
+    in_document = Window.partitionBy("document").orderBy("ordinal")
+    reached = F.lag(F.col("ordinal") + F.col("n_words")).over(in_document)
+    return (
+        repeats.withColumn("opens", F.col("ordinal") > reached)
+        .withColumn("passage", F.count_if("opens").over(in_document))
+        .groupBy("document", "passage")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min("ordinal").alias("unit"),
+            *(F.min_by(name, "ordinal").alias(name) for name in ("kept_doc_id", "kept_start")),
+        )
+    )
+
+
+def _without_spans(text: Column, spans: Column) -> Column:
+    """What lies before, between and after the spans, which are in order and do not overlap."""
+    starts = F.array_prepend(spans["end"], 0)
+    ends = F.array_append(spans["start"], F.length(text))
+    parts = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start))
+    return F.array_join(parts, "")
+
+
+def _place() -> Column:
+    return F.struct(F.isnull("rank").alias("unranked"), "rank", "document", "start")
 
 
-def _occurrences(docs: DataFrame, separator: str, rank: Column) -> DataFrame:
+def _occurrences(texts: DataFrame, separator: str) -> DataFrame:
     """The ``digest`` and place of every unit with a word; ``ordinal`` counts only those."""
 
     def located(units: Column, starts: Column) -> Column:
@@ -74,8 +160,7 @@ def _occurrences(docs: DataFrame, separator: str, rank: Column) -> DataFrame:
         every = let(starts, lambda bound: located(units, bound))
         return F.filter(every, lambda found: found["words"] != "")
 
-    ranked = docs.select(document_key(), rank.alias("rank"), "text")
-    units = unnest(ranked, let(F.split("text", separator), with_words), "ordinal")
+    units = unnest(texts, let(F.split("text", separator), with_words), "ordinal")
     n_spaces = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" ")))
     measures = {"digest": F.unhex(F.md5("words")), "n_words": n_spaces + 1}
     return units.withColumns(measures).drop("text", "words")
@@ -83,16 +168,15 @@ def _occurrences(docs: DataFrame, separator: str, rank: Column) -> DataFrame:
 
 def _repeats(occurrences: DataFrame) -> DataFrame:
     """The occurrences that are not the earliest of their digest, and where that one is."""
-    place = F.struct(F.isnull("rank").alias("unranked"), "rank", "document", "start")
-    earliest = Lookup.of(
+    earliest = written(
         occurrences.groupBy("digest")
-        .agg(F.min(place).alias("kept"), F.count("*").alias("n"))
+        .agg(F.min(_place()).alias("kept"), F.count("*").alias("n"))
         .where("n > 1")
-        .selectExpr("digest", "kept.document AS kept_document", "kept.start AS kept_start"),
-        row_bytes=40,
+        .selectExpr("digest", "kept.document AS kept_document", "kept.start AS kept_start")
     )
     return (
-        earliest.attach(occurrences.drop("rank"), "digest")
+        Lookup.of_stored(earliest, row_bytes=40)
+        .attach(occurrences.drop("rank"), "digest")
         .where("kept_document <> document OR kept_start <> start")
         .withColumn("kept_doc_id", id_of(F.col("kept_document")))
         .drop("digest", "kept_document")

@@ -1,4 +1,6 @@
-"""Repeated lines and paragraphs."""
+"""Repeated lines, paragraphs and runs of words. All texts are made up for the test."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm import jobs
 from cohortspark.llm.repeated_passages import remove_repeated_passages
 from cohortspark.operators import joins
-from tests.llm.corpus import by_id, documents, stated_result, with_ids
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stated_result, with_ids
 from tests.support import assert_same_table, rows_of
 
 PASSAGE = "All rights are reserved here"
@@ -18,9 +20,41 @@ def test_removed_lines_are_those_that_sql_states(spark, medium, monkeypatch, lar
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
     removed = jobs.deduplicated_passages(spark, medium).select("doc_id", F.inline("removed"))
+    assert_same_table(removed, stated_result(medium, "repeated_passages"))
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["broadcast", "salted"])
+def test_whole_lines_can_be_asked_for(spark, medium, monkeypatch, large):
+    if large:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    cleaned = jobs.deduplicated_passages(spark, medium, unit="line")
+    removed = cleaned.select("doc_id", F.inline("removed"))
     assert_same_table(removed, stated_result(medium, "repeated_lines"))
 
 
+def test_long_passages_go_wherever_they_lie_and_shorter_ones_stay(spark):
+    passage = prose(random.Random(3), 50)
+    wrapped, shorter = passage.upper().replace(" ", ",\n", 7), passage.rpartition(" ")[0]
+    texts = [
+        f"{PASSAGE}\nFirst {passage} one",
+        f"🦜 Second {wrapped}. Two\n{PASSAGE}",
+        f"{PASSAGE}\n{shorter}\nthree",
+        f"{passage}. {passage}.",
+    ]
+    rows = [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, passage)]
+    cleaned = remove_repeated_passages(with_ids(spark, rows), unit="word", min_words=50)
+    end = 10 + len(wrapped)
+    assert cleaned.orderBy("doc_id").collect() == [
+        (None, "", 1, len(passage), [(0, len(passage), 0, 0, 35)]),
+        *[(0, texts[0], 0, 0, [])] * 2,
+        (1, f"🦜 Second  Two\n{PASSAGE}", 1, end - 9, [(9, end, 1, 0, 35)]),
+        (2, texts[2], 0, 0, []),
+        (3, "", 1, len(texts[3]), [(0, len(texts[3]), 0, 0, 35)]),
+        *[(doc_id, text, 0, 0, []) for doc_id, text in enumerate(ODD_TEXTS, 4)],
+    ]
+
+
 def test_later_occurrences_go_and_offsets_fit_the_original(spark):
     texts = [
         f"Yes.\n{PASSAGE}\nOne two\nthree four five\n{PASSAGE}",
