Spend less CPU on working out text offsets

Symptom: dated_mentions took 1,992 CPU seconds per GB of notes, nearly all of it in the stage that extracts mentions.
Evidence: Sentences, qualifiers and dates were a large share of the profile. Every bisection rebuilt its step list, offsets were summed for gaps and for texts without a match, and spans were clustered even when none overlapped.
Fix: Do only the offset work that is needed: look up the steps for short arrays, sum offsets per match, and skip clustering and sentence joining when no span overlaps or crosses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1119 -> 899 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 91 -> 70 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5389 -> 4272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 184 -> 146 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1031 -> 912 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 85 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SHORT_ARRAY = 32
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
@@ -58,6 +60,14 @@ def count_leading(array: Column, holds: Callable[[Column], Column]) -> Column:
 
 
 def _steps(array: Column) -> Column:
-    """The powers of two up to the array's length."""
+    """The powers of two up to the array's length.
+
+    Those of a short array are looked up, as working them out costs more than searching it.
+    """
+    powers = [1 << bit for bit in range(31)]
+    by_length = [powers[: length.bit_length()] for length in range(_SHORT_ARRAY)]
     n_steps = F.log2(F.greatest(F.size(array), F.lit(1)) + 0.5).cast("int") + 1
-    return F.slice(constant([1 << bit for bit in range(31)], "array<int>"), 1, n_steps)
+    return F.coalesce(
+        F.get(constant(by_length, "array<array<int>>"), F.size(array)),
+        F.slice(constant(powers, "array<int>"), 1, n_steps),
+    )

@@ -15,6 +15,7 @@ from cohortspark.functions.spans import (
     keep_greedily,
     labelled_span,
     locate_matches,
+    matched_pieces,
     no_spans,
     overlap,
     split_at_matches,
@@ -152,18 +153,20 @@ def term_occurrences(norm_text: Column, dictionary: Mapping[str, Collection[str]
     term_ahead = f"(?=({whole_words(any_term(readings))}))"
     with_copies = F.regexp_replace(norm_text, term_ahead, MARKER + "$1" + MARKER)
 
+    def spans(term: Column, start: Column) -> Column:
+        return F.transform(
+            F.try_element_at(lookup, term),
+            lambda reading: labelled_span(start, start + reading["length"], reading["label"]),
+        )
+
     def candidates(pieces: Column) -> Column:
-        gap_lengths = F.transform(pieces, lambda piece, i: F.length(piece) * (1 - i % 2))
-        terms = F.transform(pieces, lambda piece, i: F.when(i % 2 == 1, piece))
-        found = F.zip_with(
-            terms,
+        terms = matched_pieces(pieces)
+        gap_lengths = F.transform(terms, lambda _, i: F.length(F.get(pieces, 2 * i)))
+        found = let(
             running_totals(gap_lengths),
-            lambda term, start: F.transform(
-                F.when(term.isNotNull(), F.try_element_at(lookup, term)),
-                lambda reading: labelled_span(start, start + reading["length"], reading["label"]),
-            ),
+            lambda starts: F.transform(terms, lambda term, i: spans(term, F.get(starts, i + 1))),
         )
-        return F.flatten(F.array_compact(found))
+        return F.when(F.size(pieces) == 1, no_spans()).otherwise(F.flatten(F.array_compact(found)))
 
     return let(F.split(with_copies, MARKER), candidates)
 

@@ -36,25 +36,33 @@ def split_at_matches(norm_text: Column, pattern: str) -> Column:
     return F.split(F.regexp_replace(norm_text, pattern, MARKER + "$0" + MARKER), MARKER)
 
 
+def matched_pieces(pieces: Column) -> Column:
+    """The matches of ``[gap, match, gap, ..., gap]``; the gap before match i is piece 2 * i."""
+    return F.filter(pieces, lambda _, i: i % 2 == 1)
+
+
 def locate_matches(pieces: Column, measure: Callable[[Column], Column] = F.length) -> Column:
     """The non-empty matches among ``pieces`` as ``array<struct<start, end, text>>``.
 
-    ``pieces`` comes from :func:`split_at_matches` and is read twice, so it should be bound.
+    ``pieces`` comes from :func:`split_at_matches` and is read many times, so it should be bound.
     Positions are in the unit of ``measure``: code points, unless it counts something else.
+    Text after the last match is not measured.
     """
 
-    def matches(offsets: Column) -> Column:
-        located = F.transform(
-            pieces,
-            lambda piece, i: F.struct(
-                F.get(offsets, i).alias("start"),
-                F.get(offsets, i + 1).alias("end"),
-                piece.alias("text"),
-            ),
-        )
-        return F.filter(located, lambda piece, i: (i % 2 == 1) & (piece["text"] != ""))
+    def stride(match: Column, i: Column) -> Column:
+        return measure(F.get(pieces, 2 * i)) + measure(match)
+
+    def span(match: Column, end: Column) -> Column:
+        start = end - measure(match)
+        return F.struct(start.alias("start"), end.alias("end"), match.alias("text"))
 
-    return let(running_totals(F.transform(pieces, lambda piece: measure(piece))), matches)
+    matches = matched_pieces(pieces)
+    located = let(
+        running_totals(F.transform(matches, stride)),
+        lambda ends: F.transform(matches, lambda match, i: span(match, F.get(ends, i + 1))),
+    )
+    non_empty = F.filter(located, lambda match: match["text"] != "")
+    return F.when(F.size(pieces) == 1, F.array()).otherwise(non_empty)
 
 
 def find_matches(norm_text: Column, pattern: str) -> Column:
@@ -82,7 +90,8 @@ def keep_greedily(
 ) -> Column:
     """Take labelled spans in ``order`` and keep each that clashes with none kept; sort by start.
 
-    Only overlapping spans may clash, so each cluster of them is settled on its own.
+    Only overlapping spans may clash, so each cluster of them is settled on its own. Clusters are
+    worked out only if some span begins before its predecessor has ended.
     """
 
     def keep_if_free(kept: Column, span: Column) -> Column:
@@ -93,7 +102,15 @@ def keep_greedily(
         contested = F.aggregate(order(cluster), no_spans(), keep_if_free)
         return F.when(F.size(cluster) > 1, F.sort_array(contested)).otherwise(cluster)
 
-    return F.flatten(F.transform(let(F.sort_array(spans), _clusters), settle))
+    def settled(ordered: Column) -> Column:
+        def is_clear(span: Column, i: Column) -> Column:
+            return span["start"] >= F.greatest(F.get(ordered, i - 1)["end"], F.lit(0))
+
+        all_clear = F.size(F.filter(ordered, is_clear)) == F.size(ordered)
+        by_cluster = F.flatten(F.transform(_clusters(ordered), settle))
+        return F.when(all_clear, ordered).otherwise(by_cluster)
+
+    return let(F.sort_array(spans), settled)
 
 
 def _clusters(ordered: Column) -> Column:
@@ -167,10 +184,11 @@ def _cut(pieces: Column, spans: Column) -> Column:
             return count_leading(ordered, lambda span: span["start"] < offset)
 
         def covering(own: Column, i: Column) -> Column:
-            last = let(F.array_max(own["end"]) - 1, run_at)
-            start, length = F.get(starts, i), F.get(starts, i + 1) - F.get(starts, i)
-            original = F.array_join(F.slice(runs, i + 1, F.greatest(last, i) - i + 1), "")
-            return let(original, lambda it: _passage(start, it, normalize(it), length, own))
+            start, end, reach = F.get(starts, i), F.get(starts, i + 1), F.array_max(own["end"])
+            last = let(reach - 1, run_at)
+            joined = F.array_join(F.slice(runs, i + 1, F.greatest(last, i) - i + 1), "")
+            original = F.coalesce(F.when(reach <= end, F.get(runs, i)), joined)
+            return let(original, lambda it: _passage(start, it, normalize(it), end - start, own))
 
         def passage(i: Column) -> Column:
             own = let(

@@ -6,7 +6,14 @@ import random
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import count_leading, running_totals
-from cohortspark.functions.spans import SPANS_TYPE, without_overlaps
+from cohortspark.functions.concepts import term_occurrences
+from cohortspark.functions.spans import (
+    SPANS_TYPE,
+    find_matches,
+    locate_matches,
+    split_at_matches,
+    without_overlaps,
+)
 from cohortspark.operators.rows import literal_rows
 
 
@@ -35,3 +42,35 @@ def test_a_dropped_span_blocks_nothing(spark):
     frame = literal_rows(spark, [(chain,), ([],)], f"spans {SPANS_TYPE}")
     kept = frame.select(without_overlaps(F.col("spans"))).collect()
     assert kept == [([(0, 10, "a"), (14, 18, "a"), (18, 20, "a")],), ([],)]
+
+
+def test_spans_that_do_not_overlap_are_not_clustered(spark, monkeypatch):
+    def refused(_):
+        return F.raise_error("clustered").cast(f"array<{SPANS_TYPE}>")
+
+    monkeypatch.setattr("cohortspark.functions.spans._clusters", refused)
+    frame = literal_rows(spark, [([(4, 6, "a"), (0, 4, "b")],), ([],)], f"spans {SPANS_TYPE}")
+    kept = frame.select(without_overlaps(F.col("spans"))).collect()
+    assert kept == [([(0, 4, "b"), (4, 6, "a")],), ([],)]
+
+
+def test_text_after_the_last_match_is_not_measured(spark):
+    def measure(piece):
+        return F.when(piece == " rest", F.raise_error("measured")).otherwise(F.length(piece))
+
+    frame = literal_rows(spark, zip(["é 12 à 3 rest", " rest"]), "text string")
+    found = frame.select(locate_matches(split_at_matches(F.col("text"), "[0-9]+"), measure))
+    assert found.collect() == [([(2, 4, "12"), (7, 8, "3")],), ([],)]
+
+
+def test_offsets_in_null_empty_and_wholly_matched_texts(spark):
+    frame = literal_rows(spark, zip([None, "", "b", "a", "aa…a"]), "text string")
+    text = F.col("text")
+    found = frame.select(find_matches(text, "a?"), term_occurrences(text, {"x": ["a"]}))
+    assert found.collect() == [
+        (None, None),
+        ([], []),
+        ([], []),
+        ([(0, 1, "a")], [(0, 1, "x")]),
+        ([(0, 1, "a"), (1, 2, "a"), (3, 4, "a")], [(3, 4, "x")]),
+    ]
