@@ -30,6 +30,7 @@ _FOLDED = {
 }
 _REPLACED = "".join(_FOLDED.values())
 _REPLACEMENTS = "".join(plain * len(variants) for plain, variants in _FOLDED.items())
+_FIRST_NON_ASCII = "\x80"
 
 # Java tests a class of listed characters by one lookup, but a class that holds \s part by part.
 _SPACES = r" \t\n\x0b\f\r\xa0"
@@ -44,9 +45,17 @@ _MAX_TOKENS_PER_MATCH = 64
 def normalize(text: Column) -> Column:
     """Lower case with French accents and curly quotes folded, one code point for one.
 
-    Offsets found in the result therefore fit the original text.
+    Offsets found in the result therefore fit the original text. Spark translates by one map
+    lookup per character and lower-cases cheaply only what is all ASCII, so runs of ASCII are
+    taken apart from the rest. The carriage return is their only character to replace.
     """
-    return F.lower(F.translate(text, _REPLACED, _REPLACEMENTS))
+
+    def folded(run: Column) -> Column:
+        translated = F.translate(run, _REPLACED, _REPLACEMENTS)
+        return F.lower(F.when(run < _FIRST_NON_ASCII, run).otherwise(translated))
+
+    runs = _tiles(F.replace(text, F.lit("\r"), F.lit(" ")), r"(?:\p{ASCII}+|\P{ASCII}+)")
+    return F.array_join(F.transform(runs, folded), "")
 
 
 def normalize_term(term: str) -> str:
@@ -106,7 +115,9 @@ def sentence_runs(text: Column, min_length: int) -> Column:
 def spaced_sentences(text: Column) -> Column:
     """The sentences, each with all the white space before it, so that they add up to the text."""
     within_line = r"[ \t\x0b\f\r\xa0]++(?!\n)"
-    return _tiles(text, f"{_SPACE}*+(?:[^{_SPACES}.!?]++|{within_line}|[.!?](?!{_SPACE}))*+[.!?]?")
+    # Many words are taken in one step, as a repeated group is slow to enter.
+    words = rf"[^.!?\n]*[^{_SPACES}.!?]"
+    return _tiles(text, f"{_SPACE}*+(?:{words}|{within_line}|[.!?](?!{_SPACE}))*+[.!?]?")
 
 
 def token_windows(text: Column, size: int, stride: int) -> Column:

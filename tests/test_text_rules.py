@@ -90,6 +90,33 @@ def test_terms_are_normalised_like_texts_for_every_character(spark):
     assert len(norm) == len(text)
 
 
+def test_only_characters_beyond_ascii_are_translated(spark, monkeypatch):
+    translate = F.translate
+
+    def guarded(text, *alphabets):
+        refusal = F.when(text.rlike("[a-z]"), F.raise_error(text))
+        return refusal.otherwise(translate(text, *alphabets))
+
+    monkeypatch.setattr(F, "translate", guarded)
+    frame = literal_rows(spark, [("Fièvre À\xa0L’entrée\r\n",)], "text string")
+    (norm,) = frame.select(text_functions.normalize(F.col("text"))).first()
+    assert norm == "fievre a l'entree \n"
+
+
+def test_null_empty_and_broken_texts_are_normalised(spark):
+    # The broken UTF-8 is made up for the test.
+    cases = {None: None, b"": "", b"\r\0": " \0", b"A\xffB\xc3\r\xc3\x89": "a\ufffdb\ufffd e"}
+    frame = literal_rows(spark, zip(cases), "text binary")
+    found = frame.select(text_functions.normalize(F.col("text").cast("string"))).collect()
+    assert found == list(zip(cases.values()))
+
+
+def test_white_space_before_a_line_feed_goes_to_the_next_sentence(spark):
+    frame = literal_rows(spark, [("a b \t\n c 1.5 . d 🩺 \r\ne  ",)], "text string")
+    (found,) = frame.select(text_functions.spaced_sentences(F.col("text"))).first()
+    assert found == ["a b", " \t\n c 1.5 .", " d 🩺", " \r\ne  ", ""]
+
+
 @pytest.mark.parametrize("unit", ["tokens", "sentences"])
 def test_segments(notes, unit):
     found = unnest(notes, getattr(text_functions, unit)(F.col("note_text")), "index")
