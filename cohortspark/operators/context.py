Link a sentence's only date without tokenising it

Symptom: mention_profile took 1,610 CPU seconds per GB of notes, nearly all of it in the stage that extracts and dates mentions.
Evidence: Linking dates was about a sixth of extraction in a profile. Every dated sentence was tokenised to rank its dates, even when it had only one and no distance was selected.
Fix: A lone date is linked directly and resolved once per sentence. Its token distance is a column of its own, which Spark leaves out unless it is selected.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 935 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 74 -> 72 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5302 -> 3766 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 172 -> 125 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1117 -> 939 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 87 -> 72 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -35,10 +35,13 @@ class Context:
     """A value worked out per sentence, and the columns that its n-th mention takes from it.
 
     ``per_sentence`` reads the fields of :func:`cohortspark.functions.spans.sentence_passages`.
+    ``steps`` are named columns that are added to each sentence first, in order. Both parts may
+    read them, and Spark leaves out those that no selected column needs.
     """
 
     per_sentence: Column
     per_mention: Callable[[Column, Column], Mapping[str, Column]]
+    steps: Sequence[tuple[str, Column]] = ()
 
 
 def sentence() -> Context:
@@ -100,7 +103,7 @@ def date_candidates() -> Context:
         found = F.transform(placed["dates"], lambda date: _candidate(span, date))
         return {"candidates": F.coalesce(found, F.array())}
 
-    return Context(_dates_and_spans_in_tokens(), candidates)
+    return Context(_dates_and_spans_in_tokens(_dates()), candidates)
 
 
 def nearest_date() -> Context:
@@ -108,37 +111,54 @@ def nearest_date() -> Context:
 
     Gives ``n_candidates``, ``date_start``, ``token_distance``, ``ent_date`` (completed from
     ``note_date``) and ``date_status``: ``ok``, ``none``, or ``error`` if it does not resolve.
+
+    A sentence's only date is the nearest at any distance, so such a sentence is tokenised only
+    if ``token_distance`` is selected.
     """
+    dates = F.col("_sentence_dates")
 
-    def nearest(span: Column, dates: Column) -> Column:
+    def nearest(span: Column, placed: Column) -> Column:
         # The nearest date starts next to the mention's end, or ends next to its start.
         neighbours = _around(
-            dates,
-            count_leading(dates, lambda date: date["first"] < span["after"]),
-            count_leading(dates, lambda date: date["after"] <= span["first"]),
+            placed,
+            count_leading(placed, lambda date: date["first"] < span["after"]),
+            count_leading(placed, lambda date: date["after"] <= span["first"]),
         )
-        return let(
-            F.array_min(F.transform(neighbours, lambda date: _candidate(span, date))),
-            lambda best: F.struct(
-                F.size(dates).alias("n_candidates"),
-                best["date_start"].alias("date_start"),
-                best["token_distance"].alias("token_distance"),
-                resolve_date(best["expression"], F.col("note_date")).alias("ent_date"),
-            ),
+        return F.array_min(F.transform(neighbours, lambda date: _candidate(span, date)))
+
+    def link(start: Column, expression: Column, distance: Column) -> Column:
+        return F.struct(
+            F.size(dates).alias("n_candidates"),
+            start.alias("date_start"),
+            distance.alias("token_distance"),
+            resolve_date(expression, F.col("note_date")).alias("ent_date"),
         )
 
     def columns(links: Column, number: Column) -> dict[str, Column]:
-        link = F.get(links, number)
+        own = F.get(links, number)
         return {
-            "n_candidates": F.coalesce(link["n_candidates"], F.lit(0)),
-            **{name: link[name] for name in ("date_start", "token_distance", "ent_date")},
-            "date_status": F.when(link.isNull(), "none").otherwise(date_status(link["ent_date"])),
+            "n_candidates": F.coalesce(own["n_candidates"], F.lit(0)),
+            "date_start": own["date_start"],
+            "token_distance": F.coalesce(own["token_distance"], F.get("_lone_distances", number)),
+            "ent_date": own["ent_date"],
+            "date_status": F.when(own.isNull(), "none").otherwise(date_status(own["ent_date"])),
         }
 
-    def linked(placed: Column) -> Column:
-        return F.transform(placed["spans"], lambda span: nearest(span, placed["dates"]))
-
-    return Context(let(_dates_and_spans_in_tokens(), linked), columns)
+    winners = let(
+        _dates_and_spans_in_tokens(dates),
+        lambda placed: F.transform(placed["spans"], lambda span: nearest(span, placed["dates"])),
+    )
+    to_winners = F.transform(
+        winners, lambda best: link(best["date_start"], best["expression"], best["token_distance"])
+    )
+    is_lone, lone = F.size(dates) == 1, F.get(dates, 0)
+    to_lone = link(lone["start"] + F.col("passage_start"), lone["text"], F.lit(None).cast("int"))
+    links = F.when(is_lone, F.array_repeat(to_lone, F.size("passage_spans"))).otherwise(to_winners)
+    steps = [
+        ("_sentence_dates", _dates()),
+        ("_lone_distances", F.when(is_lone, winners["token_distance"])),
+    ]
+    return Context(links, columns, steps)
 
 
 def _norm_sentence(field: _Fields = F.col) -> Column:
@@ -212,7 +232,12 @@ def _acting_on(span: Column, index: Column) -> Column:
     return F.filter(index["cues"], acts)["qualifier"]
 
 
-def _dates_and_spans_in_tokens() -> Column:
+def _dates() -> Column:
+    """The sentence's date expressions, with offsets counted from the start of the passage."""
+    return find_matches(_norm_sentence(), DATE_PATTERN)
+
+
+def _dates_and_spans_in_tokens(found: Column) -> Column:
     """``dates`` and ``spans``, each with its ``first`` token and the one ``after`` its last.
 
     A sentence without a date gives null and is not tokenised.
@@ -233,7 +258,7 @@ def _dates_and_spans_in_tokens() -> Column:
 
         return F.when(F.size(dates) > 0, let(tokens(F.col("norm_passage")), both))
 
-    return let(find_matches(_norm_sentence(), DATE_PATTERN), if_any)
+    return let(found, if_any)
 
 
 def _around(array: Column, *places: Column) -> Column:

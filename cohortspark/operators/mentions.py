@@ -125,7 +125,11 @@ def explode_mentions(
         found = found.withColumn("_spans", in_sections(norm_text, own, headings))
     grouped = sentence_passages(text, own) if context else passages(text, norm_text, own)
     shared = {f"_context_{number}": one.per_sentence for number, one in enumerate(context)}
-    surroundings = unnest(found, grouped, "_passage").withColumns(shared)
+    surroundings = unnest(found, grouped, "_passage")
+    for one in context:
+        for name, step in one.steps:
+            surroundings = surroundings.withColumn(name, step)
+    surroundings = surroundings.withColumns(shared)
 
     start, end = (F.col(edge) - F.col("passage_start") for edge in ("start", "end"))
     details = {

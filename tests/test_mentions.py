@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.functions.text import tokens
 from cohortspark.models.external import external_extractor
 from cohortspark.operators.context import nearest_date, qualifiers, sentence
 from cohortspark.operators.features import (
@@ -16,7 +17,12 @@ from cohortspark.operators.features import (
     features_per_note,
 )
 from cohortspark.operators.mentions import explode_mentions
-from cohortspark.plans.mentions import dated_mentions, drug_mentions, qualified_mentions
+from cohortspark.plans.mentions import (
+    dated_mentions,
+    drug_mentions,
+    mention_dates,
+    qualified_mentions,
+)
 from cohortspark.plans.screening import stay_screening_matrix
 from cohortspark.sources import vocabulary
 from cohortspark.sources.store import publish
@@ -77,6 +83,34 @@ def test_worked_mentions(spark, tmp_path):
     ]
 
 
+def test_a_lone_date_is_linked_without_tokenising_its_sentence(spark, tmp_path, monkeypatch):
+    def refused(text):
+        return tokens(F.raise_error(text).cast("string"))
+
+    monkeypatch.setattr("cohortspark.operators.context.tokens", refused)
+    found = dated_mentions(spark, source_with(tmp_path, "Lymphome, aphérèse hier. Bridge."))
+    assert rows_of(found, "label", "ent_date") == [
+        ("apherese", date(2021, 6, 9)),
+        ("bridge", None),
+        ("cancer", date(2021, 6, 9)),
+    ]
+
+
+def test_distances_to_lone_and_competing_dates_in_odd_notes(spark, tmp_path):
+    repeated = (1, "Vu. Lymphome puis aphérèse hier. Demain, ou bridge 1/2/2021", None)
+    notes = records(
+        "note_id note_text note_date", repeated, repeated, (2, None, None), (3, "", None)
+    )
+    found = mention_dates(spark, write_tables(tmp_path, note=notes, **VOCABULARY))
+    columns = ("label", "n_candidates", "date_start", "token_distance", "ent_date", "date_status")
+    once = [
+        ("cancer", 1, 27, 2, None, "error"),
+        ("apherese", 1, 27, 0, None, "error"),
+        ("bridge", 2, 51, 0, date(2021, 2, 1), "ok"),
+    ]
+    assert rows_of(found, *columns) == sorted(once * 2)
+
+
 def test_rules_are_parameters(spark, tmp_path):
     mentions = dated_mentions(
         spark,
